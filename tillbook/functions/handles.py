@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import WORD_CHARACTERS, strip
 
-# Notes left on staging lines whose handle cannot be used.
-EMPTY_HANDLE_NOTE = "insta_handle: must not be empty"
-INVALID_HANDLE_NOTE = "insta_handle: invalid characters in '%s'"
-
 
 def _fold(trimmed: Column) -> Column:
     return F.lower(F.ltrim(trimmed, F.lit("@")))
@@ -34,19 +30,3 @@ def is_valid_handle(handle: Column) -> Column:
 def is_valid_ascii_handle(handle: Column) -> Column:
     """Whether a normalised handle is one or more of ``a-z``, ``0-9``, ``_`` or ``.``."""
     return handle.rlike(r"\A[a-z0-9_.]++\z")
-
-
-def handle_error(typed: Column | str) -> Column:
-    """Why a typed handle fails the Unicode rule, or null. A lone ``@`` counts as invalid."""
-    handle = normalize_handle(typed)
-    return F.when(strip(typed) == "", EMPTY_HANDLE_NOTE).when(
-        ~is_valid_handle(handle), F.format_string(INVALID_HANDLE_NOTE, handle)
-    )
-
-
-def ascii_handle_error(typed: Column | str) -> Column:
-    """Why a typed handle fails the ASCII rule, or null. A lone ``@`` counts as empty."""
-    handle = normalize_ascii_handle(typed)
-    return F.when(handle == "", EMPTY_HANDLE_NOTE).when(
-        ~is_valid_ascii_handle(handle), F.format_string(INVALID_HANDLE_NOTE, handle)
-    )

@@ -10,10 +10,15 @@ from tillbook.schema import ORDER_STATUSES, PAID
 
 LOW_STOCK = 3
 
+# Written as comparisons, so that the optimizer sees that they exclude each other and never opens
+# the processed history for the sake of unprocessed lines.
+IS_PROCESSED = "processed <=> true"
+IS_UNPROCESSED = "processed <=> false"
+
 
 def is_waiting() -> Column:
     """Whether a staging line is due for promotion. Lines that failed before are due again."""
-    return (F.col("status") == PAID) & ~F.col("processed")
+    return (F.col("status") == PAID) & F.expr(IS_UNPROCESSED)
 
 
 def normalize_status(typed: Column | str) -> Column:

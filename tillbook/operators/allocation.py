@@ -4,34 +4,34 @@ Whether an order fits depends on which earlier orders were accepted, and that de
 other variants. With 5 in stock and orders for 4, 3 and 1, the first and the third go through, so
 neither a running sum nor a scan per variant gives the answer. It is found in passes:
 
-1. Claims on variants with enough for everybody are dropped, as they cannot reject an order.
-2. The others are cut, in serving order, into slices of bounded size. A best seller or a huge order
+1. The claims are cut, in serving order, into slices of bounded size. A best seller or a huge order
    simply spans many slices.
-3. All slices are judged in parallel. A slice does not know its opening stock, but it knows bounds:
+2. All slices are judged in parallel. A slice does not know its opening stock, but it knows bounds:
    earlier slices take nothing at best and all that they claim at worst. An order is accepted if it
    fits the worst case, rejected if it misses the best case, and otherwise stays open.
-4. Accepted claims are deducted from the stock. The open orders are a smaller problem of the same
-   kind, for the next pass.
+3. Accepted claims are deducted from the stock, and claims on variants that now have enough for
+   everybody are dropped. What is left is a smaller problem of the same kind, for the next pass.
 
 The first slice knows its stock exactly, so every pass settles at least one slice, however long the
-chains of orders that depend on each other. Usually a pass settles most of what is left.
+chains of orders that depend on each other. Usually a pass settles most of what is left, as in
+Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and matching are parallel on
+average", 2012.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup, union_all
-from tillbook.runtime import materialize, materialize_counted, spool
+from tillbook.runtime import materialize, spool
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,25 +49,14 @@ def orders_short_of_stock(claims: DataFrame, slice_claims: int = SLICE_CLAIMS) -
     the variant's opening ``stock``. A task holds about ``slice_claims`` claims at a time; the
     result does not depend on it.
     """
-    rejected = []
-    while True:
-        contested, n_claims = materialize_counted(_on_overbooked_variants(claims))
-        if n_claims <= slice_claims:
-            break
-        verdicts = spool(_judge_in_slices(contested, math.ceil(n_claims / slice_claims)))
-        rejected.append(_orders_with(verdicts, _REJECTED))
-        claims = spool(_open_claims(contested, verdicts))
-    last_slice = contested.withColumns({"slice": F.lit(0), "claimed_earlier": F.lit(0)})
-    return union_all([*rejected, _orders_with(_judge(last_slice), _REJECTED)])
-
-
-def _on_overbooked_variants(claims: DataFrame) -> DataFrame:
-    demand = claims.groupBy("variant").agg((F.sum("units") > F.max("stock")).alias("overbooked"))
-    return lookup(claims, demand.where("overbooked"), "variant", "left_semi")
-
-
-def _orders_with(verdicts: DataFrame, verdict: int) -> DataFrame:
-    return verdicts.where(F.col("verdict") == verdict).select("order")
+    settled = []
+    claims = materialize(claims)
+    while (n_claims := claims.count()) > slice_claims:
+        verdicts = spool(_judge_in_slices(claims, math.ceil(n_claims / slice_claims)))
+        settled.append(verdicts)
+        claims = spool(_open_claims(lookup(claims, verdicts, "order")))
+    settled.append(_judge(claims.withColumn("slice", F.lit(0))))
+    return union_all(settled).where(F.col("verdict") == _REJECTED).select("order")
 
 
 def _judge_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
@@ -76,32 +65,37 @@ def _judge_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
             "slice", F.spark_partition_id()
         )
     )
+    # A claim that exceeds the whole stock can take nothing from later slices.
+    claimed = F.expr("sum(if(units <= stock, units, 0)) AS claimed")
     up_to_slice = Window.partitionBy("variant").orderBy("slice")
-    earlier = (
-        sliced.groupBy("variant", "slice")
-        .agg(F.sum("units").alias("claimed"))
-        .withColumn("claimed_earlier", F.sum("claimed").over(up_to_slice) - F.col("claimed"))
+    claimed_earlier = (
+        sliced.groupBy("variant", "stock", "slice")
+        .agg(claimed)
+        .withColumn("units", F.sum("claimed").over(up_to_slice) - F.col("claimed"))
+        .where("units > 0")
         .drop("claimed")
     )
-    parts = _judge(sliced.join(earlier, ["variant", "slice"]))
+    parts = _judge(union_all([sliced, claimed_earlier], fill_missing=True))
     return parts.groupBy("order").agg(F.min("verdict").alias("verdict"))
 
 
-def _open_claims(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The claims of open orders, on the stock that accepted orders leave.
+def _open_claims(judged: DataFrame) -> DataFrame:
+    """The claims of open orders on variants that are still overbooked, with the stock now left.
 
     Deducting an accepted claim ahead of its turn harms no earlier one: it was only accepted because
     the variant has enough for all of them.
     """
-    taken = (
-        lookup(claims, _orders_with(verdicts, _ACCEPTED), "order", "left_semi")
-        .groupBy("variant")
-        .agg(F.sum("units").alias("taken"))
-    )
-    still_open = lookup(claims, _orders_with(verdicts, _OPEN), "order", "left_semi")
-    return lookup(still_open, taken, "variant", "left").select(
-        "order", "variant", "units", (F.col("stock") - or_zero("taken")).alias("stock")
+    overbooked = (
+        judged.groupBy("variant")
+        .agg(
+            F.expr(f"max(stock) - sum(if(verdict = {_ACCEPTED}, units, 0)) AS stock"),
+            F.expr(f"sum(if(verdict = {_OPEN}, units, 0)) AS wanted"),
+        )
+        .select("variant", "stock", (F.col("wanted") > F.col("stock")).alias("is_overbooked"))
+        .where("is_overbooked")
     )
+    still_open = judged.where(F.col("verdict") == _OPEN).drop("stock")
+    return lookup(still_open, overbooked, "variant").select("order", "variant", "units", "stock")
 
 
 def _judge(sliced: DataFrame) -> DataFrame:
@@ -109,30 +103,36 @@ def _judge(sliced: DataFrame) -> DataFrame:
     return sliced.groupBy("slice").applyInArrow(_judge_slice, schema)
 
 
-def _judge_slice(claims: pa.Table) -> pa.Table:
-    """Serve the orders of one slice, tracking the most and the least that can be left."""
-    column = claims.sort_by("order").to_pydict()
-    most = dict(zip(column["variant"], column["stock"]))
-    least = {v: most[v] - units for v, units in zip(column["variant"], column["claimed_earlier"])}
-    # A slice's first order may yet be rejected for claims that lie in the slice before.
-    sees_whole_order = column["slice"][0] == 0
-    verdicts = {}
-    rows = zip(column["order"], column["variant"], column["units"])
-    for order, own_rows in groupby(rows, key=itemgetter(0)):
-        wanted = [(variant, units) for _, variant, units in own_rows]
+def _judge_slice(rows: pa.Table) -> pa.Table:
+    """Serve the orders of one slice, tracking the most and the least that can be left.
+
+    Rows without an order say how many units of a variant the earlier slices claim.
+    """
+    most = dict(_pairs(rows, "variant", "stock"))
+    least = dict(most)
+    for variant, units in _pairs(rows.filter(rows["order"].is_null()), "variant", "units"):
+        least[variant] -= units
+
+    claims = rows.filter(rows["order"].is_valid()).sort_by("order")
+    orders = pc.run_end_encode(claims["order"].combine_chunks())
+    all_wanted = _pairs(claims, "variant", "units")
+    is_first_slice = rows["slice"][0].as_py() == 0
+    verdicts = []
+    for start, end in pairwise([0, *orders.run_ends.to_numpy().tolist()]):
+        wanted = all_wanted[start:end]
         if any(units > most[variant] for variant, units in wanted):
-            verdicts[order] = _REJECTED
-        else:
-            fits = all(units <= least[variant] for variant, units in wanted)
-            verdicts[order] = _ACCEPTED if fits else _OPEN
-            for variant, units in wanted:
-                least[variant] -= units
-                if fits and sees_whole_order:
-                    most[variant] -= units
-        sees_whole_order = True
-    return pa.table(
-        {
-            "order": pa.array(verdicts.keys(), claims["order"].type),
-            "verdict": pa.array(verdicts.values(), pa.int32()),
-        }
-    )
+            verdicts.append(_REJECTED)
+            continue
+        fits = all(units <= least[variant] for variant, units in wanted)
+        verdicts.append(_ACCEPTED if fits else _OPEN)
+        # A slice's first order may yet be rejected for claims that lie in the slice before.
+        surely_takes = fits and (is_first_slice or start > 0)
+        for variant, units in wanted:
+            least[variant] -= units
+            if surely_takes:
+                most[variant] -= units
+    return pa.table({"order": orders.values, "verdict": pa.array(verdicts, pa.int32())})
+
+
+def _pairs(rows: pa.Table, first: str, second: str) -> list[tuple]:
+    return list(zip(rows[first].to_numpy().tolist(), rows[second].to_numpy().tolist()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.choices import choose
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup, union_all
-from tillbook.runtime import materialize, materialize_counted
+from tillbook.runtime import materialize
 
 _MASK_BITS = 63
 
@@ -31,7 +31,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     if min_baskets < 1 or max_size < 2:
         raise ValueError("min_baskets must be at least 1 and max_size at least 2")
     contents = materialize(contents.select("basket", "product").distinct())
-    sizes, n_all_baskets = materialize_counted(contents.groupBy("basket").count())
+    sizes = materialize(contents.groupBy("basket").count())
+    n_all_baskets = sizes.count()
     largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS))
     bits = {row["basket"]: 1 << place for place, row in enumerate(largest)}
     bit = or_zero(choose(F.col("basket"), bits)) if bits else F.lit(0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.runtime import materialize_counted, spool
+from tillbook.runtime import materialize, spool
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     contractions: list[DataFrame] = []
     while True:
         simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, n_edges = materialize_counted(simple.distinct())
-        if n_edges <= edges_per_task:
+        edges = materialize(simple.distinct())
+        if edges.count() <= edges_per_task:
             break
         contraction = spool(_lowest_neighbours(edges, seed=len(contractions)))
         contractions.append(contraction)

@@ -1,4 +1,4 @@
-"""Checking dump lines against the constraints in :mod:`tillbook.schema`.
+"""Checking rows, stacked as in :mod:`.dumps`, against the constraints in :mod:`tillbook.schema`.
 
 Every check covers all ten tables at once and reports ``line_id``, ``table_name`` and
 ``column_name``. As in SQL, a null passes a check, collides with nothing and refers to nothing.
@@ -6,110 +6,132 @@ Every check covers all ten tables at once and reports ``line_id``, ``table_name`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.dumps import dump_cells, typed_value
+from tillbook.functions.choices import choose
+from tillbook.operators.dumps import declarations, stacked_name
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.json_lines import UNREADABLE, is_readable
-from tillbook.runtime import materialize
-from tillbook.schema import STORED_TABLES
-
-LOADED = "loaded"
+from tillbook.operators.json_lines import UNREADABLE
+from tillbook.runtime import materialize, spool
+from tillbook.schema import STORED_TABLES, Field, Table
 
 _PLACE = ("line_id", "table_name", "column_name")
 
+# For each field, the SQL condition under which a row breaks its rule.
+_IS_MISSING = {
+    field: f"{in_its_table} AND {stacked_name(field)} IS NULL"
+    + (" AND NOT omits_id" if field.name == "id" else "")
+    for field, in_its_table in declarations(lambda field: not field.nullable).items()
+}
+_FAILS_CHECK = {
+    field: f"{in_its_table} AND NOT ({field.check})"
+    for field, in_its_table in declarations(lambda field: field.check).items()
+}
+_FOREIGN_KEYS = declarations(lambda field: field.parent)
+
+
+def missing_values(rows: DataFrame, *carried: str) -> DataFrame:
+    """Required columns that would be stored as null, with the ``carried`` columns of their row."""
+    return _findings(rows, _IS_MISSING, *carried)
 
-def missing_values(lines: DataFrame) -> DataFrame:
-    """Required columns that would be stored as null, with the ``cause``."""
-    required = dump_cells(lines, lambda field: not field.nullable)
-    missing = required.where("gap != if(may_be_omitted, 'absent', '')")
-    return missing.select(*_PLACE, F.col("gap").alias("cause"))
 
+def is_checked(field: Field) -> bool:
+    """Whether :func:`failed_checks` reads a column."""
+    return any(field.name in checked.check.split() for checked in _FAILS_CHECK)
 
-def failed_checks(lines: DataFrame) -> DataFrame:
+
+def failed_checks(rows: DataFrame) -> DataFrame:
     """Values that break a range, the order of two dates or the list of statuses."""
-    checked = [(t, field) for t in STORED_TABLES for field in t.fields if field.check]
-    operands = {
-        operand.name: operand
-        for table, field in checked
-        for operand in table.fields
-        if operand.name in field.check.split()
-    }
-    failures = ", ".join(
-        f"if(table_name = '{table.name}' AND NOT ({field.check}), '{field.name}', NULL)"
-        for table, field in checked
-    )
-    return lines.withColumns({name: typed_value(f) for name, f in operands.items()}).selectExpr(
-        "line_id", "table_name", f"explode(array_compact(array({failures}))) AS column_name"
-    )
+    return _findings(rows, _FAILS_CHECK)
 
 
-def key_cells(lines: DataFrame) -> DataFrame:
-    """The non-null values of all unique columns and foreign keys, which have a ``parent``."""
-    keys = dump_cells(lines, lambda field: field.unique or field.parent)
-    return materialize(keys.select(*_PLACE, "parent", "value")).where("value IS NOT NULL")
+def own_fault() -> Column:
+    """What bars a row whatever the others hold: ``unreadable``, ``required``, ``check`` or null."""
+    return (
+        F.when(~F.col("is_readable"), UNREADABLE)
+        .when(F.expr(" OR ".join(_IS_MISSING.values())), "required")
+        .when(F.expr(" OR ".join(_FAILS_CHECK.values())), "check")
+    )
 
 
-def repeated_values(keys: DataFrame) -> DataFrame:
+def repeated_values(rows: DataFrame) -> DataFrame:
     """All uses of a unique value that ``n_sharing`` lines have, with their ``first_line_id``."""
-    value = ["table_name", "column_name", "value"]
-    unique = keys.where("parent IS NULL")
+    key = ["table_name", "column_name", "value"]
+    cells = materialize(_cells(rows, declarations(lambda field: field.unique), "string"))
     shared = (
-        unique.groupBy(value)
+        cells.groupBy(key)
         .agg(F.count("*").alias("n_sharing"), F.min("line_id").alias("first_line_id"))
         .where("n_sharing > 1")
     )
-    return lookup(unique, shared, value).select(*_PLACE, "n_sharing", "first_line_id")
+    return lookup(cells, shared, key).select(*_PLACE, "n_sharing", "first_line_id")
 
 
-def dangling_keys(keys: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """Foreign keys whose value, ``missing_id``, is no id among the ``parent_keys``."""
-    ids = parent_keys.where("column_name = 'id'").selectExpr("table_name AS parent", "value")
-    dangling = lookup(
-        keys.where("parent IS NOT NULL"), ids.distinct(), ["parent", "value"], "left_anti"
+def dangling_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Foreign keys of ``children`` whose value, ``missing_id``, is no id among the ``parents``."""
+    parent_table = choose(F.col("column_name"), {key.name: key.parent for key in _FOREIGN_KEYS})
+    keys = _cells(children, _FOREIGN_KEYS, "bigint").withColumn("parent", parent_table)
+    ids = (
+        parents.where(F.col("table_name").isin([key.parent for key in _FOREIGN_KEYS]))
+        .selectExpr("table_name AS parent", "id AS value")
+        .distinct()
     )
-    return dangling.select(*_PLACE, F.col("value").cast("bigint").alias("missing_id"))
+    dangling = lookup(keys, ids, ["parent", "value"], "left_anti")
+    return dangling.selectExpr(*_PLACE, "value AS missing_id")
 
 
-def with_load_outcome(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome``, such that the ``loaded`` lines break no constraint.
+def conflicts(sound: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``fault`` of the rows to leave out so that the rest break no constraint.
 
-    The others are the first that applies of ``unreadable``, ``required``, ``check``, ``duplicate``
-    (an earlier line that is sound by itself has the value) and ``orphan`` (its parent is not
-    loaded). Orphans cascade: a rejected product takes its variants with it, and they their items.
+    A row is a ``duplicate`` if an earlier line has one of its unique values, and otherwise an
+    ``orphan`` if its parent is missing or left out. So a rejected product takes its variants with
+    it, and they their items. ``sound`` is read often and should be partitioned by ``table_name``.
     """
-    unsound = materialize(
-        missing_values(lines)
-        .selectExpr("line_id", "true AS is_missing")
-        .union(failed_checks(lines).selectExpr("line_id", "false"))
-        .groupBy("line_id")
-        .agg(F.expr("if(any(is_missing), 'required', 'check') AS outcome"))
+    repeats = repeated_values(sound).where("line_id > first_line_id")
+    left_out = [_faulted("duplicate", repeats)]
+
+    def standing(names: set[str]) -> DataFrame:
+        rows = sound.where(F.col("table_name").isin(sorted(names)))
+        return rows.join(union_all(left_out), "line_id", "left_anti")
+
+    for tables in _generations()[1:]:
+        children = standing({table.name for table in tables})
+        parents = standing({key.parent for table in tables for key in table.fields if key.parent})
+        left_out.append(_faulted("orphan", dangling_keys(children, parents)))
+    return union_all(left_out)
+
+
+def _findings(rows: DataFrame, rules: Mapping[Field, str], *carried: str) -> DataFrame:
+    broken = ", ".join(f"if({rule}, '{field.name}', NULL)" for field, rule in rules.items())
+    return rows.where("is_readable").selectExpr(
+        "line_id", "table_name", f"explode(array_compact(array({broken}))) AS column_name", *carried
     )
-    keys = key_cells(lines.join(unsound, "line_id", "left_anti"))
-    repeats = repeated_values(keys).where("line_id > first_line_id")
-    conflicting = _rejected_as("duplicate", repeats)
-    for children in _generations()[1:]:
-        standing = keys.join(conflicting, "line_id", "left_anti")
-        orphans = dangling_keys(standing.where(F.col("table_name").isin(children)), standing)
-        conflicting = conflicting.union(_rejected_as("orphan", orphans))
 
-    outcome = F.coalesce("outcome", F.when(is_readable(), LOADED).otherwise(UNREADABLE))
-    rejected = union_all([unsound, conflicting])
-    return lines.join(rejected, "line_id", "left").withColumn("outcome", outcome)
+
+def _cells(rows: DataFrame, fields: Mapping[Field, str], sql_type: str) -> DataFrame:
+    """One row per non-null ``value`` of the given fields."""
+    cells = ", ".join(
+        f"'{field.name}', if({in_its_table}, {sql_type}({stacked_name(field)}), NULL)"
+        for field, in_its_table in fields.items()
+    )
+    return rows.selectExpr(
+        "line_id", "table_name", f"stack({len(fields)}, {cells}) AS (column_name, value)"
+    ).where("value IS NOT NULL")
 
 
-def _rejected_as(outcome: str, findings: DataFrame) -> DataFrame:
-    return materialize(findings.select("line_id", F.lit(outcome).alias("outcome")).distinct())
+def _faulted(fault: str, findings: DataFrame) -> DataFrame:
+    return spool(findings.select("line_id", F.lit(fault).alias("fault")).distinct())
 
 
-def _generations() -> list[list[str]]:
-    """Table names, grouped so that all parents of a table are in earlier groups."""
+def _generations() -> list[list[Table]]:
+    """The tables, grouped so that all parents of a table are in earlier groups."""
     depths: dict[str, int] = {}
     for table in STORED_TABLES:
         parents = [depths[field.parent] for field in table.fields if field.parent]
         depths[table.name] = max(parents, default=-1) + 1
     return [
-        [name for name, depth in depths.items() if depth == generation]
+        [table for table in STORED_TABLES if depths[table.name] == generation]
         for generation in range(max(depths.values()) + 1)
     ]

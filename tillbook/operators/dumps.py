@@ -2,134 +2,139 @@
 
 A value *fits* its column if it has the JSON type that the column asks for and lies in its range.
 Decimals are first rounded half-up to their scale. An unfit value is read as null.
+
+The rows of all tables are *stacked* in one frame, so that one scan serves them all. It has
+``line_id``, ``table_name`` and every column of any table, null where the row's table lacks it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cells import ISO_DATE, ISO_TIME
 from tillbook.functions.choices import choose
+from tillbook.functions.dates import AS_OF, utc_midnight
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.json_lines import is_readable, with_fields
+from tillbook.operators.joins import union_all
+from tillbook.operators.json_lines import with_fields
 from tillbook.operators.ordering import with_row_number
-from tillbook.schema import STORED_TABLES, Clock, Field, Table
+from tillbook.schema import PRODUCT_VARIANTS, STORED_TABLES, Clock, Field, Tables
 
-_OFFSET = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+FieldTest = Callable[[Field], object]
 
-_IS_INTEGER = "schema_of_variant({value}) = 'BIGINT'"
-_IS_STRING = "schema_of_variant({value}) = 'STRING'"
-_HAS_JSON_TYPE = {
-    "bigint": _IS_INTEGER,
-    "int": _IS_INTEGER,
-    "decimal": "schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-    "boolean": "schema_of_variant({value}) = 'BOOLEAN'",
-    "string": _IS_STRING,
-}
-_LAYOUTS = {"date": ISO_DATE, "timestamp": f"{ISO_DATE}[T ]{ISO_TIME}{_OFFSET}"}
+LOAD_TIME = utc_midnight(AS_OF)
 
-
-def _fitted(value: str, sql_type: str) -> str:
-    """SQL that reads a variant as ``sql_type``, giving null unless it fits."""
-    if sql_type not in _LAYOUTS:
-        has_json_type = _HAS_JSON_TYPE[sql_type.partition("(")[0]].format(value=value)
-        return f"if({has_json_type}, try_cast({value} AS {sql_type}), NULL)"
-    text = rf"regexp_extract(try_cast({value} AS string), r'\A{_LAYOUTS[sql_type]}\z', 0)"
-    if sql_type == "timestamp":
-        # Spark only reads an offset that follows seconds.
-        text = f"regexp_replace({text}, '(?<=[T ]..:..)(?!:)', ':00')"
-    return f"try_cast({text} AS {sql_type})"
+_OFFSET = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_LAYOUTS = {"date": ISO_DATE, "timestamp": f"{ISO_DATE}[T ]{ISO_TIME}{_OFFSET}"}
+_JSON_TYPE_TESTS = {
+    "bigint": "= 'BIGINT'",
+    "int": "= 'BIGINT'",
+    "decimal": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+    "boolean": "= 'BOOLEAN'",
+    "string": "= 'STRING'",
+}
 
 
-def typed_value(field: Field) -> Column:
-    """A line's value for a column, or null if it is absent, null or unfit."""
-    return F.expr(_fitted(f"fields['{field.name}']", field.type))
+def stacked_name(field: Field) -> str:
+    """A field's column in the stack, where ids of variants must be kept apart from their codes."""
+    return "variant_key" if field.parent == PRODUCT_VARIANTS.name else field.name
 
 
-def dump_lines(export: DataFrame) -> DataFrame:
-    """The lines of the dump sheets, with ``table_name`` and ``fields``, unreadable ones included."""
-    sheets = export.where(F.col("sheet").isin([table.name for table in STORED_TABLES]))
-    return with_fields(sheets.withColumnRenamed("sheet", "table_name"))
+def declarations(wanted: FieldTest) -> dict[Field, str]:
+    """Each distinct wanted field, with the SQL condition for rows of the tables that have it."""
+    owners = defaultdict(list)
+    for table in STORED_TABLES:
+        for field in filter(wanted, table.fields):
+            owners[field].append(f"'{table.name}'")
+    return {field: f"table_name IN ({', '.join(names)})" for field, names in owners.items()}
 
 
-def dump_cells(lines: DataFrame, wanted: Callable[[Field], object]) -> DataFrame:
-    """One row per readable line and wanted column of its table, so that one scan serves all tables.
+def stack_dump(
+    export: DataFrame, wanted: FieldTest = lambda field: True, now: datetime | None = LOAD_TIME
+) -> DataFrame:
+    """The ``wanted`` columns of the dump, stacked, with ``body``, ``fields`` and ``is_readable``.
 
-    ``value`` is the typed value as text. If that is null, ``gap`` says why: ``absent``, ``null`` or
-    ``unfit``. ``column_name``, ``parent`` and ``may_be_omitted`` come from the declaration.
+    An absent field takes its default as of ``now``, or none if that is None; a null stays null.
+    A line without an id field has ``omits_id``.
     """
-    declared = {table.name: list(filter(wanted, table.fields)) for table in STORED_TABLES}
-    columns_by_table = ", ".join(
-        f"'{name}', array({', '.join(map(_declaration, fields))})"
-        for name, fields in declared.items()
-        if fields
+    declared = declarations(wanted)
+    branches = defaultdict(list)
+    for field, in_its_table in declared.items():
+        cell = f"cells.{field.name}"
+        value = _fitted(cell, field.type)
+        if now is not None and field.default is not None:
+            value = f"if({cell} IS NULL AND cells IS NOT NULL, {_default(field, now)}, {value})"
+        branches[stacked_name(field)].append(f"WHEN {in_its_table} THEN {value}")
+    values = ", ".join(f"CASE {' '.join(cases)} END AS {name}" for name, cases in branches.items())
+    sheets = export.where(F.col("sheet").isin([table.name for table in STORED_TABLES]))
+    names = sorted({"id", *(field.name for field in declared)})
+    return with_fields(sheets.withColumnRenamed("sheet", "table_name"), names).selectExpr(
+        "*",
+        "fields IS NOT NULL AS is_readable",
+        "fields IS NOT NULL AND fields.id IS NULL AS omits_id",
+        # As plain columns, the values would make one method too long for the JVM to compile.
+        f"inline(transform(array(fields), cells -> struct({values})))",
     )
-    types = sorted({field.type for fields in declared.values() for field in fields})
-    as_text = " ".join(f"WHEN '{name}' THEN string({_fitted('cell', name)})" for name in types)
-    return (
-        lines.where(is_readable())
-        .selectExpr("*", f"inline(map({columns_by_table})[table_name])")
-        .selectExpr("*", "fields[column_name] AS cell")
-        .selectExpr("*", f"CASE type {as_text} END AS value")
-        .selectExpr(
-            "line_id",
-            "table_name",
-            "column_name",
-            "parent",
-            "may_be_omitted",
-            "value",
-            """CASE WHEN cell IS NULL THEN 'absent'
-                    WHEN is_variant_null(cell) THEN 'null'
-                    WHEN value IS NULL THEN 'unfit' END AS gap""",
+
+
+def stack_tables(tables: Tables) -> DataFrame:
+    """The ten stored tables in the shape of :func:`stack_dump`, with each ``id`` as ``line_id``."""
+    stacked = (
+        tables[table.name].selectExpr(
+            "id AS line_id",
+            f"'{table.name}' AS table_name",
+            "true AS is_readable",
+            "false AS omits_id",
+            *(f"{field.name} AS {stacked_name(field)}" for field in table.fields),
         )
+        for table in STORED_TABLES
     )
+    return union_all(stacked, fill_missing=True)
 
 
-def _declaration(field: Field) -> str:
-    parent = f"'{field.parent}'" if field.parent else "string(NULL)"
-    return (
-        f"struct('{field.name}' AS column_name, '{field.type}' AS type, {parent} AS parent, "
-        f"{field.may_be_omitted} AS may_be_omitted)"
-    )
+def unstack(rows: DataFrame) -> Tables:
+    """The ten tables in a stack, which should be partitioned by ``table_name``."""
+    return {
+        table.name: rows.where(F.col("table_name") == table.name).selectExpr(
+            *(f"{stacked_name(field)} AS {field.name}" for field in table.fields)
+        )
+        for table in STORED_TABLES
+    }
 
 
-def with_ids(lines: DataFrame) -> DataFrame:
-    """Add ``id``. Lines that leave it out continue from their table's highest, in file order."""
-    given = lines.withColumn("id", typed_value(Field("id", "bigint")))
-    omits_id = F.expr("fields IS NOT NULL AND fields['id'] IS NULL")
-    per_table = given.groupBy("table_name").agg(or_zero(F.max("id")), F.count_if(omits_id))
+def with_ids(rows: DataFrame) -> DataFrame:
+    """Give lines that omit their ``id`` one after their table's highest, in file order."""
+    per_table = rows.groupBy("table_name").agg(or_zero(F.max("id")), F.count_if("omits_id"))
     # One numbering runs through all tables and is shifted to each table's own start.
     shifts, n_earlier = {table.name: 0 for table in STORED_TABLES}, 0
     for name, last_id, n_omitted in sorted(per_table.collect()):
         shifts[name] = last_id - n_earlier
         n_earlier += n_omitted
-    numbered = with_row_number(lines.where(omits_id), "id", ["table_name", "line_id"])
+    numbered = with_row_number(rows.where("omits_id"), "id", ["table_name", "line_id"])
     continued = numbered.withColumn("id", F.col("id") + choose(F.col("table_name"), shifts))
-    return given.where(~omits_id).unionByName(continued)
+    return rows.where("NOT omits_id").unionByName(continued)
 
 
-def loaded_value(field: Field, now: datetime) -> Column:
-    """The value that a load stores. Only an absent field takes the default; a null stays null."""
-    if field.name == "id":
-        return F.col("id")
-    if field.default is None:
-        return typed_value(field)
-    is_absent = F.expr(f"fields['{field.name}'] IS NULL")
-    return F.when(is_absent, _default(field, now)).otherwise(typed_value(field))
+def _fitted(cell: str, sql_type: str) -> str:
+    """SQL that reads a variant as ``sql_type``, giving null unless it fits."""
+    if sql_type not in _LAYOUTS:
+        test = _JSON_TYPE_TESTS[sql_type.partition("(")[0]]
+        return f"if(schema_of_variant({cell}) {test}, try_cast({cell} AS {sql_type}), NULL)"
+    text = rf"regexp_extract(try_cast({cell} AS string), r'\A{_LAYOUTS[sql_type]}\z', 0)"
+    if sql_type == "timestamp":
+        # Spark only reads an offset that follows seconds.
+        text = f"regexp_replace({text}, '(?<=[T ]..:..)(?!:)', ':00')"
+    return f"try_cast({text} AS {sql_type})"
 
 
-def _default(field: Field, now: datetime) -> Column:
+def _default(field: Field, now: datetime) -> str:
     if now.tzinfo is None:
         raise ValueError("The load time needs a time zone.")
     utc = now.astimezone(timezone.utc)
     clock = {Clock.NOW: utc.isoformat(), Clock.TODAY: utc.date().isoformat()}
-    return F.lit(clock.get(field.default, field.default)).cast(field.type)
-
-
-def typed_rows(lines: DataFrame, table: Table, now: datetime) -> DataFrame:
-    """A table's rows with all their columns, from its readable lines after :func:`with_ids`."""
-    return lines.select(*(loaded_value(field, now).alias(field.name) for field in table.fields))
+    return f"CAST('{clock.get(field.default, field.default)}' AS {field.type})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,32 @@ from tillbook.functions.choices import choose
 
 UNREADABLE = "unreadable"
 
-# Spark's parser ignores whatever follows the first JSON value. Parsed as the first element of a
-# list that must end in the body's own hash, a body with anything after its value fails. The
-# generator keeps the optimizer from copying the parse into every later filter.
-_FIELDS = """
-    explode(transform(
-        array(try_parse_json(concat('[', body, ',', xxhash64(body), ']'))),
-        sealed -> CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(body)
-                       THEN try_variant_get(sealed, '$[0]', 'map<string,variant>') END
-    )) AS fields
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+# Spark's parser ignores whatever follows the first JSON value. A body is therefore parsed as the
+# start of a list whose second element must be the seal: an object with the body's own hash.
+_SEALED_BODY = """concat('{"list":[', body, ',{"_seal":', xxhash64(body), '}]}')"""
+_IS_ONE_VALUE = """
+    parsed.broken IS NULL AND try_cast(get(parsed.list, 1)['_seal'] AS bigint) = xxhash64(body)
 """
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, a map from names to variants; null unless ``body`` is one JSON object."""
-    return lines.selectExpr("*", _FIELDS)
+def with_fields(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Add ``fields``, the variants in ``body`` by name, or null unless it is one JSON object.
+
+    Given ``names``, it is a struct of just those, which is faster than the map of all fields.
+    """
+    if names is None:
+        element = "map<string, variant>"
+    else:
+        element = f"struct<{', '.join(f'{name}: variant' for name in [*names, '_seal'])}>"
+    parsed = F.from_json(F.expr(_SEALED_BODY), f"list array<{element}>, broken string", _STRICT_JSON)
+    # The generator keeps the optimizer from copying the parse into every later filter.
+    fields = f"explode(array(if({_IS_ONE_VALUE}, parsed.list[0], NULL))) AS fields"
+    return lines.withColumn("parsed", parsed).selectExpr(*lines.columns, fields)
 
 
 def is_readable() -> Column:
@@ -40,7 +51,7 @@ def field(name: str) -> Column:
 
 
 def with_values(values: Mapping[str, Column]) -> Column:
-    """A line's JSON text with some fields set and all others kept."""
+    """The JSON text of the map of a line's ``fields``, with some set and all others kept."""
     others = F.map_filter("fields", lambda name, _: ~name.isin(*values))
     given = (part for name, v in values.items() for part in (F.lit(name), v.cast("variant")))
     return F.to_json(F.map_concat(others, F.create_map(*given)))

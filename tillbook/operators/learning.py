@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.runtime import materialize_counted
+from tillbook.runtime import materialize
 
 _SEED = 7
 
@@ -27,25 +27,25 @@ def with_probability(
 
     Unless both outcomes occur there, every row gets the smoothed share of the true ones.
     """
-    vector = _as_vector(features).alias("features")
-    examples, n_examples = materialize_counted(
-        training.select(vector, F.col(outcome).cast("double").alias("label"))
-    )
-    n_true = examples.where("label = 1").count()
+    label = F.col(outcome).cast("double").alias("label")
+    examples = materialize(training.select(_as_vector(features).alias("features"), label))
+    n_examples, n_true = examples.agg(F.count("*"), or_zero(F.sum("label"))).first()
     if n_true in (0, n_examples):
         return rows.withColumn("probability", F.lit((n_true + 1) / (n_examples + 2)))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(rows.select("*", vector)).select(
-        *rows.columns, vector_to_array("probability")[1].alias("probability")
-    )
+    # As a plain expression, scoring is compiled, and tasks need not carry the model's summary.
+    terms = (x.cast("double") * float(weight) for x, weight in zip(features, model.coefficients))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def with_segment(rows: DataFrame, features: Sequence[Column], n_segments: int) -> DataFrame:
     """Add each row's ``segment``, from 0, by k-means on the standardised features."""
-    rows, n_rows = materialize_counted(rows)
+    rows = materialize(rows)
+    n_rows, *moments = rows.agg(
+        F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)
+    ).first()
     if not n_rows:
         return rows.withColumn("segment", F.lit(0))
-    moments = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)).first()
     standardised = [
         or_zero(F.try_divide(x - mean, F.lit(spread)))
         for x, (mean, spread) in zip(features, moments)

@@ -3,7 +3,7 @@
 A Spark window gives each of its partitions to one task, which fails for a whole table or a hot
 key. These operators range-partition the rows into *slices* of similar size instead, so that a
 long sequence spans many tasks, and then pass one value from each slice to the next. Only those
-values, one per shuffle partition, are collected and broadcast.
+values, one per shuffle partition, are collected.
 
 Each operator runs its input when it is called. For repeatable results, ``order_by`` must leave no
 ties within a sequence.
@@ -55,8 +55,8 @@ def highest(df: DataFrame, column: str, default: int = 0) -> int:
     return default if value is None else value
 
 
-def with_row_number(df: DataFrame, name: str, order_by: Ordering, after: int = 0) -> DataFrame:
-    """Number all rows without gaps, starting at ``after + 1``."""
+def with_row_number(df: DataFrame, name: str, order_by: Ordering) -> DataFrame:
+    """Number all rows from 1, without gaps."""
     placed = materialize(
         df.orderBy(*order_by).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
@@ -64,7 +64,7 @@ def with_row_number(df: DataFrame, name: str, order_by: Ordering, after: int = 0
     )
     slices = sorted(placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
-    next_number = after + 1
+    next_number = 1
     for index, first_place, n_rows in slices:
         shifts[index] = next_number - first_place
         next_number += n_rows
@@ -140,7 +140,7 @@ def _fold_earlier_rows(
     )
     carries = df.sparkSession.createDataFrame(_carries(slice_ends.toArrow(), fold))
     continues = (F.col("_slice") == F.col("_into")) & (key == F.col("_key"))
-    return folded.join(F.broadcast(carries), continues, "left").select(
+    return folded.join(carries, continues, "left").select(
         *df.columns,
         *(fold.on_columns(F.col(f"_carry.{name}"), F.col(name)).alias(name) for name in values),
     )

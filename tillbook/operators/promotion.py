@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.allocation import orders_short_of_stock
-from tillbook.operators.joins import lookup
+from tillbook.operators.allocation import SLICE_CLAIMS, orders_short_of_stock
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import with_row_number, with_totals_before
 from tillbook.operators.staging import REFERENCE
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, shared_step, spool
 from tillbook.schema import Tables
 
 ACCEPTED = "accepted"
+SHORT_STOCK = "short_stock"
 FIRST_ORDER_NUMBER = 1001
 
 # Notes left on the lines of rejected orders.
@@ -51,119 +51,181 @@ FIRST_LINE_RULES = Rules(skip_bad_lines=False, shortage_note=FIRST_LINE_SHORTAGE
 LINKED_RULES = Rules(shortage_note=LINKED_SHORTAGE_NOTE, first_order_number=1)
 
 
+@dataclass(eq=False)
 class Promotion:
     """The decisions of one run over ``cleaned`` lines, as :mod:`.staging` returns them.
 
-    Each step is computed when first asked for and then kept in a checkpoint, so all tables that
-    are written from one run agree, and a caller pays only for the steps that it uses.
+    Each step is computed when first asked for and then kept in the shared folder, so all tables
+    that are written from one run agree, and a caller pays only for the steps that it uses.
     """
 
-    def __init__(self, tables: Tables, cleaned: DataFrame, rules: Rules = EVERY_LINE_RULES) -> None:
-        self.tables = tables
-        self.rules = rules
-        self._cleaned = cleaned
+    tables: Tables
+    cleaned: DataFrame
+    rules: Rules = EVERY_LINE_RULES
+    slice_claims: int = SLICE_CLAIMS
 
-    @cached_property
+    @shared_step
     def lines(self) -> DataFrame:
-        """All lines, with the ``variant_key`` and opening ``stock`` of their code if it is known."""
-        variants = self.tables["product_variants"].selectExpr(
-            "variant_id", "id AS variant_key", "current_stock AS stock"
-        )
-        return materialize(lookup(self._cleaned, variants, "variant_id", "left"))
+        """All lines, with the ``variant_key`` and opening ``stock`` of their code if it is known.
 
-    @property
-    def _is_skipped(self) -> Column:
-        return F.col("error").isNotNull() if self.rules.skip_bad_lines else F.lit(False)
+        A variant ``is_scarce`` if all lines together want more than its stock. No other can reject
+        an order, so only lines of scarce variants go through the allocation.
+        """
+        demand = self.cleaned.groupBy("variant_id").agg(F.sum("quantity").alias("wanted"))
+        variants = self.tables["product_variants"].join(demand, "variant_id")
+        shelf = variants.selectExpr(
+            "variant_id",
+            "id AS variant_key",
+            "current_stock AS stock",
+            "wanted > current_stock AS is_scarce",
+        )
+        return materialize(lookup(self.cleaned, spool(shelf), "variant_id", "left"))
 
-    @cached_property
+    @shared_step
     def order_lines(self) -> DataFrame:
         """The lines that belong to an order: all but the skipped ones."""
         return self.lines.where(~self._is_skipped)
 
-    @cached_property
-    def _screened(self) -> DataFrame:
-        """One row per order: its first line's fields, and what rejects it whatever the stock."""
+    @shared_step
+    def orders(self) -> DataFrame:
+        """One row per order: its first line's fields, and what rejects it whatever the stock.
+
+        ``barred`` is a failure that comes before that of any line.
+        """
         header = F.struct("customer_name", "insta_handle", "order_date", "problem", "error")
-        orders = self.order_lines.groupBy(REFERENCE).agg(
+        grouped = self.order_lines.groupBy(REFERENCE).agg(
             F.min_by(header, "id").alias("header"),
             F.count("*").alias("n_lines"),
-            F.every(F.col("variant_key").isNotNull()).alias("codes_known"),
-        )
-        duplicates = self.tables["shop_orders"].select(
-            REFERENCE, F.lit("duplicate_payment").alias("duplicate")
-        )
-        duplicate_note = F.when(
-            F.col("duplicate").isNotNull(), F.format_string(DUPLICATE_NOTE, REFERENCE)
+            F.every(F.isnotnull("variant_key")).alias("codes_known"),
         )
+        stored = self.tables["shop_orders"].select(REFERENCE, F.lit(True).alias("is_stored"))
+        barred = F.when(
+            F.isnotnull("header.error"), _failure(F.col("header.problem"), F.col("header.error"))
+        ).when(F.col("is_stored"), _noted("duplicate_payment", DUPLICATE_NOTE, REFERENCE))
         return materialize(
-            orders.join(duplicates, REFERENCE, "left").select(
+            grouped.join(stored, REFERENCE, "left").select(
                 REFERENCE,
                 "header.customer_name",
                 "header.insta_handle",
                 "header.order_date",
                 "n_lines",
                 "codes_known",
-                F.coalesce("header.problem", "duplicate").alias("outcome"),
-                F.coalesce("header.error", duplicate_note).alias("error"),
+                barred.alias("barred"),
             )
         )
 
-    @cached_property
-    def _candidates(self) -> DataFrame:
-        only_stock_matters = self._screened.where("error IS NULL AND codes_known")
-        return only_stock_matters.drop("codes_known", "outcome", "error")
-
-    @cached_property
+    @shared_step
     def claims(self) -> DataFrame:
-        """The ``units`` that each otherwise valid ``order`` wants of each ``variant``."""
-        wanted = self.order_lines.groupBy(REFERENCE, "variant_key", "stock").agg(
-            F.sum("quantity").alias("units")
-        )
-        return lookup(wanted, self._candidates, REFERENCE, "left_semi").withColumnsRenamed(
-            {REFERENCE: "order", "variant_key": "variant"}
+        """The ``units`` that each otherwise valid ``order`` wants of each scarce ``variant``."""
+        return (
+            self._contested_lines.where("NOT is_doomed")
+            .groupBy(REFERENCE, "variant_key", "stock")
+            .agg(F.sum("quantity"))
+            .toDF("order", "variant", "stock", "units")
         )
 
-    @cached_property
+    @shared_step
     def accepted_orders(self) -> DataFrame:
         """The orders that get their stock, with ``n_lines`` and the fields of their first line."""
-        short = orders_short_of_stock(self.claims).withColumnRenamed("order", REFERENCE)
-        return materialize(self._candidates.join(short, REFERENCE, "left_anti"))
+        valid = self.orders.where("barred IS NULL AND codes_known").drop("barred", "codes_known")
+        return valid.join(self._short_orders, REFERENCE, "left_anti")
 
-    @cached_property
+    @shared_step
     def accepted_lines(self) -> DataFrame:
         """The lines of the accepted orders."""
         return lookup(self.order_lines, self.accepted_orders, REFERENCE, "left_semi")
 
-    @cached_property
+    @shared_step
     def numbered_orders(self) -> DataFrame:
         """The accepted orders, numbered by :func:`number_orders` in serving order."""
-        return number_orders(
-            self.accepted_orders, [REFERENCE], self.tables["shop_orders"], self.rules
+        stored = self.tables["shop_orders"]
+        return number_orders(self.accepted_orders, [REFERENCE], stored, self.rules)
+
+    @shared_step
+    def numbered_lines(self) -> DataFrame:
+        """The accepted lines with their order's fields, and their own ``place`` in the run."""
+        lines = self.order_lines.select("id", REFERENCE, "variant_key", "quantity", "unit_price")
+        orders = self.numbered_orders.select(
+            REFERENCE, "order_id", "order_key", "insta_handle", "order_date"
         )
+        return with_row_number(lookup(lines, orders, REFERENCE), "place", ["order_id", "id"])
 
-    @cached_property
+    @shared_step
     def rejections(self) -> DataFrame:
-        """The rejected orders, with the ``outcome`` and ``error`` of their first failure."""
-        before_any_line = self._screened.where("error IS NOT NULL")
+        """The rejected orders, with the ``outcome`` and ``error`` of their first failure.
+
+        ``failed_code`` is the variant code of the line that failed, if it was a line.
+        """
+        unknown_variant = _noted("unknown_variant", UNKNOWN_VARIANT_NOTE, "variant_id")
+        failures = (
+            self.orders.where("barred IS NOT NULL").select(REFERENCE, F.col("barred").alias("why")),
+            self.order_lines.where("variant_key IS NULL").withColumn("why", unknown_variant),
+            self._short_lines(),
+        )
+        # A barred order has no line id, and null sorts first.
+        return spool(
+            union_all(failures, fill_missing=True)
+            .groupBy(REFERENCE)
+            .agg(F.min(F.struct("id", "variant_id", "why")).alias("first"))
+            .select(REFERENCE, "first.why.*", F.col("first.variant_id").alias("failed_code"))
+        )
+
+    @shared_step
+    def rejected_lines(self) -> DataFrame:
+        """The lines of the rejected orders, each with its order's ``outcome`` and ``error``."""
+        failures = self.rejections.select(REFERENCE, "outcome", "error")
+        return lookup(self.order_lines.select("id", REFERENCE), failures, REFERENCE)
+
+    @shared_step
+    def line_results(self) -> DataFrame:
+        """Each line's ``outcome`` and ``error``; if accepted, its order's number, handle and date."""
+        rejected = self.rejected_lines
+        skipped = self.lines.where(self._is_skipped).selectExpr(
+            "id", REFERENCE, "problem AS outcome", "error"
+        )
+        accepted = self.numbered_lines.withColumn("outcome", F.lit(ACCEPTED)).select(
+            "id", REFERENCE, "outcome", "order_id", "insta_handle", "order_date"
+        )
+        return union_all([accepted, rejected, skipped], fill_missing=True)
+
+    @shared_step
+    def order_results(self) -> DataFrame:
+        """Every order with its first line's fields, ``outcome``, ``error`` and ``order_id``."""
+        rejected = self.orders.join(self.rejections, REFERENCE)
+        accepted = self.numbered_orders.withColumn("outcome", F.lit(ACCEPTED))
+        return union_all([accepted, rejected], fill_missing=True)
+
+    @property
+    def _is_skipped(self) -> Column:
+        return F.isnotnull("error") if self.rules.skip_bad_lines else F.lit(False)
+
+    @shared_step
+    def _contested_lines(self) -> DataFrame:
+        """Unbarred orders' lines of scarce variants. An order with an unknown code ``is_doomed``."""
+        faulty = self.orders.where("barred IS NOT NULL OR NOT codes_known").select(
+            REFERENCE, F.isnotnull("barred").alias("is_barred")
+        )
+        columns = ["id", REFERENCE, "variant_id", "variant_key", "stock", "quantity"]
         return materialize(
-            before_any_line.select(REFERENCE, "outcome", "error").union(self._first_failing_lines())
+            lookup(self.order_lines.where("is_scarce"), faulty, REFERENCE, "left")
+            .where("is_barred IS NOT TRUE")
+            .select(*columns, F.isnotnull("is_barred").alias("is_doomed"))
         )
 
-    def _first_failing_lines(self) -> DataFrame:
-        """Replay the allocation to see how much stock each line of a rejected order met.
+    @shared_step
+    def _short_orders(self) -> DataFrame:
+        return spool(orders_short_of_stock(self.claims, self.slice_claims).toDF(REFERENCE))
+
+    def _short_lines(self) -> DataFrame:
+        """Replay the allocation to find the lines that met too little stock, and how much.
 
         Every line takes its units in turn, and a rejected order puts them back after its last
         line. That makes the stock in front of any line one running total per variant.
         """
-        accepted = self.accepted_orders.select(REFERENCE, F.lit(True).alias("accepted"))
-        reached_lines = self._screened.where("error IS NULL").select(REFERENCE)
-        moves = lookup(
-            self.order_lines.select(
-                "id", REFERENCE, "variant_id", "variant_key", "stock", "quantity"
-            ),
-            reached_lines.join(accepted, REFERENCE, "left"),
-            REFERENCE,
-        ).selectExpr("*", "explode(if(accepted, array(false), array(false, true))) AS puts_back")
+        short = self._short_orders.withColumn("is_short", F.lit(True))
+        moves = lookup(self._contested_lines, short, REFERENCE, "left").selectExpr(
+            "*", "explode(if(is_doomed OR is_short, array(false, true), array(false))) AS puts_back"
+        )
         replayed = with_totals_before(
             moves,
             {"taken": F.expr("if(puts_back, -quantity, quantity)")},
@@ -171,57 +233,31 @@ class Promotion:
             partition_by=["variant_key"],
         )
         left = F.col("stock") - F.col("taken")
-        failure = F.when(
-            F.col("variant_key").isNull(),
-            _failure("unknown_variant", UNKNOWN_VARIANT_NOTE, "variant_id"),
-        ).otherwise(
-            _failure("short_stock", self.rules.shortage_note, "variant_id", left, "quantity")
-        )
-        return (
-            replayed.where("NOT puts_back AND (variant_key IS NULL OR quantity > stock - taken)")
-            .groupBy(REFERENCE)
-            .agg(F.min_by(failure, "id").alias("first"))
-            .select(REFERENCE, "first.*")
-        )
-
-    @cached_property
-    def order_results(self) -> DataFrame:
-        """Every order with its first line's fields, ``outcome``, ``error`` and ``order_id``."""
-        headers = self._screened.drop("codes_known", "outcome", "error")
-        return headers.join(
-            self._outcomes.select(REFERENCE, "outcome", "error", "order_id"), REFERENCE
-        )
-
-    @cached_property
-    def line_results(self) -> DataFrame:
-        """Every line's ``outcome`` and ``error``; if accepted, its order's number, handle and date."""
-        skipped = self.lines.where(self._is_skipped).selectExpr(
-            "id", REFERENCE, "problem AS outcome", "error"
-        )
-        ordered = lookup(self.order_lines.select("id", REFERENCE), self._outcomes, REFERENCE)
-        return materialize(ordered.unionByName(skipped, allowMissingColumns=True))
-
-    @cached_property
-    def _outcomes(self) -> DataFrame:
-        accepted = self.numbered_orders.select(
-            REFERENCE, F.lit(ACCEPTED).alias("outcome"), "order_id", "insta_handle", "order_date"
-        )
-        return accepted.unionByName(self.rejections, allowMissingColumns=True)
+        shortage = _noted(SHORT_STOCK, self.rules.shortage_note, "variant_id", left, "quantity")
+        too_many = ~F.col("puts_back") & (F.col("quantity") > left)
+        return replayed.where(too_many).withColumn("why", shortage)
 
 
 def number_orders(
     accepted: DataFrame, order_by: Sequence[str], stored: DataFrame, rules: Rules = EVERY_LINE_RULES
 ) -> DataFrame:
-    """Add the business number ``order_id`` and the row id ``order_key``.
+    """Add each order's ``place`` from 1, its business number ``order_id`` and its ``order_key``.
 
-    Both continue without gaps from the highest stored one. A rejected order uses up neither.
+    Number and key continue without gaps from the highest stored ones, so a rejected order uses up
+    neither.
     """
     last_number, last_key = stored.agg(
         F.coalesce(F.max("order_id"), F.lit(rules.first_order_number - 1)), or_zero(F.max("id"))
     ).first()
-    numbered = with_row_number(accepted, "order_id", order_by, after=last_number)
-    return numbered.withColumn("order_key", F.col("order_id") - last_number + last_key)
+    place = F.col("place")
+    return with_row_number(accepted, "place", order_by).withColumns(
+        {"order_id": place + last_number, "order_key": place + last_key}
+    )
+
+
+def _failure(outcome: Column, error: Column) -> Column:
+    return F.struct(outcome.alias("outcome"), error.alias("error"))
 
 
-def _failure(outcome: str, note: str, *values: Column | str) -> Column:
-    return F.struct(F.lit(outcome).alias("outcome"), F.format_string(note, *values).alias("error"))
+def _noted(outcome: str, note: str, *values: Column | str) -> Column:
+    return _failure(F.lit(outcome), F.format_string(note, *values))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_totals_before
-from tillbook.runtime import materialize_counted
+from tillbook.runtime import materialize
 
 # A customer's taste starts out as this many purchases spread like everybody's.
 _PRIOR_PURCHASES = 5.0
@@ -27,9 +27,8 @@ def suggest_products(purchases: DataFrame, n_suggestions: int) -> DataFrame:
 
     ``purchases`` has ``customer_id``, ``product_id`` and ``category_id``; repeats do not matter.
     """
-    owned, n_owned = materialize_counted(
-        purchases.select("customer_id", "product_id", "category_id").distinct()
-    )
+    owned = materialize(purchases.select("customer_id", "product_id", "category_id").distinct())
+    n_owned = owned.count()
     shelved = owned.selectExpr(
         "*", f"explode(array(string(category_id), '{_CATALOG_SHELF}')) AS shelf"
     )

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import line_amount, total_amount
 from tillbook.operators.joins import lookup
-from tillbook.schema import SOLD, Tables
+from tillbook.schema import ORDER_STATUSES, SOLD, Tables
 
 
 def orders_in(tables: Tables, statuses: Sequence[str] = SOLD) -> DataFrame:
     """The orders in the given statuses, with their ``month``."""
+    if unknown := set(statuses) - set(ORDER_STATUSES):
+        raise ValueError(f"{min(unknown)!r} is not one of the order statuses {ORDER_STATUSES}.")
     return (
         tables["shop_orders"]
         .where(F.col("status").isin(*statuses))

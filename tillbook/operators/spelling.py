@@ -1,10 +1,13 @@
 """The nearest known text within two edits, found without comparing all pairs.
 
-A known text is thought of as eight segments. Two edits touch at most two of them, so the other
-six reappear in the misspelling, shifted by what the edits added or removed. Both sides therefore
-list their texts with every two segments left out, and only texts that agree on such a signature,
-three quarters of their length, are compared. No match is missed, and a shared prefix or suffix
-alone never makes two texts candidates.
+A known text is thought of as six segments. Two edits touch at most two of them, so the other four
+reappear in the misspelling, shifted by what the edits added or removed. Both sides therefore list
+their texts with every two segments left out, and only texts that agree on such a *signature* are
+compared.
+
+Many texts can share a signature, as serial numbers behind one long prefix do. They differ only in
+what was left out, so that *rest* is cut into segments in its turn, until no signature is crowded.
+No match is missed.
 """
 
 from __future__ import annotations
@@ -15,8 +18,13 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup, union_all
+from tillbook.runtime import materialize, spool
+
+CROWD = 64
+
 _MAX_EDITS = 2
-_SEGMENTS = 8
+_SEGMENTS = 6
 _SEGMENT_PAIRS = list(combinations(range(_SEGMENTS), 2))
 
 # A gap names two segments and by how much each has grown.
@@ -29,32 +37,61 @@ _EDITED: list[Gap] = [
 ]
 
 
-def nearest_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
+def nearest_spellings(typed: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For two single-column frames: each ``typed`` text's ``suggestion`` and its ``distance``.
 
     Distance is the Levenshtein distance of the lowercased texts. Ties go to the first known text
-    in binary order, and typed texts more than two edits from every known one give no row.
+    in binary order and set ``is_tied``. Typed texts more than two edits from every known one give
+    no row. A signature is crowded with over ``crowd`` known texts; the result does not depend on it.
     """
-    asked = _signatures(typed.toDF("text"), _EDITED).toDF("typed", "signature")
-    offered = _signatures(known.toDF("text"), _UNEDITED).toDF("suggestion", "signature")
     distance = F.levenshtein(F.lower("typed"), F.lower("suggestion"), _MAX_EDITS)
     return (
-        asked.join(offered, "signature")
+        _candidates(typed.toDF("text"), known.toDF("text"), crowd)
         .withColumn("distance", distance)
         .where("distance >= 0")
         .groupBy("typed")
-        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-        .select("typed", "best.suggestion", "best.distance")
+        .agg(
+            F.min(F.struct("distance", "suggestion")).alias("first"),
+            F.max(F.struct(-F.col("distance"), "suggestion")).alias("last"),
+        )
+        .selectExpr(
+            "typed",
+            "first.suggestion",
+            "first.distance",
+            "first.suggestion != last.suggestion AS is_tied",
+        )
     )
 
 
-def _signatures(texts: DataFrame, gaps: Sequence[Gap]) -> DataFrame:
-    """Hash each text without the two segments, cut where they lay before they grew."""
+def _candidates(typed: DataFrame, known: DataFrame, crowd: int) -> DataFrame:
+    asked, offered = (
+        texts.selectExpr("text", "0L AS signature", "lower(text) AS rest")
+        for texts in (typed, known)
+    )
+    pairs = []
+    while True:
+        asked, offered = _leave_out(asked, _EDITED), _leave_out(offered, _UNEDITED)
+        sizes = offered.where(F.length("rest") > _MAX_EDITS).groupBy("signature").count()
+        crowded = spool(sizes.where(F.col("count") > crowd))
+        few = lookup(offered, crowded, "signature", "left_anti")
+        # The optimizer does not see that signatures multiply the rows, so it must not broadcast.
+        suggestions = few.selectExpr("signature", "text AS suggestion").hint("merge")
+        pairs.append(lookup(asked.selectExpr("signature", "text AS typed"), suggestions, "signature"))
+        if crowded.isEmpty():
+            return union_all(pairs)
+        asked, offered = (
+            materialize(lookup(side, crowded, "signature", "left_semi").distinct())
+            for side in (asked, offered)
+        )
+
+
+def _leave_out(texts: DataFrame, gaps: Sequence[Gap]) -> DataFrame:
+    """Hash all but two segments of each rest into its signature, cutting as before they grew."""
     listed = ", ".join(f"struct{gap}" for gap in gaps)
     return (
-        texts.selectExpr("text", "lower(text) AS folded")
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
         .selectExpr("*", f"inline(array({listed})) AS (one, two, one_grew, two_grew)")
-        .selectExpr("*", "length(folded) - one_grew - two_grew AS size")
+        .selectExpr("*", "length(rest) - one_grew - two_grew AS size")
         .selectExpr(
             "*",
             f"int(one * size div {_SEGMENTS}) AS head_end",
@@ -66,10 +103,14 @@ def _signatures(texts: DataFrame, gaps: Sequence[Gap]) -> DataFrame:
         .selectExpr(
             "text",
             """xxhash64(
-                size, one, two,
-                substr(folded, 1, head_end),
-                substr(folded, middle_start + 1, middle_end - middle_start),
-                substr(folded, tail_start + 1)
-            )""",
+                signature, size, one, two,
+                substr(rest, 1, head_end),
+                substr(rest, middle_start + 1, middle_end - middle_start),
+                substr(rest, tail_start + 1)
+            ) AS signature""",
+            """concat(
+                substr(rest, head_end + 1, middle_start - head_end),
+                substr(rest, middle_end + 1, tail_start - middle_end)
+            ) AS rest""",
         )
     )

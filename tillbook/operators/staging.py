@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.handles import (
-    EMPTY_HANDLE_NOTE,
-    ascii_handle_error,
-    handle_error,
+    is_valid_ascii_handle,
+    is_valid_handle,
     normalize_ascii_handle,
     normalize_handle,
 )
-from tillbook.functions.statuses import is_waiting
+from tillbook.functions.statuses import IS_UNPROCESSED, is_waiting
 from tillbook.functions.text import strip
 from tillbook.operators.joins import lookup
 
@@ -32,6 +31,15 @@ LINE_FIELDS = (
     "unit_price",
 )
 
+# Notes left on staging lines whose handle cannot be used.
+EMPTY_HANDLE_NOTE = "insta_handle: must not be empty"
+INVALID_HANDLE_NOTE = "insta_handle: invalid characters in '%s'"
+
+
+def unprocessed_lines(entries: DataFrame) -> DataFrame:
+    """The staging lines that have not become order items, in any status."""
+    return entries.where(IS_UNPROCESSED)
+
 
 def waiting_lines(entries: DataFrame) -> DataFrame:
     """The staging lines that the next promotion takes."""
@@ -54,33 +62,45 @@ def first_orders(lines: DataFrame, limit: int | None) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Strip all text and apply the Unicode handle rule. A bad handle becomes null.
+    """Strip all text and apply the Unicode handle rule, under which a lone ``@`` is invalid.
 
-    Dates, quantities and prices are already typed and checked in the staging table.
+    A bad handle becomes null. Dates, quantities and prices are already typed and checked in the
+    staging table.
     """
-    checked = strip_keys(lines).withColumn("error", handle_error("insta_handle"))
-    is_good = F.col("error").isNull()
-    return checked.withColumns(
-        {
-            "customer_name": strip("customer_name"),
-            "insta_handle": F.when(is_good, normalize_handle("insta_handle")),
-            "problem": F.when(~is_good, "bad_handle"),
-        }
-    ).select("id", *LINE_FIELDS, "problem", "error")
+    handle, is_good = F.col("handle"), F.col("is_good")
+    error = F.when(strip("insta_handle") == "", EMPTY_HANDLE_NOTE).otherwise(
+        F.format_string(INVALID_HANDLE_NOTE, handle)
+    )
+    return (
+        strip_keys(lines)
+        .withColumn("handle", normalize_handle("insta_handle"))
+        .withColumn("is_good", is_valid_handle(handle))
+        .withColumns(
+            {
+                "customer_name": strip("customer_name"),
+                "insta_handle": F.when(is_good, handle),
+                "problem": F.when(~is_good, "bad_handle"),
+                "error": F.when(~is_good, error),
+            }
+        )
+        .select("id", *LINE_FIELDS, "problem", "error")
+    )
 
 
 def clean_handles_only(lines: DataFrame) -> DataFrame:
-    """Apply the ASCII handle rule and leave all other text as typed."""
-    checked = lines.withColumn("error", ascii_handle_error("insta_handle"))
-    error = F.col("error")
-    return checked.withColumns(
-        {
-            "insta_handle": normalize_ascii_handle("insta_handle"),
-            "problem": F.when(error == EMPTY_HANDLE_NOTE, "empty_handle").when(
-                error.isNotNull(), "invalid_handle"
-            ),
-        }
-    ).select("id", *LINE_FIELDS, "problem", "error")
+    """Apply the ASCII handle rule, under which a lone ``@`` is empty. Other text stays as typed."""
+    handle, problem = F.col("insta_handle"), F.col("problem")
+    check = F.when(handle == "", "empty_handle").when(
+        ~is_valid_ascii_handle(handle), "invalid_handle"
+    )
+    error = F.when(handle == "", EMPTY_HANDLE_NOTE).when(
+        problem.isNotNull(), F.format_string(INVALID_HANDLE_NOTE, handle)
+    )
+    return (
+        lines.withColumn("insta_handle", normalize_ascii_handle(handle))
+        .withColumn("problem", check)
+        .select("id", *LINE_FIELDS, "problem", error.alias("error"))
+    )
 
 
 def quarantine(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """What accepted orders add to the shop's tables and change in them.
 
-New rows get dense ids above the table's highest one.
+New rows get ids above their table's highest one.
 """
 
 from __future__ import annotations
@@ -10,28 +10,37 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordering import highest, with_row_number
-from tillbook.operators.promotion import ACCEPTED, Promotion
+from tillbook.operators.ordering import highest
+from tillbook.operators.promotion import ACCEPTED
 from tillbook.operators.staging import REFERENCE
-from tillbook.schema import CUSTOMERS, ORDER_ENTRY, PAID
+from tillbook.runtime import materialize
+from tillbook.schema import ORDER_ENTRY, PAID
 
 
-def new_customers(customers: DataFrame, accepted_orders: DataFrame) -> DataFrame:
-    """One customer per handle that is not stored yet, named as on its first accepted order."""
-    buyers = accepted_orders.groupBy("insta_handle").agg(
-        F.min_by("customer_name", REFERENCE).alias("customer_name"),
-        F.min(REFERENCE).alias("first_order"),
+def resolve_buyers(customers: DataFrame, numbered_orders: DataFrame) -> DataFrame:
+    """The customer ``id`` of each handle on the orders, and whether that customer ``is_new``.
+
+    A new customer takes the name on their first order. Their id follows from that order's place,
+    which saves a sort and leaves gaps, as a database sequence would.
+    """
+    buyers = numbered_orders.groupBy("insta_handle").agg(
+        F.min_by("customer_name", "place").alias("customer_name"),
+        (F.min("place") + highest(customers, "id")).alias("unused_id"),
+    )
+    return materialize(
+        buyers.join(customers.select("insta_handle", "id"), "insta_handle", "left").select(
+            F.coalesce("id", "unused_id").alias("id"),
+            "customer_name",
+            "insta_handle",
+            F.isnull("id").alias("is_new"),
+        )
     )
-    unseen = buyers.join(customers, "insta_handle", "left_anti")
-    numbered = with_row_number(unseen, "id", ["first_order"], after=highest(customers, "id"))
-    return numbered.select(CUSTOMERS.columns)
 
 
-def new_orders(promotion: Promotion, added_customers: DataFrame) -> DataFrame:
+def new_orders(numbered_orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """One paid order per accepted one, with its buyer's ``insta_handle`` as an extra column."""
-    customers = promotion.tables["customers"].unionByName(added_customers)
-    customer_ids = customers.selectExpr("insta_handle", "id AS customer_id")
-    return lookup(promotion.numbered_orders, customer_ids, "insta_handle").select(
+    customer_ids = buyers.selectExpr("insta_handle", "id AS customer_id")
+    return lookup(numbered_orders, customer_ids, "insta_handle").select(
         REFERENCE,
         F.col("order_key").alias("id"),
         "order_id",
@@ -42,17 +51,16 @@ def new_orders(promotion: Promotion, added_customers: DataFrame) -> DataFrame:
     )
 
 
-def new_items(promotion: Promotion) -> DataFrame:
+def new_items(items: DataFrame, numbered_lines: DataFrame) -> DataFrame:
     """One item per accepted line (``entry_id``), at the typed price, never the catalogue's."""
-    lines = promotion.order_lines.selectExpr(
-        "id AS entry_id", REFERENCE, "variant_key AS variant_id", "quantity", "unit_price"
-    )
-    order_keys = promotion.numbered_orders.selectExpr(REFERENCE, "order_key AS order_id")
-    return with_row_number(
-        lookup(lines, order_keys, REFERENCE),
-        "id",
-        ["order_id", "entry_id"],
-        after=highest(promotion.tables["order_items"], "id"),
+    return numbered_lines.select(
+        F.col("id").alias("entry_id"),
+        (F.col("place") + highest(items, "id")).alias("id"),
+        F.col("order_key").alias("order_id"),
+        REFERENCE,
+        F.col("variant_key").alias("variant_id"),
+        "quantity",
+        "unit_price",
     )
 
 
@@ -71,19 +79,14 @@ def take_stock(variants: DataFrame, accepted_lines: DataFrame) -> DataFrame:
 
 
 def mark_entries(entries: DataFrame, line_results: DataFrame) -> DataFrame:
-    """Flag accepted lines as processed, keeping any old note, and put the error on failed ones.
-
-    Lines that were processed before, usually most of the table, bypass the join.
-    """
-    results = line_results.select("id", "outcome", "error")
-    marked = (
-        entries.where("NOT processed")
-        .join(results, "id", "left")
+    """Flag accepted lines as processed, keeping any old note, and put the error on failed ones."""
+    return (
+        entries.join(line_results.select("id", "outcome", "error"), "id", "left")
         .withColumns(
             {
-                "processed": F.col("outcome").eqNullSafe(ACCEPTED),
+                "processed": F.col("processed") | F.col("outcome").eqNullSafe(ACCEPTED),
                 "error_note": F.coalesce("error", "error_note"),
             }
         )
+        .select(ORDER_ENTRY.columns)
     )
-    return entries.where("processed").unionByName(marked.select(ORDER_ENTRY.columns))

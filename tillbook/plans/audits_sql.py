@@ -1,7 +1,9 @@
 """The results of :mod:`.audits` in DuckDB SQL."""
 
+from collections.abc import Iterator
+
 from tillbook.plans.linked_sql import DOCUMENTS, NUMBER_TYPES
-from tillbook.schema import STORED_TABLES
+from tillbook.schema import STORED_TABLES, Field, Table
 
 _DECLARED = ",\n".join(
     f"('{table.name}', '{field.name}', '{field.type}', {field.nullable}, {field.unique}, "
@@ -104,3 +106,26 @@ SELECT order_id + 1 AS first_missing, lead(order_id) OVER (ORDER BY order_id) -
 FROM (SELECT order_id FROM shop_orders WHERE order_id > 1000 UNION SELECT 1000)
 QUALIFY n_missing IS DISTINCT FROM 0
 """
+
+
+def _violations(table: Table, field: Field) -> Iterator[str]:
+    name = field.name
+    repeated = f"{name} IN (SELECT {name} FROM {table.name} GROUP BY 1 HAVING count(*) > 1)"
+    dangling = f"{name} IN (SELECT {name} FROM {table.name} EXCEPT SELECT id FROM {field.parent})"
+    for rule, applies, is_broken in (
+        ("required", not field.nullable, f"{name} IS NULL"),
+        ("check", field.check, f"NOT ({field.check})"),
+        ("unique", field.unique, repeated),
+        ("foreign_key", field.parent, dangling),
+    ):
+        if applies:
+            yield f"""
+SELECT '{table.name}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,
+       count(*) AS n_violations, min(id) AS first_id
+FROM {table.name} WHERE {is_broken}
+"""
+
+
+AUDIT_STORED_TABLES = "UNION ALL".join(
+    count for table in STORED_TABLES for field in table.fields for count in _violations(table, field)
+)

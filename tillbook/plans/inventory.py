@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import AS_OF
 from tillbook.functions.numbers import floor_div, or_zero
 from tillbook.operators.inventory import daily_balances, first_in_first_out, net_moves, stock_moves
+from tillbook.operators.joins import lookup
 from tillbook.operators.sales import catalog_of, sold_items, variants_of
 from tillbook.schema import AMOUNT
 from tillbook.sources.store import open_tables
@@ -63,6 +64,26 @@ def match_restock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that were probably logged twice, and the stock value that they overstate.
+
+    Entries are alike if variant, day and quantity agree. All but the ``first_id`` are listed.
+    """
+    tables = open_tables(spark, data_dir)
+    log = tables["restock_log"].withColumnRenamed("variant_id", "variant_key")
+    alike = ["variant_key", "restocked_at", "quantity_added"]
+    firsts = log.groupBy(alike).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    repeats = lookup(log, firsts.where("n > 1"), alike).where("id > first_id")
+    return lookup(repeats, catalog_of(tables), "variant_key").select(
+        "id",
+        "first_id",
+        F.col("code").alias("variant_id"),
+        "restocked_at",
+        "quantity_added",
+        (F.col("quantity_added") * F.col("procurement_price")).cast(AMOUNT).alias("value"),
+    )
+
+
 def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare recorded stock with deliveries minus sales. A negative difference is missing goods."""
     tables = open_tables(spark, data_dir)

@@ -50,6 +50,15 @@ SELECT item_id, NULL, (quantity - coalesce(sum(units), 0))::BIGINT AS unmatched,
 FROM items LEFT JOIN matched USING (item_id) GROUP BY item_id, quantity HAVING unmatched > 0
 """
 
+DUPLICATE_DELIVERIES = """
+SELECT r.id, min(r.id) OVER (PARTITION BY v.id, restocked_at, quantity_added) AS first_id,
+       v.variant_id, restocked_at, quantity_added,
+       (quantity_added * procurement_price)::DECIMAL(38, 2) AS value
+FROM restock_log r, product_variants v, products p
+WHERE v.id = r.variant_id AND p.id = v.product_id
+QUALIFY r.id > first_id
+"""
+
 RECONCILE_STOCK = f"""
 WITH {_LEDGER},
 totals AS (

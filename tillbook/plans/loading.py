@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.choices import choose
-from tillbook.functions.dates import AS_OF, utc_midnight
-from tillbook.operators.constraints import LOADED, with_load_outcome
-from tillbook.operators.dumps import dump_lines, loaded_value, typed_rows, with_ids
+from tillbook.operators import constraints
+from tillbook.operators.dumps import LOAD_TIME, declarations, stack_dump, unstack, with_ids
 from tillbook.operators.joins import union_all
-from tillbook.operators.json_lines import UNREADABLE, is_readable
-from tillbook.operators.status import table_sizes
-from tillbook.runtime import map_concurrently, materialize, new_run_dir, spool
-from tillbook.schema import STORED_TABLES
+from tillbook.operators.json_lines import UNREADABLE
+from tillbook.operators.status import table_sizes, table_totals
+from tillbook.runtime import JobError, map_concurrently, new_run_dir, run_concurrently, spool
+from tillbook.schema import TABLE_NAMES
 from tillbook.sources.exports import read_export
-from tillbook.sources.store import Changes, Snapshot, new_store, open_store, open_tables
+from tillbook.sources.store import Changes, new_store, open_store, open_tables, write_tables
 
-LOAD_TIME = utc_midnight(AS_OF)
-
-TABLE_NAMES = tuple(table.name for table in STORED_TABLES)
 _CATALOG_TABLES = ("product_categories", "products", "product_variants")
 VISIBLE_TABLES = {
     "anon": _CATALOG_TABLES,
@@ -43,22 +39,12 @@ def load_tables(
     each loaded line's ``id`` and its values in the columns that have defaults.
     """
     store = new_store(spark, output_dir)
-    lines = with_ids(materialize(dump_lines(read_export(spark, data_dir))))
-    outcome = F.when(is_readable(), LOADED).otherwise(UNREADABLE)
-    judged = _load(store, lines.withColumn("outcome", outcome), now)
-
-    defaulted: dict[str, list] = {}
-    for table in STORED_TABLES:
-        for field in table.fields:
-            if field.default is not None:
-                value = F.when(F.col("table_name") == table.name, loaded_value(field, now))
-                defaulted.setdefault(field.name, []).append(value)
-    return judged.where(F.col("outcome") == LOADED).select(
-        "line_id",
-        "table_name",
-        "id",
-        *(F.coalesce(*values).alias(name) for name, values in defaulted.items()),
-    )
+    unreadable = F.when(~F.col("is_readable"), UNREADABLE)
+    rows = with_ids(_spooled_dump(spark, data_dir, now, fault=unreadable))
+    loaded = rows.where("fault IS NULL")
+    store.commit(_load_changes(loaded, rows))
+    defaulted = declarations(lambda field: field.default is not None)
+    return loaded.select("line_id", "table_name", "id", *dict.fromkeys(f.name for f in defaulted))
 
 
 def load_with_constraints(
@@ -74,8 +60,16 @@ def load_with_constraints(
     ``outcome``: ``loaded``, ``unreadable``, ``required``, ``check``, ``duplicate`` or ``orphan``.
     """
     store = new_store(spark, output_dir)
-    lines = with_ids(materialize(dump_lines(read_export(spark, data_dir))))
-    return _load(store, with_load_outcome(lines), now).select("line_id", "table_name", "outcome")
+    rows = _spooled_dump(spark, data_dir, now, fault=constraints.own_fault())
+    numbered, conflicts = run_concurrently(
+        spark, lambda: with_ids(rows), lambda: constraints.conflicts(rows.where("fault IS NULL"))
+    )
+    loaded = numbered.where("fault IS NULL").join(conflicts, "line_id", "left_anti")
+    judged = rows.join(conflicts.toDF("line_id", "conflict"), "line_id", "left").withColumn(
+        "fault", F.coalesce("fault", "conflict")
+    )
+    store.commit(_load_changes(loaded, judged))
+    return judged.selectExpr("line_id", "table_name", "coalesce(fault, 'loaded') AS outcome")
 
 
 def reset_tables(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -89,13 +83,27 @@ def reset_tables(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     return table_sizes(open_store(spark, store_dir).emptied().commit(Changes(copies)), TABLE_NAMES)
 
 
+def compact_store(spark: SparkSession, *, store_dir: str) -> DataFrame:
+    """Rewrite each table of a store into one folder of evenly sized files, changing no row.
+
+    That keeps reads fast after many appends. The new version lists no older folder, so the seed and
+    the folders of earlier versions can then be archived.
+    """
+    store = open_store(spark, store_dir)
+    if not store.version:
+        raise JobError(f"{store.folder.uri} is not a store.")
+    rewritten = store.commit(Changes({name: rows.hint("rebalance") for name, rows in store.items()}))
+    counts = table_totals(rewritten, {name: (name, F.lit(1)) for name in rewritten})
+    return counts.unpivot([], counts.columns, "table_name", "row_count")
+
+
 def publish_for_roles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one folder of the ten tables per access role, with hidden tables empty.
+    """Publish one plain folder of the ten tables per access role, with hidden tables empty.
 
-    No extract refers to files outside its own folder, so the folder's permissions decide who sees
-    it. Returns the size of every published table.
+    Each is a full copy, so the folder's permissions decide who sees it. Returns the size of every
+    published table, as read back.
     """
     tables = open_tables(spark, data_dir)
     root = output_dir or new_run_dir(spark, "extracts")
@@ -103,7 +111,7 @@ def publish_for_roles(
     def publish(role: str) -> DataFrame:
         visible = VISIBLE_TABLES[role]
         shown = {name: tables[name].where(F.lit(name in visible)) for name in TABLE_NAMES}
-        extract = new_store(spark, f"{root}/{role}").commit(Changes(shown))
+        extract = write_tables(spark, shown, f"{root}/{role}")
         widths = {name: len(extract[name].columns) for name in TABLE_NAMES}
         return table_sizes(extract, TABLE_NAMES).select(
             F.lit(role).alias("role_name"),
@@ -116,17 +124,14 @@ def publish_for_roles(
     return union_all(map_concurrently(spark, publish, VISIBLE_TABLES))
 
 
-def _load(store: Snapshot, judged: DataFrame, now: datetime) -> DataFrame:
-    """Commit lines by their outcome. They are first split up, so each table reads only its own."""
-    is_loaded = F.col("outcome") == LOADED
-    target = F.when(is_loaded, F.col("table_name")).otherwise("quarantine")
-    split = spool(judged.withColumn("target", target), "target")
-    tables = {
-        table.name: typed_rows(split.where(F.col("target") == table.name), table, now)
-        for table in STORED_TABLES
-    }
-    tables["quarantine"] = split.where("target = 'quarantine'").selectExpr(
-        "line_id", "table_name", "body", "outcome AS reason"
+def _spooled_dump(spark: SparkSession, data_dir: str, now: datetime, fault: Column) -> DataFrame:
+    """The typed dump, parsed once and split up, so that each table reads only its own rows."""
+    rows = stack_dump(read_export(spark, data_dir), now=now)
+    return spool(rows.withColumn("fault", fault).drop("fields"), "table_name")
+
+
+def _load_changes(loaded: DataFrame, judged: DataFrame) -> Changes:
+    quarantine = judged.where("fault IS NOT NULL").selectExpr(
+        "line_id", "table_name", "body", "fault AS reason"
     )
-    store.commit(Changes(tables))
-    return split
+    return Changes(replace={**unstack(loaded), "quarantine": quarantine})

@@ -7,12 +7,10 @@ twice.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.statuses import IS_PROCESSED
 from tillbook.operators import updates
 from tillbook.operators.joins import union_all
 from tillbook.operators.promotion import ACCEPTED, FIRST_LINE_RULES, Promotion
@@ -21,27 +19,21 @@ from tillbook.operators.staging import (
     clean_handles_only,
     clean_lines,
     first_orders,
+    unprocessed_lines,
     waiting_lines,
 )
 from tillbook.operators.status import table_totals
-from tillbook.runtime import map_concurrently, materialize, new_run_dir
-from tillbook.schema import ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS, Tables
+from tillbook.runtime import JobError, materialize, new_run_dir, run_concurrently
+from tillbook.schema import CUSTOMERS, ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS, Tables
 from tillbook.sources.documents import write_document
-from tillbook.sources.store import (
-    PROCESSED_ENTRIES,
-    Changes,
-    Snapshot,
-    new_store,
-    open_store,
-    open_tables,
-)
+from tillbook.sources.store import Changes, new_store, open_store, open_tables
 
 # Messages for a run that promotes nothing.
 NOTHING_WAITING = "No unprocessed entries found."
 ORDER_CAP_MESSAGE = "Storage cap reached (%d orders). Reset to seed state first."
 
 
-class OrderCapError(RuntimeError):
+class OrderCapError(JobError):
     """The shop already holds as many orders as it may."""
 
 
@@ -56,7 +48,7 @@ def promote_orders(
     """
     store = open_store(spark, store_dir, data_dir)
     promotion = queue_promotion(store)
-    commit_promotion(store, promotion)
+    store.commit(promotion_changes(promotion))
     return promotion.line_results.select("id", REFERENCE, "outcome", "order_id", "insta_handle")
 
 
@@ -78,7 +70,7 @@ def promote_orders_bounded(
     if _is_full(store, order_cap):
         raise OrderCapError(ORDER_CAP_MESSAGE % order_cap)
     promotion = first_line_promotion(store, limit)
-    commit_promotion(store, promotion)
+    store.commit(promotion_changes(promotion))
     return promotion.order_results.select(
         REFERENCE, "insta_handle", "n_lines", "outcome", "order_id"
     )
@@ -102,7 +94,7 @@ def promotion_run_summary(
     is_full = _is_full(tables, order_cap)
     promotion = first_line_promotion(tables, 0 if is_full else limit)
     if store_dir and not is_full:
-        commit_promotion(tables, promotion)
+        tables.commit(promotion_changes(promotion))
 
     orders = promotion.accepted_orders.select(F.lit(ACCEPTED).alias("outcome")).unionByName(
         promotion.rejections, allowMissingColumns=True
@@ -165,41 +157,55 @@ def first_line_promotion(tables: Tables, limit: int | None) -> Promotion:
     return Promotion(tables, clean_handles_only(lines), FIRST_LINE_RULES)
 
 
-def commit_promotion(store: Snapshot, promotion: Promotion) -> Snapshot:
-    """Commit a run over the store's own queue."""
-    return store.commit(sale_changes(promotion) | staging_changes(store.live_entries, promotion))
+def promotion_changes(promotion: Promotion) -> Changes:
+    """Everything that a run over its tables' own queue changes."""
+    entries = promotion.tables["order_entry"]
+    sales, staging = run_concurrently(
+        entries.sparkSession,
+        lambda: sale_changes(promotion),
+        lambda: staging_changes(entries, promotion.line_results),
+    )
+    return sales | staging
 
 
 def sale_changes(promotion: Promotion) -> Changes:
     """A run's new customers, orders and items, and the stock that it leaves."""
-    # The decisions that all steps share are made first; the steps then run side by side.
-    decided = promotion.numbered_orders
-    steps = (_order_changes, _item_changes, _stock_changes)
-    return reduce(or_, map_concurrently(decided.sparkSession, lambda step: step(promotion), steps))
+    orders, items = run_concurrently(
+        promotion.cleaned.sparkSession,
+        lambda: _order_changes(promotion),
+        lambda: _item_changes(promotion),
+    )
+    return orders | items
 
 
-def staging_changes(live_entries: DataFrame, promotion: Promotion) -> Changes:
-    """The staging lines with their flags and notes. Processed ones leave the live part."""
-    marked = updates.mark_entries(live_entries, promotion.line_results)
-    return Changes(
-        replace={"order_entry": marked.where("NOT processed")},
-        append={PROCESSED_ENTRIES: marked.where("processed")},
-    )
+def staging_changes(entries: DataFrame, line_results: DataFrame) -> Changes:
+    """The unprocessed staging lines with their new flags and notes."""
+    return unprocessed_replaced_by(updates.mark_entries(unprocessed_lines(entries), line_results))
 
 
-def _order_changes(promotion: Promotion) -> Changes:
-    customers = updates.new_customers(promotion.tables["customers"], promotion.accepted_orders)
-    orders = updates.new_orders(promotion, customers).select(SHOP_ORDERS.columns)
-    return Changes(append={"customers": customers, "shop_orders": orders})
+def unprocessed_replaced_by(lines: DataFrame) -> Changes:
+    """Swap the unprocessed staging lines for others. The processed history is not written again."""
+    return Changes(keep={"order_entry": IS_PROCESSED}, append={"order_entry": lines})
 
 
-def _item_changes(promotion: Promotion) -> Changes:
-    return Changes(append={"order_items": updates.new_items(promotion).select(ORDER_ITEMS.columns)})
+def _order_changes(promotion: Promotion) -> Changes:
+    buyers = updates.resolve_buyers(promotion.tables["customers"], promotion.numbered_orders)
+    orders = updates.new_orders(promotion.numbered_orders, buyers)
+    return Changes(
+        append={
+            "customers": buyers.where("is_new").select(CUSTOMERS.columns),
+            "shop_orders": orders.select(SHOP_ORDERS.columns),
+        }
+    )
 
 
-def _stock_changes(promotion: Promotion) -> Changes:
-    variants = updates.take_stock(promotion.tables["product_variants"], promotion.accepted_lines)
-    return Changes(replace={"product_variants": variants.select(PRODUCT_VARIANTS.columns)})
+def _item_changes(promotion: Promotion) -> Changes:
+    items = updates.new_items(promotion.tables["order_items"], promotion.numbered_lines)
+    variants = updates.take_stock(promotion.tables["product_variants"], promotion.numbered_lines)
+    return Changes(
+        append={"order_items": items.select(ORDER_ITEMS.columns)},
+        replace={"product_variants": variants.select(PRODUCT_VARIANTS.columns)},
+    )
 
 
 def _is_full(tables: Tables, order_cap: int | None) -> bool:

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import line_amount, or_zero, total_amount
 from tillbook.operators import updates
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.promotion import Promotion, number_orders
 from tillbook.operators.sales import catalog_of
 from tillbook.operators.staging import REFERENCE
-from tillbook.plans.promotion import queue_promotion
+from tillbook.plans.promotion import queue_promotion, staging_changes
 from tillbook.runtime import materialize
-from tillbook.schema import AMOUNT, ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS
+from tillbook.schema import AMOUNT, CUSTOMERS, ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS
 from tillbook.sources.store import Changes, new_store, open_tables
 
 
@@ -29,7 +29,8 @@ def upsert_customers(
     Returns all customers afterwards; ``is_new`` marks the added ones.
     """
     store = new_store(spark, output_dir, data_dir)
-    added = updates.new_customers(store["customers"], queue_promotion(store).accepted_orders)
+    buyers = updates.resolve_buyers(store["customers"], queue_promotion(store).numbered_orders)
+    added = buyers.where("is_new").select(CUSTOMERS.columns)
     store.commit(Changes(append={"customers": added}))
     return union_all(
         customers.select("insta_handle", "id", "customer_name", F.lit(is_new).alias("is_new"))
@@ -45,9 +46,10 @@ def insert_orders(
     Returns the new orders with their buyers' handles.
     """
     store = new_store(spark, output_dir, data_dir)
-    promotion = queue_promotion(store)
-    customers = updates.new_customers(store["customers"], promotion.accepted_orders)
-    orders = materialize(updates.new_orders(promotion, customers))
+    accepted = queue_promotion(store).numbered_orders
+    buyers = updates.resolve_buyers(store["customers"], accepted)
+    customers = buyers.where("is_new").select(CUSTOMERS.columns)
+    orders = materialize(updates.new_orders(accepted, buyers))
     store.commit(
         Changes(append={"customers": customers, "shop_orders": orders.select(SHOP_ORDERS.columns)})
     )
@@ -63,9 +65,9 @@ def insert_order_items(
     with the staging line (``entry_id``) that each came from.
     """
     store = new_store(spark, output_dir, data_dir)
-    items = updates.new_items(queue_promotion(store))
+    items = updates.new_items(store["order_items"], queue_promotion(store).numbered_lines)
     store.commit(Changes(append={"order_items": items.select(ORDER_ITEMS.columns)}))
-    return items.select("entry_id", "id", REFERENCE, "variant_id", "quantity", "unit_price")
+    return items.drop("order_id")
 
 
 def decrement_stock(
@@ -89,14 +91,25 @@ def explain_rejections(
     """
     store = new_store(spark, output_dir, data_dir)
     promotion = queue_promotion(store)
-    failed_lines = lookup(
-        promotion.order_lines.select("id", REFERENCE), promotion.rejections, REFERENCE
-    )
-    noted = updates.mark_entries(store.live_entries, failed_lines)
-    store.commit(Changes(replace={"order_entry": noted}))
+    store.commit(staging_changes(store["order_entry"], promotion.rejected_lines))
     return promotion.rejections.select(REFERENCE, "error")
 
 
+def blocked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much paid money each sold-out or unknown code holds up, to tell what to fix first.
+
+    A rejected order counts in full, under the code of its first failing line. Nothing is written.
+    """
+    promotion = queue_promotion(open_tables(spark, data_dir))
+    amounts = promotion.order_lines.groupBy(REFERENCE).agg(F.sum(line_amount()).alias("amount"))
+    return (
+        promotion.rejections.where("failed_code IS NOT NULL")
+        .join(amounts, REFERENCE)
+        .groupBy(F.col("failed_code").alias("code"), "outcome")
+        .agg(F.count("*").alias("n_orders"), total_amount("amount").alias("amount"))
+    )
+
+
 def retry_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which failed orders go through if every variant's last delivery is ordered again.
 
@@ -119,14 +132,14 @@ def retry_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     failed_lines = lookup(first.order_lines, first.accepted_orders, REFERENCE, "left_anti")
     second = Promotion(
         {"product_variants": restocked, "shop_orders": tables["shop_orders"]},
-        failed_lines.drop("variant_key", "stock"),
+        materialize(failed_lines.select(first.cleaned.columns)),
     )
     accepted = union_all(
         run.accepted_orders.select(REFERENCE, F.lit(number).alias("accepted_in"))
         for number, run in enumerate((first, second), start=1)
     )
     numbered = number_orders(accepted, ["accepted_in", REFERENCE], tables["shop_orders"])
-    all_orders = first.order_lines.select(REFERENCE).distinct()
+    all_orders = first.orders.select(REFERENCE)
     return all_orders.join(numbered, REFERENCE, "left").select(REFERENCE, "accepted_in", "order_id")
 
 

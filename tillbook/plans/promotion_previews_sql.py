@@ -38,6 +38,12 @@ SELECT ref AS paypal_reference, {error_note("current: %d, requested: %d")} AS er
 FROM (SELECT *, '' AS handle FROM run) WHERE outcome <> 'accepted'
 """
 
+BLOCKED_REVENUE = f"""
+WITH RECURSIVE {WHOLE_RUN}
+SELECT run.code, outcome, count(DISTINCT ref) AS n_orders, sum(amount) AS amount
+FROM run JOIN good USING (ref) WHERE outcome IN ('short_stock', 'unknown_variant') GROUP BY ALL
+"""
+
 RETRY_AFTER_RESTOCK = f"""
 WITH RECURSIVE {WHOLE_RUN},
 restocked AS MATERIALIZED (

@@ -16,9 +16,8 @@ from tillbook.operators.ordering import with_row_number
 from tillbook.operators.staging import REFERENCE, clean_lines, quarantine, strip_keys, waiting_lines
 from tillbook.operators.status import status_counts
 from tillbook.runtime import materialize, new_run_dir
-from tillbook.sources.database import Database
 from tillbook.sources.documents import write_listing
-from tillbook.sources.store import Changes, new_store, open_tables
+from tillbook.sources.store import open_tables, write_tables
 
 QUEUE_COLUMNS = (
     "id",
@@ -67,7 +66,8 @@ def clean_entries(
     lines = waiting_lines(open_tables(spark, data_dir)["order_entry"])
     cleaned = materialize(clean_lines(lines).drop("problem"))
     valid, rejected = quarantine(cleaned)
-    new_store(spark, output_dir).commit(Changes({"valid_lines": valid, "rejected_lines": rejected}))
+    folder = output_dir or new_run_dir(spark, "cleaned")
+    write_tables(spark, {"valid_lines": valid, "rejected_lines": rejected}, folder)
     return cleaned
 
 
@@ -109,28 +109,3 @@ def queue_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
         F.count_distinct(REFERENCE).alias("n_references"),
         total_amount(line_amount()).alias("amount"),
     )
-
-
-def exchange_queue(
-    spark: SparkSession, *, queue_table: str = "order_entry", result_table: str = "queued_orders"
-) -> DataFrame:
-    """Total the queue of a relational database per order, and insert the totals there.
-
-    The connection comes from the settings ``spark.tillbook.jdbc.*``. Returns the result table as
-    read back.
-    """
-    database = Database.from_settings(spark)
-    unprocessed = database.read(queue_table, key="id", where='"processed" = FALSE')
-    totals = (
-        waiting_lines(unprocessed)
-        .groupBy(REFERENCE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("id").alias("first_id"),
-            F.min_by("order_date", "id").alias("order_date"),
-            F.sum("quantity").alias("units"),
-            F.sum(line_amount()).alias("amount"),
-        )
-    )
-    database.append(totals, result_table)
-    return database.read(result_table, key="first_id")

@@ -1,4 +1,4 @@
-"""Finding slips in the staging table while they can still be corrected."""
+"""Finding slips in the staging table, and correcting those that leave no doubt."""
 
 from __future__ import annotations
 
@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import SECOND_MICROS
 from tillbook.functions.numbers import line_amount, or_zero, total_amount
 from tillbook.functions.statuses import normalize_status
+from tillbook.functions.text import strip
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import lower_median, with_previous
 from tillbook.operators.sales import items_of, orders_in, variants_of, with_product_id
 from tillbook.operators.spelling import nearest_spellings
-from tillbook.operators.staging import REFERENCE, strip_keys, waiting_lines
-from tillbook.runtime import materialize
-from tillbook.schema import AMOUNT, ORDER_STATUSES, PAID, Tables
-from tillbook.sources.store import open_tables
+from tillbook.operators.staging import REFERENCE, strip_keys, unprocessed_lines, waiting_lines
+from tillbook.plans.promotion import unprocessed_replaced_by
+from tillbook.runtime import materialize, spool
+from tillbook.schema import AMOUNT, ORDER_ENTRY, ORDER_STATUSES, PAID, Tables
+from tillbook.sources.store import Changes, open_store, open_tables
+
+REPAIR_LOG = "queue_repairs"
 
 _LINE_CONTENT = [REFERENCE, "code", "quantity", "unit_price"]
 
 
 def stranded_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unprocessed lines that no run will pick up because their status was mistyped."""
-    entries = open_tables(spark, data_dir)["order_entry"]
+    lines = unprocessed_lines(open_tables(spark, data_dir)["order_entry"])
     meant = normalize_status("status")
-    return entries.where(~F.col("processed") & ~F.col("status").isin(*ORDER_STATUSES)).select(
+    return lines.where(~F.col("status").isin(*ORDER_STATUSES)).select(
         "id",
         "status",
         meant.alias("clean_status"),
@@ -115,11 +119,42 @@ def double_entries(spark: SparkSession, data_dir: str, *, within_seconds: int =
 def unknown_variant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the unknown codes that block orders, each with the nearest real one within two edits."""
     tables = open_tables(spark, data_dir)
-    codes = variants_of(tables).select("code")
-    typed = _queue(tables).groupBy("code").count()
-    unknown = materialize(typed.join(codes, "code", "left_anti").toDF("typed", "n_lines"))
-    suggestions = nearest_spellings(unknown.select("typed"), codes)
-    return unknown.join(suggestions, "typed", "left").withColumnRenamed("typed", "typed_code")
+    unknown = _unknown_codes(_queue(tables), tables)
+    return unknown.selectExpr("typed AS typed_code", "n_lines", "suggestion", "distance")
+
+
+def repair_queue(
+    spark: SparkSession, data_dir: str, *, max_edits: int = 1, store_dir: str | None = None
+) -> DataFrame:
+    """Correct the statuses and codes of unprocessed lines where only one thing can be meant.
+
+    A status is corrected if only its case or padding is off. An unknown code is replaced if one
+    real code is nearer than all others and within ``max_edits``, at most 2. Returns every
+    correction, which is also appended to the table ``queue_repairs``.
+    """
+    store = open_store(spark, store_dir, data_dir)
+    lines = unprocessed_lines(store["order_entry"]).withColumn("code", strip("variant_id"))
+    sure_codes = (
+        _unknown_codes(lines, store)
+        .where(~F.col("is_tied") & (F.col("distance") <= max_edits))
+        .selectExpr("typed AS code", "suggestion")
+    )
+    corrections = {
+        "status": F.coalesce(normalize_status("status"), "status"),
+        "variant_id": F.coalesce("suggestion", "variant_id"),
+    }
+    repaired = lookup(lines, spool(sure_codes), "code", "left").withColumns(
+        {"before": F.struct(*corrections), **corrections}
+    )
+    changed = ", ".join(f"'{name}', before.{name}, {name}" for name in corrections)
+    repairs = materialize(
+        repaired.selectExpr(
+            "id", f"stack({len(corrections)}, {changed}) AS (column_name, typed, repaired)"
+        ).where("typed != repaired")
+    )
+    rewritten = unprocessed_replaced_by(repaired.select(ORDER_ENTRY.columns))
+    store.commit(rewritten | Changes(append={REPAIR_LOG: repairs}))
+    return repairs
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 2) -> DataFrame:
@@ -149,6 +184,13 @@ def _queue(tables: Tables) -> DataFrame:
     return _coded(waiting_lines(tables["order_entry"]))
 
 
+def _unknown_codes(lines: DataFrame, tables: Tables) -> DataFrame:
+    codes = variants_of(tables).select("code")
+    typed = lines.groupBy("code").count()
+    unknown = materialize(typed.join(codes, "code", "left_anti").toDF("typed", "n_lines"))
+    return unknown.join(nearest_spellings(unknown.select("typed"), codes), "typed", "left")
+
+
 def _orders_paid_by(lines: DataFrame, tables: Tables) -> DataFrame:
     orders = orders_in(tables, ORDER_STATUSES).select("order_key", "order_number", REFERENCE)
     return orders.join(lines.select(REFERENCE).distinct(), REFERENCE)

@@ -51,10 +51,3 @@ SELECT CASE WHEN error_note IS NULL THEN 'pending'
 FROM (SELECT *, DATE '2026-01-01' - {utc_date("created_at")} AS age FROM trimmed)
 WHERE {IS_WAITING} GROUP BY ALL
 """
-
-QUEUED_ORDER_TOTALS = f"""
-SELECT paypal_reference, count(*) AS n_lines, min(id) AS first_id,
-       arg_min(order_date, id) AS order_date, sum(quantity)::BIGINT AS units,
-       sum(quantity * unit_price)::DECIMAL(31, 2) AS amount
-FROM order_entry WHERE {IS_WAITING} GROUP BY paypal_reference
-"""

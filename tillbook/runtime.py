@@ -7,33 +7,38 @@ any executor.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+class JobError(RuntimeError):
+    """A job was refused for a reason that its user can put right. Nothing was changed."""
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("tillbook")
@@ -49,7 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
+            raise JobError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -57,8 +62,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_dir(spark)}/tillbook/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_dir(spark)}/tillbook/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -67,17 +73,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, counting the rows on the way."""
-    size = Observation()
-    return materialize(df.observe(size, F.count("*").alias("rows"))), size.get["rows"]
-
-
 def spool(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``df`` to Parquet in the shared folder and read it back.
 
-    Unlike a checkpoint, the result can be pruned by column and partition, and the optimizer sees
-    its true size instead of an estimate that grows with every pass of a loop.
+    That costs more than a checkpoint, but the result can be pruned by column and partition, and the
+    optimizer sees its true size. A join broadcasts it if it is small, without first shuffling the
+    other side to find that out.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "spool")
@@ -93,3 +94,18 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inherit_job_settings(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different Spark actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
+class shared_step(cached_property):
+    """A cached property that is computed once even if concurrent actions ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

@@ -42,11 +42,6 @@ class Field:
     check: str | None = None
     default: str | int | bool | Clock | None = None
 
-    @property
-    def may_be_omitted(self) -> bool:
-        """Whether an insert can leave the column out."""
-        return self.nullable or self.default is not None or self.name == "id"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -175,6 +170,21 @@ EXPORT_LINES = Table(
     ),
 )
 
+STATUS_CHANGES = Table(
+    "status_changes", (Field("order_id", "bigint"), Field("status", "string", nullable=True))
+)
+
+DELIVERIES = Table(
+    "deliveries",
+    (
+        Field("delivery_id", "bigint"),
+        Field("variant_id", "string", nullable=True),
+        Field("restocked_at", "date"),
+        Field("quantity_added", "int", nullable=True),
+        Field("notes", "string", nullable=True),
+    ),
+)
+
 STORED_TABLES = (
     STAKEHOLDERS,
     PRODUCT_CATEGORIES,
@@ -189,5 +199,7 @@ STORED_TABLES = (
 )
 """The ten tables that make up the shop's state, parents before their children."""
 
-RAW_TABLES = (INTAKE_REQUESTS, EXPORT_LINES)
-"""Unchecked input: form submissions and the lines of JSON exports."""
+TABLE_NAMES = tuple(table.name for table in STORED_TABLES)
+
+RAW_TABLES = (INTAKE_REQUESTS, EXPORT_LINES, STATUS_CHANGES, DELIVERIES)
+"""Unchecked input: form submissions, the lines of JSON exports, and records from the counter."""

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.runtime import JobError
+
 SETTINGS_PREFIX = "spark.tillbook.jdbc."
 DEFAULT_CONNECTIONS = 8
 
@@ -27,7 +29,7 @@ class Database:
             if key.startswith(SETTINGS_PREFIX)
         }
         if not options.get("url"):
-            raise ValueError(f"No database is configured: set {SETTINGS_PREFIX}url to a JDBC URL.")
+            raise JobError(f"No database is configured: set {SETTINGS_PREFIX}url to a JDBC URL.")
         return cls(spark, options)
 
     @property
@@ -41,15 +43,12 @@ class Database:
         return self.spark.read.format("jdbc").options(**{**self._options, **options}).load()
 
     def read(self, table: str, key: str, where: str = "1 = 1") -> DataFrame:
-        """The rows that match a SQL condition, fetched in parallel by ranges of an integer key.
-
-        Each key comes once, even if a retried :meth:`append` stored its row twice.
-        """
+        """The rows that match a SQL condition, fetched in parallel by ranges of an integer key."""
         rows = f"FROM {table} WHERE {where}"
         low, high = self._load(f'SELECT MIN("{key}") AS low, MAX("{key}") AS high {rows}').first()
         return self._load(
             f"SELECT * {rows}", partitionColumn=key, lowerBound=low or 0, upperBound=high or 0
-        ).dropDuplicates([key])
+        )
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows, creating the table if needed.

@@ -23,13 +23,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names_in(self, subfolder: str) -> list[str]:
-        """The names in a subfolder, sorted; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        entries = self._fs.listStatus(self._child(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
-
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -4,50 +4,77 @@ A *plain folder* holds one ``<table>.parquet`` file or folder per table. A *stor
 commit files, each listing the Parquet folders of every table at one version. A job writes its
 tables to new folders and then adds one commit file, so readers see all of its changes or none,
 and a job that dies leaves only folders that nothing lists. Files are never changed or removed:
-an append lists one more folder, and untouched tables stay where they are, also in the plain
-folder from which the store was seeded.
+an append lists one more folder, and untouched rows stay where they are, also in the plain folder
+from which the store was seeded.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.runtime import map_concurrently, new_run_dir
-from tillbook.schema import ORDER_ENTRY, RAW_TABLES, STORED_TABLES, Tables
+from tillbook.operators.joins import union_all
+from tillbook.runtime import JobError, map_concurrently, new_run_dir
+from tillbook.schema import RAW_TABLES, STORED_TABLES, Tables
 from tillbook.sources.files import Folder
 
-_COMMITS = "_commits"
+_ALL_ROWS = "true"
 
-PROCESSED_ENTRIES = "order_entry_processed"
-"""The part of ``order_entry`` that is done with. Kept apart, it need not be written again."""
 
-
-class StaleSnapshotError(RuntimeError):
+class StaleSnapshotError(JobError):
     """Another job committed to the store since this snapshot was taken."""
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of a table lie, and their schema as DDL."""
+    """A table's schema as DDL, and its folders, each with the SQL condition that its rows meet."""
 
     schema: str
-    paths: list[str]
+    parts: Mapping[str, str]
+
+    def narrowed(self, condition: str) -> TableFiles:
+        """The same folders, of which only the rows that also meet ``condition`` count."""
+        parts = {
+            path: condition if before in (_ALL_ROWS, condition) else f"({before}) AND ({condition})"
+            for path, before in self.parts.items()
+        }
+        return TableFiles(self.schema, parts)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, with one scan per distinct condition."""
+        paths_by_condition: dict[str, list[str]] = {}
+        for path, condition in self.parts.items():
+            paths_by_condition.setdefault(condition, []).append(path)
+        scans = []
+        for condition, paths in paths_by_condition.items():
+            rows = spark.read.schema(self.schema).parquet(*paths)
+            scans.append(rows if condition == _ALL_ROWS else rows.where(condition))
+        return union_all(scans)
 
 
 @dataclass(frozen=True)
 class Changes:
-    """Tables to replace and rows to append, by table name."""
+    """What one commit does, by table name.
+
+    ``keep`` narrows a table's stored rows to those that meet a SQL condition. Together with
+    ``append`` it rewrites the changing part of a table without copying the rest.
+    """
 
     replace: Tables = field(default_factory=dict)
     append: Tables = field(default_factory=dict)
+    keep: Mapping[str, str] = field(default_factory=dict)
 
     def __or__(self, other: Changes) -> Changes:
-        return Changes({**self.replace, **other.replace}, {**self.append, **other.append})
+        return Changes(
+            {**self.replace, **other.replace},
+            {**self.append, **other.append},
+            {**self.keep, **other.keep},
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,9 +88,7 @@ class Snapshot(Mapping[str, DataFrame]):
     batches: Mapping[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == ORDER_ENTRY.name and PROCESSED_ENTRIES in self:
-            return self._read(name).unionByName(self._read(PROCESSED_ENTRIES))
-        return self._read(name)
+        return self.files[name].read(self.spark)
 
     def __contains__(self, name: object) -> bool:
         return name in self.files
@@ -74,15 +99,6 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
-    @property
-    def live_entries(self) -> DataFrame:
-        """The part of ``order_entry`` that a replacement replaces. It has all unprocessed lines."""
-        return self._read(ORDER_ENTRY.name)
-
-    def _read(self, name: str) -> DataFrame:
-        table = self.files[name]
-        return self.spark.read.schema(table.schema).parquet(*table.paths)
-
     def emptied(self) -> Snapshot:
         """This version without its tables, so that the next one holds only what is committed."""
         return Snapshot(self.spark, self.folder, self.version, batches=self.batches)
@@ -94,7 +110,7 @@ class Snapshot(Mapping[str, DataFrame]):
             rows = tables[name]
             path = f"{self.folder.uri}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
             rows.write.parquet(path)
-            return TableFiles(rows.schema.toNullable().toDDL(), [path])
+            return TableFiles(rows.schema.toNullable().toDDL(), {path: _ALL_ROWS})
 
         return dict(zip(tables, map_concurrently(self.spark, write, tables)))
 
@@ -103,9 +119,11 @@ class Snapshot(Mapping[str, DataFrame]):
         if both := changes.replace.keys() & changes.append.keys():
             raise ValueError(f"Cannot both replace and append to {sorted(both)}.")
         files = dict(self.files)
+        for name, condition in changes.keep.items():
+            files[name] = files[name].narrowed(condition)
         for name, written in self.stage({**changes.replace, **changes.append}).items():
             if name in changes.append and name in files:
-                files[name] = TableFiles(files[name].schema, files[name].paths + written.paths)
+                files[name] = TableFiles(files[name].schema, {**files[name].parts, **written.parts})
             else:
                 files[name] = written
         committed = Snapshot(
@@ -130,15 +148,13 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     if latest.version:
         return latest
     files = {
-        table.name: TableFiles(table.ddl, [f"{latest.folder.uri}/{table.name}.parquet"])
+        table.name: TableFiles(table.ddl, {plain_path(latest.folder.uri, table.name): _ALL_ROWS})
         for table in STORED_TABLES + RAW_TABLES
     }
     return Snapshot(spark, latest.folder, files=files)
 
 
-def open_store(
-    spark: SparkSession, store_dir: str | None, seed_dir: str | None = None
-) -> Snapshot:
+def open_store(spark: SparkSession, store_dir: str | None, seed_dir: str | None = None) -> Snapshot:
     """The latest version of a store, to be changed; a new store if ``store_dir`` is None.
 
     Until its first commit, a store shows the tables of ``seed_dir``, or none.
@@ -153,20 +169,39 @@ def new_store(spark: SparkSession, output_dir: str | None, seed_dir: str | None
     """Like :func:`open_store`, for output that must not end up in a store that is in use."""
     store = open_store(spark, output_dir, seed_dir)
     if store.version:
-        raise FileExistsError(f"{store.folder.uri} already holds tables")
+        raise JobError(f"{store.folder.uri} already holds tables; name a new folder.")
     return store
 
 
+def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
+    """Write a new plain folder, which any Parquet reader can open, and read its tables back."""
+
+    def write(name: str) -> DataFrame:
+        rows = tables[name]
+        rows.write.parquet(plain_path(folder, name))
+        return spark.read.schema(rows.schema).parquet(plain_path(folder, name))
+
+    return dict(zip(tables, map_concurrently(spark, write, tables)))
+
+
+def plain_path(folder: str, table: str) -> str:
+    """Where a plain folder keeps a table."""
+    return f"{folder}/{table}.parquet"
+
+
 def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:010d}.json"
+    return f"_commits/{version:010d}.json"
 
 
 def _latest(spark: SparkSession, path: str) -> Snapshot:
     folder = Folder(spark, path)
-    commits = [name for name in folder.names_in(_COMMITS) if name.endswith(".json")]
-    if not commits:
+    # Versions have no gaps, so a binary search finds the last without listing them all.
+    beyond = 1
+    while folder.has(_commit_file(beyond)):
+        beyond *= 2
+    version = bisect_left(range(1, beyond), True, key=lambda v: not folder.has(_commit_file(v)))
+    if not version:
         return Snapshot(spark, folder)
-    version = int(commits[-1].removesuffix(".json"))
     record = json.loads(folder.read_text(_commit_file(version)))
     files = {name: TableFiles(**table) for name, table in record["tables"].items()}
     return Snapshot(spark, folder, version, files, record["batches"])

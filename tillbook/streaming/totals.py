@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import utc_date
 from tillbook.functions.numbers import line_amount, total_amount
+from tillbook.functions.statuses import normalize_status
 from tillbook.functions.text import strip
 from tillbook.operators.joins import add_totals
 from tillbook.operators.sales import catalog_of, sales_totals
@@ -80,6 +82,38 @@ def stream_rolling_demand(
     return _keep_totals(paid_lines, demand_in, keys, "rolling_demand", open_store(spark, store_dir))
 
 
+def stream_daily_takings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Keep ``daily_takings``: the lines, units and money typed per UTC day and intended status.
+
+    A status that means nothing counts under null. That leaves four totals a day, few enough for
+    Spark's own state store to hold for good.
+    """
+    takings = (
+        stream_table(spark, data_dir, ORDER_ENTRY, max_files)
+        .groupBy(utc_date("created_at").alias("day"), normalize_status("status").alias("status"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("quantity").alias("units"),
+            total_amount(line_amount()).alias("amount"),
+        )
+    )
+    name = "daily_takings"
+    store = drain(
+        takings,
+        name,
+        open_store(spark, store_dir),
+        lambda _store, totals, _number: Changes(replace={name: totals}),
+        output_mode="complete",
+    )
+    return store[name]
+
+
 def _keep_totals(
     stream: DataFrame,
     totals_of: Callable[[DataFrame], DataFrame],
