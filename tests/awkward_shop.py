@@ -10,19 +10,22 @@ import json
 from datetime import date, datetime, timedelta, timezone
 from random import Random
 
-from tillbook.schema import STORED_TABLES, Field
+from tillbook.schema import STORED_TABLES, Table
 
 CODES = ["mug", "Mug", "tee-s", "tee-m", "tee-l", "tëe-😀", " cap", "", "a'b%s", "pin-1", "pin-2"]
-HANDLES = ["ana", "@@Ana ", "\tbo.b_1\n", "JOSÉ", "ΟΔΟΣ", "İz", "e\u0301", "@", " ", "a b", "\u200bx"]
+HANDLES = ["ana", "@@Ana ", "\tbo.b_1\n", "JOSÉ", "ΟΔΟΣ", "İz"]
+HANDLES += ["e\u0301", "@", " ", "a b", "\u200bx"]
 NAMES = ["Ana", None, "", "  Bo\u3000", 'O\'Neil "O"', "<b>x</b>", "two\nlines", "名前", "z" * 40_000]
+REFERENCES = ["cash", "", " R1", "r2", "R3\xa0", "😀", *(f"R{i}" for i in range(120))]
 PRICES = ["12.50", "0", "0.01", "6.25", "25", "25.01", "99999999.99"]
 STATUSES = ["paid"] * 6 + ["Paid", "paid ", "pending", "picked_up", "picked up", ""]
 NOTES = [None, "", "insta_handle: x", "insufficient stock", "not found in product_variants"]
 DAYS = [
-    date(2025, 12, 4),
-    *map(date.fromisoformat, ("1999-12-31", "2024-02-29", "2024-12-03", "2025-02-28", "2025-06-30")),
-    *map(date.fromisoformat, ("2025-07-01", "2025-09-30", "2025-10-01", "2025-12-03", "2025-12-17")),
-    *map(date.fromisoformat, ("2025-12-18", "2025-12-31", "2026-01-01", "2026-03-01")),
+    date.fromisoformat(text)
+    for text in """
+        2025-12-04 1999-12-31 2024-02-29 2024-12-03 2025-02-28 2025-06-30 2025-07-01 2025-09-30
+        2025-10-01 2025-12-03 2025-12-17 2025-12-18 2025-12-31 2026-01-01 2026-03-01
+    """.split()
 ]
 MIDNIGHTS = [datetime(2025, month, 1, tzinfo=timezone.utc) for month in (11, 12, 9)]
 DELAYS = [timedelta(seconds=s, microseconds=m) for s in (0, 60, 1800, 86_400) for m in (0, 1, -1)]
@@ -34,8 +37,15 @@ CELLS = {
     "decimal(10,2)": ["4.5", "2.675", "-0.004", "-0.005", "1e2", "99999999.995", '"1e2"', '"4,50"'],
     "decimal(5,4)": ["0.5", "1", "1.00004", "1.00005", "0.00004", "10"],
     "boolean": ["false", "true", "0"],
-    "date": ['"2025-03-01"', '"2025-03-02"', '"2025-3-1"', '"20250301"', '"2025-11-31"', "20250301"],
-    "timestamp": ['"2025-03-01T23:30:00-05:00"', '"2025-03-01T00:00:00.5Z"', '"2025-03-01T10:00:00"'],
+    "date": [
+        *('"2025-03-01"', '"2025-03-02"'),
+        *('"2025-3-1"', '"20250301"', '"2025-11-31"', "20250301"),
+    ],
+    "timestamp": [
+        '"2025-03-01T23:30:00-05:00"',
+        '"2025-03-01T00:00:00.5Z"',
+        '"2025-03-01T10:00:00"',
+    ],
     "string": ['"paid"', '"a"', '"b"', '"c"', '"A"', '"a "', '""', '"\\u0061"', '"picked_up"'],
 }
 UNFIT_CELLS = ["null", '"n/a"', "[]", "[1]", '{"a":1}', "true", "7"]
@@ -113,7 +123,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "customer_name": NAMES,
         "insta_handle": HANDLES + [f"buyer{i}" for i in range(60)],
         "order_date": DAYS,
-        "paypal_reference": ["cash", "", " R1", "r2", "R3\xa0", "😀", *(f"R{i}" for i in range(120))],
+        "paypal_reference": REFERENCES,
         "variant_id": CODES * 3 + [" mug\x1f", "MUG", "tee", "pin-3", "tëe-x", "nothing-like-it"],
         "quantity": [1, 2, 5],
         "unit_price": PRICES,
@@ -135,22 +145,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         {"order_id": dice.pick(range(990, 1100)), "status": dice.pick(STATUSES)} for _ in range(90)
     ]
     t["deliveries"] = [
-        {"variant_id": dice.pick(loose["variant_id"]), "quantity_added": dice.pick(loose["quantity"])}
+        {
+            "variant_id": dice.pick(loose["variant_id"]),
+            "quantity_added": dice.pick(loose["quantity"]),
+        }
         for _ in range(40)
     ]
     t["export_lines"] = [
         *({"sheet": "linked_entry", "body": _linked_body(dice, typed)} for _ in range(400)),
-        *(
-            {"sheet": table.name, "body": _body(dice, {f.name: _cell(dice, f) for f in table.fields})}
-            for table in STORED_TABLES * 40
-        ),
+        *({"sheet": table.name, "body": _dump_body(dice, table)} for table in STORED_TABLES * 40),
         {"sheet": "notes", "body": '{"id":1}'},
     ]
     return t
 
 
-def _cell(dice: _Dice, field: Field) -> str:
-    return dice.pick(CELLS[field.type])
+def _dump_body(dice: _Dice, table: Table) -> str | None:
+    return _body(dice, {field.name: dice.pick(CELLS[field.type]) for field in table.fields})
 
 
 def _linked_body(dice: _Dice, typed: dict[str, list]) -> str | None:

@@ -15,7 +15,8 @@ from tillbook.sources.exports import read_export_files
 
 WHOLE = '{"a": [1, -2.5e3, {"x": "\\u00e9\\n"}], "b": "text", "other": [true, {"y": null}]}'
 TRICKY = [
-    *(None, "", " ", "null", "1", '"a"', "[]", "[{}]", "{}", " {} ", "{}{}", "{},{}", "{} x", "{}]"),
+    *(None, "", " ", "null", "1", '"a"', "[]", "[{}]", "{}", " {} "),
+    *("{}{}", "{},{}", "{} x", "{}]"),
     *('{"a":1,}', '{"a":[1,NaN],"b":2}', '{"a":"\\q","b":2}', '{"other":"\\q"}', '{"a":01}'),
     *('{"a":1},"b":2', '{},{"_seal":1}]}', '{"_seal":1,"broken":"x"}', '{"a":"\t"}', "{a:1}"),
 ]

@@ -23,7 +23,8 @@ def plan_of(capsys):
 def test_revenue_reads_only_the_rows_and_columns_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(monthly_revenue(spark, sample_dir))
     assert "EqualTo(status,picked_up)" in plan
-    assert sorted(schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)) == [2, 2, 3, 4]
+    widths = [schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)]
+    assert sorted(widths) == [2, 2, 3, 4]
 
 
 def test_top_products_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):

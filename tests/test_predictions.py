@@ -33,8 +33,9 @@ def test_the_forecast_beats_the_recent_average(spark, data_root):
     forecast = predictions.forecast_demand(spark, data_dir)
     known = f"""
         WITH {SALES}
-        SELECT product_id, target, sum(if(month BETWEEN '2025-07-01' AND '2025-09-01', quantity, 0)) / 3
-                   AS baseline, sum(if(month = target, quantity, 0)) AS actual
+        SELECT product_id, target,
+               sum(if(month BETWEEN '2025-07-01' AND '2025-09-01', quantity, 0)) / 3 AS baseline,
+               sum(if(month = target, quantity, 0)) AS actual
         FROM sold, (SELECT make_date(2025, range, 1) AS target FROM range(10, 13))
         GROUP BY ALL HAVING min(order_date) < '{CUTOFF}'
     """

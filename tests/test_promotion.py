@@ -8,6 +8,7 @@ import pytest
 
 from tests.shops import NOON, bag, column, line, read_document, records, variants
 from tillbook.operators.promotion import Promotion
+from tillbook.operators.staging import first_orders
 from tillbook.plans import promotion, promotion_previews
 from tillbook.plans.audits import audit_stored_tables
 from tillbook.runtime import JobError
@@ -114,6 +115,12 @@ def test_no_limit_takes_every_order(spark, queue_dir):
     assert column(taken, "paypal_reference", "paypal_reference") == ["A", "B", "C", "C ", "D", "G"]
 
 
+@pytest.mark.parametrize("top_k_rows", [0, 10])
+def test_a_limit_never_cuts_an_order(spark, queue_dir, top_k_rows):
+    entries = open_tables(spark, queue_dir)["order_entry"]
+    assert column(first_orders(entries, 2, top_k_rows), "id") == [1, 2, 3, 4]
+
+
 SHORT_B = {"ref": "B", "error": "variant 'tee': insufficient stock (have 1, need 2)"}
 
 

@@ -105,3 +105,15 @@ def test_failed_lines_are_retried_and_late_ones_refused(spark, shop, tmp_path, t
     assert column(store["order_items"], "quantity") == [1, 3]
     assert column(store["order_entry"], "processed") == [True, True, False, True]
     assert "already has an order" in column(store["order_entry"], "error_note")[2]
+
+
+def test_intake_starts_a_staging_table_where_there_is_none(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "product_variants", 0, variants(mug=0))
+    deliver(inbox, "intake_requests", 0, [line(" A", "mug"), line("B", "hat"), line("C", "mug")])
+    orders.stream_intake(spark, str(inbox), store_dir=target)
+
+    entries = open_tables(spark, target)["order_entry"]
+    assert bag(entries["id", "paypal_reference", "status", "processed"]) == bag(
+        [(1, " A", "paid", False), (2, "C", "paid", False)]
+    )

@@ -141,16 +141,14 @@ def unwrap_link(value: Column) -> Recognized:
     """
     first = F.try_variant_get(value, "$[0]", "variant")
     shown = F.try_variant_get(value, "$[0].display_value", "variant")
-    first_kind = kind_of(first)
-    is_record = (first_kind == "OBJECT") & (shown.isNull() | (kind_of(shown) == "STRING"))
+    innermost = F.coalesce(shown, first, value)
+    kind = kind_of(innermost)
+    shows_nothing = first.isNotNull() & shown.isNull() & (kind == "OBJECT")
+    text = F.when(kind == "STRING", strip(innermost.cast("string"))).when(shows_nothing, "")
     shape = (
-        F.when(first_kind == "STRING", "text_list")
-        .when(is_record, "record_list")
-        .when(kind_of(value) == "STRING", "text")
+        F.when(text.isNull(), "invalid")
+        .when(shown.isNotNull() | shows_nothing, "record_list")
+        .when(first.isNotNull(), "text_list")
+        .otherwise("text")
     )
-    text = (
-        F.when(first_kind == "STRING", first.cast("string"))
-        .when(is_record, F.coalesce(shown.cast("string"), F.lit("")))
-        .otherwise(string_in(cell_of(value)))
-    )
-    return Recognized(strip(text), F.coalesce(shape, F.lit("invalid")))
+    return Recognized(text, shape)

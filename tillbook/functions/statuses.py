@@ -28,7 +28,7 @@ def normalize_status(typed: Column | str) -> Column:
 
 
 def queue_state(error_note: Column) -> Column:
-    """``Failed`` for a line with a note from an earlier run, even an empty one, else ``Pending``."""
+    """``Failed`` for a line with an earlier run's note, even an empty one, else ``Pending``."""
     return F.when(error_note.isNull(), "Pending").otherwise("Failed")
 
 

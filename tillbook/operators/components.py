@@ -25,7 +25,7 @@ EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For edges ``a``-``b``, each ``node`` that has a neighbour and a member of its ``component``."""
+    """For edges ``a``-``b``, each ``node`` with a neighbour, and a label for its ``component``."""
     contractions: list[DataFrame] = []
     while True:
         simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

@@ -52,8 +52,8 @@ def own_fault() -> Column:
     """What bars a row whatever the others hold: ``unreadable``, ``required``, ``check`` or null."""
     return (
         F.when(~F.col("is_readable"), UNREADABLE)
-        .when(F.expr(" OR ".join(_IS_MISSING.values())), "required")
-        .when(F.expr(" OR ".join(_FAILS_CHECK.values())), "check")
+        .when(_breaks_any(_IS_MISSING), "required")
+        .when(_breaks_any(_FAILS_CHECK), "check")
     )
 
 
@@ -105,11 +105,16 @@ def conflicts(sound: DataFrame) -> DataFrame:
 
 def _findings(rows: DataFrame, rules: Mapping[Field, str], *carried: str) -> DataFrame:
     broken = ", ".join(f"if({rule}, '{field.name}', NULL)" for field, rule in rules.items())
-    return rows.where("is_readable").selectExpr(
+    faulty = rows.where(F.col("is_readable") & _breaks_any(rules))
+    return faulty.selectExpr(
         "line_id", "table_name", f"explode(array_compact(array({broken}))) AS column_name", *carried
     )
 
 
+def _breaks_any(rules: Mapping[Field, str]) -> Column:
+    return F.expr(" OR ".join(rules.values()))
+
+
 def _cells(rows: DataFrame, fields: Mapping[Field, str], sql_type: str) -> DataFrame:
     """One row per non-null ``value`` of the given fields."""
     cells = ", ".join(

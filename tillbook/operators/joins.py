@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -19,7 +20,8 @@ def lookup(
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the
     partition of a hot key over many tasks. It only splits a join that has both its shuffles to
     itself, not one that shares a shuffle with an aggregation on the same key. Joining on the
-    key's hash as well changes no result and guarantees that shape.
+    key's hash as well changes no result and guarantees that shape. Where no such aggregation comes
+    before or after, a plain join is split just as well and is a little faster.
 
     The key columns must have the same names and types on both sides.
     """
@@ -32,6 +34,18 @@ def lookup(
     )
 
 
+def fits_broadcast(table: DataFrame, n_numbers: int) -> bool:
+    """Whether ``n_numbers`` 64-bit values per row of a table are within the session's limit.
+
+    The optimizer takes a join's size to be the product of its inputs, so it only broadcasts one
+    after both sides were shuffled. Counting the rows first can save that shuffle.
+    """
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** "bkmgtp".index(unit)
+    return limit > 0 and table.count() * 8 * (n_numbers + 1) <= limit
+
+
 def embed_parent(
     children: DataFrame, foreign_key: str, parents: DataFrame, name: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -49,5 +63,5 @@ def add_totals(stored: DataFrame | None, added: DataFrame, keys: Sequence[str])
     """Merge two tables of totals, adding up all other columns where the keys are the same."""
     if stored is None:
         return added
-    sums = [F.sum(c.name).cast(c.dataType).alias(c.name) for c in added.schema if c.name not in keys]
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in keys]
     return stored.unionByName(added).groupBy(*keys).agg(*sums)

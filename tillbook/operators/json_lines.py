@@ -34,7 +34,8 @@ def with_fields(lines: DataFrame, names: Iterable[str] | None = None) -> DataFra
         element = "map<string, variant>"
     else:
         element = f"struct<{', '.join(f'{name}: variant' for name in [*names, '_seal'])}>"
-    parsed = F.from_json(F.expr(_SEALED_BODY), f"list array<{element}>, broken string", _STRICT_JSON)
+    schema = f"list array<{element}>, broken string"
+    parsed = F.from_json(F.expr(_SEALED_BODY), schema, _STRICT_JSON)
     # The generator keeps the optimizer from copying the parse into every later filter.
     fields = f"explode(array(if({_IS_ONE_VALUE}, parsed.list[0], NULL))) AS fields"
     return lines.withColumn("parsed", parsed).selectExpr(*lines.columns, fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +15,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.runtime import materialize
 
 _SEED = 7
+_POINTS_PER_TASK = 200_000
 
 
 def _as_vector(features: Sequence[Column]) -> Column:
@@ -38,8 +40,14 @@ def with_probability(
     return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def with_segment(rows: DataFrame, features: Sequence[Column], n_segments: int) -> DataFrame:
-    """Add each row's ``segment``, from 0, by k-means on the standardised features."""
+def with_segment(
+    rows: DataFrame, key: str, features: Sequence[Column], n_segments: int
+) -> DataFrame:
+    """Add each row's ``segment``, from 0, by k-means on the standardised features.
+
+    K-means draws its first centres per partition, so rows are laid out by their unique ``key``. The
+    segments then do not depend on the order of the input or the size of the cluster.
+    """
     rows = materialize(rows)
     n_rows, *moments = rows.agg(
         F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)
@@ -52,4 +60,6 @@ def with_segment(rows: DataFrame, features: Sequence[Column], n_segments: int) -
     ]
     points = rows.withColumn("features", _as_vector(standardised))
     kmeans = KMeans(k=n_segments, seed=_SEED, maxIter=40, tol=1e-2, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    n_tasks = math.ceil(n_rows / _POINTS_PER_TASK)
+    laid_out = materialize(points.repartition(n_tasks, key).sortWithinPartitions(key))
+    return kmeans.fit(laid_out).transform(laid_out).drop("features")

@@ -52,7 +52,7 @@ def link_children(tables: Tables) -> DataFrame:
 
 
 def paged_links(children: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each parent's ascending ``child_ids``, in pages from 0, so that no row grows with the data."""
+    """Each parent's ascending ``child_ids``, in pages from 0, so that every row stays small."""
     parent = ["link", "parent_id"]
     placed = with_totals_before(children, {"n_earlier": F.lit(1)}, ["child_id"], parent)
     return placed.groupBy(*parent, floor_div(F.col("n_earlier"), page_size).alias("page")).agg(

@@ -49,10 +49,16 @@ _LAST = _Fold(
 )
 
 
-def highest(df: DataFrame, column: str, default: int = 0) -> int:
-    """The largest value of a column, or ``default`` if it has none."""
-    value = df.agg(F.max(column)).first()[0]
-    return default if value is None else value
+def highest(df: DataFrame, column: str) -> int:
+    """The largest value of an integer column, or 0 if it has none."""
+    return df.agg(or_zero(F.max(column))).first()[0]
+
+
+def date_span(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and the last date in a column as constants, which are null if it has none."""
+    ends = df.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+    first, last = (F.date_from_unix_date(F.lit(days).cast("int")) for days in ends)
+    return first, last
 
 
 def with_row_number(df: DataFrame, name: str, order_by: Ordering) -> DataFrame:

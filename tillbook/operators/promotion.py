@@ -178,7 +178,7 @@ class Promotion:
 
     @shared_step
     def line_results(self) -> DataFrame:
-        """Each line's ``outcome`` and ``error``; if accepted, its order's number, handle and date."""
+        """Each line's ``outcome`` and ``error``, or its new order's number, handle and date."""
         rejected = self.rejected_lines
         skipped = self.lines.where(self._is_skipped).selectExpr(
             "id", REFERENCE, "problem AS outcome", "error"
@@ -201,7 +201,7 @@ class Promotion:
 
     @shared_step
     def _contested_lines(self) -> DataFrame:
-        """Unbarred orders' lines of scarce variants. An order with an unknown code ``is_doomed``."""
+        """Unbarred orders' lines of scarce variants. One with an unknown sibling ``is_doomed``."""
         faulty = self.orders.where("barred IS NOT NULL OR NOT codes_known").select(
             REFERENCE, F.isnotnull("barred").alias("is_barred")
         )

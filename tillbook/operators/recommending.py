@@ -60,7 +60,7 @@ def suggest_products(purchases: DataFrame, n_suggestions: int) -> DataFrame:
 
 
 def _with_positions(visits: DataFrame) -> DataFrame:
-    """One row per ``position`` below ``depth``, spread out for a customer who owns most products."""
+    """One row per ``position`` below ``depth``, spread out in case a customer owns nearly all."""
     step = _POSITIONS_PER_TASK
     return (
         visits.selectExpr("*", f"explode(sequence(0, depth - 1, {step})) AS start")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import line_amount, total_amount
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast
 from tillbook.schema import ORDER_STATUSES, SOLD, Tables
 
+_PRICE_COLUMNS = ("variant_key", "product_id", "category_id", "base_price", "procurement_price")
+
 
 def orders_in(tables: Tables, statuses: Sequence[str] = SOLD) -> DataFrame:
     """The orders in the given statuses, with their ``month``."""
@@ -52,18 +54,30 @@ def catalog_of(tables: Tables) -> DataFrame:
 
 def sold_items(tables: Tables, statuses: Sequence[str] = SOLD) -> DataFrame:
     """The items of orders in the given statuses, with the columns of their order."""
-    return lookup(items_of(tables), orders_in(tables, statuses), "order_key")
+    return items_of(tables).join(orders_in(tables, statuses), "order_key")
 
 
 def with_product_id(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``product_id`` that belongs to each row's ``variant_key``."""
-    return lookup(rows, variants_of(tables).select("variant_key", "product_id"), "variant_key")
+    return rows.join(variants_of(tables).select("variant_key", "product_id"), "variant_key")
+
+
+def with_prices(rows: DataFrame, tables: Tables, summed: DataFrame | None = None) -> DataFrame:
+    """Add the product, category, list price and cost that belong to each row's ``variant_key``.
+
+    A catalogue that is small enough is broadcast. A larger one takes a shuffle, and then ``summed``
+    stands in for the rows: their totals per variant and group, in which a best seller is one row.
+    """
+    prices = catalog_of(tables).select(*_PRICE_COLUMNS)
+    if fits_broadcast(tables["product_variants"], len(_PRICE_COLUMNS)):
+        return rows.join(F.broadcast(prices), "variant_key")
+    return (rows if summed is None else summed).join(prices, "variant_key")
 
 
 def sales_lines(tables: Tables, statuses: Sequence[str] = SOLD) -> DataFrame:
-    """Sold items with their order, variant and product, and their revenue, cost and profit."""
+    """Sold items with their order and prices, and their revenue, cost and profit."""
     cost = F.col("quantity") * F.col("procurement_price")
-    return lookup(sold_items(tables, statuses), catalog_of(tables), "variant_key").withColumns(
+    return with_prices(sold_items(tables, statuses), tables).withColumns(
         {"revenue": line_amount(), "cost": cost, "profit": line_amount() - cost}
     )
 
@@ -74,25 +88,16 @@ def sales_totals(
     by_order: Sequence[str],
     by_product: Sequence[str] = (),
 ) -> DataFrame:
-    """``n_items``, ``revenue``, ``cost`` and ``profit`` by columns of the order and the product.
-
-    Items are summed per variant before they meet the catalogue, so that a best seller enters that
-    join as one row per group.
-    """
-    per_variant = (
-        sold_items(tables, statuses)
-        .groupBy(*by_order, "variant_key")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("quantity").alias("units"),
-            F.sum(line_amount()).alias("revenue"),
-        )
-    )
+    """``n_items``, ``units``, ``revenue``, ``cost`` and ``profit`` by order and product columns."""
+    terms = {"n_items": F.lit(1), "units": F.col("quantity"), "revenue": line_amount()}
+    items = sold_items(tables, statuses).withColumns(terms)
+    per_variant = items.groupBy(*by_order, "variant_key").agg(*(F.sum(n).alias(n) for n in terms))
     return (
-        per_variant.join(catalog_of(tables), "variant_key")
+        with_prices(items, tables, summed=per_variant)
         .groupBy(*by_order, *by_product)
         .agg(
             F.sum("n_items").alias("n_items"),
+            F.sum("units").alias("units"),
             total_amount("revenue").alias("revenue"),
             total_amount(F.col("units") * F.col("procurement_price")).alias("cost"),
         )

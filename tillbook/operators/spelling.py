@@ -42,7 +42,7 @@ def nearest_spellings(typed: DataFrame, known: DataFrame, crowd: int = CROWD) ->
 
     Distance is the Levenshtein distance of the lowercased texts. Ties go to the first known text
     in binary order and set ``is_tied``. Typed texts more than two edits from every known one give
-    no row. A signature is crowded with over ``crowd`` known texts; the result does not depend on it.
+    no row. Over ``crowd`` known texts make a signature crowded; the result does not depend on it.
     """
     distance = F.levenshtein(F.lower("typed"), F.lower("suggestion"), _MAX_EDITS)
     return (
@@ -76,7 +76,7 @@ def _candidates(typed: DataFrame, known: DataFrame, crowd: int) -> DataFrame:
         few = lookup(offered, crowded, "signature", "left_anti")
         # The optimizer does not see that signatures multiply the rows, so it must not broadcast.
         suggestions = few.selectExpr("signature", "text AS suggestion").hint("merge")
-        pairs.append(lookup(asked.selectExpr("signature", "text AS typed"), suggestions, "signature"))
+        pairs.append(lookup(asked.withColumnRenamed("text", "typed"), suggestions, "signature"))
         if crowded.isEmpty():
             return union_all(pairs)
         asked, offered = (

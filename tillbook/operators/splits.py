@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
+from tillbook.operators.ordering import date_span
 from tillbook.runtime import materialize
 
 
@@ -18,7 +19,7 @@ def with_rules_in_force(
     apply on it. Listing each rule under the months that it spans makes this an equi-join.
     """
     days = materialize(days)
-    first_day, last_day = (F.lit(end).cast("date") for end in days.agg(F.min(day), F.max(day)).first())
+    first_day, last_day = date_span(days, day)
     rules = (
         splits.select(
             "stakeholder_id",

@@ -18,8 +18,11 @@ from tillbook.functions.handles import (
 from tillbook.functions.statuses import IS_UNPROCESSED, is_waiting
 from tillbook.functions.text import strip
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordering import with_row_number
+from tillbook.runtime import materialize
 
 REFERENCE = "paypal_reference"
+TOP_K_ROWS = 100_000
 
 LINE_FIELDS = (
     "customer_name",
@@ -51,14 +54,21 @@ def strip_keys(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: strip(name) for name in (REFERENCE, "variant_id")})
 
 
-def first_orders(lines: DataFrame, limit: int | None) -> DataFrame:
-    """All lines of the first ``limit`` payment references, so that no order is cut."""
+def first_orders(lines: DataFrame, limit: int | None, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
+    """All lines of the first ``limit`` payment references, so that no order is cut.
+
+    Spark gathers a top-k in one task, so beyond ``top_k_rows`` the references are numbered instead.
+    """
     if limit is None:
         return lines
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    references = lines.select(REFERENCE).distinct().orderBy(REFERENCE).limit(limit)
-    return lookup(lines, references, REFERENCE, "left_semi")
+    references = lines.select(REFERENCE).distinct()
+    if limit <= top_k_rows:
+        first = references.orderBy(REFERENCE).limit(limit)
+    else:
+        first = with_row_number(references, "place", [REFERENCE]).where(F.col("place") <= limit)
+    return materialize(lookup(lines, first, REFERENCE, "left_semi"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ cells AS MATERIALIZED (
 ),
 missing AS (
     SELECT line_id, table_name, column_name,
-           CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null' ELSE 'unfit' END AS cause
+           CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null' ELSE 'unfit' END
+               AS cause
     FROM cells
     WHERE value IS NULL AND NOT nullable
       AND NOT (kind IS NULL AND (has_default OR column_name = 'id'))
@@ -127,5 +128,5 @@ FROM {table.name} WHERE {is_broken}
 
 
 AUDIT_STORED_TABLES = "UNION ALL".join(
-    count for table in STORED_TABLES for field in table.fields for count in _violations(table, field)
+    sql for table in STORED_TABLES for field in table.fields for sql in _violations(table, field)
 )

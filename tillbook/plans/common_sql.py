@@ -6,7 +6,7 @@ the tests can compare the two. They share no logic with the Spark code, and no j
 
 from __future__ import annotations
 
-_SPACE = r"[\t-\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SPACE = r"[\t-\r\x1C- \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def strip(text: str) -> str:
@@ -121,7 +121,8 @@ def serve_orders(run: str, lines: str, stock: str = "stock", ordered: str = "ord
            failing
     FROM (
         SELECT t.turn, shelf, wants,
-               list_position([NOT w.known OR w.so_far > shelf[w.slot] FOR w IN wants], true) AS failing
+               list_position([NOT w.known OR w.so_far > shelf[w.slot] FOR w IN wants], true)
+                   AS failing
         FROM {run}_steps s JOIN {run}_turns t ON t.turn = s.turn + 1
     )
 ),

@@ -103,7 +103,9 @@ def related_handles(spark: SparkSession, data_dir: str, *, max_sharers: int = 5)
     )
     edges = lookup(uses, shared, REFERENCE).selectExpr("a", "handle AS b")
     linked = materialize(connected_components(edges))
-    clusters = linked.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    clusters = linked.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("n")
+    )
     return (
         uses.selectExpr("handle AS node")
         .distinct()

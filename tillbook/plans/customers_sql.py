@@ -66,7 +66,8 @@ WHERE status = 'paid' AND days_waiting > 14
 CUSTOMER_COHORTS = """
 WITH bought AS (
     SELECT customer_id, order_date,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month,
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month,
            (SELECT sum(quantity * unit_price) FROM order_items i WHERE i.order_id = o.id) AS amount
     FROM shop_orders o WHERE status IN ('paid', 'picked_up')
 ),
@@ -99,7 +100,8 @@ LINK_PAGES = f"""
 WITH {_LINKS}
 SELECT link, parent_id, page, list(child_id ORDER BY child_id) AS child_ids
 FROM (
-    SELECT *, (row_number() OVER (PARTITION BY link, parent_id ORDER BY child_id) - 1) // 1000 AS page
+    SELECT *,
+           (row_number() OVER (PARTITION BY link, parent_id ORDER BY child_id) - 1) // 1000 AS page
     FROM links WHERE child_id IS NOT NULL
 )
 GROUP BY link, parent_id, page

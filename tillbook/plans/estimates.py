@@ -1,4 +1,4 @@
-"""Answers from compact, mergeable summaries, where a stated error is worth a much smaller shuffle."""
+"""Answers from compact, mergeable summaries, where a stated error is worth a smaller shuffle."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.functions.text import strip
 from tillbook.operators.bloom import build_filter, with_membership
 from tillbook.operators.intake import distinct_requests
+from tillbook.operators.ordering import date_span
 from tillbook.operators.sales import order_totals, orders_in
 from tillbook.operators.staging import REFERENCE
 from tillbook.runtime import materialize, new_run_dir
@@ -33,10 +34,7 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_date")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("buyers"))
     )
-    first, last = (
-        F.lit(day).cast("date")
-        for day in daily.agg(F.min("order_date"), F.max("order_date")).first()
-    )
+    first, last = date_span(daily, "order_date")
 
     def merged_on(days: Column, name: str) -> DataFrame:
         spread = daily.select(F.explode(days).alias("day"), "buyers")

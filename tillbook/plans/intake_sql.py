@@ -31,7 +31,8 @@ WITH {CHECKED_REQUESTS},
 counted AS (
     SELECT *, n_stored + n_stored // 10 AS cap,
            count(*) FILTER (problem IS NULL)
-               OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_valid
+               OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS n_valid
     FROM requests, (SELECT count(*) AS n_stored FROM order_entry)
 )
 SELECT request_id, least(n_stored + n_valid, cap) AS rows_before,
@@ -60,7 +61,8 @@ paid AS (
     UNION ALL
     SELECT date_trunc('month', first_date)::DATE, quantity::DECIMAL(20, 0) * unit_price,
            quantity::DECIMAL(20, 0) * procurement_price
-    FROM run_sold JOIN product_variants v ON v.variant_id = code JOIN products p ON p.id = product_id
+    FROM run_sold JOIN product_variants v ON v.variant_id = code
+    JOIN products p ON p.id = product_id
 )
 SELECT month, sum(revenue) AS revenue, sum(cost) AS cost, sum(paid.revenue - paid.cost) AS profit
 FROM paid GROUP BY month ORDER BY month

@@ -85,7 +85,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare recorded stock with deliveries minus sales. A negative difference is missing goods."""
+    """Compare recorded stock with deliveries minus sales. A negative difference is lost goods."""
     tables = open_tables(spark, data_dir)
     difference = F.expr("current_stock - (units_received - units_sold)")
     return (

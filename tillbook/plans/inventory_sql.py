@@ -4,11 +4,13 @@ from tillbook.plans.common_sql import SALES
 
 _LEDGER = f"""{SALES},
 ledger AS (
-    SELECT variant_id, day, sum(received)::BIGINT AS units_received, sum(gone)::BIGINT AS units_sold,
+    SELECT variant_id, day, sum(received)::BIGINT AS units_received,
+           sum(gone)::BIGINT AS units_sold,
            (sum(units_received - units_sold) OVER (PARTITION BY variant_id ORDER BY day))::BIGINT
                AS balance
     FROM (
-        SELECT variant_id, restocked_at AS day, quantity_added AS received, 0 AS gone FROM restock_log
+        SELECT variant_id, restocked_at AS day, quantity_added AS received, 0 AS gone
+        FROM restock_log
         UNION ALL
         SELECT variant_key, order_date, 0, quantity FROM sold
     )
@@ -21,7 +23,8 @@ STOCKOUT_SPELLS = f"""
 WITH {_LEDGER}
 SELECT variant_id, min(day) AS first_day, back_on - 1 AS last_day, min(balance) AS lowest_balance
 FROM (
-    SELECT *, min(day) FILTER (balance > 0) OVER (PARTITION BY variant_id ORDER BY day DESC) AS back_on
+    SELECT *, min(day) FILTER (balance > 0) OVER (PARTITION BY variant_id ORDER BY day DESC)
+        AS back_on
     FROM ledger
 )
 WHERE balance <= 0 GROUP BY variant_id, back_on
@@ -39,8 +42,8 @@ lots AS (
 ),
 matched AS (
     SELECT item_id, l.id AS restock_id,
-           (least(i.up_to, l.up_to) - greatest(i.up_to - quantity, l.up_to - quantity_added))::BIGINT
-               AS units,
+           (least(i.up_to, l.up_to)
+            - greatest(i.up_to - quantity, l.up_to - quantity_added))::BIGINT AS units,
            (order_date - restocked_at)::INT AS shelf_days
     FROM items i JOIN lots l ON l.variant_id = variant_key WHERE units > 0
 )

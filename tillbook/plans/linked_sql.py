@@ -34,6 +34,7 @@ def _text_problem(field: str) -> str:
 
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_LINK_TEXTS = ", ".join(text_at(f"variant_id{path}") for path in ("", "[0]", "[0].display_value"))
 
 _PARSED = rf"""{DOCUMENTS},
 cells AS (
@@ -48,7 +49,8 @@ cells AS (
            CASE WHEN {text_at("variant_id")} IS NOT NULL THEN 'text'
                 WHEN {text_at("variant_id[0]")} IS NOT NULL THEN 'text_list'
                 WHEN json_type(doc, '$.variant_id[0]') = 'OBJECT'
-                 AND coalesce(json_type(doc, '$.variant_id[0].display_value'), 'VARCHAR') = 'VARCHAR'
+                 AND coalesce(json_type(doc, '$.variant_id[0].display_value'), 'VARCHAR')
+                     = 'VARCHAR'
                 THEN 'record_list' ELSE 'invalid' END AS shape,
            CASE WHEN date_text LIKE '0000%' THEN NULL
                 WHEN regexp_full_match(date_text, '\d{{4}}-\d\d?-\d\d?') THEN 'date'
@@ -62,8 +64,7 @@ parsed AS MATERIALIZED (
     SELECT *,
            CASE WHEN written_as = 'compact' THEN try_strptime(date_text, '%Y%m%d')::DATE
                 WHEN written_as IS NOT NULL THEN try_cast(date_text[:10] AS DATE) END AS order_date,
-           if(shape = 'invalid', NULL, {strip(f'''coalesce({text_at("variant_id")},
-               {text_at("variant_id[0]")}, {text_at("variant_id[0].display_value")}, '')''')}) AS code,
+           if(shape = 'invalid', NULL, {strip(f"coalesce({_LINK_TEXTS}, '')")}) AS code,
            {_text_problem("customer_name")} AS name_problem,
            {_text_problem("insta_handle")} AS handle_problem,
            {_text_problem("paypal_reference")} AS ref_problem

@@ -92,7 +92,8 @@ def compact_store(spark: SparkSession, *, store_dir: str) -> DataFrame:
     store = open_store(spark, store_dir)
     if not store.version:
         raise JobError(f"{store.folder.uri} is not a store.")
-    rewritten = store.commit(Changes({name: rows.hint("rebalance") for name, rows in store.items()}))
+    rebalanced = {name: rows.hint("rebalance") for name, rows in store.items()}
+    rewritten = store.commit(Changes(replace=rebalanced))
     counts = table_totals(rewritten, {name: (name, F.lit(1)) for name in rewritten})
     return counts.unpivot([], counts.columns, "table_name", "row_count")
 

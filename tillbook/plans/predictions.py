@@ -16,9 +16,9 @@ from tillbook.operators.forecasting import seasonal_forecast, units_between
 from tillbook.operators.joins import lookup
 from tillbook.operators.learning import with_probability, with_segment
 from tillbook.operators.recommending import suggest_products
-from tillbook.operators.sales import catalog_of, order_totals, orders_in, sales_lines, sold_items
+from tillbook.operators.sales import order_totals, orders_in, sales_lines, sales_totals
 from tillbook.runtime import materialize
-from tillbook.schema import PAID
+from tillbook.schema import PAID, SOLD
 from tillbook.sources.store import open_tables
 
 HOLDOUT_START = date(2025, 10, 1)
@@ -37,18 +37,16 @@ def forecast_demand(
     """
     if cutoff.day != 1:
         raise ValueError(f"cutoff must be the first of a month, got {cutoff}")
-    tables = open_tables(spark, data_dir)
+    product = ["category_id", "product_id"]
     offset = F.months_between("month", F.lit(cutoff)).cast("int")
     monthly = materialize(
-        sold_items(tables)
-        .groupBy("variant_key", "month")
-        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"))
-        .join(catalog_of(tables), "variant_key")
-        .groupBy("category_id", "product_id", offset.alias("offset"))
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"))
+        sales_totals(open_tables(spark, data_dir), SOLD, ["month"], product).select(
+            *product, offset.alias("offset"), F.col("n_items").alias("n_lines"), "units"
+        )
     )
     history = monthly.where("offset < 0")
-    baseline = history.groupBy("product_id").agg((units_between(-3, -1) / 3).alias("baseline_units"))
+    recent_mean = units_between(-3, -1) / 3
+    baseline = history.groupBy("product_id").agg(recent_mean.alias("baseline_units"))
     return (
         seasonal_forecast(history, n_months)
         .join(baseline, "product_id")
@@ -165,7 +163,7 @@ def segment_customers(spark: SparkSession, data_dir: str, *, n_segments: int = 5
     recency = F.datediff(buyers.agg(F.max("latest")).scalar(), "latest")
     habits = buyers.select("customer_id", recency.alias("recency_days"), "n_orders", "revenue")
     features = [F.log1p(name) for name in ("recency_days", "n_orders", "revenue")]
-    return with_segment(habits, features, n_segments)
+    return with_segment(habits, "customer_id", features, n_segments)
 
 
 def recommend_products(

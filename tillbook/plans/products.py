@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.baskets import frequent_sets
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_totals_before
 from tillbook.operators.sales import (
+    items_of,
+    orders_in,
     sales_lines,
     sales_totals,
     sold_items,
@@ -49,7 +52,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     sales = sales_totals(tables, [PICKED_UP], by_order=[], by_product=["product_id"])
-    stock = variants_of(tables).groupBy("product_id").agg(F.sum("current_stock").alias("units"))
+    stock = variants_of(tables).groupBy("product_id").agg(F.sum("current_stock").alias("stock"))
     products = (
         tables["products"]
         .withColumnRenamed("id", "product_id")
@@ -58,7 +61,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "product_id",
             or_zero("revenue").alias("revenue"),
-            (or_zero("units") * F.col("procurement_price")).cast(AMOUNT).alias("stock_value"),
+            (or_zero("stock") * F.col("procurement_price")).cast(AMOUNT).alias("stock_value"),
         )
     )
     ranked = with_totals_before(
@@ -160,7 +163,8 @@ def frequent_baskets(
     ``lift`` says how much more often a set sells together than chance would have it.
     """
     tables = open_tables(spark, data_dir)
-    contents = with_product_id(sold_items(tables), tables).selectExpr(
+    items = lookup(items_of(tables), orders_in(tables), "order_key", "left_semi")
+    contents = with_product_id(items, tables).selectExpr(
         "order_key AS basket", "product_id AS product"
     )
     return frequent_sets(contents, min_orders, max_size).toDF("product_ids", "n_orders", "lift")

@@ -4,7 +4,8 @@ from tillbook.plans.common_sql import SALES
 
 TOP_PRODUCTS = f"""
 WITH {SALES},
-profits AS (SELECT month, category_id, product_id, sum(profit) AS profit FROM collected GROUP BY ALL)
+profits AS (SELECT month, category_id, product_id, sum(profit) AS profit
+            FROM collected GROUP BY ALL)
 SELECT p.month, p.category_id,
        (row_number() OVER (PARTITION BY p.month, p.category_id
                            ORDER BY p.profit DESC, p.product_id))::INT AS place,
@@ -57,7 +58,8 @@ days AS (
 ),
 changes AS (
     FROM days
-    QUALIFY unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from)
+    QUALIFY unit_price IS DISTINCT FROM lag(unit_price)
+        OVER (PARTITION BY product_id ORDER BY valid_from)
 ),
 periods AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) - 1 AS valid_to

@@ -14,13 +14,15 @@ INSERT_ORDERS = f"""
 WITH RECURSIVE {WHOLE_RUN}
 SELECT ref AS paypal_reference, (SELECT coalesce(max(id), 0) FROM shop_orders) + place AS id,
        order_id, c.id AS customer_id, c.insta_handle, order_date, 'paid' AS status
-FROM accepted JOIN (FROM customers UNION ALL BY NAME FROM new_customers) c ON c.insta_handle = handle
+FROM accepted
+JOIN (FROM customers UNION ALL BY NAME FROM new_customers) c ON c.insta_handle = handle
 """
 
 INSERT_ORDER_ITEMS = f"""
 WITH RECURSIVE {WHOLE_RUN}
 SELECT s.id AS entry_id,
-       (SELECT coalesce(max(id), 0) FROM order_items) + row_number() OVER (ORDER BY ref, s.id) AS id,
+       (SELECT coalesce(max(id), 0) FROM order_items)
+           + row_number() OVER (ORDER BY ref, s.id) AS id,
        ref AS paypal_reference, v.id AS variant_id, quantity, unit_price
 FROM run_sold s JOIN product_variants v ON v.variant_id = s.code
 """
@@ -56,7 +58,8 @@ restocked AS MATERIALIZED (
 SELECT ref AS paypal_reference,
        CASE 'accepted' WHEN run.outcome THEN 1 WHEN retry.outcome THEN 2 END AS accepted_in,
        if(accepted_in IS NULL, NULL,
-          {LAST_ORDER_NUMBER} + row_number() OVER (ORDER BY accepted_in NULLS LAST, ref)) AS order_id
+          {LAST_ORDER_NUMBER} + row_number() OVER (ORDER BY accepted_in NULLS LAST, ref))
+           AS order_id
 FROM run JOIN retry USING (ref)
 """
 

@@ -40,7 +40,8 @@ heads AS MATERIALIZED (
 good AS MATERIALIZED (FROM queue JOIN heads USING (ref) WHERE {is_ascii_handle("handle")}),
 {serve_orders("run", "good")},
 results AS (
-    SELECT * REPLACE (coalesce(outcome, if(handle = '', 'empty_handle', 'invalid_handle')) AS outcome)
+    SELECT * REPLACE (coalesce(outcome, if(handle = '', 'empty_handle', 'invalid_handle'))
+                      AS outcome)
     FROM heads LEFT JOIN run USING (ref)
 )"""
 
@@ -53,7 +54,8 @@ def error_note(shortage: str) -> str:
         WHEN 'duplicate_payment' THEN printf('paypal_reference ''%s'' already has an order', ref)
         WHEN 'unknown_variant' THEN printf('variant_id ''%s'' not found in product_variants', code)
         WHEN 'short_stock'
-            THEN printf('variant ''%s'': insufficient stock ({shortage})', code, units_left, quantity)
+            THEN printf('variant ''%s'': insufficient stock ({shortage})',
+                        code, units_left, quantity)
     END"""
 
 
@@ -79,7 +81,8 @@ FROM results
 PROMOTION_RUN_SUMMARY = f"""
 WITH RECURSIVE {first_line_run("order_entry", 200)}
 SELECT count(*) - count(error) AS processed, count(error) AS failed,
-       coalesce(list({{ref: ref, error: error}} ORDER BY ref) FILTER (error IS NOT NULL), []) AS errors,
+       coalesce(list({{ref: ref, error: error}} ORDER BY ref) FILTER (error IS NOT NULL), [])
+           AS errors,
        if(count(*) = 0, 'No unprocessed entries found.', NULL) AS message
 FROM (SELECT ref, {error_note("have %d, need %d")} AS error FROM results)
 """

@@ -18,7 +18,8 @@ typed AS (
     SELECT ref, list_sort(list((code, quantity, unit_price))) AS lines
     FROM trimmed WHERE {IS_WAITING} GROUP BY ref
 ),
-stored AS (SELECT ref, list_sort(list((code, quantity, unit_price))) AS items FROM sales GROUP BY ref)
+stored AS (SELECT ref, list_sort(list((code, quantity, unit_price))) AS items
+           FROM sales GROUP BY ref)
 SELECT o.paypal_reference, o.order_id, len(lines) AS n_lines, coalesce(len(items), 0) AS n_items,
        if(lines = items, 'already_promoted', 'different_lines') AS verdict
 FROM typed LEFT JOIN stored USING (ref) JOIN shop_orders o ON o.paypal_reference = ref

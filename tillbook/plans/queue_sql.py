@@ -34,7 +34,8 @@ ORDER_GROUPS = f"""
 WITH {TRIMMED}
 SELECT ref AS paypal_reference, list(id ORDER BY id) AS line_ids, sum(amount) AS amount,
        arg_min(handle, id) AS insta_handle, arg_min(t.order_date, id) AS order_date,
-       count(DISTINCT handle) > 1 AS handles_differ, count(DISTINCT t.order_date) > 1 AS dates_differ
+       count(DISTINCT handle) > 1 AS handles_differ,
+       count(DISTINCT t.order_date) > 1 AS dates_differ
 FROM trimmed t WHERE {IS_WAITING} GROUP BY ref
 """
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import line_amount, total_amount
-from tillbook.operators.joins import lookup
-from tillbook.operators.sales import catalog_of, items_of, orders_in, sales_lines, sales_totals
+from tillbook.operators.sales import items_of, orders_in, sales_lines, sales_totals, with_prices
 from tillbook.runtime import materialize, new_run_dir
 from tillbook.schema import AMOUNT, ORDER_STATUSES, PAID, PICKED_UP
 from tillbook.sources.documents import write_document
@@ -62,7 +61,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     per_order = (
-        lookup(items_of(tables), catalog_of(tables), "variant_key")
+        with_prices(items_of(tables), tables)
         .groupBy("order_key", "category_id")
         .agg(
             F.sum("quantity").alias("units"),
@@ -83,4 +82,5 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     categories = tables["product_categories"].selectExpr("id AS category_id", "name AS category")
     n_orders = F.expr("if(grouping(category) = 1, sum(n_first), sum(n_orders)) AS n_orders")
-    return cells.join(categories, "category_id").cube("month", "category").agg(n_orders, units, *money)
+    named = cells.join(categories, "category_id")
+    return named.cube("month", "category").agg(n_orders, units, *money)

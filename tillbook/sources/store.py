@@ -26,6 +26,10 @@ from tillbook.sources.files import Folder
 _ALL_ROWS = "true"
 
 
+class MissingTableError(JobError, KeyError):
+    """A job needs a table that the store does not have."""
+
+
 class StaleSnapshotError(JobError):
     """Another job committed to the store since this snapshot was taken."""
 
@@ -88,6 +92,8 @@ class Snapshot(Mapping[str, DataFrame]):
     batches: Mapping[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.files:
+            raise MissingTableError(f"Neither {self.folder.uri} nor its seed has the table {name}.")
         return self.files[name].read(self.spark)
 
     def __contains__(self, name: object) -> bool:
@@ -101,7 +107,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def emptied(self) -> Snapshot:
         """This version without its tables, so that the next one holds only what is committed."""
-        return Snapshot(self.spark, self.folder, self.version, batches=self.batches)
+        return Snapshot(self.spark, self.folder, self.version)
 
     def stage(self, tables: Tables) -> dict[str, TableFiles]:
         """Write tables to new folders, where no reader finds them yet."""
@@ -157,12 +163,14 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
 def open_store(spark: SparkSession, store_dir: str | None, seed_dir: str | None = None) -> Snapshot:
     """The latest version of a store, to be changed; a new store if ``store_dir`` is None.
 
-    Until its first commit, a store shows the tables of ``seed_dir``, or none.
+    Until its first commit, a store shows the tables that ``seed_dir`` has, or none.
     """
     latest = _latest(spark, store_dir or new_run_dir(spark, "store"))
     if latest.version or seed_dir is None:
         return latest
-    return Snapshot(spark, latest.folder, files=open_tables(spark, seed_dir).files)
+    seed = open_tables(spark, seed_dir)
+    present = [name for name in seed if seed.version or seed.folder.has(f"{name}.parquet")]
+    return Snapshot(spark, latest.folder, files={name: seed.files[name] for name in present})
 
 
 def new_store(spark: SparkSession, output_dir: str | None, seed_dir: str | None = None) -> Snapshot:

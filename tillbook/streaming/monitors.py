@@ -23,7 +23,7 @@ from tillbook.streaming.micro_batches import drain, stream_table
 SESSION_GAP = 30 * MINUTE_MICROS
 RESUBMISSION_WINDOW = DAY_MICROS
 
-_SESSION_VERSION = [REFERENCE, "first_micros", "n_lines"]
+_SESSION_VERSION = [REFERENCE, "first_micros", "last_micros", "n_lines"]
 _SAME_LINE = [REFERENCE, "variant_id", "quantity"]
 
 
@@ -150,11 +150,10 @@ def _match_resubmissions(store: Snapshot, batch: DataFrame, _: int) -> Changes:
     pairings = [(lines, requests)]
     if "resubmissions" in store:
         is_near = F.col("micros").between(*_time_span(batch, margin=RESUBMISSION_WINDOW))
-        requests = requests.join(store["seen_requests"], "request_id", "left_anti")
-        pairings = [
-            (lines.unionByName(store["seen_lines"].where(is_near)), requests),
-            (lines, store["seen_requests"].where(is_near)),
-        ]
+        old_lines = store["seen_lines"].where(is_near)
+        old_requests = store["seen_requests"].where(is_near)
+        requests = requests.join(old_requests, "request_id", "left_anti")
+        pairings = [(lines.unionByName(old_lines), requests), (lines, old_requests)]
     matches = union_all(
         followed_within(earlier, later, _SAME_LINE, RESUBMISSION_WINDOW)
         for earlier, later in pairings

@@ -10,7 +10,8 @@ gaps AS (
     FROM trimmed
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY ref ORDER BY created_at) AS spell
+    SELECT *,
+           count(*) FILTER (gap > 1800000000) OVER (PARTITION BY ref ORDER BY created_at) AS spell
     FROM gaps
 )
 SELECT ref AS paypal_reference, min(created_at) AS first_at, max(created_at) AS last_at,

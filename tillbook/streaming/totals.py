@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,13 @@ def stream_monthly_revenue(
     """Keep the table ``monthly_revenue``, by month and order status, current as items arrive."""
     tables = open_tables(spark, data_dir)
     keys = ["month", "status"]
-    standing = {name: tables[name] for name in ("shop_orders", "product_variants", "products")}
-    return _keep_totals(
-        stream_table(spark, data_dir, ORDER_ITEMS, max_files),
-        lambda items: sales_totals({**standing, "order_items": items}, ORDER_STATUSES, keys),
-        keys,
-        "monthly_revenue",
-        open_store(spark, store_dir),
-    )
+
+    def revenue_of(items: DataFrame) -> DataFrame:
+        arrived = ChainMap({"order_items": items}, tables)
+        return sales_totals(arrived, ORDER_STATUSES, keys).drop("units")
+
+    items = stream_table(spark, data_dir, ORDER_ITEMS, max_files)
+    return _keep_totals(items, revenue_of, keys, "monthly_revenue", open_store(spark, store_dir))
 
 
 def stream_rolling_demand(
