@@ -71,6 +71,21 @@ def test_segments_are_tight(spark, data_dir):
     assert distances[rows.index, rows.segment].sum() <= 0.35 * points.size
 
 
+@pytest.mark.parametrize("quantities", [[1], [3, 3, 3], [1, 9, 9]])
+def test_fewer_kinds_of_customer_than_segments(spark, shop, quantities):
+    data_dir = shop(
+        shop_orders=[{"customer_id": n, "status": "paid"} for n in range(len(quantities))],
+        order_items=[{"order_id": n, "quantity": units} for n, units in enumerate(quantities, 1)],
+    )
+    segments = [row.segment for row in predictions.segment_customers(spark, data_dir).collect()]
+    assert (len(segments), len(set(segments))) == (len(quantities), len(set(quantities)))
+
+
+def test_segments_do_not_depend_on_the_partitioning(spark, scattered, sample_dir):
+    first, second = (predictions.segment_customers(s, sample_dir) for s in (spark, scattered))
+    assert bag(first) == bag(second)
+
+
 def test_suggestions_are_new_and_beat_the_best_sellers(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     owned, bought_later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)

@@ -75,8 +75,9 @@ def test_components_follow_chains_of_any_length(spark, edges_per_task):
     assert sorted(members.values()) == [list(chain), list(star), list(triangle)]
 
 
+@pytest.mark.parametrize("chunk_products", [4, 500])
 @pytest.mark.parametrize(("min_baskets", "max_size"), [(1, 2), (4, 3), (8, 4)])
-def test_frequent_sets_count_large_baskets_in_full(spark, min_baskets, max_size):
+def test_frequent_sets_count_large_baskets_in_full(spark, min_baskets, max_size, chunk_products):
     dice = Random(min_baskets)
     baskets = [dice.choices(range(9), k=dice.randint(1, 5)) for _ in range(150)]
     baskets += [dice.sample(range(24), 20) for _ in range(6)]
@@ -93,4 +94,4 @@ def test_frequent_sets_count_large_baskets_in_full(spark, min_baskets, max_size)
     ]
     rows = [(number, product) for number, basket in enumerate(baskets) for product in basket]
     contents = spark.createDataFrame(rows, "basket long, product long")
-    assert bag(frequent_sets(contents, min_baskets, max_size)) == bag(expected)
+    assert bag(frequent_sets(contents, min_baskets, max_size, chunk_products)) == bag(expected)

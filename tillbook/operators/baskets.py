@@ -7,6 +7,7 @@ products, and at each level to the products that still extend a frequent set in
 The largest baskets, whose combinations would dwarf all others, are never combined. A set in ``n``
 baskets must occur outside any ``n - 1`` of them, so the others propose every frequent set. Each
 product carries a bit per large basket, and the bits common to a set say how many of them hold it.
+Any further large basket is cut into chunks, so that no task holds more than two of them.
 """
 
 from __future__ import annotations
@@ -17,42 +18,44 @@ from pyspark.sql import functions as F
 from tillbook.functions.choices import choose
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup, union_all
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, run_concurrently, spool
+
+CHUNK_PRODUCTS = 500
 
 _MASK_BITS = 63
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(
+    contents: DataFrame, min_baskets: int, max_size: int, chunk_products: int = CHUNK_PRODUCTS
+) -> DataFrame:
     """The sets of 2 to ``max_size`` products that at least ``min_baskets`` baskets contain.
 
     ``contents`` has the columns ``basket`` and ``product``; repeats do not matter. Returns the
-    ascending ``products``, their ``n_baskets`` and their ``lift``.
+    ascending ``products``, their ``n_baskets`` and their ``lift``, whatever the chunks' size.
     """
     if min_baskets < 1 or max_size < 2:
         raise ValueError("min_baskets must be at least 1 and max_size at least 2")
     contents = materialize(contents.select("basket", "product").distinct())
     sizes = materialize(contents.groupBy("basket").count())
-    n_all_baskets = sizes.count()
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS))
+    n_chunks = F.ceil(F.col("count") / chunk_products).alias("n_chunks")
+    n_all_baskets, largest, chunked = run_concurrently(
+        contents.sparkSession,
+        sizes.count,
+        lambda: sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS)),
+        lambda: spool(sizes.select("basket", n_chunks).where("n_chunks > 1")),
+    )
     bits = {row["basket"]: 1 << place for place, row in enumerate(largest)}
     bit = or_zero(choose(F.col("basket"), bits)) if bits else F.lit(0)
     contents = contents.withColumn("bit", bit.cast("long"))
-
-    # Rare products sort first, which keeps the lists of possible extensions short.
-    members = (
-        contents.groupBy("product")
-        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
-        .where(F.col("support") >= min_baskets)
-        .select("product", F.struct("support", "product", "mask").alias("last"))
-    )
-    occurrences = lookup(contents.where("bit = 0"), members, "product").select("basket", "last")
+    proposers = lookup(contents.where("bit = 0"), chunked, "basket", "left").fillna(1, "n_chunks")
+    occurrences = lookup(proposers, _frequent_members(contents, min_baskets), "product")
 
     levels = []
     stem: list[str] = []
     for size in range(2, max_size + 1):
         candidates = _extend(occurrences, stem, f"member_{size - 1}")
         stem.append(f"member_{size - 1}")
-        frequent = materialize(_count([*stem, "last"], candidates, min_baskets))
+        frequent = spool(_count([*stem, "last"], candidates, min_baskets))
         levels.append(frequent.select(F.array(*stem, "last").alias("members"), "n_baskets"))
         occurrences = lookup(candidates, frequent, [*stem, "last"], "left_semi")
 
@@ -66,18 +69,40 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     )
 
 
+def _frequent_members(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Each frequent product as a member of sets. Rare ones sort first, which keeps lists short."""
+    return spool(
+        contents.groupBy("product")
+        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
+        .where(F.col("support") >= min_baskets)
+        .select("product", F.struct("support", "product", "mask").alias("last"))
+    )
+
+
 def _extend(occurrences: DataFrame, stem: list[str], new_member: str) -> DataFrame:
-    """Join the frequent sets of a basket that differ only in their ``last`` member."""
+    """Join the frequent sets of a basket that differ only in their ``last`` member.
+
+    Each chunk meets each other one in a *tile*. Nearly every basket is one chunk and one tile.
+    """
+    own_chunk = "pmod(hash(last), n_chunks)"
     endings = materialize(
-        occurrences.groupBy("basket", *stem)
+        occurrences.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other_chunk")
+        .groupBy("basket", "n_chunks", *stem, F.expr(f"{_tile(own_chunk, 'other_chunk')} AS tile"))
         .agg(F.sort_array(F.collect_list("last")).alias("endings"))
         .where("size(endings) > 1")
     )
-    return endings.selectExpr("*", f"posexplode(endings) AS (place, {new_member})").selectExpr(
-        "basket", *stem, new_member, "explode(slice(endings, place + 2, size(endings))) AS last"
+    return (
+        endings.selectExpr("*", f"posexplode(endings) AS (place, {new_member})")
+        .selectExpr("*", "explode(slice(endings, place + 2, size(endings))) AS last")
+        .where(f"tile = {_tile(own_chunk, f'pmod(hash({new_member}), n_chunks)')}")
+        .select("basket", "n_chunks", *stem, new_member, "last")
     )
 
 
+def _tile(chunk: str, other_chunk: str) -> str:
+    return f"least({chunk}, {other_chunk}) * n_chunks + greatest({chunk}, {other_chunk})"
+
+
 def _count(members: list[str], candidates: DataFrame, min_baskets: int) -> DataFrame:
     in_largest = F.bit_count(F.expr(" & ".join(f"{member}.mask" for member in members)))
     return (

@@ -15,7 +15,7 @@ from tillbook.functions.choices import choose
 from tillbook.operators.dumps import declarations, stacked_name
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.json_lines import UNREADABLE
-from tillbook.runtime import materialize, spool
+from tillbook.runtime import spool
 from tillbook.schema import STORED_TABLES, Field, Table
 
 _PLACE = ("line_id", "table_name", "column_name")
@@ -60,7 +60,7 @@ def own_fault() -> Column:
 def repeated_values(rows: DataFrame) -> DataFrame:
     """All uses of a unique value that ``n_sharing`` lines have, with their ``first_line_id``."""
     key = ["table_name", "column_name", "value"]
-    cells = materialize(_cells(rows, declarations(lambda field: field.unique), "string"))
+    cells = _cells(rows, declarations(lambda field: field.unique), "string")
     shared = (
         cells.groupBy(key)
         .agg(F.count("*").alias("n_sharing"), F.min("line_id").alias("first_line_id"))

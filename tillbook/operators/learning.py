@@ -52,7 +52,7 @@ def with_segment(
     n_rows, *moments = rows.agg(
         F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)
     ).first()
-    if not n_rows:
+    if not any(spread for _, spread in moments):
         return rows.withColumn("segment", F.lit(0))
     standardised = [
         or_zero(F.try_divide(x - mean, F.lit(spread)))

@@ -60,14 +60,19 @@ def paged_links(children: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def id_blocks(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Each key's unique ids, ascending, in one row per ``block`` of 2^20 consecutive numbers."""
+    return rows.groupBy(*keys, F.shiftright(id_column, _BLOCK_BITS).alias("block")).agg(
+        F.sort_array(F.collect_list(id_column)).alias(name)
+    )
+
+
 def id_lists(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """One row per key with all its unique ids, ascending, for results that are defined as lists.
 
-    Ids are gathered and sorted in blocks of at most 2^20, which spreads a hot key over many tasks;
-    its last task only concatenates packed arrays. One Spark row cannot exceed 2 GB, or about 250
+    Ids are gathered and sorted by :func:`id_blocks`, which spreads a hot key over many tasks; its
+    last task only concatenates packed arrays. One Spark row cannot exceed 2 GB, or about 250
     million ids. Beyond that, use :func:`paged_links`.
     """
-    blocks = rows.groupBy(*keys, F.shiftright(id_column, _BLOCK_BITS).alias("block")).agg(
-        F.sort_array(F.collect_list(id_column)).alias("ids")
-    )
+    blocks = id_blocks(rows, keys, id_column, "ids")
     return blocks.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list("ids"))).alias(name))

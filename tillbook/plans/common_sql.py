@@ -46,11 +46,12 @@ def utc_date(instant: str) -> str:
 
 
 IS_WAITING = "status = 'paid' AND NOT processed"
+LINE_AMOUNT = "quantity::DECIMAL(20, 0) * unit_price"
 
 TRIMMED = f"""
 trimmed AS (
     SELECT *, {strip("paypal_reference")} AS ref, {strip("variant_id")} AS code,
-           {handle("insta_handle")} AS handle, quantity * unit_price AS amount
+           {handle("insta_handle")} AS handle, {LINE_AMOUNT} AS amount
     FROM order_entry
 )"""
 

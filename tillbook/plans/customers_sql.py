@@ -1,6 +1,7 @@
 """The results of :mod:`.customers` in DuckDB SQL."""
 
 from tillbook.plans.common_sql import (
+    LINE_AMOUNT,
     SALES,
     TRIMMED,
     ascii_handle,
@@ -63,12 +64,12 @@ FROM shop_orders o JOIN customers c ON c.id = customer_id LEFT JOIN contents ON
 WHERE status = 'paid' AND days_waiting > 14
 """
 
-CUSTOMER_COHORTS = """
+CUSTOMER_COHORTS = f"""
 WITH bought AS (
     SELECT customer_id, order_date,
            date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
                AS cohort_month,
-           (SELECT sum(quantity * unit_price) FROM order_items i WHERE i.order_id = o.id) AS amount
+           (SELECT sum({LINE_AMOUNT}) FROM order_items i WHERE i.order_id = o.id) AS amount
     FROM shop_orders o WHERE status IN ('paid', 'picked_up')
 ),
 sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM bought GROUP BY ALL)

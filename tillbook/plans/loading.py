@@ -18,6 +18,7 @@ from tillbook.schema import TABLE_NAMES
 from tillbook.sources.exports import read_export
 from tillbook.sources.store import Changes, new_store, open_store, open_tables, write_tables
 
+# The tables that each access role may read.
 _CATALOG_TABLES = ("product_categories", "products", "product_variants")
 VISIBLE_TABLES = {
     "anon": _CATALOG_TABLES,

@@ -3,11 +3,11 @@
 Suggestions for unknown codes are missing, as DuckDB measures edit distance in bytes.
 """
 
-from tillbook.plans.common_sql import IS_WAITING, SALES, TRIMMED, lower, strip
+from tillbook.plans.common_sql import IS_WAITING, LINE_AMOUNT, SALES, TRIMMED, lower, strip
 
 STRANDED_STATUSES = f"""
 SELECT id, status, if(meant IN ('pending', 'paid', 'picked_up'), meant, NULL) AS clean_status,
-       meant = 'paid' AS would_promote, (quantity * unit_price)::DECIMAL(38, 2) AS amount
+       meant = 'paid' AS would_promote, ({LINE_AMOUNT})::DECIMAL(38, 2) AS amount
 FROM (SELECT *, {lower(strip("status"))} AS meant FROM order_entry)
 WHERE NOT processed AND status NOT IN ('pending', 'paid', 'picked_up')
 """

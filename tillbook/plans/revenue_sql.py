@@ -30,7 +30,8 @@ REVENUE_ROLLUP = f"""
 WITH {SALES}
 SELECT month, c.name AS category, count(DISTINCT order_key) AS n_orders,
        sum(quantity)::BIGINT AS units, sum(revenue) AS revenue,
-       sum(if(unit_price < base_price, quantity * base_price - revenue, 0)) AS discount,
+       sum(if(unit_price < base_price, quantity::DECIMAL(20, 0) * base_price - revenue, 0))
+           AS discount,
        sum(profit) AS profit
 FROM collected JOIN product_categories c ON c.id = category_id
 GROUP BY CUBE (month, c.name) HAVING count(*) > 0

@@ -1,6 +1,6 @@
 """The final results of :mod:`.totals` in DuckDB SQL."""
 
-from tillbook.plans.common_sql import SALES, TRIMMED, lower, strip, utc_date
+from tillbook.plans.common_sql import LINE_AMOUNT, SALES, TRIMMED, lower, strip, utc_date
 
 STREAM_MONTHLY_REVENUE = f"""
 WITH {SALES}
@@ -21,7 +21,7 @@ GROUP BY ALL
 
 STREAM_DAILY_TAKINGS = f"""
 SELECT day, if(meant IN ('pending', 'paid', 'picked_up'), meant, NULL) AS status,
-       count(*) AS n_lines, sum(quantity)::BIGINT AS units, sum(quantity * unit_price) AS amount
+       count(*) AS n_lines, sum(quantity)::BIGINT AS units, sum({LINE_AMOUNT}) AS amount
 FROM (SELECT *, {utc_date("created_at")} AS day, {lower(strip("status"))} AS meant FROM order_entry)
 GROUP BY 1, 2
 """
