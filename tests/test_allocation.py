@@ -57,3 +57,16 @@ def test_an_order_that_spans_slices_is_judged_as_one(spark, sold_out):
     stock = {variant: int(variant != sold_out) for variant in range(60)}
     orders = {"huge": dict.fromkeys(stock, 1)} | {f"later{v}": {v: 1} for v in range(50, 60)}
     assert allocate(spark, orders, stock, 18) == serve_in_turn(orders, stock)
+
+
+def test_many_tiny_shops_at_once(spark):
+    """Unrelated shops share one queue, so a single run meets hundreds of tight situations."""
+    dice = Random(9)
+    stock = {variant: dice.randrange(7) for variant in range(1500)}
+    orders = {
+        f"{dice.random():.9f}": {
+            first + dice.randrange(3): dice.randint(1, 3) for _ in range(dice.randint(1, 3))
+        }
+        for first in list(range(0, 1500, 3)) * 8
+    }
+    assert allocate(spark, orders, stock, 200) == serve_in_turn(orders, stock)

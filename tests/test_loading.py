@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.shops import NOON, bag, records, sql_records, stored
+from tests.shops import NOON, bag, column, records, sql_records, stored, variants
 from tillbook.plans import loading
 from tillbook.plans.audits import audit_stored_tables
 from tillbook.plans.audits_sql import AUDIT_STORED_TABLES
@@ -58,6 +58,31 @@ def test_a_checked_load_breaks_none_and_loses_no_line(spark, sample_dir, target)
     assert bag(store["quarantine"]) == bag(left_out["line_id", "table_name", "body", "outcome"])
 
 
+def test_a_merge_changes_the_named_rows_and_keeps_the_constraints(spark, shop, target):
+    edits = [
+        ("updated", "products", '{"id":1,"name":"Tee","category_id":1,"base_price":12}'),
+        ("inserted", "products", '{"id":3,"name":"Cap","category_id":1,"base_price":9}'),
+        ("inserted", "product_variants", '{"id":2,"variant_id":"cap","product_id":3}'),
+        ("duplicate", "product_variants", '{"id":3,"variant_id":"tee","product_id":1}'),
+        ("orphan", "restock_log", '{"id":1,"variant_id":3,"quantity_added":1}'),
+        ("required", "product_categories", '{"name":"Hats"}'),
+    ]
+    data_dir = shop(
+        product_categories=[{}],
+        products=[{"name": "Old"}, {"name": "Mug"}],
+        product_variants=variants(tee=1),
+        export_lines=[{"sheet": sheet, "body": body} for _, sheet, body in edits],
+    )
+    first = loading.merge_dump(spark, data_dir, store_dir=target)
+    loading.merge_dump(spark, data_dir, store_dir=target)
+
+    assert column(first, "outcome", "line_id") == [outcome for outcome, *_ in edits]
+    store = open_tables(spark, target)
+    assert column(store["products"], "name") == ["Tee", "Mug", "Cap"]
+    assert column(store["product_variants"], "variant_id") == ["tee", "cap"]
+    assert audit_stored_tables(spark, target).where("n_violations > 0").isEmpty()
+
+
 def test_a_reset_leaves_nothing_of_the_earlier_state(spark, sample_dir, awkward_dir, target):
     open_store(spark, target, sample_dir).commit(Changes({"stray": spark.range(1)}))
     for _ in range(2):

@@ -45,9 +45,10 @@ def test_the_second_of_two_writers_is_refused(spark, target):
 
 
 def test_the_queue_is_read_without_the_processed_history(spark, shop, target):
-    store = open_store(spark, target, shop(order_entry=[line("A", "x", processed=True)]))
+    history = [line("A", "x", processed=flag) for flag in (True, False, None)]
+    store = open_store(spark, target, shop(order_entry=history))
     entries = store.commit(unprocessed_replaced_by(store["order_entry"].limit(0)))["order_entry"]
-    assert column(entries, "id") == [1]
+    assert column(entries, "id") == [1, 3]
     assert all(target in path for path in waiting_lines(entries).inputFiles())
 
 

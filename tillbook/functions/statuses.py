@@ -10,10 +10,10 @@ from tillbook.schema import ORDER_STATUSES, PAID
 
 LOW_STOCK = 3
 
-# Written as comparisons, so that the optimizer sees that they exclude each other and never opens
-# the processed history for the sake of unprocessed lines.
-IS_PROCESSED = "processed <=> true"
+# Every staging line meets exactly one of these, even with a null flag. In this form the optimizer
+# sees that they exclude each other, and never opens the history for the sake of unprocessed lines.
 IS_UNPROCESSED = "processed <=> false"
+IS_HISTORY = "false IS DISTINCT FROM processed"
 
 
 def is_waiting() -> Column:

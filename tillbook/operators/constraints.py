@@ -19,6 +19,7 @@ from tillbook.runtime import spool
 from tillbook.schema import STORED_TABLES, Field, Table
 
 _PLACE = ("line_id", "table_name", "column_name")
+_VALUE = ["table_name", "column_name", "value"]
 
 # For each field, the SQL condition under which a row breaks its rule.
 _IS_MISSING = {
@@ -59,14 +60,13 @@ def own_fault() -> Column:
 
 def repeated_values(rows: DataFrame) -> DataFrame:
     """All uses of a unique value that ``n_sharing`` lines have, with their ``first_line_id``."""
-    key = ["table_name", "column_name", "value"]
     cells = _cells(rows, declarations(lambda field: field.unique), "string")
     shared = (
-        cells.groupBy(key)
+        cells.groupBy(_VALUE)
         .agg(F.count("*").alias("n_sharing"), F.min("line_id").alias("first_line_id"))
         .where("n_sharing > 1")
     )
-    return lookup(cells, shared, key).select(*_PLACE, "n_sharing", "first_line_id")
+    return lookup(cells, shared, _VALUE).select(*_PLACE, "n_sharing", "first_line_id")
 
 
 def dangling_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
@@ -82,27 +82,37 @@ def dangling_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
     return dangling.selectExpr(*_PLACE, "value AS missing_id")
 
 
-def conflicts(sound: DataFrame) -> DataFrame:
+def conflicts(sound: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The ``line_id`` and ``fault`` of the rows to leave out so that the rest break no constraint.
 
-    A row is a ``duplicate`` if an earlier line has one of its unique values, and otherwise an
-    ``orphan`` if its parent is missing or left out. So a rejected product takes its variants with
-    it, and they their items. ``sound`` is read often and should be partitioned by ``table_name``.
+    A row is a ``duplicate`` if an earlier line, or a ``stored`` row with another id, has one of its
+    unique values. Otherwise it is an ``orphan`` if its parent is neither stored nor kept, so a
+    rejected product takes its variants with it, and they their items. ``sound`` is read often and
+    should be partitioned by ``table_name``.
     """
-    repeats = repeated_values(sound).where("line_id > first_line_id")
+    repeats = repeated_values(sound).where("line_id > first_line_id").select("line_id")
+    if stored is not None:
+        repeats = repeats.union(_with_values_of_others(sound, stored))
     left_out = [_faulted("duplicate", repeats)]
-
-    def standing(names: set[str]) -> DataFrame:
-        rows = sound.where(F.col("table_name").isin(sorted(names)))
-        return rows.join(union_all(left_out), "line_id", "left_anti")
-
     for tables in _generations()[1:]:
-        children = standing({table.name for table in tables})
-        parents = standing({key.parent for table in tables for key in table.fields if key.parent})
-        left_out.append(_faulted("orphan", dangling_keys(children, parents)))
+        standing = sound.join(union_all(left_out), "line_id", "left_anti")
+        known = standing if stored is None else union_all([standing, stored], fill_missing=True)
+        parents = [key.parent for table in tables for key in table.fields if key.parent]
+        orphans = dangling_keys(
+            standing.where(F.col("table_name").isin([table.name for table in tables])),
+            known.where(F.col("table_name").isin(parents)),
+        )
+        left_out.append(_faulted("orphan", orphans))
     return union_all(left_out)
 
 
+def _with_values_of_others(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    unique = declarations(lambda field: field.unique and field.name != "id")
+    owners = _cells(stored, unique, "string").select(*_VALUE, F.col("id").alias("owner"))
+    owned = lookup(_cells(rows, unique, "string"), owners, _VALUE)
+    return owned.where("id != owner").select("line_id")
+
+
 def _findings(rows: DataFrame, rules: Mapping[Field, str], *carried: str) -> DataFrame:
     broken = ", ".join(f"if({rule}, '{field.name}', NULL)" for field, rule in rules.items())
     faulty = rows.where(F.col("is_readable") & _breaks_any(rules))
@@ -121,9 +131,8 @@ def _cells(rows: DataFrame, fields: Mapping[Field, str], sql_type: str) -> DataF
         f"'{field.name}', if({in_its_table}, {sql_type}({stacked_name(field)}), NULL)"
         for field, in_its_table in fields.items()
     )
-    return rows.selectExpr(
-        "line_id", "table_name", f"stack({len(fields)}, {cells}) AS (column_name, value)"
-    ).where("value IS NOT NULL")
+    stacked = f"stack({len(fields)}, {cells}) AS (column_name, value)"
+    return rows.selectExpr("line_id", "table_name", "id", stacked).where("value IS NOT NULL")
 
 
 def _faulted(fault: str, findings: DataFrame) -> DataFrame:

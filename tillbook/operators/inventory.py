@@ -59,10 +59,11 @@ def first_in_first_out(moves: DataFrame) -> DataFrame:
     compared with just the latest range of the other side. An endless last delivery without id or
     date takes the units that were never delivered.
 
-    Returns the structs ``sale`` and ``lot`` and the ``units`` that they share.
+    Returns the structs ``sale`` and ``lot`` and the ``units`` that they share. The sales of a
+    variant without any delivery have a null ``lot``.
     """
     never_delivered = (
-        moves.where("is_sale")
+        moves.where("NOT is_sale")
         .select("variant_key")
         .distinct()
         .selectExpr(
@@ -91,6 +92,6 @@ def first_in_first_out(moves: DataFrame) -> DataFrame:
         neighbours.selectExpr(
             "start", "if(is_sale, own, sale) AS sale", "if(is_sale, lot, own) AS lot"
         )
-        .where("sale.end > start AND lot.end > start")
+        .where("sale.end > start AND (lot IS NULL OR lot.end > start)")
         .selectExpr("sale", "lot", "least(sale.end, lot.end) - start AS units")
     )

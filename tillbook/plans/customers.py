@@ -21,7 +21,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.links import PAGE_SIZE, id_lists, link_children, link_parents, paged_links
 from tillbook.operators.sales import items_of, order_totals, orders_in, variants_of
 from tillbook.operators.staging import REFERENCE
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, spool
 from tillbook.schema import CUSTOMERS, PAID, SHOP_ORDERS
 from tillbook.sources.store import Changes, open_store, open_tables
 
@@ -94,14 +94,12 @@ def related_handles(spark: SparkSession, data_dir: str, *, max_sharers: int = 5)
     typed = open_tables(spark, data_dir)["order_entry"].select(
         strip(REFERENCE).alias(REFERENCE), normalize_handle("insta_handle").alias("handle")
     )
-    uses = materialize(typed.distinct()).where(is_valid_handle(F.col("handle")))
-    shared = (
-        uses.where(F.col(REFERENCE) != "")
-        .groupBy(REFERENCE)
-        .agg(F.min("handle").alias("a"), F.count("*").alias("n_sharers"))
-        .where(F.col("n_sharers").between(2, max_sharers))
-    )
-    edges = lookup(uses, shared, REFERENCE).selectExpr("a", "handle AS b")
+    checked = typed.distinct().withColumn("is_valid", is_valid_handle(F.col("handle")))
+    uses = materialize(checked).where("is_valid")
+    sharers = uses.where(F.col(REFERENCE) != "").groupBy(REFERENCE).count()
+    shared = spool(sharers.where(F.col("count").between(2, max_sharers)))
+    first_sharer = F.min("handle").over(Window.partitionBy(REFERENCE))
+    edges = lookup(uses, shared, REFERENCE).select(first_sharer, "handle").toDF("a", "b")
     linked = materialize(connected_components(edges))
     clusters = linked.groupBy("component").agg(
         F.min("node").alias("first"), F.count("*").alias("n")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import AS_OF
 from tillbook.functions.numbers import floor_div, or_zero
 from tillbook.operators.inventory import daily_balances, first_in_first_out, net_moves, stock_moves
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.ordering import with_totals_before
 from tillbook.operators.sales import catalog_of, sold_items, variants_of
 from tillbook.schema import AMOUNT
 from tillbook.sources.store import open_tables
@@ -103,6 +104,35 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Show which deliveries today's stock stems from and how long it has lain, to find dead stock.
+
+    Goods leave first in, first out, so the stock is counted off against the latest deliveries.
+    Stock beyond all deliveries has no ``restock_id``. ``value`` is at the procurement price.
+    """
+    tables = open_tables(spark, data_dir)
+    log = tables["restock_log"].withColumnRenamed("variant_id", "variant_key")
+    unlogged = variants_of(tables).selectExpr("variant_key", "current_stock AS quantity_added")
+    lots = with_totals_before(
+        union_all([log.drop("notes"), unlogged], fill_missing=True),
+        {"newer_units": F.col("quantity_added")},
+        order_by=[F.desc_nulls_last("restocked_at"), F.desc("id")],
+        partition_by=["variant_key"],
+    )
+    return (
+        lookup(lots, catalog_of(tables), "variant_key")
+        .withColumn("units", F.expr("least(quantity_added, current_stock - newer_units)"))
+        .where("units > 0")
+        .select(
+            F.col("code").alias("variant_id"),
+            F.col("id").alias("restock_id"),
+            "units",
+            F.datediff(F.lit(as_of), "restocked_at").alias("age_days"),
+            (F.col("units") * F.col("procurement_price")).cast(AMOUNT).alias("value"),
+        )
+    )
+
+
 def stock_cover(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = 28
 ) -> DataFrame:

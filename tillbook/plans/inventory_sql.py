@@ -56,7 +56,7 @@ FROM items LEFT JOIN matched USING (item_id) GROUP BY item_id, quantity HAVING u
 DUPLICATE_DELIVERIES = """
 SELECT r.id, min(r.id) OVER (PARTITION BY v.id, restocked_at, quantity_added) AS first_id,
        v.variant_id, restocked_at, quantity_added,
-       (quantity_added * procurement_price)::DECIMAL(38, 2) AS value
+       (quantity_added::BIGINT * procurement_price)::DECIMAL(38, 2) AS value
 FROM restock_log r, product_variants v, products p
 WHERE v.id = r.variant_id AND p.id = v.product_id
 QUALIFY r.id > first_id
@@ -76,6 +76,26 @@ SELECT * EXCLUDE (procurement_price), current_stock - units_received + units_sol
 FROM totals
 """
 
+STOCK_AGEING = """
+WITH variants AS (
+    SELECT v.id AS variant_key, variant_id AS code, current_stock, procurement_price
+    FROM product_variants v JOIN products p ON p.id = product_id
+),
+lots AS (
+    SELECT variant_key, id AS restock_id, (DATE '2026-01-01' - restocked_at)::INT AS age_days,
+           quantity_added - greatest(0, sum(quantity_added) OVER newest - current_stock) AS units
+    FROM restock_log JOIN variants ON variant_key = variant_id
+    WINDOW newest AS (PARTITION BY variant_key ORDER BY restocked_at DESC, id DESC)
+    UNION ALL
+    SELECT variant_key, NULL, NULL, current_stock - coalesce(sum(quantity_added), 0)
+    FROM variants LEFT JOIN restock_log ON variant_key = variant_id
+    GROUP BY variant_key, current_stock
+)
+SELECT code AS variant_id, restock_id, units::BIGINT AS units, age_days,
+       (units::BIGINT * procurement_price)::DECIMAL(38, 2) AS value
+FROM lots JOIN variants USING (variant_key) WHERE units > 0
+"""
+
 STOCK_COVER = f"""
 WITH {SALES}
 SELECT variant_id, current_stock,

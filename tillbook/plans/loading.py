@@ -1,4 +1,4 @@
-"""Filling, resetting and publishing the ten tables as a whole."""
+"""Filling, editing, resetting and publishing the ten tables as a whole."""
 
 from __future__ import annotations
 
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.choices import choose
 from tillbook.operators import constraints
-from tillbook.operators.dumps import LOAD_TIME, declarations, stack_dump, unstack, with_ids
-from tillbook.operators.joins import union_all
+from tillbook.operators.dumps import (
+    LOAD_TIME,
+    declarations,
+    stack_dump,
+    stack_tables,
+    unstack,
+    with_ids,
+)
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.json_lines import UNREADABLE
 from tillbook.operators.status import table_sizes, table_totals
 from tillbook.runtime import JobError, map_concurrently, new_run_dir, run_concurrently, spool
-from tillbook.schema import TABLE_NAMES
+from tillbook.schema import TABLE_NAMES, Tables
 from tillbook.sources.exports import read_export
 from tillbook.sources.store import Changes, new_store, open_store, open_tables, write_tables
 
@@ -66,13 +73,36 @@ def load_with_constraints(
         spark, lambda: with_ids(rows), lambda: constraints.conflicts(rows.where("fault IS NULL"))
     )
     loaded = numbered.where("fault IS NULL").join(conflicts, "line_id", "left_anti")
-    judged = rows.join(conflicts.toDF("line_id", "conflict"), "line_id", "left").withColumn(
-        "fault", F.coalesce("fault", "conflict")
-    )
+    judged = _with_conflicts(rows, conflicts)
     store.commit(_load_changes(loaded, judged))
     return judged.selectExpr("line_id", "table_name", "coalesce(fault, 'loaded') AS outcome")
 
 
+def merge_dump(
+    spark: SparkSession, data_dir: str, *, now: datetime = LOAD_TIME, store_dir: str | None = None
+) -> DataFrame:
+    """Apply hand-edited dump sheets to a store: new products, changed prices, new split rules.
+
+    A line replaces the whole row with its id, or adds one, and must name that id, so that merging
+    twice changes nothing. Lines are refused as by :func:`load_with_constraints`, so every
+    constraint goes on holding. The ``outcome`` of the others is ``updated`` or ``inserted``.
+    """
+    store = open_store(spark, store_dir, data_dir)
+    stored = stack_tables(store)
+    fault = F.when(F.col("omits_id"), "required").otherwise(constraints.own_fault())
+    rows = _spooled_dump(spark, data_dir, now, fault)
+    conflicts = constraints.conflicts(rows.where("fault IS NULL"), stored)
+    stored_ids = stored.selectExpr("table_name", "id", "'updated' AS effect")
+    judged = spool(
+        lookup(_with_conflicts(rows, conflicts), stored_ids, ["table_name", "id"], "left")
+        .withColumn("outcome", F.coalesce("fault", "effect", F.lit("inserted")))
+        .drop("body"),
+        "table_name",
+    )
+    store.commit(_merge_changes(store, judged.where("fault IS NULL")))
+    return judged.select("line_id", "table_name", "outcome")
+
+
 def reset_tables(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Replace everything in a store with a copy of the ten baseline tables in ``data_dir``.
 
@@ -137,3 +167,22 @@ def _load_changes(loaded: DataFrame, judged: DataFrame) -> Changes:
         "line_id", "table_name", "body", "fault AS reason"
     )
     return Changes(replace={**unstack(loaded), "quarantine": quarantine})
+
+
+def _with_conflicts(rows: DataFrame, conflicts: DataFrame) -> DataFrame:
+    joined = rows.join(conflicts.toDF("line_id", "conflict"), "line_id", "left")
+    return joined.withColumn("fault", F.coalesce("fault", "conflict"))
+
+
+def _merge_changes(tables: Tables, edits: DataFrame) -> Changes:
+    """Append to tables that only gain rows. Only those with updated rows are written anew."""
+    rows = unstack(edits)
+    touched = edits.groupBy("table_name").agg(F.bool_or(F.col("outcome") == "updated")).collect()
+    return Changes(
+        replace={
+            name: tables[name].join(rows[name], "id", "left_anti").unionByName(rows[name])
+            for name, has_updates in touched
+            if has_updates
+        },
+        append={name: rows[name] for name, has_updates in touched if not has_updates},
+    )

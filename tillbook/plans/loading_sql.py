@@ -26,37 +26,63 @@ SELECT line_id, table_name, id,
 FROM cells JOIN ids USING (line_id) GROUP BY line_id, table_name, id
 """
 
-# The longest chain of foreign keys has three links, so three steps find every orphan.
-_CASCADE = ",".join(
-    f"""
+
+def _judged(stored: str, is_incomplete: str) -> str:
+    """CTEs that end in ``judged``: each dump line's ``fault``, given the ``stored`` key cells."""
+    # The longest chain of foreign keys has three links, so three steps find every orphan.
+    cascade = ",".join(
+        f"""
 standing_{step + 1} AS MATERIALIZED (
     FROM standing_{step} WHERE line_id NOT IN (
         SELECT line_id FROM standing_{step} c WHERE parent <> '' AND NOT EXISTS (
-            FROM standing_{step}
+            FROM (FROM standing_{step} UNION ALL BY NAME FROM stored)
             WHERE table_name = c.parent AND column_name = 'id' AND value = c.value))
 )"""
-    for step in range(3)
-)
-
-LOAD_WITH_CONSTRAINTS = f"""
-WITH {DUMP_CELLS},
+        for step in range(3)
+    )
+    return f"""{DUMP_CELLS},
+stored(table_name, column_name, value, owner) AS MATERIALIZED ({stored}),
+ids AS (SELECT line_id, try_cast(value AS BIGINT) AS id FROM cells WHERE column_name = 'id'),
+incomplete AS (SELECT line_id FROM missing UNION SELECT line_id FROM ids WHERE {is_incomplete}),
 sound AS MATERIALIZED (
-    FROM cells
-    WHERE line_id NOT IN (SELECT line_id FROM missing UNION SELECT line_id FROM out_of_range)
+    FROM cells WHERE line_id NOT IN (FROM incomplete UNION SELECT line_id FROM out_of_range)
 ),
 repeats AS (
     SELECT line_id FROM sound WHERE is_unique AND value IS NOT NULL
     QUALIFY line_id > min(line_id) OVER (PARTITION BY table_name, column_name, value)
+    UNION
+    SELECT line_id FROM sound NATURAL JOIN stored NATURAL JOIN ids WHERE id <> owner
 ),
-standing_0 AS MATERIALIZED (FROM sound WHERE line_id NOT IN (FROM repeats)), {_CASCADE}
-SELECT line_id, sheet AS table_name,
-       CASE WHEN doc IS NULL THEN 'unreadable'
-            WHEN line_id IN (SELECT line_id FROM missing) THEN 'required'
-            WHEN line_id IN (SELECT line_id FROM out_of_range) THEN 'check'
-            WHEN line_id IN (FROM repeats) THEN 'duplicate'
-            WHEN line_id IN (SELECT line_id FROM standing_3) THEN 'loaded'
-            ELSE 'orphan' END AS outcome
-FROM documents WHERE sheet IN (SELECT table_name FROM declared)
+standing_0 AS MATERIALIZED (FROM sound WHERE line_id NOT IN (FROM repeats)), {cascade},
+judged AS (
+    SELECT line_id, sheet AS table_name,
+           CASE WHEN doc IS NULL THEN 'unreadable'
+                WHEN line_id IN (FROM incomplete) THEN 'required'
+                WHEN line_id IN (SELECT line_id FROM out_of_range) THEN 'check'
+                WHEN line_id IN (FROM repeats) THEN 'duplicate'
+                WHEN line_id NOT IN (SELECT line_id FROM standing_3) THEN 'orphan' END AS fault
+    FROM documents WHERE sheet IN (SELECT table_name FROM declared)
+)"""
+
+
+LOAD_WITH_CONSTRAINTS = f"""
+WITH {_judged(stored="SELECT '', '', '', 0 LIMIT 0", is_incomplete="false")}
+SELECT line_id, table_name, coalesce(fault, 'loaded') AS outcome FROM judged
+"""
+
+_STORED_KEYS = "\nUNION ALL\n".join(
+    f"SELECT '{table.name}', '{field.name}', {field.name}::VARCHAR, id FROM {table.name}"
+    for table in STORED_TABLES
+    for field in table.fields
+    if field.unique
+)
+
+MERGE_DUMP = f"""
+WITH {_judged(stored=_STORED_KEYS, is_incomplete="id IS NULL")}
+SELECT line_id, table_name,
+       coalesce(fault, if(EXISTS (FROM stored WHERE table_name = j.table_name AND owner = id),
+                          'updated', 'inserted')) AS outcome
+FROM judged j LEFT JOIN ids USING (line_id)
 """
 
 _SIZES = "\nUNION ALL\n".join(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.statuses import IS_PROCESSED
+from tillbook.functions.statuses import IS_HISTORY
 from tillbook.operators import updates
 from tillbook.operators.joins import union_all
 from tillbook.operators.promotion import ACCEPTED, FIRST_LINE_RULES, Promotion
@@ -185,7 +185,7 @@ def staging_changes(entries: DataFrame, line_results: DataFrame) -> Changes:
 
 def unprocessed_replaced_by(lines: DataFrame) -> Changes:
     """Swap the unprocessed staging lines for others. The processed history is not written again."""
-    return Changes(keep={"order_entry": IS_PROCESSED}, append={"order_entry": lines})
+    return Changes(keep={"order_entry": IS_HISTORY}, append={"order_entry": lines})
 
 
 def _order_changes(promotion: Promotion) -> Changes:

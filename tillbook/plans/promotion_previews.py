@@ -1,4 +1,4 @@
-"""Previews of a promotion: what it would do to one table, or after a restock.
+"""Previews of a promotion: what it would do to one table, or under other conditions.
 
 They decide exactly as :func:`~tillbook.plans.promotion.promote_orders` does. Changing one table
 without the others would leave a shop inconsistent, so each writes to a new store of its own.
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import line_amount, or_zero, total_amount
 from tillbook.operators import updates
+from tillbook.operators.allocation import orders_short_of_stock
 from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.ordering import with_row_number
 from tillbook.operators.promotion import Promotion, number_orders
 from tillbook.operators.sales import catalog_of
-from tillbook.operators.staging import REFERENCE
+from tillbook.operators.staging import REFERENCE, strip_keys, waiting_lines
 from tillbook.plans.promotion import queue_promotion, staging_changes
-from tillbook.runtime import materialize
+from tillbook.runtime import map_concurrently, materialize
 from tillbook.schema import AMOUNT, CUSTOMERS, ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS
 from tillbook.sources.store import Changes, new_store, open_tables
 
@@ -143,6 +145,35 @@ def retry_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_orders.join(numbered, REFERENCE, "left").select(REFERENCE, "accepted_in", "order_id")
 
 
+def compare_serving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders whose fate would change if stock went to whoever was typed in first.
+
+    Promotion serves by payment reference, which says nothing about who came first. ``change`` is
+    ``would_be_accepted`` or ``would_be_rejected``. Nothing is written.
+    """
+    tables = open_tables(spark, data_dir)
+    claims = materialize(queue_promotion(tables).claims)
+    lines = strip_keys(waiting_lines(tables["order_entry"])).withColumnRenamed(REFERENCE, "order")
+    contenders = (
+        lines.groupBy("order")
+        .agg(F.min("created_at").alias("first_typed_at"))
+        .join(claims.select("order").distinct(), "order")
+    )
+    turns = with_row_number(contenders, "turn", ["first_typed_at", "order"])
+    by_arrival = lookup(claims, turns, "order").selectExpr("turn AS order", *claims.columns[1:])
+    short_now, short_then = map_concurrently(spark, orders_short_of_stock, (claims, by_arrival))
+    return (
+        turns.join(short_now.selectExpr("order", "true AS short_now"), "order", "left")
+        .join(short_then.selectExpr("order AS turn", "true AS short_then"), "turn", "left")
+        .where("short_now IS DISTINCT FROM short_then")
+        .selectExpr(
+            f"order AS {REFERENCE}",
+            "first_typed_at",
+            "if(short_now, 'would_be_accepted', 'would_be_rejected') AS change",
+        )
+    )
+
+
 def restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the least restock, and its cost, that lets every otherwise valid order through."""
     tables = open_tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`.promotion_previews` in DuckDB SQL."""
 
-from tillbook.plans.common_sql import LAST_ORDER_NUMBER, serve_orders
+from tillbook.plans.common_sql import IS_WAITING, LAST_ORDER_NUMBER, serve_orders
 from tillbook.plans.promotion_sql import GOOD_LINES, WHOLE_RUN, error_note
 
 UPSERT_CUSTOMERS = f"""
@@ -63,6 +63,22 @@ SELECT ref AS paypal_reference,
 FROM run JOIN retry USING (ref)
 """
 
+COMPARE_SERVING_ORDERS = f"""
+WITH RECURSIVE {WHOLE_RUN},
+turns AS MATERIALIZED (
+    SELECT ref, min(created_at) AS first_typed_at,
+           row_number() OVER (ORDER BY first_typed_at, ref) AS arrival
+    FROM trimmed WHERE {IS_WAITING} GROUP BY ref
+),
+arrived AS (SELECT id, arrival AS ref, code, quantity FROM good JOIN turns USING (ref)),
+arrived_twice AS (SELECT arrival FROM turns WHERE ref IN (FROM ordered)),
+{serve_orders("fair", "arrived", ordered="arrived_twice")}
+SELECT turns.ref AS paypal_reference, first_typed_at,
+       if(fair.outcome = 'accepted', 'would_be_accepted', 'would_be_rejected') AS change
+FROM turns JOIN run USING (ref) JOIN fair ON fair.ref = arrival
+WHERE (run.outcome = 'accepted') <> (fair.outcome = 'accepted')
+"""
+
 RESTOCK_NEEDS = f"""
 WITH {GOOD_LINES}
 SELECT v.variant_id, current_stock, sum(quantity)::BIGINT AS units_wanted,

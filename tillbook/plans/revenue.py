@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import line_amount, total_amount
+from tillbook.operators.ordering import date_span
 from tillbook.operators.sales import items_of, orders_in, sales_lines, sales_totals, with_prices
 from tillbook.runtime import materialize, new_run_dir
 from tillbook.schema import AMOUNT, ORDER_STATUSES, PAID, PICKED_UP
@@ -84,3 +85,36 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     n_orders = F.expr("if(grouping(category) = 1, sum(n_first), sum(n_orders)) AS n_orders")
     named = cells.join(categories, "category_id")
     return named.cube("month", "category").agg(n_orders, units, *money)
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's monthly change in profit against the same month a year earlier.
+
+    The change is exactly the sum of four effects. ``new_products`` sold only now and
+    ``dropped_products`` only then. For the others, ``volume`` is the change in units at last year's
+    profit per unit, cut to whole cents, and ``price`` is the rest.
+    """
+    tables = open_tables(spark, data_dir)
+    keys = ["month", "category_id", "product_id"]
+    monthly = sales_totals(tables, [PICKED_UP], by_order=keys[:1], by_product=keys[1:])
+    monthly = materialize(monthly.select(*keys, "units", "profit"))
+    _, last_month = date_span(monthly, "month")
+    year_before = (
+        monthly.withColumn("month", F.add_months("month", 12))
+        .where(F.col("month") <= last_month)
+        .toDF(*keys, "old_units", "old_profit")
+    )
+    volume = F.expr("div(old_profit * 100, old_units) * 0.01 * (units - old_units)")
+    figures = {
+        "profit_year_before": F.col("old_profit"),
+        "new_products": F.when(F.isnull("old_units"), F.col("profit")),
+        "dropped_products": F.when(F.isnull("units"), -F.col("old_profit")),
+        "volume": volume,
+        "price": F.col("profit") - F.col("old_profit") - volume,
+        "profit": F.col("profit"),
+    }
+    return (
+        monthly.join(year_before, keys, "full")
+        .groupBy("month", "category_id")
+        .agg(*(total_amount(figure).alias(name) for name, figure in figures.items()))
+    )

@@ -36,3 +36,29 @@ SELECT month, c.name AS category, count(DISTINCT order_key) AS n_orders,
 FROM collected JOIN product_categories c ON c.id = category_id
 GROUP BY CUBE (month, c.name) HAVING count(*) > 0
 """
+
+PROFIT_BRIDGE = f"""
+WITH {SALES},
+both_years AS (
+    SELECT month, category_id, product_id, sum(n) AS units, sum(gain) AS earned,
+           sum(old_n) AS old_units, sum(old_gain) AS old_earned,
+           ((old_earned * 100)::HUGEINT // old_units * (units - old_units))::DECIMAL(30, 0) * 0.01
+               AS by_volume
+    FROM (
+        SELECT month, category_id, product_id, quantity AS n, profit AS gain FROM collected
+        UNION ALL BY NAME
+        SELECT (month + INTERVAL 1 YEAR)::DATE AS month, category_id, product_id,
+               quantity AS old_n, profit AS old_gain
+        FROM collected
+    )
+    GROUP BY month, category_id, product_id
+)
+SELECT month, category_id, coalesce(sum(old_earned), 0) AS profit_year_before,
+       sum(if(old_units IS NULL, earned, 0)) AS new_products,
+       sum(if(units IS NULL, -old_earned, 0)) AS dropped_products,
+       coalesce(sum(by_volume), 0) AS volume,
+       coalesce(sum(earned), 0) - profit_year_before - new_products - dropped_products - volume
+           AS price,
+       coalesce(sum(earned), 0) AS profit
+FROM both_years WHERE month <= (SELECT max(month) FROM collected) GROUP BY month, category_id
+"""

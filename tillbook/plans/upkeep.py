@@ -20,7 +20,7 @@ from tillbook.sources.store import Changes, Snapshot, open_store, open_tables
 
 DELIVERY_LOG = "booked_deliveries"
 
-_IS_COLLECTED = f"status = '{PICKED_UP}'"
+_IS_COLLECTED = f"status <=> '{PICKED_UP}'"
 
 
 def advance_orders(
