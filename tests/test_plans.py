@@ -27,6 +27,14 @@ def test_revenue_reads_only_the_rows_and_columns_it_needs(spark, sample_dir, pla
     assert sorted(widths) == [2, 2, 3, 4]
 
 
+@pytest.mark.parametrize(("limit", "is_hinted"), [("10MB", True), ("2k", False), ("-1", False)])
+def test_prices_are_only_broadcast_within_the_limit(spark, sample_dir, capsys, limit, is_hinted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    monthly_revenue(session, sample_dir).explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
+
+
 def test_top_products_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 3, Partial" in plan_of(top_products(spark, sample_dir))
 

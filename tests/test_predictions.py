@@ -59,6 +59,31 @@ def test_scores_rank_the_held_out_outcomes(spark, data_dir, job, outcome, least_
     assert area_under_curve(rows.probability, rows[outcome]) >= least_area
 
 
+FACTS = {
+    predictions.predict_repeat_purchase: f"""
+        SELECT customer_id, count(*) FILTER (order_date < '{CUTOFF}') AS n_before,
+               bool_or(order_date BETWEEN '{CUTOFF}' AND '2025-12-31')
+        FROM shop_orders WHERE status <> 'pending' GROUP BY customer_id HAVING n_before > 0
+    """,
+    predictions.predict_no_show: """
+        SELECT order_id, status = 'paid' FROM shop_orders
+        WHERE status <> 'pending' AND order_date BETWEEN '2025-07-01' AND '2025-10-31'
+    """,
+    predictions.segment_customers: f"""
+        WITH {SALES}
+        SELECT customer_id, (SELECT max(order_date) FROM sold) - max(order_date),
+               count(DISTINCT order_key), sum(revenue)
+        FROM sold GROUP BY customer_id
+    """,
+}
+
+
+@pytest.mark.parametrize("job", FACTS, ids=lambda job: job.__name__)
+def test_the_facts_beside_a_prediction_are_exact(spark, sample_dir, job):
+    facts = job(spark, sample_dir).drop("probability", "segment")
+    assert bag(facts) == bag(sql_records(FACTS[job], sample_dir))
+
+
 def test_segments_are_tight(spark, data_dir):
     rows = predictions.segment_customers(spark, data_dir).toPandas()
     points = np.log1p(rows[["recency_days", "n_orders", "revenue"]].astype(float))
@@ -86,6 +111,20 @@ def test_segments_do_not_depend_on_the_partitioning(spark, scattered, sample_dir
     assert bag(first) == bag(second)
 
 
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, shop):
+    baskets = {1: range(1, 9), 2: range(1, 7), 3: [8]}
+    data_dir = shop(
+        products=[{"category_id": number % 2} for number in range(9)],
+        product_variants=[{"product_id": number} for number in range(1, 10)],
+        shop_orders=[{"customer_id": customer, "status": "paid"} for customer in baskets],
+        order_items=[{"order_id": c, "variant_id": v} for c in baskets for v in baskets[c]],
+    )
+    rows = predictions.recommend_products(spark, data_dir, cutoff=date(2030, 1, 1)).collect()
+
+    assert Counter(row.customer_id for row in rows) == {2: 2, 3: 5}
+    assert all(row.product_id in set(baskets[1]) - set(baskets[row.customer_id]) for row in rows)
+
+
 def test_suggestions_are_new_and_beat_the_best_sellers(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     owned, bought_later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)

@@ -90,7 +90,7 @@ def test_failed_lines_are_retried_and_late_ones_refused(spark, shop, tmp_path, t
     open_store(spark, target, shop(product_variants=variants(mug=2))).commit(Changes())
 
     def stream():
-        return orders.promote_deliveries(spark, str(inbox), store_dir=target)
+        return orders.stream_promotion(spark, str(inbox), store_dir=target)
 
     deliver(inbox, "order_entry", 0, [line("A", "mug", 3, id=1), line("B", "mug", id=2)])
     run_and_die(stream, after_commit=True)

@@ -119,7 +119,10 @@ def related_handles(spark: SparkSession, data_dir: str, *, max_sharers: int = 5)
 def uncollected_orders(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, grace_days: int = 14
 ) -> DataFrame:
-    """List paid orders that have waited over ``grace_days``, with whom to remind and of what."""
+    """List paid orders that have waited over ``grace_days``, with whom to remind and of what.
+
+    ``goods`` holds the units per variant code, and is empty for an order without items.
+    """
     tables = open_tables(spark, data_dir)
     overdue = orders_in(tables, [PAID]).where(F.col("order_date") < as_of - timedelta(grace_days))
     contents = (
@@ -146,7 +149,11 @@ def uncollected_orders(
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow how many customers of each first-purchase month buy again in later months."""
+    """Follow how many customers of each first-purchase month buy again in later months.
+
+    Returns one row per ``cohort_month`` and later month with an order, counted in ``months_since``.
+    Paid and collected orders count, also those without items.
+    """
     tables = open_tables(spark, data_dir)
     active_months = (
         orders_in(tables)

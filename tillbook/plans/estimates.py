@@ -65,7 +65,10 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the high end of the values of collected orders, per month."""
+    """Estimate the median and the high end of the values of collected orders, per month.
+
+    ``p50``, ``p90`` and ``p99`` are values of real orders. Orders without items do not count.
+    """
     tables = open_tables(spark, data_dir)
     quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

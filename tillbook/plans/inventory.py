@@ -21,7 +21,11 @@ from tillbook.sources.store import open_tables
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each variant's daily stock history from deliveries and sales, starting from 0."""
+    """Rebuild each variant's daily stock history from deliveries and sales, starting from 0.
+
+    Returns one row per variant id and day with a movement. The ``balance`` can be negative, as the
+    log may lack deliveries.
+    """
     ledger = daily_balances(stock_moves(open_tables(spark, data_dir)))
     return ledger.withColumnRenamed("variant_key", "variant_id")
 
@@ -86,7 +90,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare recorded stock with deliveries minus sales. A negative difference is lost goods."""
+    """Compare recorded stock with deliveries minus sales. A negative difference is lost goods.
+
+    Every variant is listed, and its ``difference`` is valued at the procurement price.
+    """
     tables = open_tables(spark, data_dir)
     difference = F.expr("current_stock - (units_received - units_sold)")
     return (

@@ -169,6 +169,9 @@ def segment_customers(spark: SparkSession, data_dir: str, *, n_segments: int = 5
 def recommend_products(
     spark: SparkSession, data_dir: str, *, cutoff: date = HOLDOUT_START, n_suggestions: int = 5
 ) -> DataFrame:
-    """Suggest products that each customer had not bought by ``cutoff``, best first."""
+    """Suggest products that each customer had not bought by ``cutoff``, best first.
+
+    Popular products come first, weighted by the categories that the customer favours.
+    """
     purchases = sales_lines(open_tables(spark, data_dir)).where(F.col("order_date") < cutoff)
     return suggest_products(purchases, n_suggestions)

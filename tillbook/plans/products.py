@@ -83,7 +83,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each product's units sold per size, as one wide row, to plan production runs."""
+    """Show each product's units sold per size, as one wide row, to plan production runs.
+
+    Goods without a size count as ``units_unsized``, and sizes spelled in any other way than XS to
+    XXL as ``units_other``.
+    """
     tables = open_tables(spark, data_dir)
     per_variant = sold_items(tables).groupBy("variant_key").agg(F.sum("quantity").alias("units"))
     size = F.coalesce("size", F.lit(""))

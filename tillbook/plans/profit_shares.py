@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.numbers import or_zero, total_amount
-from tillbook.operators.ordering import with_previous
+from tillbook.operators.ordering import with_previous, with_totals_before
 from tillbook.operators.sales import sales_totals
 from tillbook.operators.splits import with_rules_in_force
 from tillbook.schema import AMOUNT, PICKED_UP, SHARE, Tables
@@ -74,12 +74,19 @@ def audit_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     ``verdict`` is ``ok``, ``under``, ``over``, or ``gap`` if no rule is in force. The last period
     has no end and holds the open-ended rules.
     """
-    splits = open_tables(spark, data_dir)["profit_splits"]
-    starts = splits.selectExpr("explode(array(effective_from, effective_to + 1)) AS period_from")
+    steps = open_tables(spark, data_dir)["profit_splits"].selectExpr(
+        "stack(2, effective_from, 1, effective_to + 1, -1) AS (period_from, sign)", "ratio"
+    )
+    changes = (
+        steps.dropna()
+        .groupBy("period_from")
+        .agg(F.sum("sign").alias("n_added"), F.expr("sum(sign * ratio) AS ratio_added"))
+    )
+    running = with_totals_before(
+        changes, {"n_before": F.col("n_added"), "before": F.col("ratio_added")}, ["period_from"]
+    )
     periods = with_previous(
-        starts.dropna().distinct(),
-        {"period_to": F.date_sub("period_from", 1)},
-        order_by=[F.desc("period_from")],
+        running, {"period_to": F.date_sub("period_from", 1)}, order_by=[F.desc("period_from")]
     )
     ratio_sum = F.col("ratio_sum")
     verdict = (
@@ -88,12 +95,12 @@ def audit_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(ratio_sum > 1, "over")
         .otherwise("ok")
     )
-    return (
-        with_rules_in_force(periods, "period_from", splits, "left")
-        .groupBy("period_from", "period_to")
-        .agg(F.count("ratio").alias("n_rules"), or_zero(F.sum("ratio")).alias("ratio_sum"))
-        .withColumn("verdict", verdict)
-    )
+    return periods.selectExpr(
+        "period_from",
+        "period_to",
+        "n_before + n_added AS n_rules",
+        "CAST(before + ratio_added AS decimal(15,4)) AS ratio_sum",
+    ).withColumn("verdict", verdict)
 
 
 def _daily_profit_by_rule(tables: Tables, how: str) -> DataFrame:

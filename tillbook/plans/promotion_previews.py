@@ -75,7 +75,10 @@ def insert_order_items(
 def decrement_stock(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Allocate stock to the waiting orders and write what is left of every variant."""
+    """Allocate stock to the waiting orders and write what is left of every variant.
+
+    Returns each variant's code with its stock before and after. Rejected orders take nothing.
+    """
     store = new_store(spark, output_dir, data_dir)
     sold = queue_promotion(store).accepted_lines
     variants = materialize(updates.take_stock(store["product_variants"], sold))
@@ -175,7 +178,11 @@ def compare_serving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the least restock, and its cost, that lets every otherwise valid order through."""
+    """Work out the least restock, and its cost, that lets every otherwise valid order through.
+
+    Lists the variants of which those orders want more than is in stock. The ``shortfall`` is costed
+    at the procurement price. Nothing is written.
+    """
     tables = open_tables(spark, data_dir)
     wanted = (
         queue_promotion(tables)

@@ -33,7 +33,11 @@ QUEUE_ORDER = (REFERENCE, "id")
 
 
 def order_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the waiting lines as typed, with their place, marking those that failed before."""
+    """List the waiting lines as typed, with their place, marking those that failed before.
+
+    ``queue_position`` runs from 1 by untrimmed payment reference and then id. ``state`` is
+    ``Failed`` if the line has a note, else ``Pending``.
+    """
     queue = waiting_lines(open_tables(spark, data_dir)["order_entry"]).select(
         *QUEUE_COLUMNS, queue_state(F.col("error_note")).alias("state")
     )
@@ -43,7 +47,11 @@ def order_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_document(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``{"counts": {...}, "queue": [...]}`` with the whole queue, and return the counts."""
+    """Publish ``{"counts": {...}, "queue": [...]}`` with the whole queue, and return the counts.
+
+    The queue can be long, so the document is spread over the ``part-*`` files of ``output_dir``, to
+    be joined in the order of their numbers.
+    """
     tables = open_tables(spark, data_dir)
     counts = materialize(status_counts(tables))
     write_listing(
@@ -92,7 +100,11 @@ def order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Show how many lines and how much paid money wait, by their last failure and age in days."""
+    """Show how many lines and how much paid money wait, by their last failure and age in days.
+
+    ``reason`` is read from a line's note, and is ``pending`` without one. Age runs from the UTC day
+    of creation to ``as_of``.
+    """
     lines = strip_keys(waiting_lines(open_tables(spark, data_dir)["order_entry"]))
     note = F.col("error_note")
     reason = (

@@ -25,7 +25,11 @@ _LINE_CONTENT = [REFERENCE, "code", "quantity", "unit_price"]
 
 
 def stranded_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unprocessed lines that no run will pick up because their status was mistyped."""
+    """Find unprocessed lines that no run will pick up because their status was mistyped.
+
+    ``clean_status`` is the status meant, if only case or padding is off. ``would_promote`` says
+    whether the corrected line would join the queue.
+    """
     lines = unprocessed_lines(open_tables(spark, data_dir)["order_entry"])
     meant = normalize_status("status")
     return lines.where(~F.col("status").isin(*ORDER_STATUSES)).select(
@@ -104,7 +108,11 @@ def reconcile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_entries(spark: SparkSession, data_dir: str, *, within_seconds: int = 60) -> DataFrame:
-    """Flag waiting lines that repeat one typed just before, so that they are not sold twice."""
+    """Flag waiting lines that repeat one typed just before, so that they are not sold twice.
+
+    Lines are alike if payment, code, quantity and price agree. One is listed if it follows the
+    alike line ``previous_id`` by at most ``within_seconds``.
+    """
     lines = _queue(open_tables(spark, data_dir)).select(
         "id", *_LINE_CONTENT, F.unix_micros("created_at").alias("micros")
     )
@@ -117,7 +125,11 @@ def double_entries(spark: SparkSession, data_dir: str, *, within_seconds: int =
 
 
 def unknown_variant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unknown codes that block orders, each with the nearest real one within two edits."""
+    """List the unknown codes that block orders, each with the nearest real one within two edits.
+
+    Case is ignored, and of equally near codes the first in binary order is suggested. Without a
+    near one, ``suggestion`` and ``distance`` are null.
+    """
     tables = open_tables(spark, data_dir)
     unknown = _unknown_codes(_queue(tables), tables)
     return unknown.selectExpr("typed AS typed_code", "n_lines", "suggestion", "distance")

@@ -17,7 +17,11 @@ MONEY_COLUMNS = ("revenue", "cost", "profit")
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, *, status: str = PICKED_UP) -> DataFrame:
-    """Report revenue, cost and profit by calendar month. Months without sales are absent."""
+    """Report revenue, cost and profit by calendar month. Months without sales are absent.
+
+    Revenue uses the price frozen on each item and cost today's procurement price, so a new
+    procurement price also changes past profit.
+    """
     totals = sales_totals(open_tables(spark, data_dir), [status], by_order=["month"])
     return totals.select("month", *MONEY_COLUMNS).orderBy("month")
 

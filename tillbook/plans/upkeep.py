@@ -26,7 +26,11 @@ _IS_COLLECTED = f"status <=> '{PICKED_UP}'"
 def advance_orders(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Move orders from ``pending`` to ``paid`` to ``picked_up``, as ``status_changes`` asks."""
+    """Move orders from ``pending`` to ``paid`` to ``picked_up``, as ``status_changes`` asks.
+
+    Only collected orders count as revenue, so this is what brings promoted orders into the reports.
+    Returns each order number's ``outcome``.
+    """
     changes = open_tables(spark, data_dir)["status_changes"]
     return apply_status_changes(open_store(spark, store_dir, data_dir), changes)
 
@@ -34,7 +38,10 @@ def advance_orders(
 def receive_deliveries(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Log the rows of ``deliveries`` and add them to the stock, so that short orders can go on."""
+    """Log the rows of ``deliveries`` and add them to the stock, so that short orders can go on.
+
+    Returns the ``outcome`` of every delivery that was not booked before.
+    """
     deliveries = open_tables(spark, data_dir)["deliveries"]
     return book_deliveries(open_store(spark, store_dir, data_dir), deliveries)
 

@@ -26,7 +26,11 @@ def stream_monthly_revenue(
     store_dir: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``monthly_revenue``, by month and order status, current as items arrive."""
+    """Keep the table ``monthly_revenue``, by month and order status, current as items arrive.
+
+    An item counts in the month of its order, however late it arrives. Its order and variant must
+    already be stored.
+    """
     tables = open_tables(spark, data_dir)
     keys = ["month", "status"]
 
