@@ -124,11 +124,16 @@ class Promotion:
             .toDF("order", "variant", "stock", "units")
         )
 
+    @shared_step
+    def short_orders(self) -> DataFrame:
+        """The references of the otherwise valid orders that find too little stock."""
+        return spool(orders_short_of_stock(self.claims, self.slice_claims).toDF(REFERENCE))
+
     @shared_step
     def accepted_orders(self) -> DataFrame:
         """The orders that get their stock, with ``n_lines`` and the fields of their first line."""
         valid = self.orders.where("barred IS NULL AND codes_known").drop("barred", "codes_known")
-        return valid.join(self._short_orders, REFERENCE, "left_anti")
+        return valid.join(self.short_orders, REFERENCE, "left_anti")
 
     @shared_step
     def accepted_lines(self) -> DataFrame:
@@ -212,17 +217,13 @@ class Promotion:
             .select(*columns, F.isnotnull("is_barred").alias("is_doomed"))
         )
 
-    @shared_step
-    def _short_orders(self) -> DataFrame:
-        return spool(orders_short_of_stock(self.claims, self.slice_claims).toDF(REFERENCE))
-
     def _short_lines(self) -> DataFrame:
         """Replay the allocation to find the lines that met too little stock, and how much.
 
         Every line takes its units in turn, and a rejected order puts them back after its last
         line. That makes the stock in front of any line one running total per variant.
         """
-        short = self._short_orders.withColumn("is_short", F.lit(True))
+        short = self.short_orders.withColumn("is_short", F.lit(True))
         moves = lookup(self._contested_lines, short, REFERENCE, "left").selectExpr(
             "*", "explode(if(is_doomed OR is_short, array(false, true), array(false))) AS puts_back"
         )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import with_totals_before
 from tillbook.runtime import materialize
@@ -47,7 +48,8 @@ def suggest_products(purchases: DataFrame, n_suggestions: int) -> DataFrame:
         (F.col("count") + n_suggestions).alias("depth"),
     )
     candidates = (
-        lookup(_with_positions(visits), shelves, ["shelf", "position"])
+        lookup(_with_positions(_with_floor(visits, shelves)), shelves, ["shelf", "position"])
+        .where("buyers * weight >= floor")
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(buyers * weight) AS score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
@@ -59,6 +61,18 @@ def suggest_products(purchases: DataFrame, n_suggestions: int) -> DataFrame:
     ).where(F.col("place") <= n_suggestions)
 
 
+def _with_floor(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Add the least score that can still make a customer's list, to thin out what is shuffled.
+
+    Any one shelf offers enough unbought products that score as much as its deepest candidate.
+    """
+    deepest = visits.withColumn("position", F.col("depth") - 1)
+    floor = F.max(F.col("buyers") * F.col("weight")).over(Window.partitionBy("customer_id"))
+    return lookup(deepest, shelves, ["shelf", "position"], "left").select(
+        *visits.columns, or_zero(floor).alias("floor")
+    )
+
+
 def _with_positions(visits: DataFrame) -> DataFrame:
     """One row per ``position`` below ``depth``, spread out in case a customer owns nearly all."""
     step = _POSITIONS_PER_TASK

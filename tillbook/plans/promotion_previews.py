@@ -123,25 +123,11 @@ def retry_after_restock(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     first = queue_promotion(tables)
-    last_deliveries = (
-        tables["restock_log"]
-        .groupBy("variant_id")
-        .agg(F.max_by("quantity_added", F.struct("restocked_at", "id")))
-        .toDF("id", "delivered")
-    )
-    restocked = (
-        updates.take_stock(tables["product_variants"], first.accepted_lines)
-        .join(last_deliveries, "id", "left")
-        .withColumn("current_stock", F.col("current_stock").cast("long") + or_zero("delivered"))
-    )
-    failed_lines = lookup(first.order_lines, first.accepted_orders, REFERENCE, "left_anti")
-    second = Promotion(
-        {"product_variants": restocked, "shop_orders": tables["shop_orders"]},
-        materialize(failed_lines.select(first.cleaned.columns)),
-    )
+    still_short = orders_short_of_stock(_restocked_claims(first)).toDF(REFERENCE)
+    rescued = first.short_orders.join(still_short, REFERENCE, "left_anti")
     accepted = union_all(
-        run.accepted_orders.select(REFERENCE, F.lit(number).alias("accepted_in"))
-        for number, run in enumerate((first, second), start=1)
+        orders.select(REFERENCE, F.lit(run).alias("accepted_in"))
+        for run, orders in enumerate((first.accepted_orders, rescued), start=1)
     )
     numbered = number_orders(accepted, ["accepted_in", REFERENCE], tables["shop_orders"])
     all_orders = first.orders.select(REFERENCE)
@@ -202,3 +188,25 @@ def restock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
             (shortfall * F.col("procurement_price")).cast(AMOUNT).alias("restock_cost"),
         )
     )
+
+
+def _restocked_claims(first: Promotion) -> DataFrame:
+    """The claims of a run's short orders, on what the run left plus each variant's last delivery.
+
+    No other order can fare differently in a second run, and no other variant can run short.
+    """
+    last_deliveries = (
+        first.tables["restock_log"]
+        .groupBy("variant_id")
+        .agg(F.max_by("quantity_added", F.struct("restocked_at", "id")))
+        .toDF("variant", "delivered")
+    )
+    short = first.short_orders.selectExpr(f"{REFERENCE} AS order", "true AS is_short")
+    claims = lookup(first.claims, short, "order", "left")
+    restocked = (
+        claims.groupBy("variant")
+        .agg(F.expr("max(stock) - sum(if(is_short, 0, units)) AS remaining"))
+        .join(last_deliveries, "variant", "left")
+        .select("variant", (F.col("remaining") + or_zero("delivered")).alias("stock"))
+    )
+    return lookup(claims.where("is_short").drop("stock", "is_short"), restocked, "variant")
