@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tillbook.operators import allocation
 from tillbook.operators.allocation import orders_short_of_stock
 
 
@@ -52,6 +53,31 @@ def test_a_chain_in_which_every_order_decides_the_next(spark):
     assert allocate(spark, orders, stock, 25) == sorted(orders)[1::2]
 
 
+def test_doubling_a_chain_about_doubles_the_claims_that_are_judged(spark, monkeypatch):
+    judge, n_judged = allocation._judge, []
+
+    def count_and_judge(claims):
+        n_judged[-1] += claims.count()
+        return judge(claims)
+
+    monkeypatch.setattr(allocation, "_judge", count_and_judge)
+    for n_orders in (40, 80):
+        n_judged.append(0)
+        orders = {f"{number:03}": {number: 1, number + 1: 1} for number in range(n_orders)}
+        stock = dict.fromkeys(range(n_orders + 1), 1)
+        assert allocate(spark, orders, stock, 20) == sorted(orders)[1::2]
+    assert n_judged[1] < 2.3 * n_judged[0]
+
+
+@pytest.mark.parametrize("n_links", [30, 31])
+def test_a_huge_order_at_the_end_of_a_chain(spark, n_links):
+    orders = {f"{number:03}": {number: 1, number + 1: 1} for number in range(n_links)}
+    orders |= {"huge": dict.fromkeys(range(n_links, 90), 1)}
+    orders |= {f"later{variant}": {variant: 1} for variant in range(40, 90)}
+    stock = dict.fromkeys(range(90), 1)
+    assert allocate(spark, orders, stock, 40) == serve_in_turn(orders, stock)
+
+
 @pytest.mark.parametrize("sold_out", [0, 59, None])
 def test_an_order_that_spans_slices_is_judged_as_one(spark, sold_out):
     stock = {variant: int(variant != sold_out) for variant in range(60)}

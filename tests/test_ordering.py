@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from decimal import Decimal
 from random import Random
@@ -65,3 +66,21 @@ def test_lower_median(rows):
         for wanted in ("hot", "a", "z")
     }
     assert dict(ordering.lower_median(rows.dropna(), "x", "key", "median").collect()) == expected
+
+
+def test_a_fold_shuffles_its_rows_once_and_spreads_a_hot_key(scattered, monkeypatch):
+    rows = scattered.range(0, 20_000, 1, 4).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    checkpoint, checkpointed = type(rows).checkpoint, []
+
+    def note(df):
+        checkpointed.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(rows), "checkpoint", note)
+    summed = ordering.with_totals_before(rows, {"n": F.lit(1)}, ["id"], ["key"])
+
+    (folded,) = checkpointed
+    for step, n_shuffles in ((folded, 1), (summed, 0)):
+        plan = step.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange (?:hash|range)partitioning", plan)) == n_shuffles
+    assert folded.groupBy("_slice").count().agg(F.max("count")).first()[0] < 4000

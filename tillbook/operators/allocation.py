@@ -12,10 +12,11 @@ neither a running sum nor a scan per variant gives the answer. It is found in pa
 3. Accepted claims are deducted from the stock, and claims on variants that now have enough for
    everybody are dropped. What is left is a smaller problem of the same kind, for the next pass.
 
-The first slice knows its stock exactly, so every pass settles at least one slice, however long the
-chains of orders that depend on each other. Usually a pass settles most of what is left, as in
-Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and matching are parallel on
-average", 2012.
+Usually a pass settles much of what is left, as in Blelloch, Fineman and Shun, "Greedy sequential
+maximal independent set and matching are parallel on average", 2012. On a long chain of orders that
+depend on each other, it settles little more than the first slice, which knows its stock exactly.
+Once passes are that slow, a *sweep* serves the remaining slices one after the other, handing on
+the stock. It reads each claim once, so the work stays in proportion to the claims.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.runtime import materialize, spool
+from tillbook.operators.ordering import with_totals_before
+from tillbook.runtime import materialize, new_run_dir, spool
+from tillbook.sources.files import Folder
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,6 +43,8 @@ SLICE_CLAIMS = 200_000
 
 # Ordered so that the verdict on an order that spans slices is the least of its parts' verdicts.
 _REJECTED, _OPEN, _ACCEPTED = range(3)
+# Even a pass over few claims takes about as long as this many steps of a sweep.
+_STEPS_PER_PASS = 3
 
 
 def orders_short_of_stock(claims: DataFrame, slice_claims: int = SLICE_CLAIMS) -> DataFrame:
@@ -49,16 +54,59 @@ def orders_short_of_stock(claims: DataFrame, slice_claims: int = SLICE_CLAIMS) -
     the variant's opening ``stock``. A task holds about ``slice_claims`` claims at a time; the
     result does not depend on it.
     """
-    settled = []
+    n_cores = claims.sparkSession.sparkContext.defaultParallelism
+    settled, n_before = [], math.inf
     claims = materialize(claims)
     while (n_claims := claims.count()) > slice_claims:
+        if n_before - n_claims < _STEPS_PER_PASS * slice_claims + n_claims / n_cores:
+            settled.append(_sweep(claims, slice_claims))
+            break
         verdicts = spool(_judge_in_slices(claims, math.ceil(n_claims / slice_claims)))
         settled.append(verdicts)
-        claims = spool(_open_claims(lookup(claims, verdicts, "order")))
-    settled.append(_judge(claims.withColumn("slice", F.lit(0))))
+        claims, n_before = spool(_open_claims(lookup(claims, verdicts, "order"))), n_claims
+    else:
+        settled.append(_judge(claims.withColumn("slice", F.lit(0))))
     return union_all(settled).where(F.col("verdict") == _REJECTED).select("order")
 
 
+def _sweep(claims: DataFrame, slice_claims: int) -> DataFrame:
+    """All verdicts, in *steps* of whole orders. An order larger than a slice is a step alone.
+
+    A step reads only its own folder of claims. It leaves each variant's stock in the folder of the
+    next step that wants the variant.
+    """
+    spark, folder = claims.sparkSession, new_run_dir(claims.sparkSession, "sweep")
+    sizes = with_totals_before(claims.groupBy("order").count(), {"n": F.col("count")}, ["order"])
+    step = f"2 * (n DIV {slice_claims}) + int(count > {slice_claims}) AS step"
+    stepped = spool(lookup(claims, sizes.selectExpr("order", step), "order"))
+    next_step = F.lead("step").over(Window.partitionBy("variant").orderBy("step"))
+    visits = stepped.select("variant", "step").distinct().withColumn("next_step", next_step)
+    planned = lookup(stepped, visits, ["variant", "step"])
+    planned.hint("rebalance", "step").write.partitionBy("step").parquet(f"{folder}/claims")
+
+    for (step,) in sorted(stepped.select("step").distinct().collect()):
+        own = spark.read.schema(planned.drop("step").schema).parquet(f"{folder}/claims/step={step}")
+        if Folder(spark, folder).has(handed_on := f"stock/next_step={step}"):
+            schema = own.selectExpr("variant", "bigint(stock) AS left").schema
+            left = spark.read.schema(schema).parquet(f"{folder}/{handed_on}")
+            own = own.join(left, "variant", "left").withColumn("stock", F.coalesce("left", "stock"))
+        if step % 2:
+            verdict = F.expr(f"if(every(units <= stock), {_ACCEPTED}, {_REJECTED}) AS verdict")
+            verdicts = own.groupBy("order").agg(verdict)
+        else:
+            verdicts = _judge(own.withColumn("slice", F.lit(0)))
+        verdicts.write.parquet(f"{folder}/verdicts/{step}")
+        judged = spark.read.schema(verdicts.schema).parquet(f"{folder}/verdicts/{step}")
+        (
+            lookup(own.where("next_step IS NOT NULL"), judged, "order")
+            .groupBy("variant", "next_step")
+            .agg(F.expr(f"max(stock) - sum(if(verdict = {_ACCEPTED}, units, 0)) AS left"))
+            .write.partitionBy("next_step")
+            .parquet(f"{folder}/stock", mode="append")
+        )
+    return spark.read.schema(verdicts.schema).parquet(f"{folder}/verdicts/*")
+
+
 def _judge_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
     sliced = materialize(
         claims.repartitionByRange(n_slices, "order", "variant").withColumn(

@@ -77,7 +77,7 @@ def first_in_first_out(moves: DataFrame) -> DataFrame:
     ranges = with_totals_before(
         union_all([moves, never_delivered]),
         {"start": F.col("units")},
-        order_by=[F.asc_nulls_last("day"), "move_id"],
+        order_by=[F.isnull("day"), "day", "move_id"],
         partition_by=["variant_key", "is_sale"],
     ).selectExpr(
         "variant_key", "start", "is_sale", "struct(move_id, day, start + units AS end) AS own"

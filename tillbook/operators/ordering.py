@@ -1,16 +1,18 @@
 """Row numbers, running totals and predecessors over sequences of any length.
 
 A Spark window gives each of its partitions to one task, which fails for a whole table or a hot
-key. These operators range-partition the rows into *slices* of similar size instead, so that a
-long sequence spans many tasks, and then pass one value from each slice to the next. Only those
-values, one per shuffle partition, are collected.
+key. These operators cut the ordered rows into *slices* of similar size instead, so that a long
+sequence spans many tasks, and then pass one value from each slice to the next. Only those values,
+a few per shuffle partition, are collected. The rows are shuffled once.
 
 Each operator runs its input when it is called. For repeatable results, ``order_by`` must leave no
-ties within a sequence.
+ties within a sequence. Totals and predecessors always run upward, with nulls first, so they take
+plain values as ``order_by``; negate one to run the other way.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from decimal import localcontext
 from itertools import pairwise
@@ -27,6 +29,10 @@ from tillbook.runtime import materialize
 Ordering = Sequence[Column | str]
 
 _DECIMAL_DIGITS = 38
+# Slices reach their tasks by hash, so several per task even out the load.
+_SLICES_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_SLICE = 8
+_SHUFFLE = re.compile(r"\bExchange\b")
 
 
 class _Fold(NamedTuple):
@@ -81,7 +87,8 @@ def with_row_number(df: DataFrame, name: str, order_by: Ordering) -> DataFrame:
 def with_rank(df: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of rows that sort strictly earlier, with nulls last."""
     keyed = df.withColumn("_sort_key", F.struct(*order_by))
-    order = [F.col(f"_sort_key.{column}").asc_nulls_last() for column in order_by]
+    values = [F.col(f"_sort_key.{column}") for column in order_by]
+    order = [part for value in values for part in (value.isNull(), value)]
     ties = with_totals_before(keyed.groupBy("_sort_key").count(), {name: F.col("count")}, order)
     ranks = ties.select("_sort_key", (F.col(name) + 1).alias(name))
     return lookup(keyed, ranks, "_sort_key").drop("_sort_key")
@@ -127,9 +134,7 @@ def _fold_earlier_rows(
     piece = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
     folded = materialize(
-        df.repartitionByRange(*keys, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-        .select(
+        _with_slice(df, [*keys, *order_by]).select(
             "*",
             *(fold.over_rows(value).over(earlier).alias(name) for name, value in values.items()),
             F.lead("_slice").over(piece).isNull().alias("_ends_piece"),
@@ -146,12 +151,34 @@ def _fold_earlier_rows(
     )
     carries = df.sparkSession.createDataFrame(_carries(slice_ends.toArrow(), fold))
     continues = (F.col("_slice") == F.col("_into")) & (key == F.col("_key"))
-    return folded.join(carries, continues, "left").select(
+    return folded.join(F.broadcast(carries), continues, "left").select(
         *df.columns,
         *(fold.on_columns(F.col(f"_carry.{name}"), F.col(name)).alias(name) for name in values),
     )
 
 
+def _with_slice(df: DataFrame, order_by: Ordering) -> DataFrame:
+    """Add a ``_slice`` that rises with the order, by binary search in a sorted sample.
+
+    Range partitioning would do the same, but a window would then shuffle the rows a second time.
+    """
+    if _SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()):
+        df = materialize(df)
+    n_slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, n_slices * _SAMPLED_ROWS_PER_SLICE / max(df.count(), 1))
+    values = (F.col(value) if isinstance(value, str) else value for value in order_by)
+    sort_key = F.struct(*(value.alias(f"by_{n}") for n, value in enumerate(values)))
+    sample = F.sort_array(F.collect_list(sort_key))
+    bounds = F.filter(sample, lambda _, place: place % _SAMPLED_ROWS_PER_SLICE == 0)
+    bounds = df.sample(share, seed=0).agg(bounds).scalar()
+    sliced = df.withColumns({"_slice_key": sort_key, "_slice": F.lit(0)})
+    for power in reversed(range(n_slices.bit_length())):
+        further = F.col("_slice") + 2**power
+        reaches = F.col("_slice_key") >= F.get(bounds, further)
+        sliced = sliced.withColumn("_slice", F.when(reaches, further).otherwise(F.col("_slice")))
+    return sliced.drop("_slice_key")
+
+
 def _carries(slice_ends: pa.Table, fold: _Fold) -> pa.Table:
     """For each slice but the first, the partition that reaches it and its fold up to there."""
     carries: list[dict[str, Any]] = []

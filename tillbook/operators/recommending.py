@@ -36,7 +36,7 @@ def suggest_products(purchases: DataFrame, n_suggestions: int) -> DataFrame:
     shelves = with_totals_before(
         shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")),
         {"position": F.lit(1)},
-        order_by=[F.desc("buyers"), "product_id"],
+        order_by=[-F.col("buyers"), "product_id"],
         partition_by=["shelf"],
     )
     usual = shelves.groupBy("shelf").agg((F.sum("buyers") / n_owned).alias("usual_share"))

@@ -123,7 +123,7 @@ def stock_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
     lots = with_totals_before(
         union_all([log.drop("notes"), unlogged], fill_missing=True),
         {"newer_units": F.col("quantity_added")},
-        order_by=[F.desc_nulls_last("restocked_at"), F.desc("id")],
+        order_by=[F.isnull("restocked_at"), -F.unix_date("restocked_at"), F.bitwise_not("id")],
         partition_by=["variant_key"],
     )
     return (

@@ -67,7 +67,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = with_totals_before(
         products,
         {"n_before": F.lit(1), "revenue_before": F.col("revenue")},
-        order_by=[F.desc("revenue"), "product_id"],
+        order_by=[-F.col("revenue"), "product_id"],
     )
     total = F.lit(ranked.agg(F.sum("revenue")).first()[0])
     hundredfold = F.col("revenue_before") * 100

@@ -86,7 +86,7 @@ def audit_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         changes, {"n_before": F.col("n_added"), "before": F.col("ratio_added")}, ["period_from"]
     )
     periods = with_previous(
-        running, {"period_to": F.date_sub("period_from", 1)}, order_by=[F.desc("period_from")]
+        running, {"period_to": F.date_sub("period_from", 1)}, order_by=[-F.unix_date("period_from")]
     )
     ratio_sum = F.col("ratio_sum")
     verdict = (
