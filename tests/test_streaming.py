@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -11,9 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
-from tests.shops import TABLES, as_arrow, bag, column, line, sql_records, variants
+from tests.shops import NOON, TABLES, as_arrow, bag, column, line, sql_records, variants
+from tillbook.plans.loading import compact_store, reset_tables
+from tillbook.runtime import JobError
 from tillbook.sources.files import Folder
-from tillbook.sources.store import Changes, open_store, open_tables
+from tillbook.sources.store import Changes, Snapshot, open_store, open_tables
 from tillbook.streaming import monitors, monitors_sql, orders, orders_sql, totals, totals_sql
 
 N_PIECES = 3
@@ -32,23 +35,26 @@ STREAMS = {
 
 
 def deliver(folder: Path, name: str, number: int, rows: list[dict]) -> None:
-    """Add a file to a table. Spark takes files in the order of their modification times."""
+    """Add a file to a table, dated a month before the last, as a moved-in backfill would be."""
     path = folder / f"{name}.parquet" / f"{number}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(as_arrow(TABLES[name], rows), path)
-    os.utime(path, (10**9 + number, 10**9 + number))
+    modified = 10**9 - number * 30 * 86_400
+    os.utime(path, (modified, modified))
 
 
 @pytest.fixture
 def run_and_die(monkeypatch):
-    """Runs a stream that stops at its first commit, before Spark notes that the batch is done."""
+    """Runs a stream that stops at a commit, by default its first, before Spark notes the batch."""
     publish = Folder.publish_text
 
-    def run(stream, after_commit: bool) -> None:
-        def die(*arguments):
-            if after_commit:
-                publish(*arguments)
-            raise OSError("power cut")
+    def run(stream, after_commit: bool, version: int | None = None) -> None:
+        def die(folder, name, text):
+            is_due = name.endswith(".json" if version is None else f"0{version}.json")
+            if after_commit or not is_due:
+                publish(folder, name, text)
+            if is_due:
+                raise OSError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut"):
             patch.setattr(Folder, "publish_text", die)
@@ -64,8 +70,6 @@ def test_cuts_stops_and_replays_change_nothing(spark, awkward_dir, tmp_path, run
     for name, rows in tables.items():
         if name not in streamed:
             deliver(inbox, name, 0, rows)
-        elif job is monitors.stream_stock_alerts:
-            rows.sort(key=lambda row: (row["created_at"], row["id"]))
         else:
             Random(name).shuffle(rows)
 
@@ -117,3 +121,86 @@ def test_intake_starts_a_staging_table_where_there_is_none(spark, tmp_path, targ
     assert bag(entries["id", "paypal_reference", "status", "processed"]) == bag(
         [(1, " A", "paid", False), (2, "C", "paid", False)]
     )
+
+
+def test_after_a_reset_a_stream_starts_as_on_a_new_store(spark, shop, target):
+    requests = [line("A", "mug"), line("B", "hat")]
+    data_dir = shop(product_variants=variants(mug=1), intake_requests=requests)
+    first = bag(orders.stream_intake(spark, data_dir, store_dir=target))
+    reset_tables(spark, data_dir, store_dir=target)
+
+    assert bag(orders.stream_intake(spark, data_dir, store_dir=target)) == first
+    assert bag(open_tables(spark, target)["order_entry"]["id", "paypal_reference"]) == {(1, "A"): 1}
+
+
+def test_a_late_line_replaces_and_withdraws_alerts(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "product_variants", 0, variants(mug=6, tee=1))
+
+    def alerts_after(number: int, code: str, quantity: int, hours_early: int):
+        typed_at = NOON - timedelta(hours=hours_early)
+        arrived = line("A", code, quantity, id=number, created_at=typed_at)
+        deliver(inbox, "order_entry", number, [arrived])
+        return set(bag(monitors.stream_stock_alerts(spark, str(inbox), store_dir=target)))
+
+    tee = ("tee", "out", 1, 0)
+    assert alerts_after(1, "tee", 1, hours_early=0) == {tee}
+    assert alerts_after(2, "mug", 2, hours_early=0) == {tee}
+    assert alerts_after(3, "mug", 1, hours_early=1) == {tee, ("mug", "low", 2, 3)}
+    assert alerts_after(4, "mug", 7, hours_early=2) == {tee, ("mug", "oversold", 4, -1)}
+
+
+def test_streams_follow_a_store_and_see_each_row_once(spark, shop, tmp_path, target):
+    inbox, watcher = tmp_path / "inbox", str(tmp_path / "watcher")
+    seed = shop(products=[{}], product_variants=variants(mug=3), order_entry=[line("A", "mug", 9)])
+    open_store(spark, target, seed).commit(Changes())
+
+    def figures_after(number: int, request: dict):
+        deliver(inbox, "intake_requests", number, [{**request, "request_id": number}])
+        orders.stream_intake(spark, str(inbox), fill_prices=True, store_dir=target)
+        orders.stream_promotion(spark, target, store_dir=target)
+        sold = totals.stream_monthly_revenue(spark, target, store_dir=target).first()
+        typed = totals.stream_daily_takings(spark, target, store_dir=watcher).first()
+        return typed.n_lines, sold.n_items, sold.revenue
+
+    assert figures_after(1, line("B", "mug", unit_price=None)) == (2, 1, 10)
+    compact_store(spark, store_dir=target)
+    assert figures_after(2, line("C", "mug", 2, unit_price=3)) == (3, 2, 16)
+    assert figures_after(3, line("D", "mug")) == (4, 2, 16)
+    reset_tables(spark, seed, store_dir=target)
+    with pytest.raises(JobError, match="was reset"):
+        totals.stream_daily_takings(spark, target, store_dir=watcher)
+
+
+def test_forms_reach_the_report_whichever_stage_stops(spark, awkward_dir, target, run_and_die):
+    def flow():
+        return orders.stream_forms_to_revenue(spark, awkward_dir, store_dir=target)
+
+    for version, after_commit in [(2, False), (4, True), (6, True)]:
+        run_and_die(flow, after_commit, version)
+    assert bag(flow()) == bag(sql_records(orders_sql.STREAM_FORMS_TO_REVENUE, awkward_dir))
+
+
+def test_a_later_batch_of_intake_does_not_read_the_staging_table(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "product_variants", 0, variants(mug=0))
+    deliver(inbox, "order_entry", 0, [line("old", "mug", id=40)])
+    for number in (1, 2):
+        deliver(inbox, "intake_requests", number, [line("A", "mug", request_id=number)])
+        orders.stream_intake(spark, str(inbox), store_dir=target)
+        # Damaged on purpose, so that any further read of the history would fail.
+        (inbox / "order_entry.parquet" / "0.parquet").write_bytes(b"not parquet")
+    admitted = open_tables(spark, target)["admitted_requests"]
+    assert column(admitted, "entry_id", "request_id") == [41, 42]
+
+
+def test_a_batch_of_items_reads_only_the_range_of_its_orders(spark, shop, monkeypatch, capsys):
+    stage = Snapshot.stage
+
+    def explain_and_stage(store, tables):
+        tables["monthly_revenue"].explain("formatted")
+        return stage(store, tables)
+
+    monkeypatch.setattr(Snapshot, "stage", explain_and_stage)
+    totals.stream_monthly_revenue(spark, shop(order_items=[{"order_id": 70}, {"order_id": 72}]))
+    assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,72)" in capsys.readouterr().out

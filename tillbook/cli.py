@@ -24,6 +24,7 @@ def int_or_none(text: str) -> int | None:
 _ARGUMENT_TYPES = {
     str: {"type": str},
     str | None: {"type": str},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int_or_none},
     date: {"type": date.fromisoformat},

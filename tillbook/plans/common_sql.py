@@ -48,13 +48,19 @@ def utc_date(instant: str) -> str:
 IS_WAITING = "status = 'paid' AND NOT processed"
 LINE_AMOUNT = "quantity::DECIMAL(20, 0) * unit_price"
 
-TRIMMED = f"""
+
+def trimmed(entries: str) -> str:
+    """The CTE ``trimmed``: staging lines with their cleaned keys and their amount."""
+    return f"""
 trimmed AS (
     SELECT *, {strip("paypal_reference")} AS ref, {strip("variant_id")} AS code,
            {handle("insta_handle")} AS handle, {LINE_AMOUNT} AS amount
-    FROM order_entry
+    FROM {entries}
 )"""
 
+
+TRIMMED = trimmed("order_entry")
+
 SALES = """
 sales AS (
     SELECT i.id AS item_id, i.quantity, i.unit_price, o.id AS order_key, o.order_id AS order_number,

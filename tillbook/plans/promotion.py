@@ -48,7 +48,7 @@ def promote_orders(
     """
     store = open_store(spark, store_dir, data_dir)
     promotion = queue_promotion(store)
-    store.commit(promotion_changes(promotion))
+    store.commit(run_changes(promotion))
     return promotion.line_results.select("id", REFERENCE, "outcome", "order_id", "insta_handle")
 
 
@@ -70,7 +70,7 @@ def promote_orders_bounded(
     if _is_full(store, order_cap):
         raise OrderCapError(ORDER_CAP_MESSAGE % order_cap)
     promotion = first_line_promotion(store, limit)
-    store.commit(promotion_changes(promotion))
+    store.commit(run_changes(promotion))
     return promotion.order_results.select(
         REFERENCE, "insta_handle", "n_lines", "outcome", "order_id"
     )
@@ -94,7 +94,7 @@ def promotion_run_summary(
     is_full = _is_full(tables, order_cap)
     promotion = first_line_promotion(tables, 0 if is_full else limit)
     if store_dir and not is_full:
-        tables.commit(promotion_changes(promotion))
+        tables.commit(run_changes(promotion))
 
     orders = promotion.accepted_orders.select(F.lit(ACCEPTED).alias("outcome")).unionByName(
         promotion.rejections, allowMissingColumns=True
@@ -157,7 +157,7 @@ def first_line_promotion(tables: Tables, limit: int | None) -> Promotion:
     return Promotion(tables, clean_handles_only(lines), FIRST_LINE_RULES)
 
 
-def promotion_changes(promotion: Promotion) -> Changes:
+def run_changes(promotion: Promotion) -> Changes:
     """Everything that a run over its tables' own queue changes."""
     entries = promotion.tables["order_entry"]
     sales, staging = run_concurrently(

@@ -13,8 +13,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +36,16 @@ class StaleSnapshotError(JobError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's schema as DDL, and its folders, each with the SQL condition that its rows meet."""
+    """A table's schema as DDL, and its folders, each with the SQL condition that its rows meet.
+
+    ``arrivals`` lists, oldest first, folders with the rows that commits have added, for streams to
+    follow. ``last_id`` is the highest id, if it is known without a scan.
+    """
 
     schema: str
     parts: Mapping[str, str]
+    arrivals: Sequence[str] = ()
+    last_id: int | None = None
 
     def narrowed(self, condition: str) -> TableFiles:
         """The same folders, of which only the rows that also meet ``condition`` count."""
@@ -47,18 +53,21 @@ class TableFiles:
             path: condition if before in (_ALL_ROWS, condition) else f"({before}) AND ({condition})"
             for path, before in self.parts.items()
         }
-        return TableFiles(self.schema, parts)
+        return replace(self, parts=parts)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, with one scan per distinct condition."""
+        """The table's rows."""
+        return self.scan_with(lambda paths: spark.read.schema(self.schema).parquet(*paths))
+
+    def scan_with(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The table's rows, from one scan per distinct condition."""
         paths_by_condition: dict[str, list[str]] = {}
         for path, condition in self.parts.items():
             paths_by_condition.setdefault(condition, []).append(path)
-        scans = []
-        for condition, paths in paths_by_condition.items():
-            rows = spark.read.schema(self.schema).parquet(*paths)
-            scans.append(rows if condition == _ALL_ROWS else rows.where(condition))
-        return union_all(scans)
+        return union_all(
+            scan(paths) if condition == _ALL_ROWS else scan(paths).where(condition)
+            for condition, paths in paths_by_condition.items()
+        )
 
 
 @dataclass(frozen=True)
@@ -67,29 +76,36 @@ class Changes:
 
     ``keep`` narrows a table's stored rows to those that meet a SQL condition. Together with
     ``append`` it rewrites the changing part of a table without copying the rest.
+
+    Streams that follow a table get its appended rows, but not those of a rewrite. Rows that a
+    rewrite adds are therefore named again in ``arrived``. ``last_ids`` may state a table's highest
+    id afterwards, which spares the next writer a scan.
     """
 
     replace: Tables = field(default_factory=dict)
     append: Tables = field(default_factory=dict)
     keep: Mapping[str, str] = field(default_factory=dict)
+    arrived: Tables = field(default_factory=dict)
+    last_ids: Mapping[str, int] = field(default_factory=dict)
 
     def __or__(self, other: Changes) -> Changes:
-        return Changes(
-            {**self.replace, **other.replace},
-            {**self.append, **other.append},
-            {**self.keep, **other.keep},
-        )
+        return Changes(*({**getattr(self, f.name), **getattr(other, f.name)} for f in fields(self)))
 
 
 @dataclass(frozen=True, eq=False)
 class Snapshot(Mapping[str, DataFrame]):
-    """All tables at one version. ``batches`` holds the last micro-batch of each stream."""
+    """All tables at one version.
+
+    ``batches`` holds how far each stream or resumable job has come. ``generation`` counts the
+    resets, after which they all start afresh.
+    """
 
     spark: SparkSession
     folder: Folder
     version: int = 0
     files: Mapping[str, TableFiles] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
+    generation: int = 0
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.files:
@@ -107,7 +123,13 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def emptied(self) -> Snapshot:
         """This version without its tables, so that the next one holds only what is committed."""
-        return Snapshot(self.spark, self.folder, self.version)
+        return Snapshot(self.spark, self.folder, self.version, generation=self.generation + 1)
+
+    def at(self, version: int) -> Snapshot:
+        """The store as one of its commits left it."""
+        record = json.loads(self.folder.read_text(_commit_file(version)))
+        files = {name: TableFiles(**table) for name, table in record.pop("tables").items()}
+        return Snapshot(self.spark, self.folder, version, files, **record)
 
     def stage(self, tables: Tables) -> dict[str, TableFiles]:
         """Write tables to new folders, where no reader finds them yet."""
@@ -127,17 +149,26 @@ class Snapshot(Mapping[str, DataFrame]):
         files = dict(self.files)
         for name, condition in changes.keep.items():
             files[name] = files[name].narrowed(condition)
-        for name, written in self.stage({**changes.replace, **changes.append}).items():
-            if name in changes.append and name in files:
-                files[name] = TableFiles(files[name].schema, {**files[name].parts, **written.parts})
-            else:
-                files[name] = written
-        committed = Snapshot(
-            self.spark, self.folder, self.version + 1, files, {**self.batches, **(batches or {})}
+        arrived = {f"{name}/_arrived": rows for name, rows in changes.arrived.items()}
+        written = self.stage({**changes.replace, **changes.append, **arrived})
+        for name in (*changes.replace, *changes.append):
+            old, new = files.get(name), written[name]
+            is_rewrite = old is not None and (name in changes.replace or name in changes.keep)
+            added = written.get(f"{name}/_arrived") if is_rewrite else new
+            if old and name in changes.append:
+                new = replace(old, parts={**old.parts, **new.parts})
+            files[name] = replace(
+                new,
+                arrivals=[*(old.arrivals if old else ()), *(added.parts if added else ())],
+                last_id=changes.last_ids.get(name, None if added else new.last_id),
+            )
+        committed = replace(
+            self, version=self.version + 1, files=files, batches={**self.batches, **(batches or {})}
         )
         record = {
             "tables": {name: asdict(table) for name, table in files.items()},
             "batches": committed.batches,
+            "generation": self.generation,
         }
         try:
             self.folder.publish_text(_commit_file(committed.version), json.dumps(record, indent=1))
@@ -208,8 +239,4 @@ def _latest(spark: SparkSession, path: str) -> Snapshot:
     while folder.has(_commit_file(beyond)):
         beyond *= 2
     version = bisect_left(range(1, beyond), True, key=lambda v: not folder.has(_commit_file(v)))
-    if not version:
-        return Snapshot(spark, folder)
-    record = json.loads(folder.read_text(_commit_file(version)))
-    files = {name: TableFiles(**table) for name, table in record["tables"].items()}
-    return Snapshot(spark, folder, version, files, record["batches"])
+    return Snapshot(spark, folder).at(version) if version else Snapshot(spark, folder)

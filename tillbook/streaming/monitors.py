@@ -11,14 +11,14 @@ from tillbook.functions.dates import DAY_MICROS, MINUTE_MICROS, SECOND_MICROS
 from tillbook.functions.numbers import floor_div, line_amount, or_zero
 from tillbook.functions.statuses import stock_level
 from tillbook.operators.intake import distinct_requests
-from tillbook.operators.joins import add_totals, lookup, union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import with_totals_before
 from tillbook.operators.staging import REFERENCE, strip_keys, waiting_lines
 from tillbook.operators.timelines import extend_sessions, followed_within
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, spool
 from tillbook.schema import INTAKE_REQUESTS, ORDER_ENTRY
 from tillbook.sources.store import Changes, Snapshot, open_store, open_tables
-from tillbook.streaming.micro_batches import drain, stream_table
+from tillbook.streaming.micro_batches import Stream
 
 SESSION_GAP = 30 * MINUTE_MICROS
 RESUBMISSION_WINDOW = DAY_MICROS
@@ -39,11 +39,11 @@ def stream_order_sessions(
     A payment with several sessions had lines that came too late to join its order. Time of creation
     decides, not arrival: a line that is delivered late extends or joins stored sessions.
     """
-    lines = strip_keys(stream_table(spark, data_dir, ORDER_ENTRY, max_files)).select(
+    stream = Stream("sessions", open_store(spark, store_dir), max_files)
+    lines = strip_keys(stream.read(data_dir, ORDER_ENTRY)).select(
         REFERENCE, F.unix_micros("created_at").alias("micros"), line_amount().alias("amount")
     )
-    store = drain(lines, "sessions", open_store(spark, store_dir), _update_sessions)
-    return _current_sessions(store).select(
+    return _current_sessions(stream.drain(lines, _update_sessions)).select(
         REFERENCE,
         F.timestamp_micros("first_micros").alias("first_at"),
         F.timestamp_micros("last_micros").alias("last_at"),
@@ -77,35 +77,47 @@ def stream_stock_alerts(
 ) -> DataFrame:
     """Alert once when waiting lines would make a variant ``low``, ``out`` or ``oversold``.
 
-    Every waiting line counts as demand, whether or not its order would be accepted. A batch's lines
-    count in order of creation and then id, after those of earlier batches.
+    Every waiting line counts as demand, whether or not its order would be accepted, against the
+    stock that its variant had when first asked for. Lines count in order of creation and then id,
+    however they arrive, so a late one can replace or withdraw alerts in ``stock_alerts``.
     """
     stock = open_tables(spark, data_dir)["product_variants"].select("variant_id", "current_stock")
-    lines = waiting_lines(stream_table(spark, data_dir, ORDER_ENTRY, max_files))
+    stream = Stream("stock_alerts", open_store(spark, store_dir), max_files)
+    lines = waiting_lines(stream.read(data_dir, ORDER_ENTRY))
     demand = strip_keys(lines).select("id", "created_at", "variant_id", "quantity")
-    store = drain(demand, "alerts", open_store(spark, store_dir), partial(_raise_alerts, stock))
-    return store["stock_alerts"]
+    return stream.drain(demand, partial(_revise_alerts, stock))["stock_alerts"]
 
 
-def _raise_alerts(stock: DataFrame, store: Snapshot, lines: DataFrame, _: int) -> Changes:
-    added = (
-        lines.groupBy("variant_id")
-        .agg(F.sum("quantity").alias("demand"))
-        .join(stock, "variant_id", "left_semi")
-    )
-    earlier = store.get("variant_demand", added.limit(0))
-    not_yet_oversold = (
-        stock.join(earlier, "variant_id", "left")
-        .select("variant_id", (F.col("current_stock") - or_zero("demand")).alias("opening"))
-        .where("opening >= 0")
+def _revise_alerts(stock: DataFrame, store: Snapshot, lines: DataFrame, _: int) -> Changes:
+    """Replay the lines of the variants that the batch touches and that are no longer ``ok``.
+
+    A line that comes after its variant is oversold can never raise an alert and is not kept.
+    """
+    added = lines.groupBy("variant_id").agg(F.sum("quantity").alias("demand"))
+    added = added.join(stock, "variant_id")
+    is_resumed = "demand_totals" in store
+    earlier = store["demand_totals"] if is_resumed else added.limit(0)
+    totals = spool(
+        earlier.join(added.toDF("variant_id", "added", "stock_now"), "variant_id", "full").select(
+            "variant_id",
+            (or_zero("demand") + or_zero("added")).alias("demand"),
+            F.coalesce("current_stock", "stock_now").alias("current_stock"),
+            F.isnotnull("added").alias("is_touched"),
+        )
     )
+    is_ok = stock_level(F.col("current_stock") - F.col("demand")) == "ok"
+    calm, at_risk = (totals.where("is_touched").where(test) for test in (is_ok, ~is_ok))
+
+    known = lines.withColumn("is_new", F.lit(True))
+    if is_resumed:
+        known = union_all([known, store["demand_lines"]], fill_missing=True)
     queued = with_totals_before(
-        lookup(lines, not_yet_oversold, "variant_id"),
+        lookup(known, at_risk, "variant_id"),
         {"ahead": F.col("quantity")},
         order_by=["created_at", "id"],
         partition_by=["variant_id"],
     )
-    before = F.col("opening") - F.col("ahead")
+    before = F.col("current_stock") - F.col("ahead")
     after = before - F.col("quantity")
     alerts = queued.where(stock_level(before) != stock_level(after)).select(
         "variant_id",
@@ -113,9 +125,13 @@ def _raise_alerts(stock: DataFrame, store: Snapshot, lines: DataFrame, _: int) -
         F.col("id").alias("entry_id"),
         after.alias("stock_left"),
     )
+    if is_resumed:
+        alerts = alerts.unionByName(store["stock_alerts"].join(at_risk, "variant_id", "left_anti"))
+    may_matter = queued.where(F.col("is_new") & (before >= 0)).select(lines.columns)
+    kept = may_matter.unionByName(lookup(lines, calm, "variant_id", "left_semi"))
     return Changes(
-        replace={"variant_demand": add_totals(earlier, added, ["variant_id"])},
-        append={"stock_alerts": alerts},
+        replace={"demand_totals": totals.drop("is_touched"), "stock_alerts": alerts},
+        append={"demand_lines": kept},
     )
 
 
@@ -131,16 +147,16 @@ def stream_resubmissions(
     A match has the same payment, code and quantity. It is appended once, by the batch that brings
     the later-arriving of its two sides.
     """
-    requests = stream_table(spark, data_dir, INTAKE_REQUESTS, max_files).selectExpr(
+    stream = Stream("resubmissions", open_store(spark, store_dir), max_files)
+    requests = stream.read(data_dir, INTAKE_REQUESTS).selectExpr(
         "request_id", *_SAME_LINE, "unix_micros(submitted_at) AS micros"
     )
-    lines = stream_table(spark, data_dir, ORDER_ENTRY, max_files).selectExpr(
+    lines = stream.read(data_dir, ORDER_ENTRY).selectExpr(
         "id AS entry_id", *_SAME_LINE, "unix_micros(created_at) AS micros"
     )
     both = strip_keys(union_all([requests, lines], fill_missing=True))
     matchable = both.dropna(subset=_SAME_LINE).where(F.col(REFERENCE) != "")
-    store = drain(matchable, "resubmissions", open_store(spark, store_dir), _match_resubmissions)
-    return store["resubmissions"]
+    return stream.drain(matchable, _match_resubmissions)["resubmissions"]
 
 
 def _match_resubmissions(store: Snapshot, batch: DataFrame, _: int) -> Changes:

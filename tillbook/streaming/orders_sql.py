@@ -1,6 +1,16 @@
 """The final results of :mod:`.orders` in DuckDB SQL."""
 
-from tillbook.plans.common_sql import CHECKED_REQUESTS, LAST_ORDER_NUMBER, serve_orders, utc_date
+from tillbook.plans.common_sql import (
+    CHECKED_REQUESTS,
+    IS_WAITING,
+    LAST_ORDER_NUMBER,
+    SALES,
+    SHOP_STATE,
+    is_handle,
+    serve_orders,
+    trimmed,
+    utc_date,
+)
 from tillbook.plans.promotion_sql import GOOD_LINES
 
 STREAM_INTAKE = f"""
@@ -26,3 +36,44 @@ FROM (
 )
 GROUP BY ref, run
 """
+
+STREAM_FORMS_TO_REVENUE = f"""
+WITH RECURSIVE {CHECKED_REQUESTS}, {SALES}, {SHOP_STATE},
+prices AS (
+    SELECT variant_id AS code, base_price, procurement_price
+    FROM product_variants JOIN products ON products.id = product_id
+),
+entries AS (
+    FROM order_entry
+    UNION ALL BY NAME
+    SELECT (SELECT coalesce(max(id), 0) FROM order_entry)
+               + row_number() OVER (ORDER BY batch, request_id) AS id,
+           insta_handle, coalesce(order_date, day) AS order_date, paypal_reference, variant_id,
+           quantity, coalesce(unit_price, base_price) AS unit_price,
+           'paid' AS status, false AS processed, batch
+    FROM (
+        SELECT *, {utc_date("submitted_at")} AS day,
+               1 + (day >= DATE '2025-11-01')::INT + (day >= DATE '2025-12-01')::INT AS batch
+        FROM requests
+    )
+    JOIN prices ON code = variant_id
+    WHERE problem IS NULL OR (problem = 'bad_price' AND unit_price IS NULL)
+), {trimmed("entries")},
+good AS MATERIALIZED (FROM trimmed WHERE {IS_WAITING} AND {is_handle("handle")}),
+by_november AS (FROM good WHERE (batch > 1) IS NOT TRUE),
+by_december AS (FROM good WHERE (batch > 2) IS NOT TRUE),
+{serve_orders("run_1", "by_november")},
+{serve_orders("run_2", "by_december", "run_1_stock", "run_1_ordered")},
+{serve_orders("run_3", "good", "run_2_stock", "run_2_ordered")},
+items AS (
+    SELECT month, status, revenue, cost FROM sales
+    UNION ALL
+    SELECT date_trunc('month', arg_min(order_date, id) OVER (PARTITION BY ref))::DATE, 'paid',
+           amount, quantity::DECIMAL(20, 0) * procurement_price
+    FROM (FROM run_1_sold UNION ALL FROM run_2_sold UNION ALL FROM run_3_sold)
+    JOIN prices USING (code)
+)
+SELECT month, status, count(*) AS n_items, sum(revenue) AS revenue, sum(cost) AS cost,
+       sum(items.revenue - items.cost) AS profit
+FROM items GROUP BY month, status
+"""

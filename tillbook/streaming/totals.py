@@ -16,7 +16,7 @@ from tillbook.operators.joins import add_totals
 from tillbook.operators.sales import catalog_of, sales_totals
 from tillbook.schema import ORDER_ENTRY, ORDER_ITEMS, ORDER_STATUSES, PAID
 from tillbook.sources.store import Changes, Snapshot, open_store, open_tables
-from tillbook.streaming.micro_batches import drain, stream_table
+from tillbook.streaming.micro_batches import Stream
 
 
 def stream_monthly_revenue(
@@ -28,18 +28,22 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the table ``monthly_revenue``, by month and order status, current as items arrive.
 
-    An item counts in the month of its order, however late it arrives. Its order and variant must
-    already be stored.
+    An item counts in the month of its order, however late it arrives, under the status that the
+    order has then. Its order and variant must already be stored.
     """
+    stream = Stream("monthly_revenue", open_store(spark, store_dir), max_files)
+    arriving = stream.read(data_dir, ORDER_ITEMS)
     tables = open_tables(spark, data_dir)
     keys = ["month", "status"]
 
     def revenue_of(items: DataFrame) -> DataFrame:
-        arrived = ChainMap({"order_items": items}, tables)
+        # New items belong to recent orders, so Parquet's statistics let the scan skip the others.
+        span = items.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = tables["shop_orders"].where(F.col("id").between(*span))
+        arrived = ChainMap({"order_items": items, "shop_orders": orders}, tables)
         return sales_totals(arrived, ORDER_STATUSES, keys).drop("units")
 
-    items = stream_table(spark, data_dir, ORDER_ITEMS, max_files)
-    return _keep_totals(items, revenue_of, keys, "monthly_revenue", open_store(spark, store_dir))
+    return _keep_totals(stream, arriving, revenue_of, keys)
 
 
 def stream_rolling_demand(
@@ -77,13 +81,13 @@ def stream_rolling_demand(
             )
         )
 
+    stream = Stream("rolling_demand", open_store(spark, store_dir), max_files)
     paid_lines = (
-        stream_table(spark, data_dir, ORDER_ENTRY, max_files)
+        stream.read(data_dir, ORDER_ENTRY)
         .where(F.col("status") == PAID)
         .select("created_at", strip("variant_id").alias("code"), "quantity", "unit_price")
     )
-    keys = ["window_start", "category_id"]
-    return _keep_totals(paid_lines, demand_in, keys, "rolling_demand", open_store(spark, store_dir))
+    return _keep_totals(stream, paid_lines, demand_in, ["window_start", "category_id"])
 
 
 def stream_daily_takings(
@@ -98,8 +102,10 @@ def stream_daily_takings(
     A status that means nothing counts under null. That leaves four totals a day, few enough for
     Spark's own state store to hold for good.
     """
+    name = "daily_takings"
+    stream = Stream(name, open_store(spark, store_dir), max_files)
     takings = (
-        stream_table(spark, data_dir, ORDER_ENTRY, max_files)
+        stream.read(data_dir, ORDER_ENTRY)
         .groupBy(utc_date("created_at").alias("day"), normalize_status("status").alias("status"))
         .agg(
             F.count("*").alias("n_lines"),
@@ -107,11 +113,8 @@ def stream_daily_takings(
             total_amount(line_amount()).alias("amount"),
         )
     )
-    name = "daily_takings"
-    store = drain(
+    store = stream.drain(
         takings,
-        name,
-        open_store(spark, store_dir),
         lambda _store, totals, _number: Changes(replace={name: totals}),
         output_mode="complete",
     )
@@ -119,13 +122,14 @@ def stream_daily_takings(
 
 
 def _keep_totals(
-    stream: DataFrame,
+    stream: Stream,
+    rows: DataFrame,
     totals_of: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
-    table: str,
-    store: Snapshot,
 ) -> DataFrame:
+    table = stream.name
+
     def add_batch(current: Snapshot, batch: DataFrame, _: int) -> Changes:
         return Changes(replace={table: add_totals(current.get(table), totals_of(batch), keys)})
 
-    return drain(stream, table, store, add_batch)[table]
+    return stream.drain(rows, add_batch)[table]
