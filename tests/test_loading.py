@@ -83,6 +83,42 @@ def test_a_merge_changes_the_named_rows_and_keeps_the_constraints(spark, shop, t
     assert audit_stored_tables(spark, target).where("n_violations > 0").isEmpty()
 
 
+def test_an_edit_keeps_what_it_omits_and_is_checked_as_a_whole_row(spark, shop, target):
+    edits = [
+        ("updated", "products", '{"id":1,"name":"Tee","description":null}'),
+        ("duplicate", "products", '{"id":1,"name":"Other"}'),
+        ("required", "products", '{"id":2,"base_price":1}'),
+        ("updated", "product_variants", '{"id":1,"size":"L"}'),
+        ("inserted", "product_variants", '{"id":2,"variant_id":"cap","product_id":1}'),
+        ("updated", "shop_orders", '{"id":1,"paypal_reference":"new"}'),
+        ("updated", "order_entry", '{"id":1,"quantity":2}'),
+        ("updated", "order_items", '{"id":1,"quantity":2}'),
+        ("check", "profit_splits", '{"id":1,"effective_from":"2030-01-01"}'),
+        ("required", "customers", '{"id":1,"insta_handle":null}'),
+    ]
+    data_dir = shop(
+        **dict.fromkeys(["product_categories", "customers", "stakeholders", "order_items"], [{}]),
+        products=[{"procurement_price": 4, "description": "soft"}],
+        product_variants=variants(tee=7),
+        shop_orders=[{"status": "picked_up"}],
+        order_entry=[{"processed": True, "error_note": "once"}],
+        profit_splits=[{"effective_to": date(2026, 1, 1)}],
+        export_lines=[{"sheet": sheet, "body": body} for _, sheet, body in edits],
+    )
+    expected = {name: stored(data_dir, name) for name in TABLE_NAMES}
+    expected["products"][0].update(name="Tee", description=None)
+    expected["product_variants"] = [(1, "tee", 1, "L", 7), (2, "cap", 1, None, 0)]
+    expected["shop_orders"][0]["paypal_reference"] = "new"
+    expected["order_entry"][0]["quantity"] = expected["order_items"][0]["quantity"] = 2
+
+    for new_row in ("inserted", "updated"):
+        merged = loading.merge_dump(spark, data_dir, store_dir=target)
+        outcomes = column(merged, "outcome", "line_id")
+        assert outcomes == [outcome.replace("inserted", new_row) for outcome, *_ in edits]
+        store = open_tables(spark, target)
+        assert [bag(store[name]) for name in expected] == list(map(bag, expected.values()))
+
+
 def test_a_reset_leaves_nothing_of_the_earlier_state(spark, sample_dir, awkward_dir, target):
     open_store(spark, target, sample_dir).commit(Changes({"stray": spark.range(1)}))
     for _ in range(2):

@@ -20,7 +20,7 @@ from tillbook.functions.cells import ISO_DATE, ISO_TIME
 from tillbook.functions.choices import choose
 from tillbook.functions.dates import AS_OF, utc_midnight
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.json_lines import with_fields
 from tillbook.operators.ordering import with_row_number
 from tillbook.schema import PRODUCT_VARIANTS, STORED_TABLES, Clock, Field, Tables
@@ -107,6 +107,27 @@ def unstack(rows: DataFrame) -> Tables:
     }
 
 
+def with_omissions(dump: DataFrame) -> DataFrame:
+    """Swap the ``fields`` of a whole stacked dump for ``omits``: which of them a line lacks."""
+    names = dict.fromkeys(field.name for field in declarations(lambda field: True))
+    omits = F.struct(*(F.isnull(f"fields.{name}").alias(name) for name in names))
+    return dump.withColumn("omits", omits).drop("fields")
+
+
+def filled_from(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether an edit's row ``is_stored``. If so, what the edit ``omits`` is taken from it."""
+    rows = stored.select("table_name", "id", F.struct("*").alias("old"))
+    is_stored = F.isnotnull("old")
+    values = {
+        stacked_name(field): F.when(
+            is_stored & F.col(f"omits.{field.name}"), F.col(f"old.{stacked_name(field)}")
+        ).otherwise(F.col(stacked_name(field)))
+        for field in declarations(lambda field: field.name != "id")
+    }
+    joined = lookup(edits, rows, ["table_name", "id"], "left")
+    return joined.withColumns({**values, "is_stored": is_stored}).drop("old", "omits")
+
+
 def with_ids(rows: DataFrame) -> DataFrame:
     """Give lines that omit their ``id`` one after their table's highest, in file order."""
     per_table = rows.groupBy("table_name").agg(or_zero(F.max("id")), F.count_if("omits_id"))

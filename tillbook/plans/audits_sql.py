@@ -12,7 +12,7 @@ _DECLARED = ",\n".join(
     for field in table.fields
 )
 
-DUMP_CELLS = rf"""{DOCUMENTS},
+TYPED_CELLS = rf"""{DOCUMENTS},
 declared(table_name, column_name, type, nullable, is_unique, parent, has_default) AS (
     VALUES {_DECLARED}
 ),
@@ -21,7 +21,7 @@ raw AS (
            json_extract_string(doc, '$.' || column_name) AS text
     FROM documents JOIN declared ON table_name = sheet WHERE doc IS NOT NULL
 ),
-cells AS MATERIALIZED (
+typed AS MATERIALIZED (
     SELECT *, CASE
         WHEN type = 'bigint' AND kind LIKE '%BIGINT' THEN try_cast(text AS BIGINT)::VARCHAR
         WHEN type = 'int' AND kind LIKE '%BIGINT' THEN try_cast(text AS INT)::VARCHAR
@@ -36,7 +36,9 @@ cells AS MATERIALIZED (
             THEN try_cast(text AS TIMESTAMPTZ)::VARCHAR
         END AS value
     FROM raw
-),
+)"""
+
+CELL_FAULTS = """
 missing AS (
     SELECT line_id, table_name, column_name,
            CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null' ELSE 'unfit' END
@@ -57,6 +59,8 @@ out_of_range AS (
             THEN value NOT IN ('pending', 'paid', 'picked_up') END
 )"""
 
+DUMP_CELLS = f"{TYPED_CELLS}, cells AS (FROM typed), {CELL_FAULTS}"
+
 AUDIT_REQUIRED = f"WITH {DUMP_CELLS} FROM missing"
 
 AUDIT_DOMAINS = f"WITH {DUMP_CELLS} FROM out_of_range"

@@ -12,10 +12,12 @@ from tillbook.operators import constraints
 from tillbook.operators.dumps import (
     LOAD_TIME,
     declarations,
+    filled_from,
     stack_dump,
     stack_tables,
     unstack,
     with_ids,
+    with_omissions,
 )
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.json_lines import UNREADABLE
@@ -83,31 +85,36 @@ def merge_dump(
 ) -> DataFrame:
     """Apply hand-edited dump sheets to a store: new products, changed prices, new split rules.
 
-    A line replaces the whole row with its id, or adds one, and must name that id, so that merging
-    twice changes nothing. Lines are refused as by :func:`load_with_constraints`, so every
-    constraint goes on holding. The ``outcome`` of the others is ``updated`` or ``inserted``.
+    A line must name its id. If that row is stored, the line changes the fields that it has and
+    leaves the others as they are; otherwise it adds the row, with defaults for what it omits. The
+    resulting rows are refused as by :func:`load_with_constraints`, so every constraint goes on
+    holding, and only the first line for an id counts. The ``outcome`` of the others is ``updated``
+    or ``inserted``. Merging the same lines again leaves their rows as they are.
     """
     store = open_store(spark, store_dir, data_dir)
     stored = stack_tables(store)
-    fault = F.when(F.col("omits_id"), "required").otherwise(constraints.own_fault())
-    rows = _spooled_dump(spark, data_dir, now, fault)
-    conflicts = constraints.conflicts(rows.where("fault IS NULL"), stored)
-    stored_ids = stored.selectExpr("table_name", "id", "'updated' AS effect")
-    judged = spool(
-        lookup(_with_conflicts(rows, conflicts), stored_ids, ["table_name", "id"], "left")
-        .withColumn("outcome", F.coalesce("fault", "effect", F.lit("inserted")))
-        .drop("body"),
-        "table_name",
+    edits = spool(with_omissions(stack_dump(read_export(spark, data_dir), now=now)).drop("body"))
+    row = ["table_name", "id"]
+    firsts = spool(edits.groupBy(row).agg(F.min("line_id").alias("first_line_id")))
+    merged = filled_from(lookup(edits, firsts, row, "left"), stored.join(firsts, row, "left_semi"))
+    fault = F.coalesce(
+        F.when(F.col("omits_id"), "required"),
+        constraints.own_fault(),
+        F.when(F.col("line_id") > F.col("first_line_id"), "duplicate"),
     )
+    rows = spool(merged.withColumn("fault", fault), "table_name")
+    judged = _with_conflicts(rows, constraints.conflicts(rows.where("fault IS NULL"), stored))
     store.commit(_merge_changes(store, judged.where("fault IS NULL")))
-    return judged.select("line_id", "table_name", "outcome")
+    outcome = "coalesce(fault, if(is_stored, 'updated', 'inserted')) AS outcome"
+    return judged.selectExpr("line_id", "table_name", outcome)
 
 
 def reset_tables(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Replace everything in a store with a copy of the ten baseline tables in ``data_dir``.
 
-    The reset is one commit, so a stopped one changes nothing and can be run again. Returns each
-    table's ``row_count``, ``min_id`` and the ``next_id`` that an insert would get.
+    The reset is one commit, so a stopped one changes nothing and can be run again. The store's
+    streams start from the beginning afterwards. Returns each table's ``row_count``, ``min_id`` and
+    the ``next_id`` that an insert would get.
     """
     baseline = open_tables(spark, data_dir)
     copies = {name: baseline[name] for name in TABLE_NAMES}
@@ -117,8 +124,8 @@ def reset_tables(spark: SparkSession, data_dir: str, *, store_dir: str | None =
 def compact_store(spark: SparkSession, *, store_dir: str) -> DataFrame:
     """Rewrite each table of a store into one folder of evenly sized files, changing no row.
 
-    That keeps reads fast after many appends. The new version lists no older folder, so the seed and
-    the folders of earlier versions can then be archived.
+    That keeps reads fast after many appends. The new version reads no older folder, so the seed and
+    the folders of earlier versions can be archived once all streams that follow it have caught up.
     """
     store = open_store(spark, store_dir)
     if not store.version:
@@ -176,13 +183,14 @@ def _with_conflicts(rows: DataFrame, conflicts: DataFrame) -> DataFrame:
 
 def _merge_changes(tables: Tables, edits: DataFrame) -> Changes:
     """Append to tables that only gain rows. Only those with updated rows are written anew."""
-    rows = unstack(edits)
-    touched = edits.groupBy("table_name").agg(F.bool_or(F.col("outcome") == "updated")).collect()
+    rows, inserted = unstack(edits), unstack(edits.where("NOT is_stored"))
+    touched = edits.groupBy("table_name").agg(F.bool_or("is_stored")).collect()
+    updated = [name for name, has_updates in touched if has_updates]
     return Changes(
         replace={
             name: tables[name].join(rows[name], "id", "left_anti").unionByName(rows[name])
-            for name, has_updates in touched
-            if has_updates
+            for name in updated
         },
+        arrived={name: inserted[name] for name in updated},
         append={name: rows[name] for name, has_updates in touched if not has_updates},
     )

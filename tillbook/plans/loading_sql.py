@@ -1,6 +1,6 @@
 """The results of :mod:`.loading` in DuckDB SQL."""
 
-from tillbook.plans.audits_sql import DUMP_CELLS
+from tillbook.plans.audits_sql import CELL_FAULTS, DUMP_CELLS, TYPED_CELLS
 from tillbook.schema import STORED_TABLES
 
 
@@ -27,8 +27,8 @@ FROM cells JOIN ids USING (line_id) GROUP BY line_id, table_name, id
 """
 
 
-def _judged(stored: str, is_incomplete: str) -> str:
-    """CTEs that end in ``judged``: each dump line's ``fault``, given the ``stored`` key cells."""
+def _judged(stored: str, is_merge: bool) -> str:
+    """CTEs that end in ``judged``: each dump line's ``fault``, given the ``stored`` cells."""
     # The longest chain of foreign keys has three links, so three steps find every orphan.
     cascade = ",".join(
         f"""
@@ -40,18 +40,35 @@ standing_{step + 1} AS MATERIALIZED (
 )"""
         for step in range(3)
     )
-    return f"""{DUMP_CELLS},
+    return f"""{TYPED_CELLS},
 stored(table_name, column_name, value, owner) AS MATERIALIZED ({stored}),
-ids AS (SELECT line_id, try_cast(value AS BIGINT) AS id FROM cells WHERE column_name = 'id'),
-incomplete AS (SELECT line_id FROM missing UNION SELECT line_id FROM ids WHERE {is_incomplete}),
+ids AS (
+    SELECT line_id, try_cast(value AS BIGINT) AS id,
+           line_id > min(line_id) OVER (PARTITION BY table_name, value) AS is_later
+    FROM typed WHERE column_name = 'id'
+),
+cells AS MATERIALIZED (
+    SELECT t.* REPLACE (coalesce(kind, if(owner IS NULL, NULL, 'KEPT')) AS kind,
+                        if(kind IS NULL, s.value, t.value) AS value)
+    FROM typed t JOIN ids USING (line_id)
+    LEFT JOIN stored s
+        ON s.table_name = t.table_name AND s.column_name = t.column_name AND owner = id
+), {CELL_FAULTS},
+incomplete AS (
+    SELECT line_id FROM missing UNION SELECT line_id FROM ids WHERE {is_merge} AND id IS NULL
+),
+later AS (SELECT line_id FROM ids WHERE {is_merge} AND is_later),
 sound AS MATERIALIZED (
-    FROM cells WHERE line_id NOT IN (FROM incomplete UNION SELECT line_id FROM out_of_range)
+    FROM cells
+    WHERE line_id NOT IN (FROM incomplete UNION SELECT line_id FROM out_of_range UNION FROM later)
 ),
 repeats AS (
     SELECT line_id FROM sound WHERE is_unique AND value IS NOT NULL
     QUALIFY line_id > min(line_id) OVER (PARTITION BY table_name, column_name, value)
     UNION
-    SELECT line_id FROM sound NATURAL JOIN stored NATURAL JOIN ids WHERE id <> owner
+    SELECT line_id FROM sound NATURAL JOIN stored NATURAL JOIN ids WHERE is_unique AND id <> owner
+    UNION
+    FROM later
 ),
 standing_0 AS MATERIALIZED (FROM sound WHERE line_id NOT IN (FROM repeats)), {cascade},
 judged AS (
@@ -66,19 +83,18 @@ judged AS (
 
 
 LOAD_WITH_CONSTRAINTS = f"""
-WITH {_judged(stored="SELECT '', '', '', 0 LIMIT 0", is_incomplete="false")}
+WITH {_judged(stored="SELECT '', '', '', 0 LIMIT 0", is_merge=False)}
 SELECT line_id, table_name, coalesce(fault, 'loaded') AS outcome FROM judged
 """
 
-_STORED_KEYS = "\nUNION ALL\n".join(
+_STORED_CELLS = "\nUNION ALL\n".join(
     f"SELECT '{table.name}', '{field.name}', {field.name}::VARCHAR, id FROM {table.name}"
     for table in STORED_TABLES
     for field in table.fields
-    if field.unique
 )
 
 MERGE_DUMP = f"""
-WITH {_judged(stored=_STORED_KEYS, is_incomplete="id IS NULL")}
+WITH {_judged(stored=_STORED_CELLS, is_merge=True)}
 SELECT line_id, table_name,
        coalesce(fault, if(EXISTS (FROM stored WHERE table_name = j.table_name AND owner = id),
                           'updated', 'inserted')) AS outcome
