@@ -7,9 +7,10 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shops import bag, column
-from tillbook.operators.json_lines import is_readable, with_fields
+from tillbook.operators.json_lines import is_readable, with_fields, with_values
 from tillbook.plans.linked import scan_linked_export
 from tillbook.sources.exports import read_export_files
 
@@ -44,6 +45,19 @@ def test_a_line_is_readable_exactly_if_it_is_one_object(spark, names):
     assert found == {body: is_one_object(body) for body in bodies}
 
 
+def test_setting_a_field_leaves_every_other_as_written(spark):
+    deep = '{"a":' + "[1," * 300 + '{"b":"],"}' + "]" * 300 + ', "\\u0062" : 1}'
+    long = json.dumps({"a": '\\"' * 50_000, "c": list(range(50_000))})
+    bodies = list(filter(is_one_object, [*TRICKY, "{ }", deep, long, *corrupted(500)]))
+    lines = spark.createDataFrame([(body,) for body in bodies], "body string")
+
+    def fields(body: str) -> list[tuple]:
+        return json.loads(body, parse_float=str, object_pairs_hook=list)
+
+    for body, edited in lines.select("body", with_values({"b": F.lit("new")})).collect():
+        assert fields(edited) == [*(pair for pair in fields(body) if pair[0] != "b"), ("b", "new")]
+
+
 def test_files_are_numbered_in_order_however_they_are_split(spark, tmp_path):
     first = [json.dumps({"id": number}) for number in range(3000)]
     (tmp_path / "customers.1.jsonl").write_text("\n".join(first))

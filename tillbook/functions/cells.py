@@ -93,15 +93,26 @@ def parse_quantity(cell: Column) -> Checked:
     """
     number = number_in(cell)
     whole = F.coalesce(
-        F.when(number.contains("E"), number.try_cast("double").try_cast("int")).otherwise(
-            F.substring_index(number, ".", 1).try_cast("int")
-        ),
+        F.when(F.upper(number).contains("E"), _whole_part(number))
+        .otherwise(F.substring_index(number, ".", 1))
+        .try_cast("int"),
         F.regexp_extract(strip(string_in(cell)), _INTEGER, 0).try_cast("int"),
     )
     problem = F.when(whole.isNull(), "not_integer").when(whole < 1, "not_positive")
     return Checked(F.when(whole >= 1, whole), problem)
 
 
+def _whole_part(number: Column) -> Column:
+    """The digits before the point of a number with an exponent, or null if there are over ten."""
+    mantissa, exponent = (F.substring_index(F.upper(number), "E", end) for end in (1, -1))
+    digits = F.regexp_replace(mantissa, r"\A[-0.]+|\.", "")
+    n_decimals = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
+    n_whole = F.length(digits) - n_decimals + exponent.try_cast("double")
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    whole = F.concat(sign, F.left(F.concat(digits, F.lit("0" * 10)), n_whole.try_cast("int")))
+    return F.when((digits == "") | (n_whole <= 0), "0").when(n_whole <= 10, whole)
+
+
 def parse_price(cell: Column) -> Checked:
     """A price in cents, halves away from zero, unless it is ``not_number`` or ``negative``.
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.cells import JSON_TYPES, kind_of
+from tillbook.functions.cells import JSON_TYPES, cell_of, kind_of
 from tillbook.functions.choices import choose
 
 UNREADABLE = "unreadable"
@@ -23,6 +23,12 @@ _SEALED_BODY = """concat('{"list":[', body, ',{"_seal":', xxhash64(body), '}]}')
 _IS_ONE_VALUE = """
     parsed.broken IS NULL AND try_cast(get(parsed.list, 1)['_seal'] AS bigint) = xxhash64(body)
 """
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BETWEEN_COMMAS = rf'(?:[^,"]++|{_STRING})++'
+# A member whose value is nested at most twice. One pattern finds these, which is much quicker.
+_FLAT_VALUE = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_NESTED_VALUE = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_FLAT_VALUE})*+[\]}}]'
+_SHALLOW_MEMBER = rf'(?:[^,"\[\]{{}}]++|{_STRING}|{_NESTED_VALUE})++'
 
 
 def with_fields(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -51,11 +57,50 @@ def field(name: str) -> Column:
     return F.col("fields")[name]
 
 
+def cell(name: str) -> Column:
+    """The cell of one of a line's ``fields``."""
+    return cell_of(field(name))
+
+
+def number_cell(name: str) -> Column:
+    """Like :func:`cell`, but a number that Spark read as a double keeps the digits as written."""
+    member = F.get(F.filter(_members(), lambda text: text.rlike(_named([name]))), 0)
+    written = F.regexp_extract(member, r"([^\s:]++)\s*+\z", 1)
+    kind, text = cell(name)["kind"], cell(name)["text"]
+    exact = F.when(kind == "DOUBLE", written).otherwise(text)
+    return F.struct(kind.alias("kind"), exact.alias("text"))
+
+
 def with_values(values: Mapping[str, Column]) -> Column:
-    """The JSON text of the map of a line's ``fields``, with some set and all others kept."""
-    others = F.map_filter("fields", lambda name, _: ~name.isin(*values))
-    given = (part for name, v in values.items() for part in (F.lit(name), v.cast("variant")))
-    return F.to_json(F.map_concat(others, F.create_map(*given)))
+    """A readable ``body`` with some fields set, at its end. All others keep their exact text."""
+    others = F.filter(_members(), lambda member: ~member.rlike(_named(values)))
+    given = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())))
+    return F.concat(F.lit("{"), F.concat_ws(",", others, F.substr(given, F.lit(2))))
+
+
+def _members() -> Column:
+    """The text of each top-level ``"name": value`` of a readable ``body``."""
+    inside = F.regexp_extract("body", r"(?s)\{(.*)\}", 1)
+
+    def add(so_far: Column, piece: Column) -> Column:
+        """Join the pieces between commas until their brackets are closed."""
+        brackets = F.regexp_replace(piece, rf'{_STRING}|[^"\[\]{{}}]++', "")
+        depth = so_far["depth"] + F.length(brackets) - 2 * F.regexp_count(brackets, F.lit(r"[\]}]"))
+        # Valid JSON has no raw control character, so one can mark the commas between members.
+        comma = F.when(so_far["depth"] == 0, "\0").otherwise(",")
+        return F.struct(F.concat(so_far["text"], comma, piece).alias("text"), depth.alias("depth"))
+
+    pieces = F.regexp_extract_all(inside, F.lit(_BETWEEN_COMMAS), 0)
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    nested = F.array_remove(F.split(F.aggregate(pieces, start, add)["text"], r"\x00\s*"), "")
+    shallow = F.regexp_extract_all(inside, F.lit(rf"\s*+({_SHALLOW_MEMBER})"), 1)
+    return F.when(inside.rlike(rf"\A(?:{_SHALLOW_MEMBER}|,)*+\z"), shallow).otherwise(nested)
+
+
+def _named(names: Iterable[str]) -> str:
+    """A pattern for the members with these plain names, also if their letters are escaped."""
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return rf'\A"(?:{"|".join(spellings)})"'
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:

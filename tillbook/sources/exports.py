@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.ordering import with_row_number
 from tillbook.schema import EXPORT_LINES
 from tillbook.sources.files import Folder
-from tillbook.sources.store import open_tables
+from tillbook.sources.store import Snapshot, open_tables
 
 EXPORT_FOLDER = "export"
 
@@ -27,15 +27,30 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files named ``<sheet>.jsonl`` or ``<sheet>.<part>.jsonl``, also compressed.
 
-    Lines are read as text, so a broken one stops nothing. They are numbered from 1, by file name
-    and then by place in the file, however Spark splits the files.
+    Such a name can also be a folder of parts. Lines are read as text, so a broken one stops
+    nothing. They are numbered from 1, by path and then by place in the file, however Spark splits
+    the files.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.jsonl*").select(
-        F.substring_index("_metadata.file_name", ".", 1).alias("sheet"),
+    sheet = F.regexp_extract("_metadata.file_path", r"/([^/.]+)[^/]*\.jsonl[^/]*(?:/[^/]+)?\z", 1)
+    lines = spark.read.text(f"{folder}/*.jsonl*").select(
+        F.url_decode(F.replace(sheet, F.lit("+"), F.lit("%2B"))).alias("sheet"),
         F.col("value").alias("body"),
-        "_metadata.file_name",
+        "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = with_row_number(lines, "line_id", ["file_name", "file_block_start", "read_order"])
+    numbered = with_row_number(lines, "line_id", ["file_path", "file_block_start", "read_order"])
     return numbered.select(EXPORT_LINES.columns)
+
+
+def write_export_sheet(lines: DataFrame, sheet: str, data_dir: str) -> None:
+    """Write each ``body`` in order of ``line_id``, where :func:`read_export` finds it again."""
+    bodies = lines.orderBy("line_id").select("body")
+    bodies.write.text(f"{data_dir}/{EXPORT_FOLDER}/{sheet}.jsonl")
+
+
+def holds_export_of(store: Snapshot, data_dir: str) -> bool:
+    """Whether a store's ``export_lines`` are the very files that :func:`read_export` reads."""
+    source = open_tables(store.spark, data_dir)
+    held, given = (tables.files.get(EXPORT_LINES.name) for tables in (store, source))
+    return not source.folder.has(EXPORT_FOLDER) and held is not None and held.parts == given.parts
