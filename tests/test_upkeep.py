@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from tests.shops import NOON, bag, column, variants
+from datetime import date
+
+import pytest
+
+from tests.shops import NOON, bag, column, line, variants
 from tillbook.plans import upkeep
 from tillbook.plans.customers import merge_duplicate_customers
+from tillbook.plans.inventory import reconcile_stock
+from tillbook.sources.files import Folder
 from tillbook.sources.store import open_tables
 
 
@@ -23,12 +29,78 @@ def test_orders_only_move_forward(spark, shop, target):
         assert column(orders, "status") == ["picked_up", *statuses[1:]]
 
 
+def test_an_order_takes_all_its_stock_on_leaving_pending_or_stays(spark, shop, target):
+    items = [(1, 1, 2), (1, 2, 1), (2, 1, 2), (2, 1, 2), (3, 1, 1), (4, 1, 9)]
+    asked = [(1, "pending"), (2, "paid"), (1, "paid"), (3, "picked_up"), (4, "picked_up")]
+    data_dir = shop(
+        products=[{}],
+        product_variants=variants(mug=5, tee=1),
+        shop_orders=[*({"order_id": n} for n in (1, 2, 3)), {"order_id": 4, "status": "paid"}],
+        order_items=[dict(zip(("order_id", "variant_id", "quantity"), item)) for item in items],
+        status_changes=[{"order_id": n, "status": status} for n, status in asked],
+    )
+    differences = bag(reconcile_stock(spark, data_dir).select("variant_id", "difference"))
+    for moved in ("advanced", "unchanged"):
+        results = upkeep.advance_orders(spark, data_dir, store_dir=target)
+        assert column(results, "outcome", "order_id") == ["short_stock", moved, moved, moved]
+        store = open_tables(spark, target)
+        assert column(store["shop_orders"], "status") == ["pending", "paid", *["picked_up"] * 2]
+        assert column(store["product_variants"], "current_stock") == [0, 1]
+        assert bag(reconcile_stock(spark, target).select("variant_id", "difference")) == differences
+
+
+def test_an_absurd_slip_does_not_block_the_others(spark, shop):
+    slips = [{"variant_id": "mug", "quantity_added": units} for units in (4, 2**31 - 2, 6)]
+    data_dir = shop(product_variants=variants(mug=1), deliveries=slips)
+    outcomes = column(upkeep.receive_deliveries(spark, data_dir), "outcome", "delivery_id")
+    assert outcomes == ["booked", "stock_overflow", "booked"]
+
+
+def test_a_day_closes_the_same_however_often_it_is_stopped(spark, shop, target, monkeypatch):
+    data_dir = shop(
+        stakeholders=[{}],
+        profit_splits=[{}],
+        products=[{"procurement_price": 4}],
+        product_variants=variants(mug=1, tee=2, idle=3),
+        deliveries=[{"variant_id": "mug", "quantity_added": units} for units in (3, -1)],
+        order_entry=[line("A", "mugg", 3, status="Paid"), line("B", "tee", 3)],
+        shop_orders=[{"order_id": 1}, {"order_id": 2}],
+        order_items=[{"quantity": 2}, {"order_id": 2, "variant_id": 2}],
+        status_changes=[{"order_id": n, "status": "picked_up"} for n in (1, 2, 3)],
+    )
+    publish = Folder.publish_text
+
+    def publish_and_die(*arguments):
+        publish(*arguments)
+        raise OSError("power cut")
+
+    for _ in range(6):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(Folder, "publish_text", publish_and_die)
+            upkeep.close_day(spark, data_dir, store_dir=target)
+
+    assert sorted(upkeep.close_day(spark, data_dir, store_dir=target).collect()) == [
+        ("idle", 3, 0, 0, 0, 3, 0, 0),
+        ("mug", 1, 3, 3, 0, 1, 30, 18),
+        ("tee", 2, 0, 0, 1, 1, 10, 6),
+    ]
+    store = open_tables(spark, target)
+    assert column(store["delivery_outcomes"], "outcome", "outcome") == ["bad_quantity", "booked"]
+    assert column(store["repair_outcomes"], "repaired", "column_name") == ["paid", "mug"]
+    assert column(store["promotion_outcomes"], "outcome") == ["accepted", "short_stock"]
+    assert column(store["status_outcomes"], "outcome", "order_id")[0] == "short_stock"
+    assert bag(store["closing_revenue"]) == {(date(2025, 10, 1), 40, 16, 24): 1}
+    assert bag(store["closing_profit_shares"]) == {(date(2025, 10, 1), "x", 24): 1}
+    assert store["closing_stock"].count() == 3
+
+
 def test_a_delivery_is_logged_and_stocked_once(spark, shop, target):
     arrived = [("mug ", 4), ("hat", 1), ("mug", 0), ("mug", 2), (None, None)]
     deliveries = [
         {"delivery_id": number, "variant_id": code, "quantity_added": units}
         for number, (code, units) in enumerate(arrived)
     ]
+    deliveries[0]["restocked_at"] = NOON.date()
     data_dir = shop(
         product_variants=variants(tee=5, mug=1), restock_log=[{"id": 10}], deliveries=deliveries * 2
     )
@@ -41,7 +113,7 @@ def test_a_delivery_is_logged_and_stocked_once(spark, shop, target):
     store = open_tables(spark, target)
     assert column(store["product_variants"], "current_stock") == [5, 7]
     assert bag(store["restock_log"].where("id > 10")) == bag(
-        [(11, 2, NOON.date(), 4, None), (12, 2, NOON.date(), 2, None)]
+        [(11, 2, NOON.date(), 4, None), (12, 2, date(2026, 1, 1), 2, None)]
     )
 
 

@@ -145,9 +145,16 @@ def repair_queue(
     correction, which is also appended to the table ``queue_repairs``.
     """
     store = open_store(spark, store_dir, data_dir)
-    lines = unprocessed_lines(store["order_entry"]).withColumn("code", strip("variant_id"))
+    changes = repair_changes(store, max_edits)
+    store.commit(changes)
+    return changes.append[REPAIR_LOG]
+
+
+def repair_changes(tables: Tables, max_edits: int = 1) -> Changes:
+    """The unprocessed lines as :func:`repair_queue` corrects them, and the log of that."""
+    lines = unprocessed_lines(tables["order_entry"]).withColumn("code", strip("variant_id"))
     sure_codes = (
-        _unknown_codes(lines, store)
+        _unknown_codes(lines, tables)
         .where(~F.col("is_tied") & (F.col("distance") <= max_edits))
         .selectExpr("typed AS code", "suggestion")
     )
@@ -165,8 +172,7 @@ def repair_queue(
         ).where("typed != repaired")
     )
     rewritten = unprocessed_replaced_by(repaired.select(ORDER_ENTRY.columns))
-    store.commit(rewritten | Changes(append={REPAIR_LOG: repairs}))
-    return repairs
+    return rewritten | Changes(append={REPAIR_LOG: repairs})
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 2) -> DataFrame:

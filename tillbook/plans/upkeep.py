@@ -1,26 +1,46 @@
-"""What staff record at the counter: payments, pickups and deliveries.
+"""What staff record at the counter: payments, pickups and deliveries, and the close of the day.
 
-Both jobs can be given the same input again without changing anything twice.
+Each job can be given the same input again without changing anything twice.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.dates import AS_OF
+from tillbook.functions.numbers import or_zero, total_amount
 from tillbook.functions.statuses import normalize_status
 from tillbook.functions.text import strip
+from tillbook.operators.allocation import orders_short_of_stock
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import highest, with_row_number
-from tillbook.operators.sales import variants_of
-from tillbook.runtime import materialize
-from tillbook.schema import ORDER_STATUSES, PICKED_UP, PRODUCT_VARIANTS, RESTOCK_LOG, SHOP_ORDERS
-from tillbook.sources.store import Changes, Snapshot, open_store, open_tables
+from tillbook.operators.promotion import SHORT_STOCK
+from tillbook.operators.sales import items_of, sales_totals, variants_of
+from tillbook.operators.updates import take_stock
+from tillbook.plans.catalog import current_stock_overview
+from tillbook.plans.profit_shares import monthly_stakeholder_split
+from tillbook.plans.promotion import queue_promotion, run_changes
+from tillbook.plans.queue_checks import REPAIR_LOG, repair_changes
+from tillbook.plans.revenue import monthly_revenue
+from tillbook.runtime import materialize, spool
+from tillbook.schema import (
+    ORDER_STATUSES,
+    PENDING,
+    PICKED_UP,
+    PRODUCT_VARIANTS,
+    RESTOCK_LOG,
+    SHOP_ORDERS,
+    Tables,
+)
+from tillbook.sources.store import Changes, open_store, open_tables
 
 DELIVERY_LOG = "booked_deliveries"
 
 _IS_COLLECTED = f"status <=> '{PICKED_UP}'"
+_MAX_STOCK = 2**31 - 1
 
 
 def advance_orders(
@@ -28,45 +48,119 @@ def advance_orders(
 ) -> DataFrame:
     """Move orders from ``pending`` to ``paid`` to ``picked_up``, as ``status_changes`` asks.
 
-    Only collected orders count as revenue, so this is what brings promoted orders into the reports.
-    Returns each order number's ``outcome``.
+    An order gets the furthest status asked for and never moves back. On leaving ``pending`` it
+    takes all its stock or stays; those whose change arrived first are served first. Returns one row
+    per order number, with its status before and after. ``outcome`` is ``advanced``, ``unchanged``,
+    ``short_stock``, ``unknown_order`` or ``unknown_status``.
     """
-    changes = open_tables(spark, data_dir)["status_changes"]
-    return apply_status_changes(open_store(spark, store_dir, data_dir), changes)
+    store = open_store(spark, store_dir, data_dir)
+    changes, results = apply_status_changes(store, open_tables(spark, data_dir)["status_changes"])
+    store.commit(changes)
+    return results
 
 
 def receive_deliveries(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
     """Log the rows of ``deliveries`` and add them to the stock, so that short orders can go on.
 
-    Returns the ``outcome`` of every delivery that was not booked before.
+    A slip without a date is logged under ``as_of``. Returns one row per ``delivery_id`` that was
+    not booked before: ``booked`` with its ``restock_id``, or else ``bad_quantity``,
+    ``unknown_variant``, or ``stock_overflow`` if it does not fit in the stock column on top of the
+    slips booked before it.
     """
-    deliveries = open_tables(spark, data_dir)["deliveries"]
-    return book_deliveries(open_store(spark, store_dir, data_dir), deliveries)
+    store = open_store(spark, store_dir, data_dir)
+    changes, results = book_deliveries(store, open_tables(spark, data_dir)["deliveries"], as_of)
+    store.commit(changes)
+    return results
 
 
-def apply_status_changes(store: Snapshot, changes: DataFrame) -> DataFrame:
-    """Give each ``order_id`` the furthest ``status`` asked for. No order ever moves back.
+def close_day(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, store_dir: str | None = None
+) -> DataFrame:
+    """Book deliveries, repair and promote the queue, record payments and pickups, then report.
+
+    Each stage is one commit, which also appends its outcomes to ``<stage>_outcomes`` and notes that
+    it is done for the day ``as_of``. So a stopped run goes on where it was, and a day is closed
+    once. The reports replace ``closing_revenue``, ``closing_profit_shares`` and ``closing_stock``.
 
-    Returns one row per order number, with its status before and after. ``outcome`` is ``advanced``,
-    ``unchanged``, ``unknown_order`` or ``unknown_status``.
+    Returns how the day moved each variant's stock, with its revenue and profit from all collected
+    orders.
     """
-    orders = store["shop_orders"]
-    asked = changes.groupBy("order_id").agg(F.max(_step(normalize_status("status"))).alias("step"))
+    given = open_tables(spark, data_dir)
+    stages = {
+        "opening": lambda _: (Changes(), None),
+        "delivery": lambda tables: book_deliveries(tables, given["deliveries"], as_of),
+        "repair": lambda tables: (repairs := repair_changes(tables), repairs.append[REPAIR_LOG]),
+        "promotion": lambda tables: (run_changes(run := queue_promotion(tables)), run.line_results),
+        "status": lambda tables: apply_status_changes(tables, given["status_changes"]),
+        "reports": lambda tables: (_closing_reports(spark, tables.folder.uri), None),
+    }
+    store, after = open_store(spark, store_dir, data_dir), {}
+    for stage, work_out in stages.items():
+        if (done := f"close {as_of} {stage}") not in store.batches:
+            changes, outcomes = work_out(store)
+            if outcomes is not None:
+                dated = outcomes.withColumn("day", F.lit(as_of))
+                changes |= Changes(append={f"{stage}_outcomes": dated})
+            store = store.commit(changes, batches={done: store.version + 1})
+        after[stage] = store.at(store.batches[done])
+
+    def stock(tables: Tables, name: str, sign: int = 1) -> DataFrame:
+        return variants_of(tables).selectExpr("variant_key", f"{sign} * current_stock AS {name}")
+
+    moves = {
+        "units_received": (after["delivery"], 1),
+        "units_promoted": (after["promotion"], -1),
+        "units_advanced": (after["status"], -1),
+    }
+    figures = [
+        stock(after["opening"], "opening_stock"),
+        sales_totals(after["reports"], [PICKED_UP], by_order=[], by_product=["variant_key"]),
+    ]
+    for name, (tables, sign) in moves.items():
+        figures += [stock(tables, name, sign), stock(store.at(tables.version - 1), name, -sign)]
+    closing = variants_of(after["reports"]).select("variant_key", "code", "current_stock")
+    return (
+        union_all([closing, *figures], fill_missing=True)
+        .groupBy("variant_key")
+        .agg(
+            F.max("code").alias("variant_id"),
+            or_zero(F.max("opening_stock")).alias("opening_stock"),
+            *(or_zero(F.sum(name)).alias(name) for name in moves),
+            F.max("current_stock").alias("current_stock"),
+            *(total_amount(name).alias(name) for name in ("revenue", "profit")),
+        )
+        .drop("variant_key")
+    )
+
+
+def apply_status_changes(tables: Tables, changes: DataFrame) -> tuple[Changes, DataFrame]:
+    """What :func:`advance_orders` changes, and what it returns."""
+    orders = tables["shop_orders"]
+    step = _step(normalize_status("status"))
+    asked = changes.groupBy("order_id").agg(
+        F.max(step).alias("step"), F.min(F.when(step > 1, F.col("change_id"))).alias("turn")
+    )
+    asked = materialize(asked.join(orders.withColumnRenamed("id", "order_key"), "order_id", "left"))
     advances = F.col("step") > _step(F.col("status"))
+    paying = asked.where(advances & (F.col("status") == PENDING)).select("order_key", "turn")
+    items = spool(lookup(items_of(tables), spool(paying), "order_key"))
+    short = spool(orders_short_of_stock(_claims(items, variants_of(tables))).toDF("turn"))
+
     outcome = (
         F.when(F.isnull("status"), "unknown_order")
         .when(F.isnull("step"), "unknown_status")
+        .when(F.col("is_short"), SHORT_STOCK)
         .when(advances, "advanced")
         .otherwise("unchanged")
     )
     target = F.element_at(F.lit(list(ORDER_STATUSES)), F.col("step"))
     results = materialize(
-        asked.join(orders, "order_id", "left").select(
+        lookup(asked, short.withColumn("is_short", F.lit(True)), "turn", "left").select(
             "order_id",
             F.col("status").alias("status_before"),
-            F.when(advances, target).otherwise(F.col("status")).alias("status_after"),
+            F.when(outcome == "advanced", target).otherwise(F.col("status")).alias("status_after"),
             outcome.alias("outcome"),
         )
     )
@@ -77,55 +171,82 @@ def apply_status_changes(store: Snapshot, changes: DataFrame) -> DataFrame:
         .withColumn("status", F.coalesce("status_after", "status"))
         .select(SHOP_ORDERS.columns)
     )
-    store.commit(Changes(keep={"shop_orders": _IS_COLLECTED}, append={"shop_orders": open_orders}))
-    return results
-
+    left = take_stock(tables["product_variants"], lookup(items, short, "turn", "left_anti"))
+    stock = {"product_variants": left.select(PRODUCT_VARIANTS.columns)}
+    moved = Changes(keep={"shop_orders": _IS_COLLECTED}, append={"shop_orders": open_orders})
+    return moved | Changes(replace=stock), results
 
-def book_deliveries(store: Snapshot, deliveries: DataFrame) -> DataFrame:
-    """Append deliveries to ``restock_log`` and raise ``current_stock``, in one commit.
 
-    Returns one row per ``delivery_id`` that was not booked before: ``booked`` with its
-    ``restock_id``, or else ``bad_quantity``, ``unknown_variant``, or ``stock_overflow`` if its
-    variant's deliveries together exceed what the stock column holds.
-    """
+def book_deliveries(
+    tables: Tables, deliveries: DataFrame, today: date
+) -> tuple[Changes, DataFrame]:
+    """What :func:`receive_deliveries` changes, and what it returns."""
     unseen = deliveries.dropDuplicates(["delivery_id"])
-    if DELIVERY_LOG in store:
-        unseen = unseen.join(store[DELIVERY_LOG], "delivery_id", "left_anti")
-    checked = materialize(_with_outcome(unseen, variants_of(store)))
+    if DELIVERY_LOG in tables:
+        unseen = unseen.join(tables[DELIVERY_LOG], "delivery_id", "left_anti")
+    checked = _with_outcome(unseen, variants_of(tables))
     booked = with_row_number(checked.where("outcome = 'booked'"), "place", ["delivery_id"])
     booked = booked.withColumns(
         {
-            "id": F.col("place") + highest(store["restock_log"], "id"),
+            "id": F.col("place") + highest(tables["restock_log"], "id"),
             "variant_id": F.col("variant_key"),
+            "restocked_at": F.coalesce("restocked_at", F.lit(today)),
         }
     )
     logs = {
         "restock_log": booked.select(RESTOCK_LOG.columns),
         DELIVERY_LOG: booked.selectExpr("delivery_id", "id AS restock_id"),
     }
-    restocked = _restocked(store["product_variants"], booked)
-    store.commit(Changes(replace={"product_variants": restocked}, append=logs))
+    restocked = _restocked(tables["product_variants"], booked)
     results = union_all([booked, checked.where("outcome != 'booked'")], fill_missing=True)
-    return results.selectExpr("delivery_id", "outcome", "id AS restock_id")
+    return (
+        Changes(replace={"product_variants": restocked}, append=logs),
+        results.selectExpr("delivery_id", "outcome", "id AS restock_id"),
+    )
+
+
+def _closing_reports(spark: SparkSession, store_dir: str) -> Changes:
+    reports = {
+        "closing_revenue": monthly_revenue,
+        "closing_profit_shares": monthly_stakeholder_split,
+        "closing_stock": current_stock_overview,
+    }
+    return Changes(replace={name: report(spark, store_dir) for name, report in reports.items()})
 
 
 def _step(status: Column) -> Column:
     return F.array_position(F.lit(list(ORDER_STATUSES)), status).cast("int")
 
 
+def _claims(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """What each ``turn`` wants of the variants whose ``current_stock`` is too small for all."""
+    wanted = lines.groupBy("variant_key").agg(F.sum("quantity").alias("wanted"))
+    scarce = variants.join(wanted, "variant_key").where("wanted > current_stock")
+    return (
+        lookup(lines, scarce.select("variant_key", "current_stock"), "variant_key")
+        .groupBy("turn", "variant_key", "current_stock")
+        .agg(F.sum("quantity"))
+        .toDF("order", "variant", "stock", "units")
+    )
+
+
 def _with_outcome(deliveries: DataFrame, variants: DataFrame) -> DataFrame:
     coded = deliveries.withColumn("code", strip("variant_id"))
-    totals = coded.groupBy("code").agg(F.expr("sum(greatest(quantity_added, 0)) AS units"))
-    room = variants.join(totals, "code").selectExpr(
-        "code", "variant_key", "try_cast(current_stock + units AS int) IS NULL AS overflows"
+    refusal = F.when(or_zero("quantity_added") <= 0, "bad_quantity").when(
+        F.isnull("variant_key"), "unknown_variant"
     )
-    outcome = (
-        F.when(or_zero("quantity_added") <= 0, "bad_quantity")
-        .when(F.isnull("variant_key"), "unknown_variant")
-        .when(F.col("overflows"), "stock_overflow")
-        .otherwise("booked")
+    known = lookup(coded, variants.select("code", "variant_key"), "code", "left")
+    slips = materialize(known.withColumn("refusal", refusal))
+    # Slips compete for the room in the stock column just as orders compete for stock.
+    room = variants.withColumn("current_stock", _MAX_STOCK - F.col("current_stock"))
+    sound = slips.where("refusal IS NULL").selectExpr(
+        "delivery_id AS turn", "variant_key", "quantity_added AS quantity"
+    )
+    too_large = spool(orders_short_of_stock(_claims(sound, room))).selectExpr(
+        "order AS delivery_id", "'stock_overflow' AS overflow"
     )
-    return lookup(coded, room, "code", "left").withColumn("outcome", outcome)
+    outcome = F.coalesce("refusal", "overflow", F.lit("booked"))
+    return slips.join(too_large, "delivery_id", "left").withColumn("outcome", outcome)
 
 
 def _restocked(variants: DataFrame, booked: DataFrame) -> DataFrame:

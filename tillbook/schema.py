@@ -171,7 +171,13 @@ EXPORT_LINES = Table(
 )
 
 STATUS_CHANGES = Table(
-    "status_changes", (Field("order_id", "bigint"), Field("status", "string", nullable=True))
+    "status_changes",
+    (
+        Field("change_id", "bigint", unique=True),
+        Field("order_id", "bigint", nullable=True),
+        Field("status", "string", nullable=True),
+        Field("changed_at", "timestamp"),
+    ),
 )
 
 DELIVERIES = Table(
@@ -179,7 +185,7 @@ DELIVERIES = Table(
     (
         Field("delivery_id", "bigint"),
         Field("variant_id", "string", nullable=True),
-        Field("restocked_at", "date"),
+        Field("restocked_at", "date", nullable=True),
         Field("quantity_added", "int", nullable=True),
         Field("notes", "string", nullable=True),
     ),
