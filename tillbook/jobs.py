@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.plans import (
     audits,
     catalog,
+    change_sets,
     customers,
     database,
     estimates,
@@ -39,6 +40,7 @@ _MODULES = (
     queue,
     queue_checks,
     promotion,
+    change_sets,
     promotion_previews,
     linked,
     upkeep,

@@ -14,7 +14,7 @@ from tillbook.operators.ordering import highest
 from tillbook.operators.promotion import ACCEPTED
 from tillbook.operators.staging import REFERENCE
 from tillbook.runtime import materialize
-from tillbook.schema import ORDER_ENTRY, PAID
+from tillbook.schema import PAID
 
 
 def resolve_buyers(customers: DataFrame, numbered_orders: DataFrame) -> DataFrame:
@@ -88,5 +88,5 @@ def mark_entries(entries: DataFrame, line_results: DataFrame) -> DataFrame:
                 "error_note": F.coalesce("error", "error_note"),
             }
         )
-        .select(ORDER_ENTRY.columns)
+        .select(entries.columns)
     )
