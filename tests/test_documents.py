@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,7 +27,10 @@ def test_the_status_document_lists_the_whole_queue_in_order(scattered, data_dir,
         if row["status"] == "paid" and not row["processed"]
     ]
     waiting.sort(key=lambda row: (row["paypal_reference"], row["id"]))
-    assert read_document(target) == {"counts": counts, "queue": waiting}
+    index = json.loads(Path(target, "index.json").read_text())
+    pages = [json.loads(Path(target, p).read_text(), parse_float=Decimal) for p in index["queue"]]
+    assert (index["counts"], sum(pages, [])) == (counts, waiting)
+    assert len(pages) == (4 if waiting else 0)
 
 
 def test_paid_revenue_is_one_array_in_label_order(scattered, data_dir, target):

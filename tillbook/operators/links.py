@@ -51,12 +51,14 @@ def link_children(tables: Tables) -> DataFrame:
     )
 
 
-def paged_links(children: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each parent's ascending ``child_ids``, in pages from 0, so that every row stays small."""
-    parent = ["link", "parent_id"]
-    placed = with_totals_before(children, {"n_earlier": F.lit(1)}, ["child_id"], parent)
-    return placed.groupBy(*parent, floor_div(F.col("n_earlier"), page_size).alias("page")).agg(
-        F.sort_array(F.collect_list("child_id")).alias("child_ids")
+def id_pages(
+    rows: DataFrame, keys: Sequence[str], id_column: str, name: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Each key's unique ids, ascending, in ``page`` rows from 0, so that every row stays small."""
+    ids = rows.select(*keys, id_column)
+    placed = with_totals_before(ids, {"n_earlier": F.lit(1)}, [id_column], keys)
+    return placed.groupBy(*keys, floor_div(F.col("n_earlier"), page_size).alias("page")).agg(
+        F.sort_array(F.collect_list(id_column)).alias(name)
     )
 
 
@@ -72,7 +74,7 @@ def id_lists(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) ->
 
     Ids are gathered and sorted by :func:`id_blocks`, which spreads a hot key over many tasks; its
     last task only concatenates packed arrays. One Spark row cannot exceed 2 GB, or about 250
-    million ids. Beyond that, use :func:`paged_links`.
+    million ids. Beyond that, use :func:`id_pages`.
     """
     blocks = id_blocks(rows, keys, id_column, "ids")
     return blocks.groupBy(*keys).agg(F.flatten(F.sort_array(F.collect_list("ids"))).alias(name))

@@ -18,7 +18,7 @@ from tillbook.functions.numbers import line_amount, or_zero, total_amount
 from tillbook.functions.text import strip
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
-from tillbook.operators.links import PAGE_SIZE, id_lists, link_children, link_parents, paged_links
+from tillbook.operators.links import PAGE_SIZE, id_lists, id_pages, link_children, link_parents
 from tillbook.operators.sales import items_of, order_totals, orders_in, variants_of
 from tillbook.operators.staging import REFERENCE
 from tillbook.runtime import materialize, spool
@@ -191,4 +191,5 @@ def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_pages(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
     """List the same children as :func:`link_records`, in numbered pages of bounded size."""
-    return paged_links(link_children(open_tables(spark, data_dir)), page_size)
+    children = link_children(open_tables(spark, data_dir))
+    return id_pages(children, ["link", "parent_id"], "child_id", "child_ids", page_size)

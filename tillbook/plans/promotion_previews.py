@@ -16,7 +16,7 @@ from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import with_row_number
 from tillbook.operators.promotion import Promotion, number_orders
 from tillbook.operators.sales import catalog_of
-from tillbook.operators.staging import REFERENCE, strip_keys, waiting_lines
+from tillbook.operators.staging import REFERENCE, waiting_lines
 from tillbook.plans.promotion import queue_promotion, staging_changes
 from tillbook.runtime import map_concurrently, materialize
 from tillbook.schema import AMOUNT, CUSTOMERS, ORDER_ITEMS, PRODUCT_VARIANTS, SHOP_ORDERS
@@ -141,8 +141,10 @@ def compare_serving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     ``would_be_accepted`` or ``would_be_rejected``. Nothing is written.
     """
     tables = open_tables(spark, data_dir)
-    claims = materialize(queue_promotion(tables).claims)
-    lines = strip_keys(waiting_lines(tables["order_entry"])).withColumnRenamed(REFERENCE, "order")
+    promotion = queue_promotion(tables)
+    claims = materialize(promotion.claims)
+    typed_at = waiting_lines(tables["order_entry"]).select("id", "created_at")
+    lines = promotion.order_lines.join(typed_at, "id").withColumnRenamed(REFERENCE, "order")
     contenders = (
         lines.groupBy("order")
         .agg(F.min("created_at").alias("first_typed_at"))

@@ -1,6 +1,6 @@
 """The results of :mod:`.promotion_previews` in DuckDB SQL."""
 
-from tillbook.plans.common_sql import IS_WAITING, LAST_ORDER_NUMBER, serve_orders
+from tillbook.plans.common_sql import LAST_ORDER_NUMBER, serve_orders
 from tillbook.plans.promotion_sql import GOOD_LINES, WHOLE_RUN, error_note
 
 UPSERT_CUSTOMERS = f"""
@@ -68,7 +68,7 @@ WITH RECURSIVE {WHOLE_RUN},
 turns AS MATERIALIZED (
     SELECT ref, min(created_at) AS first_typed_at,
            row_number() OVER (ORDER BY first_typed_at, ref) AS arrival
-    FROM trimmed WHERE {IS_WAITING} GROUP BY ref
+    FROM good GROUP BY ref
 ),
 arrived AS (SELECT id, arrival AS ref, code, quantity FROM good JOIN turns USING (ref)),
 arrived_twice AS (SELECT arrival FROM turns WHERE ref IN (FROM ordered)),

@@ -11,7 +11,8 @@ from tillbook.functions.dates import AS_OF, utc_date
 from tillbook.functions.handles import normalize_handle
 from tillbook.functions.numbers import line_amount, total_amount
 from tillbook.functions.statuses import queue_state
-from tillbook.operators.links import id_lists
+from tillbook.operators.joins import lookup
+from tillbook.operators.links import PAGE_SIZE, id_lists, id_pages
 from tillbook.operators.ordering import with_row_number
 from tillbook.operators.staging import REFERENCE, clean_lines, quarantine, strip_keys, waiting_lines
 from tillbook.operators.status import status_counts
@@ -47,21 +48,21 @@ def order_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_document(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``{"counts": {...}, "queue": [...]}`` with the whole queue, and return the counts.
+    """Publish the counts and the whole queue as JSON, and return the counts.
 
-    The queue can be long, so the document is spread over the ``part-*`` files of ``output_dir``, to
-    be joined in the order of their numbers.
+    ``index.json`` in ``output_dir`` is ``{"counts": {...}, "queue": [...]}``. As the queue can be
+    long, that list names its pages in order, each a file with a JSON array of lines.
     """
     tables = open_tables(spark, data_dir)
-    counts = materialize(status_counts(tables))
+    counts = status_counts(tables).toArrow()
     write_listing(
-        counts.select(F.struct("*").alias("counts")),
+        {"counts": counts.to_pylist()[0]},
         "queue",
         waiting_lines(tables["order_entry"]).select(*QUEUE_COLUMNS),
         QUEUE_ORDER,
         output_dir or new_run_dir(spark, "status"),
     )
-    return counts
+    return spark.createDataFrame(counts)
 
 
 def clean_entries(
@@ -82,21 +83,20 @@ def clean_entries(
 def order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild orders from the waiting lines, flagging those whose lines disagree.
 
-    An order takes its handle and date from its first line, so a disagreement would be lost.
+    An order takes its handle and date from its first line, so a disagreement would be lost. For
+    references with more lines than one row can hold, use :func:`order_group_pages`.
     """
     lines = strip_keys(waiting_lines(open_tables(spark, data_dir)["order_entry"]))
-    orders = (
-        lines.withColumn("handle", normalize_handle("insta_handle"))
-        .groupBy(REFERENCE)
-        .agg(
-            total_amount(line_amount()).alias("amount"),
-            F.min_by("handle", "id").alias("insta_handle"),
-            F.min_by("order_date", "id").alias("order_date"),
-            (F.min("handle") != F.max("handle")).alias("handles_differ"),
-            (F.min("order_date") != F.max("order_date")).alias("dates_differ"),
-        )
-    )
-    return id_lists(lines, [REFERENCE], "id", "line_ids").join(orders, REFERENCE)
+    return id_lists(lines, [REFERENCE], "id", "line_ids").join(_order_summaries(lines), REFERENCE)
+
+
+def order_group_pages(
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """List the same orders as :func:`order_groups`, with their lines in pages of bounded size."""
+    lines = strip_keys(waiting_lines(open_tables(spark, data_dir)["order_entry"]))
+    pages = id_pages(lines, [REFERENCE], "id", "line_ids", page_size)
+    return lookup(pages, _order_summaries(lines), REFERENCE)
 
 
 def queue_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -121,3 +121,17 @@ def queue_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
         F.count_distinct(REFERENCE).alias("n_references"),
         total_amount(line_amount()).alias("amount"),
     )
+
+
+def _order_summaries(lines: DataFrame) -> DataFrame:
+    return (
+        lines.withColumn("handle", normalize_handle("insta_handle"))
+        .groupBy(REFERENCE)
+        .agg(
+            total_amount(line_amount()).alias("amount"),
+            F.min_by("handle", "id").alias("insta_handle"),
+            F.min_by("order_date", "id").alias("order_date"),
+            (F.min("handle") != F.max("handle")).alias("handles_differ"),
+            (F.min("order_date") != F.max("order_date")).alias("dates_differ"),
+        )
+    )

@@ -52,3 +52,9 @@ SELECT CASE WHEN error_note IS NULL THEN 'pending'
 FROM (SELECT *, DATE '2026-01-01' - {utc_date("created_at")} AS age FROM trimmed)
 WHERE {IS_WAITING} GROUP BY ALL
 """
+
+ORDER_GROUP_PAGES = f"""
+SELECT paypal_reference, page, line_ids[page * 1000 + 1:(page + 1) * 1000] AS line_ids,
+       * EXCLUDE (paypal_reference, page, line_ids)
+FROM (SELECT *, unnest(range((len(line_ids) + 999) // 1000)) AS page FROM ({ORDER_GROUPS}))
+"""

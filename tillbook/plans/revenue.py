@@ -96,13 +96,14 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The change is exactly the sum of four effects. ``new_products`` sold only now and
     ``dropped_products`` only then. For the others, ``volume`` is the change in units at last year's
-    profit per unit, cut to whole cents, and ``price`` is the rest.
+    profit per unit, cut to whole cents, and ``price`` is the rest. In the first twelve months of
+    sales there is no earlier year, and all figures but ``profit`` are null.
     """
     tables = open_tables(spark, data_dir)
     keys = ["month", "category_id", "product_id"]
     monthly = sales_totals(tables, [PICKED_UP], by_order=keys[:1], by_product=keys[1:])
     monthly = materialize(monthly.select(*keys, "units", "profit"))
-    _, last_month = date_span(monthly, "month")
+    first_month, last_month = date_span(monthly, "month")
     year_before = (
         monthly.withColumn("month", F.add_months("month", 12))
         .where(F.col("month") <= last_month)
@@ -115,10 +116,11 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         "dropped_products": F.when(F.isnull("units"), -F.col("old_profit")),
         "volume": volume,
         "price": F.col("profit") - F.col("old_profit") - volume,
-        "profit": F.col("profit"),
     }
+    is_comparable = F.col("month") >= F.add_months(first_month, 12)
+    compared = [F.when(is_comparable, total_amount(figures[name])).alias(name) for name in figures]
     return (
         monthly.join(year_before, keys, "full")
         .groupBy("month", "category_id")
-        .agg(*(total_amount(figure).alias(name) for name, figure in figures.items()))
+        .agg(*compared, total_amount("profit").alias("profit"))
     )

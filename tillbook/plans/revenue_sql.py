@@ -53,10 +53,13 @@ both_years AS (
     )
     GROUP BY month, category_id, product_id
 )
-SELECT month, category_id, coalesce(sum(old_earned), 0) AS profit_year_before,
-       sum(if(old_units IS NULL, earned, 0)) AS new_products,
-       sum(if(units IS NULL, -old_earned, 0)) AS dropped_products,
-       coalesce(sum(by_volume), 0) AS volume,
+SELECT month, category_id,
+       if(month >= min(month) OVER () + INTERVAL 1 YEAR, coalesce(sum(old_earned), 0), NULL)
+           AS profit_year_before,
+       if(profit_year_before IS NULL, NULL, sum(if(old_units IS NULL, earned, 0))) AS new_products,
+       if(profit_year_before IS NULL, NULL, sum(if(units IS NULL, -old_earned, 0)))
+           AS dropped_products,
+       if(profit_year_before IS NULL, NULL, coalesce(sum(by_volume), 0)) AS volume,
        coalesce(sum(earned), 0) - profit_year_before - new_products - dropped_products - volume
            AS price,
        coalesce(sum(earned), 0) AS profit

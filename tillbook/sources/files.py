@@ -23,6 +23,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names_in(self, name: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name))]
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
