@@ -52,7 +52,8 @@ def test_parcels_reach_their_shard_directly_or_by_relay(spark, fan_out):
     def receive(parts):
         yield pa.record_batch({"ids": [sorted(pa.concat_batches(parts)["id"].to_pylist())]})
 
-    received = shards.deliver(map_blocks(spark.range(500), send, PARCELS), receive, "ids array<long>")
+    parcels = map_blocks(spark.range(500), send, PARCELS)
+    received = shards.deliver(parcels, receive, "ids array<long>")
     assert sorted(row.ids for row in received.collect()) == [[*range(n, 500, 7)] for n in range(7)]
 
 

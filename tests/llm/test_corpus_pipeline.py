@@ -26,7 +26,8 @@ PLANTED = {
 
 def described(spark, rows):
     metadata = {"lang": F.lit(None).cast("string"), "source": F.lit("web")}
-    return documents(spark, rows).withColumns({**metadata, "n_chars": F.length("text").cast("long")})
+    metadata["n_chars"] = F.length("text").cast("long")
+    return documents(spark, rows).withColumns(metadata)
 
 
 @pytest.fixture(scope="module")

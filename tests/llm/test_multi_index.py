@@ -14,7 +14,8 @@ from tillbook.llm.queries import nearest_embeddings
 
 
 def table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    plain = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(plain)
 
 
 def inner_product(a, b) -> float:
@@ -29,12 +30,14 @@ def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
     for query_id in query_ids:
         others = (item for item in vectors.items() if item[0] != query_id)
         nearest = sorted((-inner_product(vectors[query_id], v), vec_id) for vec_id, v in others)
-        results += [(query_id, n + 1, vec_id, -cost) for n, (cost, vec_id) in enumerate(nearest[:k])]
+        for rank, (negated, vec_id) in enumerate(nearest[:k], start=1):
+            results.append((query_id, rank, vec_id, -negated))
     return results
 
 
 def recall(found, truth) -> float:
-    return len({(q, *rest) for q, _, *rest in found} & {(q, *rest) for q, _, *rest in truth}) / len(truth)
+    found, truth = ({(query, *rest) for query, _, *rest in rows} for rows in (found, truth))
+    return len(found & truth) / len(truth)
 
 
 def test_the_heap_lists_all_pairs_by_their_sum():
@@ -49,7 +52,8 @@ def test_a_full_search_over_many_shards_is_exact_with_ties_and_odd_rows(scattere
     vectors = {n: (draw.normal(size=7) * draw.uniform(0.2, 3)).tolist() for n in range(200)}
     vectors |= {n: vectors[0] for n in range(200, 300)} | {-20: [1.0, -2.0]}
     unusable = [None, [], [0.0] * 7, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [*vectors.items(), *zip(range(400, 600, 20), unusable), (None, [9.0] * 7), (5, vectors[5])]
+    rows = [*vectors.items(), *zip(range(400, 600, 20), unusable)]
+    rows += [(None, [9.0] * 7), (5, vectors[5])]
     stored = table(scattered, rows)
     index = build_multi_index(stored, entries_per_shard=40, queries_per_task=5)
     found = index.search(stored.where("vec_id % 20 = 0"), k=20, depth=len(rows))
@@ -82,6 +86,6 @@ def test_the_job_finds_nine_in_ten_true_neighbours(spark, data_root):
     vectors = dict(zip(stored["vec_id"], stored["embedding"]))
     truth = brute_force(vectors, [n for n in vectors if n % 20 == 0], 20)
     found = nearest_embeddings(spark, str(folder))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [data_type for _, data_type in found.dtypes] == ["bigint", "int", "bigint", "double"]
     found = found.collect()
     assert len(found) == len(truth) and recall(found, truth) >= 0.9

@@ -11,7 +11,13 @@ import xxhash
 
 from tests.llm.corpora import documents, odd_corpus, rows_of
 from tillbook.llm.queries import document_shards
-from tillbook.llm.sharding import assign_shards, equal_weights, moved_records, shard_of, write_shards
+from tillbook.llm.sharding import (
+    assign_shards,
+    equal_weights,
+    moved_records,
+    shard_of,
+    write_shards,
+)
 
 
 def plain_shard(key: int | None, weights) -> int:

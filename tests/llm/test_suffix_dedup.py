@@ -50,7 +50,7 @@ def brute_force(rows, length: int) -> list[tuple]:
 
 def removal(docs, **options) -> Counter:
     rows = remove_repeats(docs, **options).collect()
-    return Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in rows)
+    return Counter((r.doc_id, tuple(map(tuple, r.removed_spans)), r.kept_bytes) for r in rows)
 
 
 def two_letter_corpus(seed: int) -> list[tuple[int, str]]:
@@ -106,7 +106,9 @@ def test_kept_text_has_whole_characters(spark):
 
 
 @pytest.mark.parametrize(
-    ("rows", "length"), [(odd_corpus(300), 400), (two_letter_corpus(5), 24)], ids=["odd", "periodic"]
+    ("rows", "length"),
+    [(odd_corpus(300), 400), (two_letter_corpus(5), 24)],
+    ids=["odd", "periodic"],
 )
 def test_groups_are_maximal_and_hold_all_occurrences(spark, rows, length):
     texts = [(text or "").encode() for _, text in rows]

@@ -49,7 +49,8 @@ def response(number: int, body: bytes, **changes) -> tuple[list, bytes]:
 
 
 def records(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, f"headers {HEADERS_TYPE}, block binary"))
+    plain = spark.createDataFrame(rows, f"headers {HEADERS_TYPE}, block binary")
+    return with_clashing_columns(plain)
 
 
 def test_derivatives_link_to_their_response_and_keep_its_headers_and_digests(spark):
