@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_corpus, prose, rows_of, with_clashing_columns
+from tillbook.llm import decontamination
 from tillbook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tillbook.llm.tiling import greedy_tiles
 
@@ -86,6 +87,21 @@ def test_reordered_passages_are_caught_and_clean_documents_stay(spark):
     assert kept.columns == docs.columns
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    phrase = "which of the following best describes"
+    items = [(n, f"{phrase} {prose(n, 15)}") for n in range(40)]
+    rows = [*((n, f"{prose(n, 30)} {phrase} it") for n in range(100, 200)), (7, items[3][1])]
+    compute, n_tiled = decontamination.with_computed, []
+
+    def count_and_compute(pairs, *arguments):
+        n_tiled.append(pairs.count())
+        return compute(pairs, *arguments)
+
+    monkeypatch.setattr(decontamination, "with_computed", count_and_compute)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert [leak[:3] for leak in leaks.collect()] == [(7, 3, 1.0)] and n_tiled == [1]
+
+
 @pytest.mark.parametrize(("n_docs", "n_items"), [(0, 1), (1, 0)])
 def test_empty_tables(spark, n_docs, n_items):
     row = [(1, prose(1, 20))]

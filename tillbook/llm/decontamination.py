@@ -3,8 +3,11 @@
 A *seed* is ``min_match`` consecutive tokens. Every tile of :mod:`.tiling` consists of seeds that
 the document and the item share, so a document can be cut down to an *excerpt* of such seeds without
 changing its tiles. A Bloom filter of fixed size does that where the document is read, and most
-documents leave nothing. The excerpts are joined to the items on their seeds, and the pairs that
-share enough are tiled. The benchmark is never collected, so it can be of any size.
+documents leave nothing. The excerpts are joined to the items on their seeds, and those pairs are
+tiled. The benchmark is never collected, so it can be of any size.
+
+A stock phrase would pair many documents with many items. So an item's commonest seeds stay out of
+the join, as far as they could not reach the coverage by themselves. That loses no leak.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import lists, merge_spans, mix, offsets_of, ranges, run_bounds
@@ -90,31 +93,48 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     items = settle(_excerpts(benchmark, "item_id", min_match, None).dropDuplicates(["key"]))
-    item_seeds = (
-        items.selectExpr("key AS item", "size(tokens) AS n_tokens", "explode(seeds) AS seed")
-        .groupBy("seed", "item", "n_tokens")
-        .count()
-    )
     excerpts = _excerpts(docs, "doc_id", min_match, _seed_filter(items))
     excerpts = settle(excerpts.dropDuplicates(["key"]))
     doc_seeds = excerpts.selectExpr("key AS doc", "explode(array_distinct(seeds)) AS seed")
-    # Each shared seed of an item can account for at most its own tokens.
-    promising = (
-        lookup(doc_seeds, item_seeds, "seed")
-        .groupBy("doc", "item", "n_tokens")
-        .agg(F.sum("count").alias("n_shared"))
-        .where(F.col("n_shared") * min_match / F.col("n_tokens") >= min_coverage)
-    )
-    pairs = lookup(promising, excerpts.selectExpr("key AS doc", "tokens", "places"), "doc")
+    item_seeds = settle(_telling_seeds(items, doc_seeds, min_match, min_coverage))
+    pairs = lookup(doc_seeds, item_seeds, "seed").select("doc", "item").distinct()
+    pairs = lookup(pairs, excerpts.selectExpr("key AS doc", "tokens", "places"), "doc")
     pairs = lookup(pairs, items.selectExpr("key AS item", "tokens AS item_tokens"), "item")
     tiles_type = f"array<struct<{', '.join(f'{name}: int' for name in _TILE_FIELDS)}>>"
     tile = partial(_tile_pairs, min_match=min_match)
     tiled = with_computed(pairs, "tiles", tiles_type, tile, "item_tokens", "tokens", "places")
-    coverage = "aggregate(tiles.length, 0, (total, n) -> total + n) / n_tokens AS coverage"
+    coverage = "aggregate(tiles.length, 0, (total, n) -> total + n) / size(item_tokens) AS coverage"
     leaks = tiled.selectExpr("doc", "item.id AS item_id", coverage, "tiles")
     return leaks.where(F.col("coverage") >= min_coverage)
 
 
+def _telling_seeds(
+    items: DataFrame, doc_seeds: DataFrame, min_match: int, min_coverage: float
+) -> DataFrame:
+    """Seeds of each item, one of which any document that covers enough of it must have.
+
+    With seeds taken in order of the pairs that they would make, most first, these are all from the
+    one at which the coverage is reached.
+    """
+    seeds = items.selectExpr("key AS item", "size(tokens) AS n", "posexplode(seeds) AS (at, seed)")
+    in_items, in_docs = (rows.groupBy("seed").count() for rows in (seeds, doc_seeds))
+    n_pairs = in_items.toDF("seed", "n_items").join(in_docs, "seed")
+    n_pairs = n_pairs.selectExpr("seed", "double(n_items) * count AS n_pairs")
+    tokens = lookup(seeds, n_pairs, "seed").repartition("item")
+    tokens = tokens.withColumn("token", F.explode(F.sequence("at", F.col("at") + (min_match - 1))))
+
+    def commonest_first(*keys: str):
+        return Window.partitionBy(*keys).orderBy(F.desc("n_pairs"), "seed")
+
+    return (
+        tokens.withColumn("is_new", F.row_number().over(commonest_first("item", "token")) == 1)
+        .withColumn("coverage", F.count_if("is_new").over(commonest_first("item")) / F.col("n"))
+        .where(F.col("coverage") >= min_coverage)
+        .select("item", "seed")
+        .distinct()
+    )
+
+
 def _excerpts(
     rows: DataFrame, id_column: str, min_match: int, seed_filter: Broadcast | None
 ) -> DataFrame:
