@@ -120,13 +120,11 @@ class MultiIndex:
         n_entries = int(self.sizes.sum())
         truth = self._search(queries.sparkSession.createDataFrame(trials), k, n_entries).toArrow()
         asked, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-        depths = np.zeros(len(truth), np.int64)
         walks = self.quantiser.walks(trials["vector"].combine_chunks())
+        size_of, depths = self.sizes.tolist(), []
         for query_id, walk in zip(trials["vec_id"].to_pylist(), walks):
-            order = np.fromiter(walk, np.int64)
-            met_before = offsets_of(self.sizes[order])[np.argsort(order)]
-            depths[asked == query_id] = met_before[cells[asked == query_id]] + 1
-        return int(np.quantile(depths, recall, method="higher")) if len(depths) else n_entries
+            depths += _depths_of(cells[asked == query_id].tolist(), walk, size_of)
+        return int(np.quantile(depths, recall, method="higher")) if depths else n_entries
 
     def _search(self, queries: DataFrame, k: int, depth: int) -> DataFrame:
         visits = settle(self._visits(queries, max(depth, k + 1)))
@@ -265,6 +263,17 @@ def _until(walk: Iterator[int], size_of: list[int], depth: int) -> np.ndarray:
     return np.array(cells, np.int32)
 
 
+def _depths_of(cells: list[int], walk: Iterator[int], size_of: list[int]) -> list[int]:
+    """For each of the cells, the least depth at which a walk visits it."""
+    depths, missing, depth = {}, set(cells), 1
+    while missing:
+        if (cell := next(walk)) in missing:
+            missing.remove(cell)
+            depths[cell] = depth
+        depth += size_of[cell]
+    return [depths[cell] for cell in cells]
+
+
 def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     """For each query, its ``k`` best among the entries of the cells that it visits in a shard."""
     held = held.sort_by("cell")
