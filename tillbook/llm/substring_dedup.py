@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import lists, merge_spans, mix, owners_of, ranges, run_bounds
+from tillbook.llm.arrays import lists, merge_spans, mix, owners_of, run_bounds
 from tillbook.llm.documents import KEY_TYPE, attach, keyed_texts
 from tillbook.llm.parcels import PARCELS, Shards
 from tillbook.llm.tasks import MEGABYTE, Batches, blocks, map_blocks, settle, with_computed
@@ -83,10 +83,10 @@ def remove_repeated_windows(
     texts = keyed_texts(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"))
     shards = _shards_for(texts, shard_bytes)
 
-    def in_blocks(rows: DataFrame, kernel) -> DataFrame:
+    def in_blocks(rows: DataFrame, kernel, *order: str) -> DataFrame:
         # Sorted, so that a task that runs again forms the same blocks and resolves the same rows.
         send = partial(kernel, width=window_words, shards=shards)
-        return map_blocks(rows.sortWithinPartitions("doc"), send, PARCELS)
+        return map_blocks(rows.sortWithinPartitions(*order), send, PARCELS)
 
     def spans(parcels: DataFrame, judge, length: int, name: str) -> DataFrame:
         places = shards.deliver(parcels, partial(judge, shards=shards), PARCELS)
@@ -94,8 +94,10 @@ def remove_repeated_windows(
         return settle(shards.deliver(places, gather, f"doc {KEY_TYPE}, {name} {_SPANS}"))
 
     estimate = partial(_estimate_repeats, counters_per_key=counters_per_key)
-    suspects = spans(in_blocks(texts, _send_sketch), estimate, 1, "suspects")
-    windows = in_blocks(texts.join(suspects, "doc"), _send_windows)
+    suspects = spans(in_blocks(texts, _send_sketch, "doc"), estimate, 1, "suspects")
+    quote, quoted = partial(_quote, width=window_words), f"doc {KEY_TYPE}, word int, text binary"
+    passages = settle(map_blocks(texts.join(suspects, "doc"), quote, quoted))
+    windows = in_blocks(passages, _send_windows, "text", "doc", "word")
     removed = spans(windows, _confirm_repeats, window_words, "removed_spans")
 
     marked = attach(docs, removed).withColumn("removed_spans", F.nvl("removed_spans", F.array()))
@@ -124,7 +126,8 @@ def _send_sketch(block: pa.RecordBatch, width: int, shards: Shards) -> Batches:
     counts = np.zeros(len(hashes), np.uint8)
     counts[np.minimum.reduceat(order, bounds[:-1])] = np.minimum(np.diff(bounds), _REPEATED)
     records = {
-        **_places(block, words, owners, firsts),
+        "doc": block["doc"].take(owners),
+        "word": (firsts - words.bounds[owners]).astype(np.int32),
         "key": np.where(counts, hashes, 0).astype(np.uint32),
         "count": counts,
     }
@@ -144,19 +147,26 @@ def _estimate_repeats(
     yield _send_home(pa.concat_batches(suspects), shards)
 
 
-def _send_windows(block: pa.RecordBatch, width: int, shards: Shards) -> Batches:
-    """Send the suspect windows. Those that are repeats within the block go without their words."""
+def _quote(block: pa.RecordBatch, width: int) -> Batches:
+    """The passages that consist of suspect windows, each with the number of its first word."""
     words = Words(block["text"])
     starts, ends = (field.to_numpy() for field in block["suspects"].flatten().flatten())
-    owners = np.repeat(block["suspects"].value_parent_indices().to_numpy(), ends - starts)
-    firsts = words.bounds[owners] + ranges(starts, ends - starts)
+    owners = owners_of(block["suspects"].value_lengths().to_numpy())
+    passages = words.phrases(words.bounds[owners] + starts, ends - starts + width - 1)
+    yield pa.record_batch({"doc": block["doc"].take(owners), "word": starts, "text": passages})
+
+
+def _send_windows(block: pa.RecordBatch, width: int, shards: Shards) -> Batches:
+    """Send the windows of passages. Those that are repeats within the block go without words."""
+    words = Words(block["text"])
+    owners, firsts, hashes = words.windows(width)
     windows = pa.array(words.phrases(firsts, width), pa.large_binary())
     resolved = _has_earlier_copy(windows, block["doc"].field("id").to_numpy()[owners])
     records = {
-        **_places(block, words, owners, firsts),
+        "doc": block["doc"].take(owners),
+        "word": block["word"].to_numpy()[owners] + (firsts - words.bounds[owners]).astype(np.int32),
         "window": windows.take(pa.array(np.arange(len(windows)), mask=resolved)),
     }
-    hashes = words.phrase_hashes(width)[firsts]
     yield shards.pack(pa.record_batch(records), np.where(resolved, _homes(block)[owners], hashes))
 
 
@@ -175,11 +185,6 @@ def _has_earlier_copy(windows: pa.Array | pa.ChunkedArray, doc_ids: np.ndarray)
     return doc_ids > earliest[groups]
 
 
-def _places(block: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray) -> dict:
-    numbers = (firsts - words.bounds[owners]).astype(np.int32)
-    return {"doc": block["doc"].take(owners), "word": numbers}
-
-
 def _homes(rows: pa.RecordBatch) -> np.ndarray:
     """Hashes that lead all rows of a document to one shard."""
     ids, revisions = (field.to_numpy().astype(np.uint64) for field in rows["doc"].flatten())

@@ -87,12 +87,8 @@ class Words:
         np.add.at(hashes, word, mix(mix(further) - skip.view(np.uint64)))
         return hashes
 
-    def phrase_hashes(self, n_words: int) -> np.ndarray:
-        """From each word, a hash of ``n_words`` words, which may run on into the next text."""
-        return window_hashes(self.hashes, n_words)
-
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every ``width`` consecutive words of one text: the text, first word and a hash."""
         n_windows = np.maximum(self.counts - width + 1, 0)
         firsts = ranges(self.bounds[:-1], n_windows)
-        return owners_of(n_windows), firsts, self.phrase_hashes(width)[firsts]
+        return owners_of(n_windows), firsts, window_hashes(self.hashes, width)[firsts]
