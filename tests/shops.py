@@ -112,3 +112,10 @@ def read_document(folder: str):
     """The JSON value that a folder's part files spell out together."""
     parts = sorted(Path(folder).glob("part-*"), key=lambda p: int(re.search(r"\d+", p.name)[0]))
     return json.loads("".join(part.read_text() for part in parts), parse_float=Decimal)
+
+
+def read_status(folder: str) -> dict:
+    """A status document with the lines of all its pages, each of which must be JSON by itself."""
+    index = json.loads(Path(folder, "index.json").read_text())
+    pages = [json.loads(Path(folder, p).read_text(), parse_float=Decimal) for p in index["queue"]]
+    return {**index, "queue": sum(pages, [])}

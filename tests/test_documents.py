@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.shops import read_document, records, stored
+from tests.shops import read_document, read_status, records, stored
 from tillbook.plans import profit_shares, revenue
 from tillbook.plans.queue import QUEUE_COLUMNS, status_document
 
@@ -27,10 +25,8 @@ def test_the_status_document_lists_the_whole_queue_in_order(scattered, data_dir,
         if row["status"] == "paid" and not row["processed"]
     ]
     waiting.sort(key=lambda row: (row["paypal_reference"], row["id"]))
-    index = json.loads(Path(target, "index.json").read_text())
-    pages = [json.loads(Path(target, p).read_text(), parse_float=Decimal) for p in index["queue"]]
-    assert (index["counts"], sum(pages, [])) == (counts, waiting)
-    assert len(pages) == (4 if waiting else 0)
+    assert read_status(target) == {"counts": counts, "queue": waiting}
+    assert len(list(Path(target).glob("queue/part-*"))) == (4 if waiting else 0)
 
 
 def test_paid_revenue_is_one_array_in_label_order(scattered, data_dir, target):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -71,6 +74,20 @@ def test_intermediate_results_go_where_the_session_says(spark, target):
     assert all(target in path for path in spool(session.range(3)).inputFiles())
 
 
+def test_an_application_removes_its_own_spools_and_nothing_else(tmp_path):
+    (tmp_path / "other.parquet").touch()
+    script = (
+        "import sys; from tillbook.runtime import build_session, new_run_dir, spool;"
+        "spark = build_session({'spark.master': 'local', 'spark.checkpoint.dir': sys.argv[1]});"
+        "spool(spark.range(3)).write.json(new_run_dir(spark, 'output'))"
+    )
+    # The output pipes close when the JVM has ended too.
+    command = [sys.executable, "-c", script, tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert list(tmp_path.rglob("*.parquet")) == [tmp_path / "other.parquet"]
+    assert list(tmp_path.rglob("*.json"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):

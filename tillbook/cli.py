@@ -1,4 +1,4 @@
-"""Run one of the shop's jobs. Spark settings come from spark-submit or spark-defaults.conf."""
+"""Run one job. Spark settings come from spark-submit or spark-defaults.conf."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import argparse
 import inspect
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import get_type_hints
 
@@ -33,13 +33,13 @@ _ARGUMENT_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    parser = build_parser(datetime.now(timezone.utc))
+    parser = build_parser(datetime.now(timezone.utc), jobs)
     options = vars(parser.parse_args(arguments))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "result_dir", "show"))
     try:
-        result = JOBS[job](build_session(), **options)
+        result = jobs[job](build_session(), **options)
     except (JobError, ValueError, AnalysisException) as refusal:
         parser.exit(1, f"{parser.prog} {job}: {refusal}\n")
     if result_dir:
@@ -50,11 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("This was a trial. Give --store-dir to change a store.", file=sys.stderr)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's parameters as its options."""
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = re.sub(r":\w+:`~?|`", "", inspect.getdoc(job))
         command = commands.add_parser(
             name,

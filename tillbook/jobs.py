@@ -59,7 +59,8 @@ _MODULES = (
 )
 
 
-def _jobs_in(module: ModuleType) -> list[Job]:
+def jobs_in(module: ModuleType) -> list[Job]:
+    """The jobs that a module defines."""
     return [
         function
         for name, function in vars(module).items()
@@ -70,4 +71,4 @@ def _jobs_in(module: ModuleType) -> list[Job]:
     ]
 
 
-JOBS: dict[str, Job] = {job.__name__: job for module in _MODULES for job in _jobs_in(module)}
+JOBS: dict[str, Job] = {job.__name__: job for module in _MODULES for job in jobs_in(module)}

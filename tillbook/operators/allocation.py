@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import with_totals_before
-from tillbook.runtime import materialize, new_run_dir, spool
+from tillbook.runtime import materialize, new_scratch_dir, spool
 from tillbook.sources.files import Folder
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
@@ -75,7 +75,7 @@ def _sweep(claims: DataFrame, slice_claims: int) -> DataFrame:
     A step reads only its own folder of claims. It leaves each variant's stock in the folder of the
     next step that wants the variant.
     """
-    spark, folder = claims.sparkSession, new_run_dir(claims.sparkSession, "sweep")
+    spark, folder = claims.sparkSession, new_scratch_dir(claims.sparkSession, "sweep")
     sizes = with_totals_before(claims.groupBy("order").count(), {"n": F.col("count")}, ["order"])
     step = f"2 * (n DIV {slice_claims}) + int(count > {slice_claims}) AS step"
     stepped = spool(lookup(claims, sizes.selectExpr("order", step), "order"))

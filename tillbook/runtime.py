@@ -17,6 +17,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,6 +37,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_folders: dict[str, str] = {}
+
 
 class JobError(RuntimeError):
     """A job was refused for a reason that its user can put right. Nothing was changed."""
@@ -63,9 +67,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/tillbook/{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder, for output that stays."""
+    return f"{_application_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate results, which are removed when the application ends."""
+    application_dir = _application_dir(spark)
+    if application_dir not in _scratch_folders:
+        made = Folder(spark, application_dir).new_scratch_folder("scratch")
+        _scratch_folders.setdefault(application_dir, made)
+    return f"{_scratch_folders[application_dir]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_dir(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/tillbook/{spark.sparkContext.applicationId}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def spool(df: DataFrame, *partition_by: str) -> DataFrame:
     other side to find that out.
     """
     spark = df.sparkSession
-    folder = new_run_dir(spark, "spool")
+    folder = new_scratch_dir(spark, "spool")
     df.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

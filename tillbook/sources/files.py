@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can read. Nothing here deletes."""
+"""Small control files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -30,6 +30,13 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def new_scratch_folder(self, purpose: str) -> str:
+        """Make a new subfolder, which goes again with all in it when this application ends."""
+        path = self._child(name := f"{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+        return f"{self.uri}/{name}"
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by renaming a draft. An existing file is never replaced."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
