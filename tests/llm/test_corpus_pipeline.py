@@ -49,7 +49,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder
     texts |= {doc_id: PLANTED[doc_id].replace(PASSAGE, "") for doc_id in (500, 510, 511)}
     ids = load_tokenizer().encode(pa.array(texts.values())).to_pylist()
     expected = [(doc_id, len(tokens), tokens) for doc_id, tokens in zip(texts, ids)]
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == expected
+    assert sorted(row[:3] for row in corpus_pipeline.run(spark, folder).collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [odd_corpus(), []], ids=["odd", "empty"])

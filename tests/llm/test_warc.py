@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import prose, with_clashing_columns
+from tillbook.cli import main
+from tillbook.llm.__main__ import CORPUS_JOBS
 from tillbook.llm.warc import HEADERS_TYPE, header, read_warc, write_warc
 from tillbook.llm.warc_derivatives import derive_records
 from tillbook.llm.web_pages import Page, Response, read_html
@@ -171,6 +173,16 @@ def test_archives_give_back_the_records_that_were_written(spark, target, compres
     assert read.select("headers", "block").intersect(derived).count() == 4
 
 
+def test_the_command_line_turns_archives_into_archives_of_derivatives(spark, tmp_path, target):
+    write_warc(records(spark, [response(1, PAGE)]), crawl := str(tmp_path / "crawl"))
+    main(["archive_derivatives", crawl, "--output-dir", target], CORPUS_JOBS)
+
+    (conversion,) = read_warc(spark, f"{target}/conversion").collect()
+    (metadata,) = read_warc(spark, f"{target}/metadata").collect()
+    linked = json.loads(metadata.block)["conversion"]["record_id"]
+    assert (conversion.block, dict(conversion.headers)["WARC-Record-ID"]) == (TEXT, linked)
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     good = b"WARC/1.0\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     bad_length = b"WARC/1.0\r\nContent-Length: many\r\n\r\nlost\r\n\r\n"

@@ -6,6 +6,7 @@ a bounded memory of the words that it has encoded, since most words come again.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
 from array import array
@@ -69,6 +70,21 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_computed(rows, "decoded_text", "string", lambda i: shared.value.decode(i), ids)
 
 
+def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids``, and the SHA-256 of the ids and of their decoding.
+
+    Ids are hashed as little-endian 32-bit integers, so a reader of a training file can verify it.
+    """
+    decoded = decode(encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    return with_computed(decoded, "ids_sha256", "string", _digests, "token_ids").selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "token_ids",
+        "ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
+    )
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge the pair of lowest rank, leftmost first, until no pair is in ``merges``.
 
@@ -103,7 +119,8 @@ class Tokenizer:
     """A byte-level BPE vocabulary, with or without word-end marks, read from a local file.
 
     Truncation, padding and post-processing in the file are ignored. Any other setting that is not
-    implemented raises ``ValueError``.
+    implemented raises ``ValueError``. Letters and accents follow Python's Unicode tables, so a tool
+    with other tables may split characters of the newest Unicode versions differently.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -179,6 +196,12 @@ class _EncodedWords(dict):
         return ids
 
 
+def _digests(id_lists: pa.ListArray) -> pa.Array:
+    ids = id_lists.values.to_numpy().astype("<u4")
+    bounds = pairwise(id_lists.offsets.to_pylist())
+    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
+
+
 def _byte_letters() -> list[str]:
     """How vocabularies spell each byte: visible Latin-1 as itself, the rest from U+0100 on."""
     stand_ins = map(chr, range(256, 512))

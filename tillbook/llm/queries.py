@@ -7,12 +7,9 @@ is as large as the corpus report its SHA-256 per document, so that two runs are
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,9 @@ from tillbook.llm.sharding import assign_shards, equal_weights, shard_of
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.substring_dedup import remove_repeated_windows
 from tillbook.llm.suffix_dedup import remove_repeats
-from tillbook.llm.tasks import settle, with_computed
+from tillbook.llm.tasks import settle
+from tillbook.llm.warc import read_warc, write_warc
+from tillbook.llm.warc_derivatives import derive_records
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -66,14 +65,14 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(
-    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20
 ) -> DataFrame:
     """For each vector whose id ``query_every`` divides, its ``k`` largest inner products found."""
     vectors = read_table(spark, data_dir, "embeddings")
     return build_multi_index(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 8) -> DataFrame:
     """Each document's shard and slot, and its ``grown_shard`` if there were one shard more.
 
     ``size`` is the text's bytes and a separator. ``law`` says that only the key decides the shard.
@@ -89,17 +88,26 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 
 def encoded_documents(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
-    return with_computed(decoded, "ids_sha256", "string", _digest_ids, "token_ids").selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "ids_sha256",
-        "sha2(decoded_text, 256) AS decoded_sha256",
-    )
+    encoded = bpe.encode_with_digests(_documents(spark, data_dir), load_tokenizer(tokenizer_dir))
+    return encoded.drop("token_ids")
+
+
+def archive_derivatives(
+    spark: SparkSession, archive_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """The metadata and the plain-text record of every response in a folder of web archives.
+
+    Given an ``output_dir``, they are also written as archives in ``metadata`` and ``conversion``.
+    """
+    derived = derive_records(read_warc(spark, archive_dir))
+    if output_dir:
+        derived = settle(derived)
+        for kind in ("metadata", "conversion"):
+            write_warc(derived.where(F.col("record_type") == kind), f"{output_dir}/{kind}")
+    return derived
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +137,3 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
-
-
-def _digest_ids(id_lists: pa.ListArray) -> pa.Array:
-    """The SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids = id_lists.values.to_numpy().astype("<u4")
-    bounds = pairwise(id_lists.offsets.to_pylist())
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
