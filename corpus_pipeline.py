@@ -56,9 +56,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``. An empty text has no tokens."""
-    encoded = bpe.encode(spread(docs).select("doc_id", "text"), load_tokenizer())
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Encode each row to ``token_ids``, with digests of them and of their decoding.
+
+    An empty text has no tokens.
+    """
+    return bpe.encode_with_digests(spread(docs), load_tokenizer())
 
 
 STAGES = [
