@@ -21,11 +21,12 @@ ROWS = [
 ]
 
 
-@pytest.fixture(params=[1, 7, 40], ids="{} slices".format)
+@pytest.fixture(params=[None, 1, 7, 40], ids=lambda n: f"{n or 'merged'} partitions")
 def rows(request, spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", request.param)
+    if request.param:
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", request.param)
     return session.createDataFrame(Random(1).sample(ROWS, len(ROWS)), "id long, key string, x int")
 
 

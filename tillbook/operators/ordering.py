@@ -32,6 +32,9 @@ _DECIMAL_DIGITS = 38
 # Slices reach their tasks by hash, so several per task even out the load.
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 8
+# Where the session lets Spark merge small partitions, this many rows make a single slice.
+_FEW_ROWS = 50_000
+_MERGE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 _SHUFFLE = re.compile(r"\bExchange\b")
 
 
@@ -133,13 +136,19 @@ def _fold_earlier_rows(
 ) -> DataFrame:
     piece = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    folded = materialize(
-        _with_slice(df, [*keys, *order_by]).select(
-            "*",
-            *(fold.over_rows(value).over(earlier).alias(name) for name, value in values.items()),
-            F.lead("_slice").over(piece).isNull().alias("_ends_piece"),
-        )
-    )
+    in_piece = [fold.over_rows(value).over(earlier).alias(name) for name, value in values.items()]
+    if _SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()):
+        df = materialize(df)
+    n_rows, settings = df.count(), df.sparkSession.conf
+    if n_rows <= _FEW_ROWS and settings.get(_MERGE_PARTITIONS_SETTING) == "true":
+        whole = df.coalesce(1).withColumn("_slice", F.spark_partition_id()).select("*", *in_piece)
+        from_nothing = {name: fold.on_columns(F.lit(None), F.col(name)) for name in values}
+        return materialize(whole.withColumns(from_nothing).drop("_slice"))
+
+    n_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    ends_piece = F.lead("_slice").over(piece).isNull().alias("_ends_piece")
+    sliced = _with_slice(df, [*keys, *order_by], n_rows, n_slices)
+    folded = materialize(sliced.select("*", *in_piece, ends_piece))
     # Only the last partition of a slice can go on in the next one.
     key = F.struct(*keys) if keys else F.lit(0)
     so_far = [fold.on_columns(F.col(name), value).alias(name) for name, value in values.items()]
@@ -157,15 +166,12 @@ def _fold_earlier_rows(
     )
 
 
-def _with_slice(df: DataFrame, order_by: Ordering) -> DataFrame:
+def _with_slice(df: DataFrame, order_by: Ordering, n_rows: int, n_slices: int) -> DataFrame:
     """Add a ``_slice`` that rises with the order, by binary search in a sorted sample.
 
     Range partitioning would do the same, but a window would then shuffle the rows a second time.
     """
-    if _SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()):
-        df = materialize(df)
-    n_slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, n_slices * _SAMPLED_ROWS_PER_SLICE / max(df.count(), 1))
+    share = min(1.0, n_slices * _SAMPLED_ROWS_PER_SLICE / max(n_rows, 1))
     values = (F.col(value) if isinstance(value, str) else value for value in order_by)
     sort_key = F.struct(*(value.alias(f"by_{n}") for n, value in enumerate(values)))
     sample = F.sort_array(F.collect_list(sort_key))
