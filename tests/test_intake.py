@@ -6,7 +6,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.shops import NOON, bag, column, line, read_status, records, stored, variants
+from tests.shops import (
+    NOON,
+    bag,
+    column,
+    line,
+    read_document,
+    read_status,
+    records,
+    stored,
+    variants,
+)
 from tillbook.plans import intake, queue
 from tillbook.plans.queue_checks import REPAIR_LOG, repair_queue
 from tillbook.sources.store import open_tables
@@ -63,8 +73,8 @@ def test_the_whole_flow_reports_on_the_promoted_tables(spark, requests_dir, targ
 
     status = read_status(f"{target}/status")
     assert (status["counts"]["orders"], [row["id"] for row in status["queue"]]) == (1, [22])
-    assert read_status(f"{target}/stock")["stock_level"] == "out"
-    assert read_status(f"{target}/revenue")["profit"] == Decimal(12)
+    assert read_document(f"{target}/stock")["stock_level"] == "out"
+    assert read_document(f"{target}/revenue")["profit"] == Decimal(12)
 
 
 def test_cleaning_splits_the_queue_into_two_tables(spark, awkward_dir, target):

@@ -48,54 +48,63 @@ def frequent_sets(
     bit = or_zero(choose(F.col("basket"), bits)) if bits else F.lit(0)
     contents = contents.withColumn("bit", bit.cast("long"))
     proposers = lookup(contents.where("bit = 0"), chunked, "basket", "left").fillna(1, "n_chunks")
-    occurrences = lookup(proposers, _frequent_members(contents, min_baskets), "product")
+    occurrences = lookup(proposers, _frequent_products(contents, min_baskets), "product")
+    # A set is keyed by plain ids: its stem and its last member. Beside them are the last member's
+    # support, the set's mask, and the baskets in which chance alone would put the stem.
+    occurrences = occurrences.withColumns(
+        {"last": F.col("product"), "expected": F.lit(float(n_all_baskets))}
+    )
 
     levels = []
     stem: list[str] = []
     for size in range(2, max_size + 1):
-        candidates = _extend(occurrences, stem, f"member_{size - 1}")
+        candidates = _extend(occurrences, stem, f"member_{size - 1}", n_all_baskets)
         stem.append(f"member_{size - 1}")
-        frequent = spool(_count([*stem, "last"], candidates, min_baskets))
-        levels.append(frequent.select(F.array(*stem, "last").alias("members"), "n_baskets"))
+        frequent = spool(_count([*stem, "last"], candidates, min_baskets, n_all_baskets))
+        products = F.sort_array(F.array(*stem, "last")).alias("products")
+        levels.append(frequent.select(products, "n_baskets", "lift"))
         occurrences = lookup(candidates, frequent, [*stem, "last"], "left_semi")
-
-    expected = F.aggregate(
-        "members.support", F.lit(float(n_all_baskets)), lambda n, held: n * held / n_all_baskets
-    )
-    return union_all(levels).select(
-        F.sort_array("members.product").alias("products"),
-        "n_baskets",
-        (F.col("n_baskets") / expected).alias("lift"),
-    )
+    return union_all(levels)
 
 
-def _frequent_members(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Each frequent product as a member of sets. Rare ones sort first, which keeps lists short."""
+def _frequent_products(contents: DataFrame, min_baskets: int) -> DataFrame:
     return spool(
         contents.groupBy("product")
         .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
         .where(F.col("support") >= min_baskets)
-        .select("product", F.struct("support", "product", "mask").alias("last"))
     )
 
 
-def _extend(occurrences: DataFrame, stem: list[str], new_member: str) -> DataFrame:
+def _extend(occurrences: DataFrame, stem: list[str], new_member: str, n_all: int) -> DataFrame:
     """Join the frequent sets of a basket that differ only in their ``last`` member.
 
-    Each chunk meets each other one in a *tile*. Nearly every basket is one chunk and one tile.
+    Rare members sort first, which keeps later lists short. Each chunk meets each other one in a
+    *tile*. Nearly every basket is one chunk and one tile.
     """
     own_chunk = "pmod(hash(last), n_chunks)"
     endings = materialize(
         occurrences.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other_chunk")
         .groupBy("basket", "n_chunks", *stem, F.expr(f"{_tile(own_chunk, 'other_chunk')} AS tile"))
-        .agg(F.sort_array(F.collect_list("last")).alias("endings"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("support", "last", "mask"))).alias("endings"),
+            F.max("expected").alias("expected"),
+        )
         .where("size(endings) > 1")
     )
     return (
-        endings.selectExpr("*", f"posexplode(endings) AS (place, {new_member})")
-        .selectExpr("*", "explode(slice(endings, place + 2, size(endings))) AS last")
-        .where(f"tile = {_tile(own_chunk, f'pmod(hash({new_member}), n_chunks)')}")
-        .select("basket", "n_chunks", *stem, new_member, "last")
+        endings.selectExpr("*", "posexplode(endings) AS (place, added)")
+        .selectExpr("*", "inline(slice(endings, place + 2, size(endings)))")
+        .where(f"tile = {_tile(own_chunk, 'pmod(hash(added.last), n_chunks)')}")
+        .selectExpr(
+            "basket",
+            "n_chunks",
+            *stem,
+            f"added.last AS {new_member}",
+            "last",
+            "support",
+            "mask & added.mask AS mask",
+            f"expected * added.support / {n_all} AS expected",
+        )
     )
 
 
@@ -103,11 +112,8 @@ def _tile(chunk: str, other_chunk: str) -> str:
     return f"least({chunk}, {other_chunk}) * n_chunks + greatest({chunk}, {other_chunk})"
 
 
-def _count(members: list[str], candidates: DataFrame, min_baskets: int) -> DataFrame:
-    in_largest = F.bit_count(F.expr(" & ".join(f"{member}.mask" for member in members)))
-    return (
-        candidates.groupBy(*members)
-        .count()
-        .select(*members, (F.col("count") + in_largest).alias("n_baskets"))
-        .where(F.col("n_baskets") >= min_baskets)
-    )
+def _count(members: list[str], candidates: DataFrame, min_baskets: int, n_all: int) -> DataFrame:
+    n_baskets = F.count("*") + F.bit_count(F.max("mask"))
+    lift = n_baskets / F.max(F.col("expected") * F.col("support") / n_all)
+    counted = candidates.groupBy(*members).agg(n_baskets.alias("n_baskets"), lift.alias("lift"))
+    return counted.where(F.col("n_baskets") >= min_baskets)
