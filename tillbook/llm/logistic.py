@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import owners_of
 
-MAX_FEATURES = 128
+MAX_FEATURES = 256
 
 _FOLDS = 4
 # The G statistic that a feature unrelated to the label exceeds about once in 20,000 times.
 _MIN_EVIDENCE = 16.5
-_PENALTY = 1.0
-_CALIBRATION_PENALTY = 0.1
-_MAX_STEPS = 50
-_TOLERANCE = 1e-4
+_LASSO = 0.5
+_RIDGE = 0.5
+_CALIBRATION_RIDGE = 0.1
+_MAX_SWEEPS = 40
+_SWEEPS_BETWEEN_RETRIES = 10
+_TOLERANCE = 1e-3
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -68,11 +70,10 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float
     """
     n_true = labels.sum()
     softened = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (len(labels) - n_true + 2))
-    while True:
-        weights, bias = _fit_logistic(scores, softened, _CALIBRATION_PENALTY)
-        if (weights >= 0).all():
-            return weights, bias
-        scores = scores * (weights > 0)
+    means = scores.sum(axis=0) / max(len(scores), 1)
+    columns = [(slice(None), column) for column in (scores - means).T]
+    weights, bias = _fit_logistic(columns, softened, 0, _CALIBRATION_RIDGE)
+    return weights, bias - (weights * means).sum()
 
 
 class _Examples:
@@ -98,11 +99,14 @@ class _Examples:
 
         column_of = np.full(len(self._features), -1, np.int16)
         column_of[chosen] = np.arange(len(chosen))
-        columns = column_of[self._codes]
-        present = np.zeros((len(used), len(chosen)))
-        present[self._owners[columns >= 0], columns[columns >= 0]] = 1
-        weights, bias = _fit_logistic(present[used] * scales, self._labels[used], _PENALTY)
-        return Classifier(self._features.take(chosen), weights * scales, bias)
+        entries = np.flatnonzero((column_of >= 0)[self._codes] & used[self._owners])
+        numbers = column_of[self._codes[entries]]
+        rows = (np.cumsum(used) - 1)[self._owners[entries]][np.argsort(numbers, kind="stable")]
+        rows_by_column = np.split(rows, np.cumsum(in_true[chosen] + in_false[chosen]))
+        columns = list(zip(rows_by_column, scales))
+        weights, bias = _fit_logistic(columns, self._labels[used], _LASSO, _RIDGE)
+        kept = weights > 0
+        return Classifier(self._features.take(chosen[kept]), (weights * scales)[kept], bias)
 
 
 def _g_statistic(in_true: np.ndarray, in_false: np.ndarray, n_true: int, n_false: int):
@@ -113,24 +117,33 @@ def _g_statistic(in_true: np.ndarray, in_false: np.ndarray, n_true: int, n_false
     return 2 * (apart - log_likelihood(n_true, n_false))
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, penalty: float):
-    """Ridge-penalised weights and the bias, by Newton's method with step halving."""
-    design = np.column_stack([inputs, np.ones(len(inputs))])
-    penalties = np.append(np.full(inputs.shape[1], penalty), _TOLERANCE)
+def _fit_logistic(columns: list[tuple], targets: np.ndarray, lasso: float, ridge: float):
+    """Penalised weights, none negative, and the bias, by coordinate descent.
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalties @ weights**2 / 2
-
-    weights = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        predicted = probability(design @ weights)
-        gradient = design.T @ (predicted - targets) + penalties * weights
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + np.diag(penalties)
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
-        if gradient @ step < _TOLERANCE:
+    A column is the rows in which it is not zero, and its values there. One whose weight is 0 is
+    only tried again now and then.
+    """
+    weights, bias = np.zeros(len(columns)), 0.0
+    log_odds = np.zeros(len(targets))
+
+    def newton_step(rows, values, slope: float, curvature: float) -> float:
+        predicted = probability(log_odds[rows])
+        slope += (values * (predicted - targets[rows])).sum()
+        curvature += (values**2 * predicted * (1 - predicted)).sum()
+        # The loss is only nearly quadratic while no log-odds move by more than about 1.
+        trusted = 1 / np.max(np.abs(values), initial=1)
+        return min(max(-slope / curvature, -trusted), trusted)
+
+    for sweep in range(_MAX_SWEEPS):
+        steps = [newton_step(slice(None), 1.0, _TOLERANCE * bias, _TOLERANCE)]
+        bias, log_odds = bias + steps[0], log_odds + steps[0]
+        for number in np.flatnonzero((weights > 0) | (sweep % _SWEEPS_BETWEEN_RETRIES == 0)):
+            rows, values = columns[number]
+            step = newton_step(rows, values, lasso + ridge * weights[number], ridge)
+            if step := max(step, -weights[number]):
+                weights[number] += step
+                log_odds[rows] += step * values
+                steps.append(step)
+        if max(map(abs, steps)) < _TOLERANCE:
             break
-        while loss(weights - step) > before:
-            step /= 2
-        weights -= step
-    return weights[:-1], float(weights[-1])
+    return weights, bias

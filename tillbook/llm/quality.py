@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.logistic import Classifier, calibrate, fit_calibrated, probability
 from tillbook.llm.quality_views import VIEWS, view_inputs, views
 from tillbook.llm.tasks import MEGABYTE, Batches, map_blocks, settle, with_computed
+from tillbook.operators.joins import lookup
 
 WANTED_LABELS = {"quality": True, "toxic": False}
 METADATA_COLUMNS = ("source", "lang")
@@ -115,7 +116,7 @@ def co_train(
     and class, drawn by hash from all to which it gives a probability of ``confidence`` or more.
 
     Null labels and labels of unknown or null ids are ignored. Repeated labels decide by majority,
-    and a tie counts as none. A repeated document is one example. Without any labels, or on an
+    and a tie counts as none. Copies of a text are one example. Without any labels, or on an
     empty table, every probability is one half and all documents are kept. Metadata columns that
     ``docs`` lacks are left out, and its other columns are ignored.
     """
@@ -161,21 +162,23 @@ class _Learner:
 
 
 def _feature_pool(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
-    """Both views of every document, and a hash, its ``lot``, by which examples are drawn."""
+    """Both views of every document, and a hash of its text, the ``lot`` by which it is drawn."""
 
     def describe(block: pa.RecordBatch) -> Batches:
         features = views(block["text"], block["tags"])
         yield pa.record_batch({"doc_id": block["doc_id"], "lot": block["lot"], **features})
 
     doc_id = F.col("doc_id").cast("long")
-    inputs = docs.select(doc_id, F.xxhash64(doc_id, "text"), *view_inputs(metadata_columns))
+    inputs = docs.select(doc_id, F.xxhash64("text"), *view_inputs(metadata_columns))
     return settle(map_blocks(inputs.toDF("doc_id", "lot", "text", "tags"), describe, _POOL))
 
 
 def _labelled_sample(pool: DataFrame, labels: DataFrame, names: list[str], size: int) -> pa.Table:
     shares = F.struct(*(F.avg(F.col(name).cast("double")).alias(name) for name in names))
-    votes = labels.groupBy("doc_id").agg(shares.alias("votes"))
-    candidates = pool.select("doc_id", "lot").distinct().join(votes, "doc_id")
+    votes = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(shares.alias("votes"))
+    first_copy = F.min_by(F.struct("doc_id", "votes"), "doc_id").alias("first")
+    labelled = lookup(pool.select("doc_id", "lot"), votes, "doc_id")
+    candidates = labelled.groupBy("lot").agg(first_copy).select("lot", "first.*")
     drawn = F.broadcast(candidates.orderBy("lot").limit(size))
     return pool.join(drawn, ["doc_id", "lot"]).dropDuplicates(["lot"]).toArrow().sort_by("lot")
 

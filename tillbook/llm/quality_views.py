@@ -1,8 +1,8 @@
 """The two views of a document that co-training learns from, each a set of hashed features.
 
-``content`` has the words and how they are written. ``metadata`` has what is known about the page
-without reading it: where it is from, its size and its layout. A measure becomes one feature for
-every level that it reaches, so a linear model can put a threshold anywhere.
+``content`` has the words, their stems and how they are written. ``metadata`` has what is known
+about the page without reading it: where it is from, its size and its layout. A measure becomes one
+feature for every level that it reaches, so a linear model can put a threshold anywhere.
 """
 
 from __future__ import annotations
@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import byte_strings, lists, offsets_of, owners_of, ranges, run_bounds
+from tillbook.llm.arrays import (
+    byte_strings,
+    lanes,
+    lists,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_bounds,
+)
 from tillbook.llm.words import Words
 
 VIEWS = ("content", "metadata")
@@ -29,6 +38,7 @@ _CHARACTER_KINDS = (
 )
 _LEVELS = 32
 _PHRASE_WORDS = 3
+_STEM_BYTES = 4
 # Shares are taken as if this much plain text followed, so that a short note is never extreme.
 _PLAIN_BYTES = 100
 _PLAIN_WORDS = 10
@@ -64,7 +74,9 @@ def _content(texts: pa.Array, strings: list[bytes], n_bytes: np.ndarray) -> pa.L
     shares.append((n_phrases - n_distinct) / (n_phrases + _PLAIN_WORDS))
     word_length = np.diff(words.starts[words.bounds]) / (words.counts + 1)
     levels = _reached([*(np.sqrt(share) * _LEVELS for share in shares), word_length * 2])
-    return _feature_sets(len(texts), (owners_of(words.counts), words.hashes), *levels)
+    owners, long = owners_of(words.counts), np.flatnonzero(np.diff(words.starts) > _STEM_BYTES + 1)
+    stems = owners[long], mix(lanes(words.data, words.starts[long], _STEM_BYTES))
+    return _feature_sets(len(texts), (owners, words.hashes), stems, *levels)
 
 
 def _metadata(tags: pa.ListArray, strings: list[bytes], n_bytes: np.ndarray) -> pa.ListArray:
