@@ -50,7 +50,7 @@ def test_parcels_reach_their_shard_directly_or_by_relay(spark, fan_out):
         yield shards.pack(block, block["id"].to_numpy().astype(np.uint64) << np.uint64(32))
 
     def receive(parts):
-        yield pa.record_batch({"ids": [sorted(pa.concat_batches(parts)["id"].to_pylist())]})
+        yield pa.record_batch({"ids": [sorted(pa.Table.from_batches(parts)["id"].to_pylist())]})
 
     parcels = map_blocks(spark.range(500), send, PARCELS)
     received = shards.deliver(parcels, receive, "ids array<long>")

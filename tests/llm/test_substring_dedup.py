@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, odd_corpus, prose, rows_of, words_of
+from tillbook.llm import substring_dedup
 from tillbook.llm.queries import repeated_window_removal
 from tillbook.llm.queries_sql import REPEATED_WINDOW_REMOVAL
 from tillbook.llm.substring_dedup import CountMinSketch, remove_repeated_windows
@@ -36,7 +37,7 @@ def brute_force(rows, width) -> Counter:
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"window_words": 2, "shard_bytes": 15_000}, {"counters_per_key": 0.01}],
+    [{}, {"window_words": 2, "shard_bytes": 15_000}, {"sketch_width": 40}],
     ids=["production", "short windows in many shards", "overfull sketch"],
 )
 def test_removal_equals_brute_force(scattered, options):
@@ -45,6 +46,13 @@ def test_removal_equals_brute_force(scattered, options):
     assert rows_of(result, *COLUMNS) == brute_force(rows, options.get("window_words", 13))
 
 
+def test_shards_that_work_in_many_small_steps_lose_nothing(scattered, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_RECEIVED_BYTES", 2000)
+    rows = odd_corpus(300)[::-1]
+    result = remove_repeated_windows(documents(scattered, rows).repartition(9))
+    assert rows_of(result, *COLUMNS) == brute_force(rows, 13)
+
+
 def test_only_the_later_document_loses_the_passage(spark):
     rows = [(2, "x a b c d y a b c"), (1, "a  b\nc d a b c")]
     result = remove_repeated_windows(documents(spark, rows), window_words=3).orderBy("doc_id")

@@ -47,17 +47,16 @@ class Shards:
         return _pack(records, shards // self._group_size)
 
     def deliver(
-        self, parcels: DataFrame, kernel: Callable[[list[pa.RecordBatch]], Batches], schema: str
+        self, parcels: DataFrame, kernel: Callable[[Batches], Batches], schema: str
     ) -> DataFrame:
-        """Call ``kernel`` with the contents of all parcels of each shard that gets any."""
+        """Stream the contents of all parcels of each shard through one call of ``kernel``."""
         if (size := self._group_size) > 1:
             relay = F.col("address") * size + F.spark_partition_id() % size
             relayed = parcels.withColumn("relay", relay).repartitionById(size * size, "relay")
             parcels = map_blocks(relayed, _repack, PARCELS, _RELAY_BLOCK_BYTES)
 
         def each_shard(batches: Batches) -> Batches:
-            if contents := [records for batch in batches for records in _unpack(batch)]:
-                yield from kernel(contents)
+            return kernel(records for batch in batches for records in _unpack(batch))
 
         return map_partitions(parcels.repartitionById(self.count, "address"), each_shard, schema)
 

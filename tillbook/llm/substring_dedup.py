@@ -9,7 +9,7 @@ A useful sketch grows with the corpus, so it is cut into shards by hash and is n
 Each block of documents sends its own sketch in sparse form, as the keys that it touched and their
 counts. A shard adds these up and tells the documents which of their windows to look at again. In
 both passes a block first resolves the repeats within itself, so a window that is everywhere
-reaches its shard once per block and not once per document.
+reaches its shard once per block, and the shard holds on to just one of those.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ from tillbook.llm.words import Words
 WINDOW_WORDS = 13
 SHARD_BYTES = 12 * MEGABYTE
 SKETCH_DEPTH = 4
-COUNTERS_PER_KEY = 4.0
+SKETCH_WIDTH = 1 << 23
 
 _SPANS = "array<struct<start: int, end: int>>"
 _REPEATED = 2
+_RECEIVED_BYTES = 16 * MEGABYTE
 
 
 class CountMinSketch:
@@ -65,7 +66,7 @@ def remove_repeated_windows(
     docs: DataFrame,
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
-    counters_per_key: float = COUNTERS_PER_KEY,
+    sketch_width: int = SKETCH_WIDTH,
 ) -> DataFrame:
     """Remove each word in a window whose words also occur in a document with a smaller id.
 
@@ -77,8 +78,8 @@ def remove_repeated_windows(
     stay. A row with a null id loses nothing and takes nothing from others. Texts of any length are
     read whole, and an empty table gives an empty result.
 
-    ``shard_bytes`` is the amount of text whose windows one task counts. ``counters_per_key`` sets
-    the width of the sketch. Neither changes the result.
+    ``shard_bytes`` is the amount of text whose windows one task counts, in ``sketch_width``
+    counters per row of the sketch. Neither changes the result.
     """
     texts = keyed_texts(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"))
     shards = _shards_for(texts, shard_bytes)
@@ -93,7 +94,7 @@ def remove_repeated_windows(
         gather = partial(_gather_spans, length=length)
         return settle(shards.deliver(places, gather, f"doc {KEY_TYPE}, {name} {_SPANS}"))
 
-    estimate = partial(_estimate_repeats, counters_per_key=counters_per_key)
+    estimate = partial(_estimate_repeats, sketch_width=sketch_width)
     suspects = spans(in_blocks(texts, _send_sketch, "doc"), estimate, 1, "suspects")
     quote, quoted = partial(_quote, width=window_words), f"doc {KEY_TYPE}, word int, text binary"
     passages = settle(map_blocks(texts.join(suspects, "doc"), quote, quoted))
@@ -134,17 +135,21 @@ def _send_sketch(block: pa.RecordBatch, width: int, shards: Shards) -> Batches:
     yield shards.pack(pa.record_batch(records), np.where(counts, hashes, _homes(block)[owners]))
 
 
-def _estimate_repeats(
-    sketches: list[pa.RecordBatch], shards: Shards, counters_per_key: float
-) -> Batches:
-    merged = CountMinSketch(math.ceil(counters_per_key * sum(map(len, sketches))))
-    for sketch in blocks(sketches):
-        merged.merge(sketch["key"].to_numpy(), sketch["count"].to_numpy())
-    suspects = []
-    for sketch in blocks(sketches):
+def _estimate_repeats(sketches: Batches, shards: Shards, sketch_width: int) -> Batches:
+    """Merge the sketches. Only windows that still look single wait for the last one."""
+    merged, waiting = CountMinSketch(sketch_width), []
+
+    def is_suspect(sketch: pa.RecordBatch) -> np.ndarray:
         estimates = merged.estimate(sketch["key"].to_numpy())
-        suspects.append(sketch.filter((sketch["count"].to_numpy() == 0) | (estimates >= _REPEATED)))
-    yield _send_home(pa.concat_batches(suspects), shards)
+        return (sketch["count"].to_numpy() == 0) | (estimates >= _REPEATED)
+
+    for sketch in blocks(sketches, _RECEIVED_BYTES):
+        merged.merge(sketch["key"].to_numpy(), sketch["count"].to_numpy())
+        suspects = is_suspect(sketch)
+        waiting.append(sketch.filter(~suspects))
+        yield _send_home(sketch.filter(suspects), shards)
+    for late in blocks((sketch.filter(is_suspect(sketch)) for sketch in waiting), _RECEIVED_BYTES):
+        yield _send_home(late, shards)
 
 
 def _quote(block: pa.RecordBatch, width: int) -> Batches:
@@ -170,16 +175,19 @@ def _send_windows(block: pa.RecordBatch, width: int, shards: Shards) -> Batches:
     yield shards.pack(pa.record_batch(records), np.where(resolved, _homes(block)[owners], hashes))
 
 
-def _confirm_repeats(parts: list[pa.RecordBatch], shards: Shards) -> Batches:
-    places = pa.concat_batches([part.drop_columns("window") for part in parts])
-    windows = pa.chunked_array([part["window"] for part in parts])
-    repeats = _has_earlier_copy(windows, places["doc"].field("id").to_numpy())
-    yield _send_home(places.filter(repeats | windows.is_null().to_numpy()), shards)
+def _confirm_repeats(parts: Batches, shards: Shards) -> Batches:
+    """Group windows by their words. Only the earliest copies so far wait for more."""
+    waiting = []
+    for received in blocks(parts, _RECEIVED_BYTES):
+        rows = pa.concat_batches([*waiting, received])
+        repeats = _has_earlier_copy(rows["window"], rows["doc"].field("id").to_numpy())
+        repeats |= rows["window"].is_null().to_numpy(zero_copy_only=False)
+        waiting = [rows.filter(~repeats)]
+        yield _send_home(rows.drop_columns("window").filter(repeats), shards)
 
 
-def _has_earlier_copy(windows: pa.Array | pa.ChunkedArray, doc_ids: np.ndarray) -> np.ndarray:
-    encoded = pa.table({"window": windows})["window"].dictionary_encode("encode")
-    groups = pa.chunked_array([part.indices for part in encoded.chunks], pa.int32()).to_numpy()
+def _has_earlier_copy(windows: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    groups = windows.dictionary_encode("encode").indices.to_numpy()
     earliest = np.full(len(groups), np.iinfo(np.int64).max)
     np.minimum.at(earliest, groups, doc_ids)
     return doc_ids > earliest[groups]
@@ -195,8 +203,10 @@ def _send_home(places: pa.RecordBatch, shards: Shards) -> pa.RecordBatch:
     return shards.pack(places.select(["doc", "word"]), _homes(places))
 
 
-def _gather_spans(parts: list[pa.RecordBatch], length: int) -> Batches:
+def _gather_spans(parts: Batches, length: int) -> Batches:
     """One row per document, with the merged spans of ``length`` words from each of its places."""
+    if not (parts := list(parts)):
+        return
     places = pa.concat_batches(parts)
     ids, revisions = (field.to_numpy() for field in places["doc"].flatten())
     order = np.lexsort((places["word"].to_numpy(), revisions, ids))
