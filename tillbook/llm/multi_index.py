@@ -30,12 +30,12 @@ SAMPLE_SIZE = 20_000
 TARGET_RECALL = 0.96
 TRIAL_QUERIES = 200
 ENTRIES_PER_SHARD = 8192
-QUERIES_PER_TASK = 512
+QUERIES_PER_TASK = 4096
 
 _ENTRIES_PER_CELL = 16
 _MAX_CENTROIDS = 1024
 _LLOYD_STEPS = 12
-_VECTORS = "vec_id long, vector array<double>"
+_QUERIES_AT_ONCE = 512
 _NEIGHBOURS = "query_id long, vec_id long, cell int, score double"
 _QUERY_BLOCK_BYTES = MEGABYTE // 64
 # Far above the relative rounding error of a matrix product.
@@ -152,7 +152,7 @@ class MultiIndex:
             yield block.drop_columns("lot").append_column("shard", pa.array(places // per_shard))
 
         drawn = self.entries.withColumn("lot", F.xxhash64("vec_id"))
-        return map_blocks(drawn, place, f"{_VECTORS}, cell int, shard long")
+        return map_blocks(drawn, place, f"{self.entries.schema.toDDL()}, shard long")
 
     def _visits(self, queries: DataFrame, depth: int) -> DataFrame:
         """One row for each query and shard that it visits, with the cells that it wants there."""
@@ -175,7 +175,7 @@ class MultiIndex:
 
         # Walking costs far more than a query's bytes suggest, so partitions are not coalesced.
         n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        schema = f"{_VECTORS}, shard long, cells array<int>"
+        schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
         return map_blocks(queries.repartition(n_tasks, "vec_id"), visit, schema, _QUERY_BLOCK_BYTES)
 
 
@@ -202,7 +202,7 @@ def build_multi_index(
     def quantise(block: pa.RecordBatch) -> Batches:
         yield block.append_column("cell", pa.array(shared.value.cells(block["vector"])))
 
-    entries = settle(map_blocks(usable, quantise, f"{_VECTORS}, cell int"))
+    entries = settle(map_blocks(usable, quantise, f"{usable.schema.toDDL()}, cell int"))
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(quantiser.n_cells, np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
@@ -211,7 +211,7 @@ def build_multi_index(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+        vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
         .where("vec_id IS NOT NULL AND exists(vector, x -> x != 0)")
         .where("forall(vector, x -> abs(x) < double('Infinity'))")
         .groupBy("vec_id")
@@ -276,7 +276,11 @@ def _depths_of(cells: list[int], walk: Iterator[int], size_of: list[int]) -> lis
 
 def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     """For each query, its ``k`` best among the entries of the cells that it visits in a shard."""
-    held = held.sort_by("cell")
+    held, starts = held.sort_by("cell"), range(0, max(len(asked), 1), _QUERIES_AT_ONCE)
+    return pa.concat_tables(_best(asked.slice(n, _QUERIES_AT_ONCE), held, k) for n in starts)
+
+
+def _best(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     query_ids, vec_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
     cells, vectors = held["cell"].to_numpy(), held["vector"].combine_chunks()
     entries = _matrix(vectors, vectors.value_lengths().to_numpy().max(initial=0))
