@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.documents import read_table, spread
+from tillbook.llm.documents import read_table
 from tillbook.llm.quality import co_train
 from tillbook.llm.queries import load_tokenizer
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.suffix_dedup import remove_repeats
 from tillbook.llm.tasks import settle
+from tillbook.runtime import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
