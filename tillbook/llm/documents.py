@@ -15,12 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(plain_path(data_dir, name))
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal out a stored table that is too small to give every core a partition."""
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(n_cores) if table.rdd.getNumPartitions() < n_cores else table
-
-
 def document_key(id_column: str = "doc_id") -> Column:
     """A row's id with a checksum of its text.
 

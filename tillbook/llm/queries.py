@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
 from tillbook.llm.decontamination import flag_contaminated
-from tillbook.llm.documents import read_table, spread, text_bytes
+from tillbook.llm.documents import read_table, text_bytes
 from tillbook.llm.language_model import train_language_model
 from tillbook.llm.multi_index import build_multi_index
 from tillbook.llm.quality import co_train
@@ -26,6 +26,7 @@ from tillbook.llm.suffix_dedup import remove_repeats
 from tillbook.llm.tasks import settle
 from tillbook.llm.warc import read_warc, write_warc
 from tillbook.llm.warc_derivatives import derive_records
+from tillbook.runtime import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
