@@ -206,7 +206,8 @@ def build_multi_index(
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(quantiser.n_cells, np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    return MultiIndex(quantiser, entries, sizes, entries_per_shard, queries_per_task)
+    per_core = n_vectors // vectors.sparkSession.sparkContext.defaultParallelism + 1
+    return MultiIndex(quantiser, entries, sizes, min(entries_per_shard, per_core), queries_per_task)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
