@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,20 @@ def test_every_odd_row_gets_probabilities_from_its_whole_text(spark, model):
     assert by_id[2**62][0] and not by_id[99][0]
 
 
+def test_unseen_forms_of_an_insult_are_caught_and_a_stray_look_alike_is_not(spark):
+    def text(doc_id):
+        # The insult is made up for the test. No form of it comes twice, and every text has one.
+        draw, words = random.Random(doc_id), prose(doc_id, 60 + doc_id).split(" ")
+        for form in range(2 + len(words) // 50 if doc_id % 8 == 0 else 1):
+            words.insert(draw.randrange(len(words)), f"grumpf{doc_id}x{form}")
+        return " ".join(words)
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(400)])
+    labels = spark.createDataFrame([(n, 1, int(n % 8 == 0)) for n in range(160)], LABELS)
+    rejected = co_train(docs, labels).score(docs).where("NOT keep")
+    assert rows_of(rejected, "doc_id").keys() == {(doc_id,) for doc_id in range(0, 400, 8)}
+
+
 def test_the_content_view_teaches_the_metadata_view_about_sources_without_labels(spark, corpus):
     def source(doc_id, quality):
         return f"{'fine' if quality else 'spam'}-{'labelled' if doc_id < 150 else 'new'}"

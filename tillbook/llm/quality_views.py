@@ -8,7 +8,7 @@ feature for every level that it reaches, so a linear model can put a threshold a
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,9 @@ _CHARACTER_KINDS = (
 )
 _LEVELS = 32
 _PHRASE_WORDS = 3
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+# A stem recurs if it comes twice or more, and on average once in so many words.
+_STEM_SPACINGS = (128, 64)
 # Shares are taken as if this much plain text followed, so that a short note is never extreme.
 _PLAIN_BYTES = 100
 _PLAIN_WORDS = 10
@@ -74,9 +76,26 @@ def _content(texts: pa.Array, strings: list[bytes], n_bytes: np.ndarray) -> pa.L
     shares.append((n_phrases - n_distinct) / (n_phrases + _PLAIN_WORDS))
     word_length = np.diff(words.starts[words.bounds]) / (words.counts + 1)
     levels = _reached([*(np.sqrt(share) * _LEVELS for share in shares), word_length * 2])
-    owners, long = owners_of(words.counts), np.flatnonzero(np.diff(words.starts) > _STEM_BYTES + 1)
-    stems = owners[long], mix(lanes(words.data, words.starts[long], _STEM_BYTES))
-    return _feature_sets(len(texts), (owners, words.hashes), stems, *levels)
+    whole_words = owners_of(words.counts), words.hashes
+    return _feature_sets(len(texts), whole_words, *_stems(words), *levels)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and features of the shortest word beginnings, and of all that recur in a text.
+
+    In an inflected language each form of a telling word is too rare to be learnt from few labels.
+    Their stem is not, but a long text can have it by chance, so its density is a feature too.
+    """
+    owners, lengths = owners_of(words.counts), np.diff(words.starts) - 1
+    for n_bytes in _STEM_BYTES:
+        long = np.flatnonzero(lengths > n_bytes)
+        beginnings = mix(lanes(words.data, words.starts[long], n_bytes))
+        rows, stems, counts = _tally((owners[long], beginnings))
+        if n_bytes == min(_STEM_BYTES):
+            yield rows, stems
+        for spacing in _STEM_SPACINGS:
+            recurs = (counts > 1) & (counts * spacing >= words.counts[rows])
+            yield rows[recurs], stems[recurs] ^ spacing
 
 
 def _metadata(tags: pa.ListArray, strings: list[bytes], n_bytes: np.ndarray) -> pa.ListArray:
@@ -93,8 +112,15 @@ def _reached(measures: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _feature_sets(n_rows: int, *parts: tuple[np.ndarray, np.ndarray]) -> pa.ListArray:
-    """Each row's distinct features, cut to 32 bits, from pairs of row numbers and features."""
+    """Each row's distinct features, from pairs of row numbers and features."""
+    rows, features, _ = _tally(*parts)
+    return lists(offsets_of(np.bincount(rows, minlength=n_rows)), features)
+
+
+def _tally(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a feature cut to 32 bits, by row, and each pair's count."""
     pairs = np.concatenate([rows << 32 | features.astype(np.uint32) for rows, features in parts])
     pairs.sort()
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return lists(offsets_of(np.bincount(pairs >> 32, minlength=n_rows)), pairs.astype(np.int32))
+    bounds = run_bounds(pairs)
+    distinct = pairs[bounds[:-1]]
+    return distinct >> 32, distinct.astype(np.int32), np.diff(bounds)
