@@ -55,14 +55,18 @@ _PIECES_PER_BATCH = 64
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    only_if: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Remove every occurrence of each string of ``min_length`` bytes that occurs more than once.
 
     Occurrences may overlap and may lie in one document, but never span two. Every row is returned,
     with ``removed_spans`` (maximal runs of UTF-8 offsets from 0, ends excluded) and ``kept_bytes``.
     ``kept_text`` is the same but keeps characters that a span only partly covers, so it is valid
-    text. These three replace columns of the same name.
+    text. These three replace columns of the same name. If given, ``only_if`` tests the bytes of
+    each maximal run, and a run that fails stays in its text.
 
     A null text counts as empty, and its ``kept_text`` stays null. Ids play no part: a null or
     repeated id is treated like any other, and a repeated row is a copy. Texts of any length are
@@ -72,6 +76,9 @@ def remove_repeats(
     covered = _search(docs, min_length, segments_per_anchor, _covered_spans, "")
     marked = attach(docs, _merged_per_document(covered)).withColumn("kept_bytes", text_bytes())
     spans, data = F.nvl("removed_spans", F.array()), F.col("kept_bytes")
+    if only_if:
+        passing = F.filter(spans, lambda span: only_if(_slice(data, span["start"], span["end"])))
+        marked = marked.withColumn("removed_spans", passing)
     whole_characters = F.transform(
         spans,
         lambda span: F.struct(
