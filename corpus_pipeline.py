@@ -17,10 +17,14 @@ from tillbook.llm.documents import read_table
 from tillbook.llm.quality import co_train
 from tillbook.llm.queries import load_tokenizer
 from tillbook.llm.simhash import drop_near_duplicates
-from tillbook.llm.suffix_dedup import remove_repeats
+from tillbook.llm.suffix_dedup import MIN_LENGTH, remove_repeats
 from tillbook.llm.tasks import settle
 from tillbook.runtime import spread
 
+PASSAGE_WORDS = 50
+# Fifty words take this much even if they have only three letters each.
+PASSAGE_BYTES = 200
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifiers find poor or toxic. A tie, or no labels, keeps a row."""
@@ -34,7 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice out of the texts, in whole characters.
+    """Cut every passage that occurs twice out of the texts, in whole characters.
+
+    A passage is a run of repeated 200-byte strings that has over 50 words or at least 400 bytes.
+    Shorter repeats, such as a licence line, stay.
 
     A changed text gets a new ``n_chars``, and goes if only white space is left, as happens to
     repeated rows. Unchanged rows stay as they are, also those with a null or empty text.
@@ -47,10 +54,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(n_chars))
-    kept = remove_repeats(rows).where(untouched | F.col("kept_text").rlike(r"\S"))
+    cut = remove_repeats(rows, min_length=PASSAGE_BYTES, only_if=_is_passage)
+    kept = cut.where(untouched | F.col("kept_text").rlike(r"\S"))
     return kept.select(row.alias("row")).select("row.*")
 
 
+def _is_passage(repeated: Column) -> Column:
+    n_words = F.regexp_count(repeated.cast("string"), F.lit(r"\S+"))
+    return (F.length(repeated) >= MIN_LENGTH) | (n_words > PASSAGE_WORDS)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds half of a benchmark item or more, in any order."""
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
