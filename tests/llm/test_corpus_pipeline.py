@@ -68,3 +68,20 @@ def test_cutting_passages_updates_lengths_and_drops_emptied_rows(spark, folder):
     expected = [(1, "éé", 2), (3, None, None), (4, "", 0), (None, "short", 5)]
     assert rows_of(result, "doc_id", "text", "n_chars") == Counter(expected)
     assert rows_of(result, "kept_text", "row").keys() == {("extra", "extra")}
+
+
+def test_a_passage_needs_over_fifty_words_or_four_hundred_bytes(spark, folder):
+    def words(letter, n_words):
+        return " ".join(f"{letter}{n:02}" for n in range(n_words))
+
+    def one_word(letter, n_bytes):
+        return words(letter, 200).replace(" ", "")[:n_bytes]
+
+    cut, left = [words("a", 51), one_word("b", 400)], [words("c", 50), one_word("d", 399)]
+    rows, expected = [], []
+    for repeated in cut + left:
+        for opening, closing in ("()", "[]"):
+            rows.append((len(rows), opening + repeated + closing))
+            expected.append((len(expected), opening + repeated * (repeated in left) + closing))
+    result = corpus_pipeline.cut_repeated_passages(spark, described(spark, rows), folder)
+    assert rows_of(result, "doc_id", "text") == Counter(expected)
