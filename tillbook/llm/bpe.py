@@ -10,7 +10,7 @@ import hashlib
 import json
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import lists, offsets_of
+from tillbook.llm.arrays import byte_strings, lists, offsets_of
 from tillbook.llm.tasks import share, with_computed
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
@@ -75,14 +75,18 @@ def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Ids are hashed as little-endian 32-bit integers, so a reader of a training file can verify it.
     """
-    decoded = decode(encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return with_computed(decoded, "ids_sha256", "string", _digests, "token_ids").selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "token_ids",
-        "ids_sha256",
-        "sha2(decoded_text, 256) AS decoded_sha256",
-    )
+    shared = share(docs.sparkSession, tokenizer)
+
+    # One function for all three, since each further one would occupy a Python worker per task.
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())[1:-1]
+        columns = [ids, _digests(packed), _digests(byte_strings(shared.value.decode(ids)))]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "ids_sha256", "decoded_sha256"])
+
+    result_type = "struct<token_ids: array<int>, ids_sha256: string, decoded_sha256: string>"
+    encoded = with_computed(docs, "encoded", result_type, round_trip, F.make_valid_utf8("text"))
+    return encoded.selectExpr("doc_id", "bigint(size(encoded.token_ids)) AS n_tokens", "encoded.*")
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
@@ -196,10 +200,8 @@ class _EncodedWords(dict):
         return ids
 
 
-def _digests(id_lists: pa.ListArray) -> pa.Array:
-    ids = id_lists.values.to_numpy().astype("<u4")
-    bounds = pairwise(id_lists.offsets.to_pylist())
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
+def _digests(contents: Iterable[bytes | np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
 def _byte_letters() -> list[str]:
