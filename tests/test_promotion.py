@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -167,3 +169,23 @@ def test_results_do_not_depend_on_the_size_of_slices(spark, sample_dir):
     whole = promotion.queue_promotion(open_tables(spark, sample_dir))
     sliced = Promotion(whole.tables, whole.cleaned, slice_claims=150)
     assert bag(sliced.line_results) == bag(whole.line_results)
+
+
+def test_buyers_travel_with_orders_and_not_with_every_line(spark, queue_dir):
+    run = promotion.queue_promotion(open_tables(spark, queue_dir))
+    header = {"customer_name", "insta_handle", "order_date"}
+    assert not header & {*run.lines.columns, *run.numbered_lines.columns}
+    assert column(run.numbered_orders, "customer_name", "place") == ["Other", "Bo"]
+
+
+@pytest.mark.parametrize(
+    "start", [promotion.queue_promotion, partial(promotion.first_line_promotion, limit=30)]
+)
+def test_one_join_marks_the_queue_as_its_line_results_would(scattered, awkward_dir, capsys, start):
+    run = start(open_tables(scattered, awkward_dir))
+    marked = promotion.run_changes(run).append["order_entry"]
+    marked.explain()
+    assert len(re.findall("Exchange hashpartitioning", capsys.readouterr().out)) == 2
+
+    line_by_line = promotion.staging_changes(run.tables["order_entry"], run.line_results)
+    assert bag(marked) == bag(line_by_line.append["order_entry"])
