@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 
 from tests.shops import NOON, bag, column, line, read_document, records, variants
+from tillbook.operators.allocation import orders_short_of_stock
 from tillbook.operators.promotion import Promotion
 from tillbook.operators.staging import first_orders
 from tillbook.plans import promotion, promotion_previews
@@ -189,3 +190,32 @@ def test_one_join_marks_the_queue_as_its_line_results_would(scattered, awkward_d
 
     line_by_line = promotion.staging_changes(run.tables["order_entry"], run.line_results)
     assert bag(marked) == bag(line_by_line.append["order_entry"])
+
+
+def test_orders_for_sold_out_variants_are_explained_without_allocating(spark, shop, monkeypatch):
+    data_dir = shop(
+        product_variants=variants(mug=3, tee=0, cap=1),
+        order_entry=[
+            *(line("A", "mug", 3), line("A", "tee")),
+            line("B", "mug", 2),
+            *(line("C", "mug", 2), line("C", "tee")),
+            *(line("D", "cap", 3), line("D", "mug", 2), line("D", "cap", 2)),
+            line("E", "mug", 2),
+        ],
+    )
+    allocated = []
+
+    def note_and_allocate(claims, slice_claims):
+        allocated.extend(column(claims, "order", "order"))
+        return orders_short_of_stock(claims, slice_claims)
+
+    monkeypatch.setattr("tillbook.operators.promotion.orders_short_of_stock", note_and_allocate)
+    run = promotion.queue_promotion(open_tables(spark, data_dir))
+    assert column(run.rejections, "error", "paypal_reference") == [
+        "variant 'tee': insufficient stock (current: 0, requested: 1)",
+        "variant 'mug': insufficient stock (current: 1, requested: 2)",
+        "variant 'cap': insufficient stock (current: 1, requested: 3)",
+        "variant 'mug': insufficient stock (current: 1, requested: 2)",
+    ]
+    assert column(run.short_orders, "paypal_reference", "paypal_reference") == ["A", "C", "D", "E"]
+    assert allocated == ["B", "E"]

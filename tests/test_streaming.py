@@ -181,6 +181,22 @@ def test_forms_reach_the_report_whichever_stage_stops(spark, awkward_dir, target
     assert bag(flow()) == bag(sql_records(orders_sql.STREAM_FORMS_TO_REVENUE, awkward_dir))
 
 
+def test_each_form_is_handed_to_intake_in_one_period_only(spark, shop, monkeypatch):
+    midnight = NOON.replace(hour=0)
+    times = [midnight - timedelta(microseconds=1), midnight, None]
+    forms = [line("A", "mug", submitted_at=time) for time in times]
+    data_dir = shop(products=[{}], product_variants=variants(mug=9), intake_requests=forms)
+    take_in, handed = orders.take_in, []
+
+    def note_and_take_in(store, requests, **options):
+        handed.append(column(requests, "request_id", "request_id"))
+        return take_in(store, requests, **options)
+
+    monkeypatch.setattr(orders, "take_in", note_and_take_in)
+    orders.stream_forms_to_revenue(spark, data_dir, cutoffs=[midnight.date()])
+    assert handed == [[1], [2, 3]]
+
+
 def test_a_later_batch_of_intake_does_not_read_the_staging_table(spark, tmp_path, target):
     inbox = tmp_path / "inbox"
     deliver(inbox, "product_variants", 0, variants(mug=0))
